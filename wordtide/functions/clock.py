@@ -49,3 +49,6 @@ class TimeRanges:
         while len(tests) > 1:
             tests = [*tests[2:], tests[0] | tests[1]]
         return tests[0]
+
+
+ALL_TIME = TimeRanges([(-END_OF_TIME_S, END_OF_TIME_S)])

@@ -15,7 +15,7 @@ LEADING_WORDS_SCHEMA = "topic INT, rnk BIGINT, word STRING, n_pages BIGINT, scor
 
 
 def assign_topics(
-    page_words: DataFrame, n_topics: int = DEFAULT_TOPICS, n_features: int = 1 << 16, iterations: int = 15
+    page_words: DataFrame, n_topics: int = DEFAULT_TOPICS, n_features: int = 1 << 14, iterations: int = 10
 ) -> DataFrame:
     """url, n_words, topic for the pages of a stored table with url, word and cnt.
 

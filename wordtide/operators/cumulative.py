@@ -33,7 +33,8 @@ def leaders(counts: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
         top_words(running_totals(counts), ["window_end_s"], n, "total")
         .groupBy("window_end_s")
         .agg(F.collect_list(entry).alias("entries"))
-        .withColumn("hour_s", align_down(F.col("window_end_s"), HOUR_S))
+        # A key that cannot be null adds no filter to the join below, so both of its sides share one shuffle.
+        .withColumn("hour_s", F.coalesce(align_down(F.col("window_end_s"), HOUR_S), F.lit(0)))
     )
     in_hour = _best_so_far(firings, Window.partitionBy("hour_s").orderBy("window_end_s"), n)
 

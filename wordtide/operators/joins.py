@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import hash_bucket, quotient
 from wordtide.operators.ordered import running
-from wordtide.session import shuffle_width
+from wordtide.session import is_small, shuffle_width
 
 # Any key that misses this list holds less than a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
@@ -25,11 +25,14 @@ def lookup(
 ) -> DataFrame:
     """Equi-join `details` to `rows`, splitting each frequent key of `rows` over several tasks.
 
-    Rows of a frequent key are salted by their `spread_by` columns, which should tell them apart, and
-    that key's details are repeated for every salt. Frequent keys are found in a sample of `rows`, or of
-    `like` where a cheaper frame has the same columns and mix of keys. The sample decides only how work
-    is divided; the result equals a plain inner, left, semi or anti join.
+    Spark broadcasts details that are within its size limit. Beyond it, rows of a frequent key are
+    salted by their `spread_by` columns, which should tell them apart, and that key's details are repeated
+    for every salt. Frequent keys are found in a sample of `rows`, or of `like` where a cheaper frame has
+    the same columns and mix of keys. The sample decides only how work is divided; the result equals a
+    plain inner, left, semi or anti join.
     """
+    if is_small(details):
+        return rows.join(details, list(on), how)
     key_hash = F.xxhash64(*on)
     n_shards = F.least(quotient(F.col("count"), _SAMPLED_ROWS_PER_SHARD), F.lit(shuffle_width(rows.sparkSession)))
     hot_keys = (

@@ -8,7 +8,7 @@ split points. Each block is scanned on its own and then shifted by what the bloc
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,6 +16,7 @@ from wordtide.session import shuffle_width
 
 BLOCK = "_block"
 SPLIT_GROUP = "_split_group"
+_GROUP = "_group"
 
 MAX_BLOCKS = 1 << 16
 _BLOCKS_PER_TASK = 4
@@ -30,21 +31,26 @@ def with_blocks(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence
     away, so it should be a scan or be checkpointed. The split points become constants of the plan: a
     retried task puts every row in the same block as before.
     """
-    group = F.xxhash64(*partition_by) if partition_by else F.lit(0).cast("bigint")
-    keyed = rows.withColumn("_key", F.struct(group.alias("_group"), *order_by))
-    points = _split_points(keyed.select("_key.*"))
-    bounds = F.from_json(F.lit(json.dumps(points)), ArrayType(keyed.schema["_key"].dataType))
-    groups = ", ".join(f"{value}L" for value in {point["_group"] for point in points})
-    keyed = keyed.withColumns(
-        {BLOCK: F.lit(0), SPLIT_GROUP: F.expr(f"_key._group IN ({groups})") if points else F.lit(False)}
-    )
+    keys = [_GROUP, *order_by] if partition_by else list(order_by)
+    keyed = rows.withColumn(_GROUP, F.xxhash64(*partition_by)) if partition_by else rows
+    points = _split_points(keyed.select(keys))
+    if not points:
+        return rows.withColumns({BLOCK: F.lit(0), SPLIT_GROUP: F.lit(False)})
+
+    types = keyed.select(keys).schema
+    bounds = [
+        F.from_json(F.lit(json.dumps(values)), ArrayType(field.dataType)) for field, values in zip(types, zip(*points))
+    ]
+    is_split = f"{_GROUP} IN ({', '.join(f'{point[0]}L' for point in points)})" if partition_by else "true"
+    keyed = keyed.withColumns({BLOCK: F.lit(0), SPLIT_GROUP: F.expr(is_split)})
     # A binary search over the split points, unrolled so that it stays inside generated code.
-    block = F.col(BLOCK)
+    block, columns = F.col(BLOCK), [F.col(key) for key in keys]
     for power in reversed(range(len(points).bit_length())):
         step = 1 << power
-        beyond = F.get(bounds, block + (step - 1)) <= F.col("_key")
-        keyed = keyed.withColumn(BLOCK, F.when(beyond, block + step).otherwise(block))
-    return keyed.drop("_key")
+        index = block + (step - 1)
+        has_reached = _at_least(columns, [F.get(values, index) for values in bounds])
+        keyed = keyed.withColumn(BLOCK, F.when(has_reached, block + step).otherwise(block))
+    return keyed.drop(_GROUP)
 
 
 def running(
@@ -101,11 +107,17 @@ def numbered(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[st
     return running(rows, partition_by, order_by, sums={name: F.lit(1)})
 
 
+def _at_least(key: Sequence[Column], bound: Sequence[Column]) -> Column:
+    """Compare column by column, which spares building a struct for every row."""
+    reached = key[0] >= bound[0]
+    return reached if len(key) == 1 else reached & ((key[0] > bound[0]) | _at_least(key[1:], bound[1:]))
+
+
 def _add(local: Column, carried: Column) -> Column:
     return local + F.coalesce(carried, F.lit(0))
 
 
-def _split_points(keys: DataFrame) -> list[dict]:
+def _split_points(keys: DataFrame) -> list[Row]:
     """Evenly spaced keys from a sample whose size depends on the number of blocks, not of rows."""
     n_rows = keys.count()
     wanted = max(_BLOCKS_PER_TASK * shuffle_width(keys.sparkSession), n_rows // _TARGET_BLOCK_ROWS)
@@ -114,4 +126,4 @@ def _split_points(keys: DataFrame) -> list[dict]:
         return []
     sample = sorted(keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / n_rows), seed=0).collect())
     points = {sample[len(sample) * block // blocks] for block in range(1, blocks)} if sample else set()
-    return [point.asDict() for point in sorted(points)]
+    return sorted(points)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.html import paragraph_text, paragraphs
 from wordtide.functions.urls import host_of
 from wordtide.operators.joins import lookup
-from wordtide.operators.ranking import DEFAULT_TOP, top_rows, top_words, word_counts
+from wordtide.operators.ranking import DEFAULT_TOP, top_rows, top_words
 from wordtide.operators.segmentation import Segmenter, without_stop_words
 
 FETCH_TIMEOUT_MS = 10_000
@@ -53,30 +53,40 @@ class PageReader:
         self.segmenter = Segmenter(lexicon)
         self.stop_words = stop_words
 
-    def word_counts(self, pages: DataFrame) -> DataFrame:
-        """fetch_id, url, word, cnt for rows with those keys and `html`."""
-        split = self.segmenter.split(pages.select("fetch_id", "url", "html"), paragraph_text(F.col("html")))
-        words = split.select("fetch_id", "url", F.explode("words").alias("word"))
-        return without_stop_words(word_counts(words, ["fetch_id", "url"]), self.stop_words)
+    def count(self, pages: DataFrame) -> DataFrame:
+        """Replace `html` by `counts`, the page's distinct words with their `cnt`. Stop words are still in."""
+        return self.segmenter.count(pages, paragraph_text(F.col("html"))).drop("html")
 
-    def visited_word_counts(self, visits: DataFrame, pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """`by`, word, cnt: every word of a page, once for each of the `n_messages` that named its `url`.
+    def word_counts(self, pages: DataFrame, key: str = "url") -> DataFrame:
+        """`key`, word, cnt: one row per page and content word. This needs no shuffle."""
+        counted = self.count(pages.select(key, "html"))
+        return without_stop_words(counted.select(key, F.inline("counts")), self.stop_words)
 
-        `visits` has one row per `by` and url. A page is segmented once however often it was visited.
+    def message_word_counts(self, resolved: DataFrame, fetches: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+        """`by`, word, cnt: every word of a page, once for each resolved message that named the page.
+
+        `by` are time intervals. Messages are first reduced to one number per page and interval, so a
+        popular page skews nothing and is segmented only once.
         """
-        counts = self.word_counts(pages.join(visits, "url", "left_semi"))
-        return (
-            counts.join(visits, "url")
-            .groupBy(*by, "word")
-            .agg(F.sum(F.col("cnt") * F.col("n_messages")).alias("cnt"))
+        visits = resolved.where(F.col("outcome") == "ok").groupBy("fetch_id", *by).count()
+        intervals = visits.columns[1:-1]
+        per_page = visits.dropna().groupBy("fetch_id").agg(F.collect_list(F.struct(*intervals, "count")).alias("visits"))
+        totals = (
+            self.count(fetches.select("fetch_id", "html").join(per_page, "fetch_id"))
+            .select("counts", F.inline("visits"))
+            .select(*intervals, "count", F.inline("counts"))
+            .groupBy(*intervals, "word")
+            .agg(F.sum(F.col("cnt") * F.col("count")).alias("cnt"))
         )
+        return without_stop_words(totals, self.stop_words)
 
 
-def host_top_words(page_words: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
-    """host, rnk, word, cnt, n_pages: each site's most frequent words, from one row per url and word."""
+def host_top_words(pages: DataFrame, reader: PageReader, n: int = DEFAULT_TOP) -> DataFrame:
+    """host, rnk, word, cnt, n_pages: each site's most frequent words."""
+    hosted = pages.where(F.col("url").contains("://")).withColumn("host", host_of(F.col("url")))
     totals = (
-        page_words.where(F.col("url").contains("://"))
-        .groupBy(host_of(F.col("url")).alias("host"), "word")
+        reader.word_counts(hosted, "host")
+        .groupBy("host", "word")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_pages"))
     )
     return top_words(totals, ["host"], n)

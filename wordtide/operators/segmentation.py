@@ -16,7 +16,10 @@ from wordtide.functions.lattice import Lattice, Trie, build_trie
 from wordtide.functions.text import han_ngrams, is_han
 from wordtide.operators.joins import lookup
 
-MAX_BROADCAST_CHARS = 4_000_000
+WORD_COUNTS_TYPE = "array<struct<word: string, cnt: bigint>>"
+MAX_BROADCAST_WORDS = 1_000_000
+MAX_INLINED_STOP_WORDS = 5_000
+_MAX_COLLECTED_WORD_LENGTH = 64
 # Long pages make for large Arrow batches; working through them in slices keeps the arrays in cache.
 _SLICE_BYTES = 1 << 20
 
@@ -27,26 +30,23 @@ class Segmenter:
     `entries` has `word` and, for the methods that weigh cuts, a `score` that is the word's log
     probability. A Han character that is not listed scores `unknown_score`.
 
-    A dictionary of up to `max_broadcast_chars` characters is broadcast, and segmenting needs no shuffle.
+    A dictionary of up to `max_broadcast_words` words is broadcast, and segmenting needs no shuffle.
     A larger one stays a table, and a join hands each text just the entries that occur in it.
     """
 
     def __init__(
-        self, entries: DataFrame, unknown_score: float = 0.0, max_broadcast_chars: int = MAX_BROADCAST_CHARS
+        self, entries: DataFrame, unknown_score: float = 0.0, max_broadcast_words: int = MAX_BROADCAST_WORDS
     ):
         score = F.col("score") if "score" in entries.columns else F.lit(0.0)
         self.entries = entries.where(is_han(F.col("word"))).select("word", score.alias("score"))
         self.unknown_score = unknown_score
-        lengths = dict(self.entries.groupBy(F.length("word")).count().collect())
-        self._word_lengths = sorted(lengths)
         self._trie = None
-        if sum(length * n_words for length, n_words in lengths.items()) <= max_broadcast_chars:
-            table = self.entries.toArrow()
+        if (table := _collect_if_bounded(self.entries, max_broadcast_words)) is not None:
             trie = build_trie(table["word"].combine_chunks(), table["score"].to_numpy())
             self._trie = entries.sparkSession.sparkContext.broadcast(tuple(trie))
 
     @classmethod
-    def from_frequencies(cls, lexicon: DataFrame, max_broadcast_chars: int = MAX_BROADCAST_CHARS) -> "Segmenter":
+    def from_frequencies(cls, lexicon: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> "Segmenter":
         """Weigh each word by 1 plus its greatest `frequency`, and an unlisted character by 1."""
         weights = (
             lexicon.where(F.col("word").isNotNull())
@@ -55,12 +55,16 @@ class Segmenter:
         )
         log_total = math.log(weights.agg(F.sum("weight")).first()[0] or 1.0)
         entries = weights.select("word", (F.log("weight") - log_total).alias("score"))
-        return cls(entries, -log_total, max_broadcast_chars)
+        return cls(entries, -log_total, max_broadcast_words)
 
     def split(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add `words`, cutting Han runs from the left by the longest dictionary word, or else one character."""
         return self._apply(rows, text, _longest_from_left, {"words": "array<string>"})
 
+    def count(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add `counts`: the distinct words that `split` finds in each text, each with its `cnt`."""
+        return self._apply(rows, text, _counted, {"counts": WORD_COUNTS_TYPE})
+
     def split_both_ways(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add `forward` and `backward`: the words by longest match from the left and from the right."""
         return self._apply(rows, text, _both_ways, {"forward": "array<string>", "backward": "array<string>"})
@@ -104,7 +108,8 @@ class Segmenter:
     def _with_own_entries(self, rows: DataFrame) -> DataFrame:
         """Add `_entries`, the dictionary entries that occur in `_text`. Equal texts are matched once."""
         keyed = rows.withColumn("_digest", F.sha2("_text", 256))
-        pieces = F.concat(*[F.array_distinct(han_ngrams(F.col("_text"), n)) for n in self._word_lengths])
+        lengths = self.entries.select(F.length("word")).distinct().collect()
+        pieces = F.concat(*[F.array_distinct(han_ngrams(F.col("_text"), length)) for (length,) in lengths])
         candidates = keyed.select("_digest", "_text").distinct().select("_digest", F.explode(pieces).alias("word"))
         found = (
             lookup(candidates, self.entries.distinct(), ["word"], ["_digest"], "inner")
@@ -123,17 +128,42 @@ def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "wo
     return rows.join(stops, F.col(column) == F.col("_stop_word"), "left_anti")
 
 
-def content_words(rows: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
-    """`key`, words: each array `words` without its stop words, so that the others close ranks."""
-    listed = rows.select(key, F.posexplode("words").alias("pos", "word"))
+def content_words(
+    rows: DataFrame, key: str, stop_words: DataFrame, max_inlined: int = MAX_INLINED_STOP_WORDS
+) -> DataFrame:
+    """`key`, words: each array `words` without its stop words, so that the others close ranks.
+
+    A short list becomes part of the plan. With a longer one, the arrays are taken apart and joined.
+    """
+    stops = _collect_if_bounded(stop_words.select(F.lower("word").alias("word")).dropna(), max_inlined)
+    if stops is not None:
+        listed = set(stops["word"].to_pylist())
+        return rows.select(key, F.filter("words", lambda word: ~word.isin(listed)).alias("words"))
+    placed = rows.select(key, F.posexplode("words").alias("pos", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))
-    return without_stop_words(listed, stop_words).groupBy(key).agg(in_order["word"].alias("words"))
+    return without_stop_words(placed, stop_words).groupBy(key).agg(in_order["word"].alias("words"))
+
+
+def _collect_if_bounded(entries: DataFrame, max_rows: int) -> pa.Table | None:
+    """All entries, or None if there are too many or a `word` is too long. Both limits apply before collecting."""
+    word = F.col("word")
+    bounded = entries.withColumn("word", F.when(F.length(word) <= _MAX_COLLECTED_WORD_LENGTH, word))
+    table = bounded.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows and not table["word"].null_count else None
 
 
 def _longest_from_left(lattice: Lattice) -> list[pa.Array]:
     return [lattice.words(lattice.longest_from_left())]
 
 
+def _counted(lattice: Lattice) -> list[pa.Array]:
+    words = lattice.words(lattice.longest_from_left())
+    coded = words.flatten().dictionary_encode()
+    pairs, counts = np.unique(words.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(pairs & 0xFFFFFFFF), counts], ["word", "cnt"])
+    return [lattice.per_text(lattice.bounds[pairs >> 32], entries)]
+
+
 def _both_ways(lattice: Lattice) -> list[pa.Array]:
     return [lattice.words(lattice.longest_from_left()), lattice.words(lattice.longest_from_right())]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import interval_end
 from wordtide.operators.ranking import DEFAULT_TOP, top_rows, word_counts
+from wordtide.session import repartition_for_work
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ def _sum_by_age(
     """Per firing and key, one sum for each entry of `ages`, over the panes that are so many slides old."""
     if keys:
         # Moving panes to their key before they fan out lets the grouping below run without a shuffle.
-        panes = panes.repartition(*keys)
+        panes = repartition_for_work(panes, *keys)
     age = F.col("age")
     oldest = max(span[-1] for span in ages.values())
     sums = [

@@ -17,6 +17,7 @@ from wordtide.functions.numbers import hash_bucket
 from wordtide.operators.joins import as_of, lookup
 from wordtide.operators.ordered import BLOCK, SPLIT_GROUP
 from wordtide.operators.sliding import timed_words
+from wordtide.session import repartition_for_work
 from wordtide.storage import checkpointed
 
 DEFAULT_LENGTH_S = 10
@@ -53,16 +54,20 @@ def trailing_leaders(events: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> Dat
     keys = ["shard", "word"]
     changes = _changes(instants.withColumn("shard", hash_bucket(_WORD_SHARDS, "word")), keys, length_us)
     timeline = Window.partitionBy("pane_us", *keys).orderBy("at_us")
+    levels = _levels(repartition_for_work(changes, "pane_us", "shard"), keys).withColumns(
+        {"next_us": F.lead("at_us").over(timeline), "is_first": F.row_number().over(timeline) == 1}
+    )
+    pane, at_us, opens = F.col("pane_us"), F.col("at_us"), F.col("opens")
     spans = (
-        changes.repartition("pane_us", "shard")
+        levels.withColumn("opens", F.explode(F.when(F.col("is_first"), F.lit([True, False])).otherwise(F.lit([False]))))
         .select(
-            "pane_us",
-            "at_us",
-            F.coalesce(F.lead("at_us").over(timeline), F.col("pane_us") + length_us).alias("until_us"),
+            pane,
+            F.when(opens, pane).otherwise(at_us).alias("at_us"),
+            F.when(opens, at_us).otherwise(F.coalesce("next_us", pane + length_us)).alias("until_us"),
             "word",
-            F.sum("change").over(timeline).alias("cnt"),
+            F.when(opens, F.col("opening")).otherwise(F.col("cnt")).alias("cnt"),
         )
-        .where((F.col("cnt") > 0) & (F.col("at_us") < F.col("until_us")))
+        .where((F.col("cnt") > 0) & (at_us < F.col("until_us")))
     )
     leading = _leading_spans(_leading_spans(spans).repartition("pane_us"))
     versions = checkpointed(leading.select("at_us", F.col("word").alias("leader"), "cnt"))
@@ -123,30 +128,38 @@ def _counts_in_earlier_blocks(rows: DataFrame, length_us: int) -> DataFrame:
 
 def _trailing_sums(instants: DataFrame, keys: Sequence[str], length_us: int, name: str) -> DataFrame:
     """`keys`, at_us, `name`: the sum of `n` over the window of each instant. Instants are unique per key."""
-    timeline = Window.partitionBy("pane_us", *keys).orderBy("at_us")
-    sums = _changes(instants, keys, length_us).withColumn(name, F.sum("change").over(timeline))
-    return sums.where("is_entry").select(*keys, "at_us", name)
+    levels = _levels(_changes(instants, keys, length_us), keys)
+    return levels.where("is_entry").select(*keys, "at_us", F.col("cnt").alias(name))
 
 
 def _changes(instants: DataFrame, keys: Sequence[str], length_us: int) -> DataFrame:
-    """`keys`, pane_us, at_us, change, is_entry: how each instant moves the count of its key.
+    """`keys`, is_entry, at_us, change, pane_us: each instant entering the window and leaving it again.
 
-    Time is cut into panes of one window length. An instant enters its own pane, is carried into the start
-    of the next and leaves there, so each pane is summed by itself. A pane holds at most three changes
-    per microsecond and key, however dense the traffic is.
+    Time is cut into panes of one window length. A pane holds at most two changes per microsecond and
+    key, however dense the traffic is.
     """
-    at_us, n = F.col("at_us"), F.col("n")
-    pane = align_down(at_us, length_us)
-    moves = (
-        (pane, at_us, n, True),
-        (pane + length_us, pane + length_us, n, False),
-        (pane + length_us, at_us + length_us, -n, False),
+    is_entry, at_us, n = F.col("is_entry"), F.col("at_us"), F.col("n")
+    return (
+        instants.withColumn("is_entry", F.explode(F.lit([True, False])))
+        .select(
+            *keys,
+            is_entry,
+            F.when(is_entry, at_us).otherwise(at_us + length_us).alias("at_us"),
+            F.when(is_entry, n).otherwise(-n).alias("change"),
+        )
+        .withColumn("pane_us", align_down(at_us, length_us))
     )
-    changes = [
-        F.struct(start.alias("pane_us"), at.alias("at_us"), change.alias("change"), F.lit(entry).alias("is_entry"))
-        for start, at, change, entry in moves
-    ]
-    return instants.select(*keys, F.inline(F.array(*changes)))
+
+
+def _levels(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `opening`, the key's count as the pane begins, and `cnt`, its count from each change on.
+
+    Whatever is in the window as a pane begins leaves during that pane, so each pane is summed by itself.
+    """
+    timeline = Window.partitionBy("pane_us", *keys).orderBy("at_us")
+    whole_pane = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"opening": -F.sum(F.least("change", F.lit(0))).over(whole_pane), "cnt": F.sum("change").over(timeline)}
+    return changes.withColumns(sums).withColumn("cnt", F.col("opening") + F.col("cnt"))
 
 
 def _leading_spans(spans: DataFrame) -> DataFrame:

@@ -61,4 +61,4 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer 'search' requests: the three pages that use all of the asked words most."""
     reader = page_reader(spark, data_dir)
     requests = calls.requests_for(_requests(spark, data_dir), "search", "arg")
-    return answers.search(requests, reader.word_counts(stored_pages(spark, data_dir)).drop("fetch_id"), reader)
+    return answers.search(requests, reader.word_counts(stored_pages(spark, data_dir)), reader)

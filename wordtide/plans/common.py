@@ -11,7 +11,7 @@ from wordtide.streaming.job import StreamJob
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Location:
-    return Location(spark, output) if output else scratch_folder(spark, "output")
+    return Location(spark, output) if output else scratch_folder(spark)
 
 
 def drain_table(job: StreamJob, data_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def web_word_count_backfill(
     resolved = checkpointed(messages.resolve(chosen, _fetches(spark, data_dir)))
     rejects.replace(messages.rejects(resolved, need_time=True).withColumn("hour_s", hour), rerun_hours(rejects))
 
-    visits = messages.visits(resolved.where((F.col("outcome") == "ok") & hour.isNotNull()), [hour.alias("hour_s")])
-    words = page_reader(spark, data_dir).visited_word_counts(visits, stored_pages(spark, data_dir), ["hour_s"])
+    store = spread(_fetches(spark, data_dir), "fetch_id")
+    words = page_reader(spark, data_dir).message_word_counts(resolved, store, [hour.alias("hour_s")])
     counts.replace(words, rerun_hours(counts))
     return counts.read()
 
@@ -138,12 +138,12 @@ def page_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content words of each url's current page, with their counts."""
-    return page_reader(spark, data_dir).word_counts(stored_pages(spark, data_dir)).drop("fetch_id")
+    return page_reader(spark, data_dir).word_counts(stored_pages(spark, data_dir))
 
 
 def host_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent content words of each site."""
-    return pages.host_top_words(page_words(spark, data_dir))
+    return pages.host_top_words(stored_pages(spark, data_dir), page_reader(spark, data_dir))
 
 
 def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,7 +12,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM's own Unicode case mapping spares every executor seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A streaming job runs the same few hundred generated classes again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BYTES_PER_TASK = 16 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +37,36 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` is computed from. Nothing is run to find it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs of `rows` together are within the session's limit for broadcast joins."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def repartition_for_work(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by `keys` ahead of a step that costs far more than the size of its input suggests.
+
+    Adaptive execution merges partitions by their bytes and would leave such a step to a few tasks. This
+    uses every core at least, and the session's whole shuffle width once the inputs are large.
+    """
+    spark = rows.sparkSession
+    by_size = min(input_bytes(rows) // _BYTES_PER_TASK, shuffle_width(spark))
+    return rows.repartition(max(by_size, parallelism(spark)), *keys)
+
+
+def arrange_for_files(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange a partitioned write so that a small partition gets one file and a large one many tasks.
+
+    Rebalancing does just that, but it would leave all files of a small write to a single task.
+    """
+    return repartition_for_work(rows, partition) if is_small(rows) else rows.hint("rebalance", partition)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. A cache made by the caller is left alone."""

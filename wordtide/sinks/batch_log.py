@@ -38,11 +38,13 @@ class BatchLog:
         self.file_format.writer(rows.to(self.schema)).save(draft.path)
         draft.move_to(self._batch(batch_id))
 
-    def read(self) -> DataFrame:
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
         spark = self.folder.spark
         if not self.n_batches():
             return no_rows(spark, self.schema)
-        return self.file_format.reader(spark.read).schema(self.schema).load(self.folder.path).select(self.schema.names)
+        source = self.folder if batch_id is None else self._batch(batch_id)
+        return self.file_format.reader(spark.read).schema(self.schema).load(source.path).select(self.schema.names)
 
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"batch={batch_id}"

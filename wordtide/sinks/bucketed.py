@@ -5,11 +5,12 @@ import json
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.session import shuffle_width
+from wordtide.session import is_small, repartition_for_work
 from wordtide.sinks.versioned import partition_value
 from wordtide.storage import Location, OwnedFolder, unique_name
 
@@ -47,9 +48,10 @@ class BucketedTable:
         The batch's files are first completed in a folder of their own and only then moved into the
         table. That folder stays as the receipt, and a repeated call finishes any moves that are left.
         """
-        receipt = self.folder / "_batches" / str(batch_id)
+        batches = self.folder / "_batches"
+        receipt = batches / str(batch_id)
         if not receipt.exists():
-            draft = OwnedFolder(self.folder, "_draft-")
+            draft = OwnedFolder(batches, "draft-")
             self._write(rows, draft, self._pieces_by_rows(rows))
             draft.move_to(receipt)
         self._move_in(receipt)
@@ -63,13 +65,14 @@ class BucketedTable:
         current, before = self._generation(), self.file_counts()
         sizes = {partition_value(name): (current / name).size() for name in current.names()}
         pieces = {value: math.ceil(size / self.n_buckets / file_bytes) for value, size in sizes.items()}
-        draft = OwnedFolder(self.folder, "_draft-")
+        draft = OwnedFolder(self.folder / "_compactions", "draft-")
         self._write(self.read(), draft, {value: n for value, n in pieces.items() if n > 1})
         draft.move_to(self._generation(ahead=1))
         self._register()
-        report = [(value, before[value], after) for value, after in self.file_counts().items()]
-        partition = StructType([self.schema[self.partition]]).toDDL()
-        return self.spark.createDataFrame(report, f"{partition}, files_before BIGINT, files_after BIGINT")
+        after = self.file_counts()
+        columns = [list(after), [before[value] for value in after], list(after.values())]
+        names = [self.partition, "files_before", "files_after"]
+        return self.spark.createDataFrame(pa.table([pa.array(column, pa.int64()) for column in columns], names))
 
     def file_counts(self) -> dict[int | None, int]:
         """The number of data files of each partition."""
@@ -107,10 +110,12 @@ class BucketedTable:
 
     def _pieces_by_rows(self, rows: DataFrame) -> dict[int | None, int]:
         """Files per bucket for the partitions whose fullest bucket is too large for one."""
+        if is_small(rows):
+            return {}
         fullest = rows.groupBy(self.partition, self._bucket()).count().where(F.col("count") > ROWS_PER_FILE)
         return dict(fullest.groupBy(self.partition).agg(F.ceil(F.max("count") / ROWS_PER_FILE)).collect())
 
-    def _bucket(self):
+    def _bucket(self) -> Column:
         return F.pmod(F.hash(self.bucket_by), F.lit(self.n_buckets))
 
     def _write(self, rows: DataFrame, target: Location, pieces: Mapping[int | None, int]) -> None:
@@ -123,8 +128,7 @@ class BucketedTable:
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), *self.schema.names), F.coalesce(n_pieces, F.lit(1)))
         draft_table = f"draft_{unique_name()}"
         (
-            rows.to(self.schema)
-            .repartition(shuffle_width(self.spark), self.partition, self._bucket(), *([piece] if pieces else []))
+            repartition_for_work(rows.to(self.schema), self.partition, self._bucket(), *([piece] if pieces else []))
             .write.format("orc")
             .options(compression="none", path=target.uri())
             .partitionBy(self.partition)

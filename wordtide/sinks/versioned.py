@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wordtide.session import arrange_for_files
 from wordtide.sinks.batch_log import no_rows
 from wordtide.sinks.formats import PARQUET, FileFormat
 from wordtide.storage import Location, OwnedFolder
@@ -91,8 +92,7 @@ class VersionedTable:
         """Make `rows` the content of the table, or only of the given partitions and those that they fall in."""
         rows = rows.to(self.schema)
         if self.partition:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            writer = self.file_format.writer(rows.hint("rebalance", self.partition)).partitionBy(self.partition)
+            writer = self.file_format.writer(arrange_for_files(rows, self.partition)).partitionBy(self.partition)
         else:
             writer = self.file_format.writer(rows)
         self.publish(writer.save, partitions, batch_id, notes)

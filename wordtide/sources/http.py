@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordtide.session import shuffle_width
+from wordtide.session import repartition_for_work
 
 DEFAULT_TIMEOUT_S = 10.0
 RESPONSE_SCHEMA = (
@@ -63,8 +63,7 @@ def fetch_pages(
                     responses = pool.map(lambda url: _fetch(url, connector), addresses)
                     yield pa.RecordBatch.from_pylist(list(responses), schema)
 
-    distinct = urls.select("url").distinct().repartition(shuffle_width(urls.sparkSession), "url")
-    return distinct.mapInArrow(fetch_all, RESPONSE_SCHEMA)
+    return repartition_for_work(urls.select("url").distinct(), "url").mapInArrow(fetch_all, RESPONSE_SCHEMA)
 
 
 def _fetch(url: str, connector: Connector) -> dict:

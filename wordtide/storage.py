@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,29 +13,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class Location:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system=None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = file_system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
-
-    def _open(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return Location(self.spark, f"{self.path}/{name}", self._system)
 
     def exists(self) -> bool:
-        system, path = self._open()
-        return system.exists(path)
+        return self._system.exists(self._path)
 
     def is_file(self) -> bool:
-        system, path = self._open()
-        return system.isFile(path)
+        return self._system.isFile(self._path)
 
     def uri(self) -> str:
         """The absolute address, with its scheme."""
-        system, path = self._open()
-        return system.makeQualified(path).toString()
+        return self._system.makeQualified(self._path).toString()
 
     def sql_literal(self) -> str:
         """The absolute address, quoted for a LOCATION clause."""
@@ -42,48 +39,34 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
-        system, path = self._open()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
         """Bytes in this file, or in all files under this folder."""
-        system, path = self._open()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
-        system, path = self._open()
-        system.mkdirs(path)
+        self._system.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
-        """Rename in one step. An existing target is an error and is never replaced."""
-        system, source = self._open()
-        _, destination = target._open()
-        if system.exists(destination):
+        """Rename in one step, into a folder that exists. An existing target is an error and is never replaced."""
+        if target.exists():
             raise FileExistsError(target.path)
-        system.mkdirs(destination.getParent())
-        if not system.rename(source, destination):
+        if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def read_text(self) -> str:
-        system, path = self._open()
-        stream = system.open(path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{unique_name()}")
-        system, path = draft._open()
-        stream = system.create(path, False)
-        try:
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{unique_name()}", self._system)
+        with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self)
 
 
@@ -92,16 +75,14 @@ class OwnedFolder(Location):
 
     def __init__(self, parent: Location, prefix: str = ""):
         self.name = f"{prefix}{unique_name()}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent._system)
 
     def remove(self) -> None:
-        system, path = self._open()
-        system.delete(path, True)
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
-        system, path = self._open()
-        system.mkdirs(path)
-        system.deleteOnExit(path)
+        self._system.deleteOnExit(self._path)
 
 
 def unique_name() -> str:
@@ -114,26 +95,45 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may fall back on a temporary one."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_process(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wordtide-"))
         shared = spark.sparkContext.getCheckpointDir()
-    folder = OwnedFolder(Location(spark, shared), f"{label}-")
+    return Location(spark, shared)
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder in the shared one, which lasts until the application ends."""
+    folder = OwnedFolder(shared_folder(spark), "output-")
+    folder.make_folder()
     folder.remove_on_exit()
     return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space and return a scan of the result.
+    """Compute `rows` once into the shared folder and return a scan that lasts until the application ends.
 
     This cuts lineage in a way that survives the loss of executors. Later steps also get column
     pruning, filter pushdown and true size statistics from the Parquet files.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, OwnedFolder(shared_folder(rows.sparkSession), "step-"))
+
+
+@contextmanager
+def checkpointed_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `checkpointed`, for the length of a block only, so that a stream does not pile up scratch files."""
+    folder = OwnedFolder(shared_folder(rows.sparkSession), "step-")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    folder.remove_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -41,7 +41,7 @@ class RequestResponseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.responses.has(batch_id):
             requests = calls.requests_for(batch, self.function_name, "arg", "reply_to")
-            unanswered = not_seen_before(requests, self.responses.read(), ["request_id"])
+            unanswered = not_seen_before(requests, self.responses, ["request_id"])
             self.responses.append(calls.answer(unanswered, self.function), batch_id)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import END_OF_TIME_S, TimeRanges
+from wordtide.functions.clock import ALL_TIME, END_OF_TIME_S, TimeRanges
 from wordtide.operators.cumulative import leaders
 from wordtide.operators.lateness import DEFAULT_WAIT_S
 from wordtide.operators.ranking import DEFAULT_TOP, top_words
@@ -50,18 +50,22 @@ class WindowTopWordsJob(StreamJob):
         """Take a batch that is already counted per pane and word."""
         if self.rankings.has(batch_id):
             return
-        with cached(panes):
+        if self.panes.versions.is_empty():
             self.panes.add(panes, batch_id)
-            changed, rankings = self._rank(panes, batch_id)
+            changed, rankings = self._rank(self.panes.read(), ALL_TIME, batch_id)
+        else:
+            with cached(panes):
+                self.panes.add(panes, batch_id)
+                changed, rankings = self._rank(panes, self.panes.extent(panes), batch_id)
         self.rankings.replace_within(changed, rankings, batch_id)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
 
-    def _rank(self, new_panes: DataFrame, batch_id: int) -> tuple[TimeRanges, DataFrame]:
+    def _rank(self, new_panes: DataFrame, touched: TimeRanges, batch_id: int) -> tuple[TimeRanges, DataFrame]:
         """The firings that the new panes affect, and rankings that are right for those firings."""
         reach_s = self.window.length_s - self.window.slide_s
-        changed = self.panes.extent(new_panes).widen(after_s=reach_s)
+        changed = touched.widen(after_s=reach_s)
         counts = window_counts(self.panes.within(changed.widen(before_s=reach_s)), self.window)
         return changed, top_words(counts, ["window_end_s"], self.top)
 
@@ -75,19 +79,18 @@ class TrendingWordsJob(WindowTopWordsJob):
 
     measure = "total"
 
-    def __init__(self, spark: SparkSession, output: str, **settings):
-        super().__init__(spark, output, **settings)
+    def __init__(self, spark: SparkSession, output: str, **ranking):
+        super().__init__(spark, output, **ranking)
         self.all_time = KeyedTable(self.output / "word_counts", "word STRING, cnt BIGINT", ["word"])
 
-    def _rank(self, new_panes: DataFrame, batch_id: int) -> tuple[TimeRanges, DataFrame]:
-        is_first = self.all_time.versions.is_empty()
+    def _rank(self, new_panes: DataFrame, touched: TimeRanges, batch_id: int) -> tuple[TimeRanges, DataFrame]:
         self.all_time.add(new_panes.groupBy("word").agg(F.sum("cnt").alias("cnt")), batch_id)
-        first_s = new_panes.agg(F.min("pane_end_s")).first()[0]
-        if first_s is None:
-            return TimeRanges([]), self.rankings.read()
+        if not touched.ranges:
+            return touched, self.rankings.read()
+        first_s, _ = touched.ranges[0]
         changed = TimeRanges([(first_s, END_OF_TIME_S)])
         panes = self.panes.within(changed.widen(before_s=self.window.length_s - self.window.slide_s))
-        if not is_first:
+        if touched is not ALL_TIME:
             panes = panes.unionByName(self._settled(panes, first_s - self.window.length_s))
         return changed, leaders(window_counts(panes, self.window), self.top)
 

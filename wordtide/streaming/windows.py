@@ -20,6 +20,7 @@ from wordtide.session import cached
 from wordtide.sinks.batch_log import BatchLog
 from wordtide.sinks.keyed import DEFAULT_BLOCK_S, KeyedTable, TimeKeyedTable
 from wordtide.sources.schemas import SCHEMAS
+from wordtide.storage import checkpointed_for_now
 from wordtide.streaming.job import StreamJob
 
 
@@ -60,12 +61,12 @@ class LatenessCountsJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.counts.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.counts)):
             return
-        is_too_late = F.col("late_us") > self.wait_s * MICROS
-        with cached(with_lateness(batch, self.counts.versions.notes.get("newest_us"))) as rows:
-            self.too_late.append(rows.where(is_too_late).hint("rebalance"), batch_id)
-            newest_us = rows.agg(F.max(F.unix_micros("ts") + F.col("late_us"))).first()[0]
-            counts = window_counts(pane_counts(rows.where(~is_too_late), self.window), self.window)
-            self.counts.add(counts, batch_id, {**seq_range, "newest_us": newest_us})
+        before_us = self.counts.versions.notes.get("newest_us")
+        self.too_late.append(with_lateness(batch, before_us).where(F.col("late_us") > self.wait_s * MICROS), batch_id)
+        in_time = batch.join(self.too_late.read(batch_id), "seq", "left_anti")
+        newest_us = batch.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(before_us))).first()[0]
+        counts = window_counts(pane_counts(in_time, self.window), self.window)
+        self.counts.add(counts, batch_id, {**seq_range, "newest_us": newest_us})
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -137,7 +138,7 @@ class TrailingCountsJob(StreamJob):
         behind_us = F.col("newest_us") - F.col("at_us")
         blocked = with_blocks(batch.unionByName(self.recent.near(batch)), ["word"], ["seq"])
         scanned = running_in_blocks(blocked, ["word"], ["seq"], maxima={"newest_us": F.col("at_us")})
-        with cached(scanned.where(behind_us <= self.wait_s * MICROS).drop("newest_us")) as kept:
+        with checkpointed_for_now(scanned.where(behind_us <= self.wait_s * MICROS).drop("newest_us")) as kept:
             answers = counts_on_arrival(kept, self.length_s).where(F.col("seq") >= seq_range["first_seq"])
             self.answers.append(answers, batch_id)
             newest = kept.groupBy("word").agg(F.max("at_us").alias("newest_us"))
