@@ -33,7 +33,7 @@ def assert_matches_sql(frame, data_dir, sql):
     actual, expected = frame.toArrow(), sql_result(data_dir, sql)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     for field in actual.schema:
-        assert field.type == expected.schema.field(field.name).type, field.name
+        assert _type_name(field.type) == _type_name(expected.schema.field(field.name).type), field.name
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
     actual_rows, expected_rows = (in_order(_tuples(table.select(exact + inexact))) for table in (actual, expected))
@@ -43,5 +43,10 @@ def assert_matches_sql(frame, data_dir, sql):
         assert [row[column] for row in actual_rows] == pytest.approx([row[column] for row in expected_rows], rel=1e-9)
 
 
+def _type_name(data_type):
+    """The engines name the element field of a list differently, which is no difference in type."""
+    return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))

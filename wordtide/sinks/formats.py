@@ -31,6 +31,8 @@ class Delimited(FileFormat):
             "sep": delimiter,
             "quote": '"',
             "escape": '"',
+            # Left unset, this would be U+0000, and that character would be lost.
+            "charToEscapeQuoteEscaping": '"',
             "lineSep": "\n",
             "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": False,

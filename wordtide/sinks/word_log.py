@@ -48,7 +48,7 @@ class WordLog:
 
     def append(self, counts: DataFrame, load_id: str) -> None:
         """Log each `word` `cnt` times, once per `load_id`. Words that `rejects` lists are left out."""
-        entries = fitting_rows(counts.withColumn("count", F.lit(1)), self._target, keep=["cnt"])
+        entries = fitting_rows(counts.dropna(subset="word").withColumn("count", F.lit(1)), self._target, keep=["cnt"])
         self.table.append(entries, load_id, copies="cnt")
 
     def rejects(self, rows: DataFrame) -> DataFrame:

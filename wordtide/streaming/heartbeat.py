@@ -1,5 +1,6 @@
 """Numbered ticks in real time, which go on while the stream is idle."""
 
+import time
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -41,8 +42,11 @@ def heartbeats(sentences: DataFrame, settings: DataFrame, default_s: int = DEFAU
 
     arrivals = sentences.select("feed").dropna().mapInArrow(_count_per_feed, "feed STRING, n_rows BIGINT")
     periods = settings.select("feed", F.greatest("period_s", F.lit(0)).alias("period_s"))
+    # After a restart Spark looks at no timer until some source advances. This one always does, and adds no rows.
+    clock = sentences.sparkSession.readStream.format("rate").load().where("value < 0").selectExpr("value AS n_rows")
     return (
         arrivals.unionByName(periods, allowMissingColumns=True)
+        .unionByName(clock, allowMissingColumns=True)
         .fillna(0)
         .groupBy("feed")
         .applyInPandasWithState(beat, SCHEMA, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
@@ -60,15 +64,13 @@ def read_heartbeats(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stop_after(query: StreamingQuery, duration_s: float) -> None:
-    """Stop a query once it has finished a batch that began over `duration_s` after its first one was planned."""
+    """Stop a query once it has finished a batch that began over `duration_s` after its first one ended."""
     deadline = None
     try:
         while not query.awaitTermination(0.1):
-            for progress in query.recentProgress[:1] if deadline is None else [query.lastProgress]:
-                began = datetime.fromisoformat(progress.timestamp).timestamp()
-                if deadline is None:
-                    deadline = began + progress.durationMs.get("latestOffset", 0) / 1000 + duration_s + 0.25
-                elif began > deadline:
+            if progress := query.lastProgress:
+                deadline = deadline or time.time() + duration_s
+                if datetime.fromisoformat(progress.timestamp).timestamp() > deadline:
                     return
     finally:
         query.stop()
