@@ -62,7 +62,7 @@ def empty_data(tmp_path_factory):
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return Location(spark, str(tmp_path / "table"))
+    return Location(spark, str(tmp_path / "team's table"))
 
 
 @pytest.fixture

@@ -105,3 +105,19 @@ def test_stored_tables(spark, small_data, query):
 @pytest.mark.parametrize("query", BATCH_QUERIES)
 def test_odd_rows_and_hot_keys(spark, odd_data, query):
     assert_matches_sql(query(spark, odd_data), odd_data, BATCH_QUERIES[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        web.web_word_count_job,
+        windows.trending_words_job,
+        windows.trailing_window_leader,
+        timers.timer_job,
+        timers.tick_vocabulary_growth,
+        people.person_ingest_job,
+        people.person_age_sex_report,
+    ],
+)
+def test_empty_tables(spark, empty_data, query):
+    assert_matches_sql(query(spark, empty_data), empty_data, ALL_QUERIES[query])

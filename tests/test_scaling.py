@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from wordtide import storage
+from wordtide.operators import ordered
 from wordtide.operators.joins import lookup
 from wordtide.operators.ordered import BLOCK, running, with_blocks
 from wordtide.plans import text, web, windows
@@ -44,6 +45,14 @@ def test_running_values_equal_a_plain_window(skewed):
     assert rows_of(scanned) == rows_of(skewed.select("*", F.sum(value).over(so_far), F.max(value).over(so_far)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_cluster_sized_number_of_blocks_can_be_planned(skewed, monkeypatch):
+    monkeypatch.setattr(ordered, "shuffle_width", lambda spark: 5000)
+    placed = ordered.numbered(skewed, ["key"], ["value", "id"], "place").join(skewed.select("id"), "id")
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("value", "id"))
+    assert rows_of(placed) == rows_of(skewed.select("*", plain))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, how):

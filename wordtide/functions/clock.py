@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 MINUTE_S = 60
 HOUR_S = 3600
-END_OF_TIME_S = 1 << 62
+END_OF_TIME_S = 1 << 43
 
 
 def align_down(value: Column, step: Column | int) -> Column:
@@ -26,6 +26,12 @@ def interval_end(ts: Column | str, period_s: Column | int) -> Column:
     return interval_start(ts, period_s) + period_s
 
 
+def in_hours(ts: Column, first_hour_s: int, last_hour_s: int) -> Column:
+    """Whether the hour of `ts` starts within the given range, as a filter that Parquet scans can use."""
+    start_s, end_s = first_hour_s + -first_hour_s % HOUR_S, last_hour_s - last_hour_s % HOUR_S + HOUR_S
+    return (ts >= F.timestamp_seconds(F.lit(start_s))) & (ts < F.timestamp_seconds(F.lit(end_s)))
+
+
 class TimeRanges:
     """A set of epoch seconds, held as disjoint ranges that include both ends."""
 

@@ -6,13 +6,14 @@ edges. Places that no edge crosses split the work into short independent stretch
 together, so no loop here runs once per row, word or character.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 
+from wordtide.functions.text import HAN
+
 _SEPARATOR, _SPACED, _HAN = range(3)
 _CODE_POINT_BITS = 21
 
@@ -113,18 +114,18 @@ class Lattice:
         tails, heads = (self.starts, self.ends) if forward else (self.ends, self.starts)
         through = np.empty(len(tails))
         reached = np.full(len(self.uncrossed), -np.inf)
-        waves = list(self._waves())
+        waves = self._waves()
         for edges in waves if forward else reversed(waves):
             behind = np.where(self.uncrossed[tails[edges]], 0.0, reached[tails[edges]])
             through[edges] = behind + self.scores[edges]
             combine.at(reached, heads[edges], through[edges])
         return through, reached
 
-    def _waves(self) -> Iterator[np.ndarray]:
+    def _waves(self) -> list[np.ndarray]:
         """Edges grouped by how far into their stretch they start."""
         stretch_start = np.maximum.accumulate(np.arange(len(self.uncrossed)) * self.uncrossed)
         depth = self.starts - stretch_start[self.starts]
-        return iter(np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1]))
+        return np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +140,7 @@ def _character_kinds(points: np.ndarray) -> np.ndarray:
     present = np.bincount(points)
     alphabet = "".join(map(chr, np.flatnonzero(present)))
     kinds = np.full(len(present), _SEPARATOR, np.int8)
-    for kind, pattern in ((_SPACED, r"[\p{L}\p{N}]"), (_HAN, r"\p{Script=Han}")):
+    for kind, pattern in ((_SPACED, r"[\p{L}\p{N}]"), (_HAN, HAN)):
         kinds[list(map(ord, regex.findall(pattern, alphabet)))] = kind
     return kinds[points]
 

@@ -14,6 +14,16 @@ def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
+def mask_number(value: Column) -> Column:
+    """In a set of whole numbers held as 64-bit masks, the mask that `value` belongs to."""
+    return F.shiftright(value, 6)
+
+
+def mask_bit(value: Column) -> Column:
+    """The bit that stands for `value` within its mask."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+
 def parse_integer(text: Column, data_type: str = "int") -> Column:
     """An optional sign and ASCII digits, less outer spaces; null for other text or a value out of range."""
     return F.regexp_extract(text, r"\A *([+-]?[0-9]+) *\z", 1).try_cast(data_type)

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The main Han block comes first only to spare most characters the slower script lookup.
-_HAN = r"[\x{4E00}-\x{9FFC}\p{IsHan}]"
+# The Han script. Its main block and its two planes are named as well, because they gain characters with
+# every Unicode version and the JVM and Python, which both use this pattern, know different versions.
+HAN = "[\u4e00-\u9fff\\p{Script=Han}\U00020000-\U0003fffd]"
 
 
 def spaced_words(text: Column) -> Column:
@@ -14,14 +15,14 @@ def spaced_words(text: Column) -> Column:
 
 def han_runs(text: Column) -> Column:
     """The maximal runs of Han characters."""
-    return F.regexp_extract_all(text, F.lit(f"{_HAN}++"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{HAN}++"), 0)
 
 
 def han_ngrams(text: Column, length: int) -> Column:
     """Every stretch of `length` Han characters, overlapping ones included, in one pass over the text."""
-    return F.regexp_extract_all(text, F.lit(f"(?=({_HAN}{{{length}}}))."), 1)
+    return F.regexp_extract_all(text, F.lit(f"(?=({HAN}{{{length}}}))."), 1)
 
 
 def is_han(text: Column) -> Column:
     """Whether the text is one or more Han characters and nothing else."""
-    return text.rlike(rf"\A{_HAN}++\z")
+    return text.rlike(rf"\A{HAN}++\z")

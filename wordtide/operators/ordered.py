@@ -37,20 +37,21 @@ def with_blocks(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence
     if not points:
         return rows.withColumns({BLOCK: F.lit(0), SPLIT_GROUP: F.lit(False)})
 
-    types = keyed.select(keys).schema
     bounds = [
-        F.from_json(F.lit(json.dumps(values)), ArrayType(field.dataType)) for field, values in zip(types, zip(*points))
+        F.from_json(F.lit(json.dumps(values)), ArrayType(keyed.schema[key].dataType))
+        for key, values in zip(keys, zip(*points))
     ]
-    is_split = f"{_GROUP} IN ({', '.join(f'{point[0]}L' for point in points)})" if partition_by else "true"
-    keyed = keyed.withColumns({BLOCK: F.lit(0), SPLIT_GROUP: F.expr(is_split)})
-    # A binary search over the split points, unrolled so that it stays inside generated code.
-    block, columns = F.col(BLOCK), [F.col(key) for key in keys]
-    for power in reversed(range(len(points).bit_length())):
-        step = 1 << power
-        index = block + (step - 1)
-        has_reached = _at_least(columns, [F.get(values, index) for values in bounds])
-        keyed = keyed.withColumn(BLOCK, F.when(has_reached, block + step).otherwise(block))
-    return keyed.drop(_GROUP)
+
+    def advance(block: Column, step: Column) -> Column:
+        ahead = block + step
+        has_reached = _at_least([F.col(key) for key in keys], [F.get(values, ahead - 1) for values in bounds])
+        return F.when(has_reached, ahead).otherwise(block)
+
+    # A binary search as one fold. As a chain of projections, the optimizer would inline it exponentially.
+    steps = [1 << power for power in reversed(range(len(points).bit_length()))]
+    is_split = f"{_GROUP} IN ({', '.join({f'{point[0]}L' for point in points})})" if partition_by else "true"
+    placed = {BLOCK: F.aggregate(F.lit(steps), F.lit(0), advance), SPLIT_GROUP: F.expr(is_split)}
+    return keyed.withColumns(placed).drop(_GROUP)
 
 
 def running(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import END_OF_TIME_S, HOUR_S, interval_start
+from wordtide.functions.clock import END_OF_TIME_S, HOUR_S, in_hours, interval_start
 from wordtide.functions.html import paragraph_text
 from wordtide.functions.text import spaced_words
 from wordtide.functions.urls import is_web_url
@@ -62,7 +62,7 @@ def web_word_count_backfill(
         return [hour for hour in table.partitions() if hour is None or first_hour_s <= hour <= last_hour_s]
 
     hour = interval_start("ts", HOUR_S)
-    chosen = _messages(spark, data_dir).where(hour.isNull() | hour.between(first_hour_s, last_hour_s))
+    chosen = _messages(spark, data_dir).where(F.col("ts").isNull() | in_hours(F.col("ts"), first_hour_s, last_hour_s))
     resolved = checkpointed(messages.resolve(chosen, _fetches(spark, data_dir)))
     rejects.replace(messages.rejects(resolved, need_time=True).withColumn("hour_s", hour), rerun_hours(rejects))
 

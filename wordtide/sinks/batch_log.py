@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.sinks.formats import PARQUET, FileFormat
-from wordtide.storage import Location, OwnedFolder
+from wordtide.storage import Location
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,14 +34,14 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if self.has(batch_id):
             return
-        draft = OwnedFolder(self.folder, "_draft-")
+        draft = self.folder.new_child("_draft-")
         self.file_format.writer(rows.to(self.schema)).save(draft.path)
         draft.move_to(self._batch(batch_id))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         spark = self.folder.spark
-        if not self.n_batches():
+        if batch_id is None and not self.n_batches():
             return no_rows(spark, self.schema)
         source = self.folder if batch_id is None else self._batch(batch_id)
         return self.file_format.reader(spark.read).schema(self.schema).load(source.path).select(self.schema.names)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.session import is_small, repartition_for_work
 from wordtide.sinks.versioned import partition_value
-from wordtide.storage import Location, OwnedFolder, unique_name
+from wordtide.storage import Location, unique_name
 
 ROWS_PER_FILE = 5_000_000
 COMPACTED_FILE_BYTES = 256 << 20
@@ -51,7 +51,7 @@ class BucketedTable:
         batches = self.folder / "_batches"
         receipt = batches / str(batch_id)
         if not receipt.exists():
-            draft = OwnedFolder(batches, "draft-")
+            draft = batches.new_child("draft-")
             self._write(rows, draft, self._pieces_by_rows(rows))
             draft.move_to(receipt)
         self._move_in(receipt)
@@ -65,7 +65,7 @@ class BucketedTable:
         current, before = self._generation(), self.file_counts()
         sizes = {partition_value(name): (current / name).size() for name in current.names()}
         pieces = {value: math.ceil(size / self.n_buckets / file_bytes) for value, size in sizes.items()}
-        draft = OwnedFolder(self.folder / "_compactions", "draft-")
+        draft = (self.folder / "_compactions").new_child("draft-")
         self._write(self.read(), draft, {value: n for value, n in pieces.items() if n > 1})
         draft.move_to(self._generation(ahead=1))
         self._register()

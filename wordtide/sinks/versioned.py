@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from wordtide.session import arrange_for_files
 from wordtide.sinks.batch_log import no_rows
 from wordtide.sinks.formats import PARQUET, FileFormat
-from wordtide.storage import Location, OwnedFolder
+from wordtide.storage import Location, Owned
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Readers that started on one of this many latest versions can finish undisturbed.
@@ -42,10 +42,11 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
         self.file_format = file_format
-        self._version = max((int(name.removesuffix(".json")) for name in self._pointers.names()), default=0) - 1
+        self._version = -1
         self._pointer: dict[str, Any] = {"batch_id": -1, "folders": {}, "notes": {}}
-        self._written: list[OwnedFolder] = []
-        self._in_use: deque[set[str]] = deque(maxlen=RETAINED_VERSIONS)
+        self._pointers = folder / "_versions"
+        self._own_folders: list[Owned] = []
+        self._own_versions: deque[tuple[Owned, set[str]]] = deque()
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -108,7 +109,8 @@ class VersionedTable:
         if self.has(batch_id):
             return
         before = self._current()
-        target = OwnedFolder(self.folder, "write=")
+        next_pointer = self._pointers / f"{self._version + 1}.json"
+        target = self.folder.new_child("write=")
         write(target.path)
 
         replaced = None if partitions is None else set(partitions)
@@ -123,9 +125,9 @@ class VersionedTable:
             "folders": folders,
             "notes": {**before["notes"], **(notes or {})},
         }
-        self._next_pointer().publish_text(json.dumps(pointer))
-        self._written.append(target)
-        self._remove_aged_out(set(folders.values()))
+        self._own_versions.append((next_pointer.publish_text(json.dumps(pointer)), set(folders.values())))
+        self._own_folders.append(target)
+        self._remove_aged_out()
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need, for a retention job to clear away."""
@@ -133,22 +135,18 @@ class VersionedTable:
         written = (name for name in self.folder.names() if name.startswith("write="))
         return [(self.folder / name).path for name in written if name not in needed]
 
-    @property
-    def _pointers(self) -> Location:
-        return self.folder / "_versions"
-
-    def _next_pointer(self) -> Location:
-        return self._pointers / f"{self._version + 1}.json"
-
     def _current(self) -> dict[str, Any]:
-        while self._next_pointer().exists():
-            self._pointer = json.loads(self._next_pointer().read_text())
-            self._version += 1
+        latest = max((int(name.removesuffix(".json")) for name in self._pointers.names()), default=-1)
+        if latest > self._version:
+            self._pointer = json.loads((self._pointers / f"{latest}.json").read_text())
+            self._version = latest
         return self._pointer
 
-    def _remove_aged_out(self, needed_now: set[str]) -> None:
-        self._in_use.append(needed_now)
-        needed = set().union(*self._in_use)
-        for folder in [folder for folder in self._written if folder.name not in needed]:
+    def _remove_aged_out(self) -> None:
+        while len(self._own_versions) > RETAINED_VERSIONS:
+            pointer_file, _ = self._own_versions.popleft()
+            pointer_file.remove()
+        needed = {name for _, names in self._own_versions for name in names}
+        for folder in [folder for folder in self._own_folders if folder.name not in needed]:
             folder.remove()
-            self._written.remove(folder)
+            self._own_folders.remove(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.conform import fitting_rows, misfits
 from wordtide.operators.ranking import word_counts
 from wordtide.sinks.database import Database, DatabaseTable
-from wordtide.storage import is_single_process, unique_name
+from wordtide.storage import is_single_process, scratch_folder, unique_name
 
 DEFAULT_TABLE = "seg"
 SCHEMA = "word VARCHAR(255) NOT NULL, count INT"
@@ -24,10 +24,13 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new in-memory Derby database. It lives inside this process, so it serves local sessions only."""
+    """A new Derby database in scratch space. It runs inside this process, so it serves local sessions only."""
     if not is_single_process(spark):
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-    return Database(f"jdbc:derby:memory:{unique_name()};create=true")
+    scheme, _, path = (scratch_folder(spark) / "database").uri().partition(":")
+    # Its only writer is done before it is read, so readers can do without row locks.
+    unlocked = {"sessionInitStatement": "SET ISOLATION READ UNCOMMITTED"}
+    return Database(f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path};create=true", unlocked)
 
 
 class WordLog:

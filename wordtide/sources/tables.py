@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.session import parallelism
+from wordtide.session import input_bytes, parallelism
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.storage import Location
 
+_BYTES_PER_SPLIT = 64 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder. It may be one file or a folder of files."""
@@ -23,14 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
-    """Deal a file scan out to all cores ahead of heavy text work, if its few files would leave some idle.
+    """Deal a scan out to all cores ahead of heavy text work, if it is too small to have a split for each.
 
-    Inputs with enough splits of their own are returned as they are, without a shuffle.
+    Larger inputs are returned as they are, without a shuffle.
     """
     cores = parallelism(scan.sparkSession)
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores, row_id)
+    return scan.repartition(cores, row_id) if input_bytes(scan) < cores * _BYTES_PER_SPLIT else scan
 
 
 def stream_records(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -22,6 +22,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}", self._system)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def new_child(self, prefix: str) -> "Owned":
+        """A place in this folder under a fresh random name."""
+        return Owned(self.spark, f"{self.path}/{prefix}{unique_name()}", self._system)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -62,20 +70,17 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> None:
+    def publish_text(self, text: str) -> "Owned":
         """Create a small file that readers see whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{unique_name()}", self._system)
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode())
         draft.move_to(self)
+        return Owned(self.spark, self.path, self._system)
 
 
-class OwnedFolder(Location):
-    """A folder under a fresh random name. Only these can be removed, so a run removes only what it made."""
-
-    def __init__(self, parent: Location, prefix: str = ""):
-        self.name = f"{prefix}{unique_name()}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent._system)
+class Owned(Location):
+    """A file or folder that this run created. Only these can be removed."""
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)
@@ -108,7 +113,7 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder in the shared one, which lasts until the application ends."""
-    folder = OwnedFolder(shared_folder(spark), "output-")
+    folder = shared_folder(spark).new_child("output-")
     folder.make_folder()
     folder.remove_on_exit()
     return folder
@@ -120,20 +125,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. Later steps also get column
     pruning, filter pushdown and true size statistics from the Parquet files.
     """
-    return _store(rows, OwnedFolder(shared_folder(rows.sparkSession), "step-"))
+    return _store(rows, shared_folder(rows.sparkSession).new_child("step-"))
 
 
 @contextmanager
 def checkpointed_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """As `checkpointed`, for the length of a block only, so that a stream does not pile up scratch files."""
-    folder = OwnedFolder(shared_folder(rows.sparkSession), "step-")
+    folder = shared_folder(rows.sparkSession).new_child("step-")
     try:
         yield _store(rows, folder)
     finally:
         folder.remove()
 
 
-def _store(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
+def _store(rows: DataFrame, folder: Owned) -> DataFrame:
     rows.write.parquet(folder.path)
     folder.remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

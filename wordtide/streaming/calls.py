@@ -9,16 +9,14 @@ from wordtide.operators import calls
 from wordtide.sinks.batch_log import BatchLog
 from wordtide.sinks.keyed import DEFAULT_BLOCK_S, TimeKeyedTable
 from wordtide.sources.tables import stream_records
-from wordtide.streaming.job import Source, StreamJob, not_seen_before
+from wordtide.streaming.job import Source, StreamJob
+from wordtide.streaming.seen import SeenIds
 
 DEFAULT_FUNCTION = "test"
 
 
 class RequestResponseJob(StreamJob):
-    """Appends to `responses` one result per request to `function_name`, with the caller's return address.
-
-    The responses are also the record of what was answered, so a retry is recognised however late it comes.
-    """
+    """Appends to `responses` one result per request to `function_name`, with the caller's return address."""
 
     input_table = "call_requests"
 
@@ -34,6 +32,7 @@ class RequestResponseJob(StreamJob):
         self.function = function
         schema = "request_id BIGINT, result STRING, reply_host STRING, reply_port INT"
         self.responses = BatchLog(self.output / "responses", schema)
+        self.answered = SeenIds(self.output / "answered", "request_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("function_name") == self.function_name).drop("ts")
@@ -41,8 +40,8 @@ class RequestResponseJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.responses.has(batch_id):
             requests = calls.requests_for(batch, self.function_name, "arg", "reply_to")
-            unanswered = not_seen_before(requests, self.responses, ["request_id"])
-            self.responses.append(calls.answer(unanswered, self.function), batch_id)
+            self.responses.append(calls.answer(self.answered.unseen(requests), self.function), batch_id)
+        self.answered.add(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()

@@ -4,10 +4,8 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.sinks.batch_log import BatchLog
 from wordtide.sources.tables import stream_records
 from wordtide.storage import Location, unique_name
 
@@ -92,18 +90,6 @@ class StreamJob(ABC):
         started.make_folder()
 
 
-def not_seen_before(rows: DataFrame, seen: BatchLog, keys: list[str]) -> DataFrame:
-    """The rows whose keys are not in `seen`, however long ago they were added.
-
-    Only the part of `seen` within the batch's range of the last key is read. Offsets and request ids
-    rise over time, so file statistics skip most of the history.
-    """
-    if not seen.n_batches():
-        return rows
-    first, last = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
-    return rows.join(seen.read().where(F.col(keys[-1]).between(first, last)), keys, "left_anti")
-
-
 def run_for_state(batch: DataFrame) -> None:
     """Run a replayed batch of a stateful plan without using its rows, because only running it saves the state."""
     batch.write.format("noop").mode("append").save()
