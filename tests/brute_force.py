@@ -34,6 +34,10 @@ def all_cuts(run, dictionary):
                 yield [run[:length], *rest]
 
 
+def score_of(words, scores, unknown_score):
+    return sum(scores.get(word, unknown_score) for word in words if is_han(word))
+
+
 def best_score(run, scores, unknown_score):
     best = [0.0]
     for end in range(1, len(run) + 1):

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import samples
-from wordtide.session import build_session
+from wordtide.session import build_session, overridden
 from wordtide.storage import CHECKPOINT_SETTING, Location
 
 pytest.register_assert_rewrite("tests.compare")
@@ -21,9 +21,14 @@ def spark(tmp_path_factory):
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
+            # Thousands of tiny jobs finish sooner with small buffers, few files and no optimising compiler.
+            "spark.default.parallelism": "4",
+            "spark.buffer.pageSize": "1m",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Dderby.system.home={home}"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                f"-Dderby.system.home={home}"
             ),
         },
     )
@@ -68,6 +73,5 @@ def folder(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Nothing counts as small enough to broadcast, so the plans are those of a large cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield

@@ -13,7 +13,7 @@ START = datetime(2025, 3, 14, 21, 57, tzinfo=timezone.utc)
 HAN = "数据流处理研究生命的𠛡"
 AWKWARD_TEXTS = [
     "", "null", " aa", "aa ", "AA", "a,b", "a:1", '"q"', "back\\", "\\N", "two\nlines", "cr\rlf\r\n",
-    "é", "é", "～", "🌿", "𠛡" * 255, "x" * 256,
+    "é", "e\u0301", "～", "🌿", "𠛡" * 255, "x" * 256,
 ]
 
 _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC")
@@ -70,21 +70,23 @@ def odd_tables():
     feeds = ["north", "south", "east", "North", "", None]
     ages = ["18", " 18 ", "+18", "018", "19", "-1", "128", "18.5", "", "２０", "18\n", "99999999999", None]
     counts = ["1", "2", "007", "9" * 18, "9" * 19, "1.5", " 3", "-4", "", None]
+    ids = [None, *range(1 << 33, (1 << 33) + 20)]
+    useless_entries = [None, "", " 数据", "data", "数a"]
     requests = draw.requests(words)
     urls = [f"{draw.choice(['http', 'HTTPS'])}://{draw.choice(['a', 'B', 'b'])}.example:80/{n}" for n in range(25)]
-    urls += ["no scheme", "ftp://a.example/file", "http://c.example/�"]
+    urls += ["no scheme", "ftp://a.example/file", "http://c.example/\ufffd"]
     return {
         "word_events": draw.stream(1800, ("north", "aa"), lambda: (draw.choice(feeds), draw.choice(words))),
         "sentence_events": draw.stream(300, ("north", "研究生命的 Data"), lambda: (draw.choice(feeds), draw.text())),
         "person_records": draw.stream(
             200,
             (7, "aa", "man", "18"),
-            lambda: (draw.choice([None, *range(1 << 33, (1 << 33) + 20)]), *draw.choices(words, k=2), draw.choice(ages)),
+            lambda: (draw.choice(ids), *draw.choices(words, k=2), draw.choice(ages)),
         ),
         "tick_settings": [("north", 10), ("south", 0), ("east", 7), ("North", None), ("", -5), ("unused", 10)],
         "lexicon": [
             (word, draw.choice([None, -3, 0, 5, 40, 900]), draw.choice(["base", "base", "user"]))
-            for word in [draw.han(draw.choice([1, 2, 2, 2, 3, 3, 4])) for _ in range(90)] + [None, "", " 数据", "data", "数a"]
+            for word in [draw.han(draw.choice([1, 2, 2, 2, 3, 3, 4])) for _ in range(90)] + useless_entries
         ],
         "stop_words": [("的",), ("THE",), ("的",), ("",), (None,)],
         "labeled_sentences": [(number, *draw.labelled(), number % 4 == 0) for number in range(80)],
@@ -147,22 +149,31 @@ class _Draw(random.Random):
         return "<p>" + "".join((self.text() or "") + self.choice(markup) for _ in range(self.randrange(8)))
 
     def fetches(self, urls):
+        def redirect(number, target):
+            return (number, f"http://r.example/{number}", START, 302, 5, f"http://r.example/{target}", None)
+
+        statuses = [200] * 6 + [204, 301, 404, None]
         rows = [
-            (number, self.choice(urls), self.time(self.random()) or START, self.choice([200] * 6 + [204, 301, 404, None]),
+            (number, self.choice(urls), self.time(self.random()) or START, self.choice(statuses),
              self.choice([5, 5, 5, 10_000, 10_001, None]), self.choice([None, "http://gone.example/", *urls[:4]]),
              self.choices([self.html(), None, ""], [10, 1, 1])[0])
             for number in self.sample(range(500), 70)
         ]
-        chain = [(600 + hop, f"http://r.example/{hop}", START, 302, 5, f"http://r.example/{hop + 1}", None) for hop in range(22)]
-        loop = [(700 + hop, f"http://l.example/{hop}", START, 301, 5, f"http://l.example/{1 - hop}", None) for hop in range(2)]
+        chain = [redirect(number, number + 1) for number in range(600, 622)]
+        loop = [redirect(700, 701), redirect(701, 700)]
         return [*rows, *chain, *loop, (800, urls[0], START, 200, 5, None, "<p>数据 hot page")]
 
     def messages(self, urls):
         payloads = [url.encode() for url in urls]
-        payloads += [None, b"", b" \x00" + payloads[1] + b"\n", b"http://c.example/\xe6\x96", b"a\xffb", b"http:///", b"http://x"]
+        payloads += [None, b"", b" \x00" + payloads[1] + b"\n", b"http://c.example/\xe6\x96", b"a\xffb"]
+        payloads += [b"http:///", b"http://x"]
         payloads += [payloads[0]] * (len(payloads) // 2)
         offsets = [offset for offset in range(-70, 630) if self.random() < 0.95]
-        rows = [(offset, part, self.time((offset + 70) / 700), self.choice(payloads)) for offset in offsets for part in (0, 1)]
+        rows = [
+            (offset, partition, self.time((offset + 70) / 700), self.choice(payloads))
+            for offset in offsets
+            for partition in (0, 1)
+        ]
         return self.with_copies(rows)
 
     def requests(self, words):

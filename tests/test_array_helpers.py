@@ -17,7 +17,8 @@ from wordtide.functions.lattice import Lattice, build_trie
 UNKNOWN_SCORE = -7.0
 thorough = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 texts = st.lists(st.none() | st.text("数数据据𠛡𠛡a1 ，", max_size=12) | st.text("数据", max_size=10), min_size=1, max_size=4)
-dictionaries = st.dictionaries(st.text("数据", max_size=4) | st.text("数据𠛡a ", max_size=3), st.floats(-9, -0.1), max_size=12)
+entries = st.text("数据", max_size=4) | st.text("数据𠛡a ", max_size=3)
+dictionaries = st.dictionaries(entries, st.floats(-9, -0.1), max_size=12)
 
 
 def lattice_of(sentences, scores):
@@ -32,7 +33,8 @@ def test_longest_match_from_either_end(sentences, dictionary):
     forward = [brute_force.longest_match(text, dictionary) for text in sentences]
     assert lattice.words(lattice.longest_from_left()).to_pylist() == forward
 
-    mirrored = [brute_force.longest_match((text or "")[::-1], {word[::-1] for word in dictionary}) for text in sentences]
+    mirrored_words = {word[::-1] for word in dictionary}
+    mirrored = [brute_force.longest_match((text or "")[::-1], mirrored_words) for text in sentences]
     backward = [[word[::-1] for word in reversed(words)] for words in mirrored]
     assert lattice.words(lattice.longest_from_right()).to_pylist() == backward
 
@@ -46,7 +48,7 @@ def test_the_best_path_has_the_greatest_score(sentences, scores):
         han = list(filter(brute_force.is_han, brute_force.runs(text)))
         assert "".join(words) == "".join(brute_force.runs(text))
         assert score == pytest.approx(sum(brute_force.best_score(run, scores, UNKNOWN_SCORE) for run in han))
-        assert score == pytest.approx(sum(scores.get(word, UNKNOWN_SCORE) for word in words if brute_force.is_han(word)))
+        assert score == pytest.approx(brute_force.score_of(words, scores, UNKNOWN_SCORE))
 
 
 @thorough
@@ -66,7 +68,7 @@ def test_edge_shares_add_up_to_the_expected_uses(sentences, scores):
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(1, 25)), min_size=1, max_size=30))
 def test_highest_cover(intervals):
     starts, lengths = np.array(intervals).T
-    expected = {place: index for index, (start, length) in enumerate(intervals) for place in range(start, start + length)}
+    expected = {start + step: index for index, (start, length) in enumerate(intervals) for step in range(length)}
     pieces = zip(*highest_cover(starts, starts + lengths))
     assert [(place, winner) for start, end, winner in pieces for place in range(start, end)] == sorted(expected.items())
 

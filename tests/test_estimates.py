@@ -17,7 +17,8 @@ def data_dir(request, odd_data, data_root):
 
 
 def test_window_vocabulary(spark, data_dir):
-    exact = sorted(sql_rows(data_dir, f"SELECT window_end_s, n_rows, n_words FROM ({windows_sql.WINDOW_WORD_STATISTICS})"))
+    sql = f"SELECT window_end_s, n_rows, n_words FROM ({windows_sql.WINDOW_WORD_STATISTICS})"
+    exact = sorted(sql_rows(data_dir, sql))
     result = rows_of(estimates.approx_window_vocabulary(spark, data_dir))
     assert [row[:2] for row in result] == [row[:2] for row in exact]
     assert [row[2] for row in result] == pytest.approx([row[2] for row in exact], rel=0.05, abs=2)
@@ -38,7 +39,8 @@ def test_heavy_words(spark, data_dir):
 
 def test_vocabulary_rollup(spark, data_dir):
     sql = f"""
-        SELECT ['feed_hour', 'feed', 'hour', 'all'][grouping(feed, hour_s) + 1], feed, hour_s, count(*), count(DISTINCT word)
+        SELECT ['feed_hour', 'feed', 'hour', 'all'][grouping(feed, hour_s) + 1],
+            feed, hour_s, count(*), count(DISTINCT word)
         FROM (SELECT feed, word, {HOUR} AS hour_s FROM word_events WHERE ts IS NOT NULL AND feed || word IS NOT NULL)
         GROUP BY CUBE (feed, hour_s)"""
     exact = {row[:4]: row[4] for row in sql_rows(data_dir, sql)}
@@ -48,7 +50,8 @@ def test_vocabulary_rollup(spark, data_dir):
 
 def test_word_count_lookups(spark, data_dir):
     exact = Counter(dict(sql_rows(data_dir, delivery_sql.WORD_COUNTS)))
-    asked = sql_rows(data_dir, "SELECT DISTINCT arg FROM call_requests WHERE function_name = 'word_count' AND arg NOT NULL")
+    sql = "SELECT DISTINCT arg FROM call_requests WHERE function_name = 'word_count' AND arg IS NOT NULL"
+    asked = sql_rows(data_dir, sql)
     result = rows_of(estimates.approx_word_count_lookups(spark, data_dir))
     assert [row[:1] for row in result] == sorted(asked)
     excess = [approx_cnt - exact[word] for word, approx_cnt in result]

@@ -66,13 +66,15 @@ def test_lexicon_refit_against_enumerating_every_cut(spark, tmp_path):
     for _ in range(3):
         uses = sum((brute_force.expected_uses(run, expected) for run in runs), Counter())
         expected = {unit: (uses[unit] + 1) / (uses.total() + len(units)) for unit in units}
-    assert dict(rows_of(learning.lexicon_frequency_refit(spark, write_tables(tmp_path, tables)))) == pytest.approx(expected)
+    refitted = learning.lexicon_frequency_refit(spark, write_tables(tmp_path, tables))
+    assert dict(rows_of(refitted)) == pytest.approx(expected)
 
 
 def test_the_learned_segmenter_beats_longest_match_on_held_out_sentences(spark, medium_data):
     predicted = learning.learned_segmenter(spark, medium_data)
     learned = accuracy(predicted.join(read_table(spark, medium_data, "labeled_sentences"), "sentence_id")).first()
-    [(n_usable, f1)] = sql_rows(medium_data, f"SELECT n_usable, f1 FROM ({text_sql.SEGMENTATION_ACCURACY}) WHERE held_out")
+    sql = f"SELECT n_usable, f1 FROM ({text_sql.SEGMENTATION_ACCURACY}) WHERE held_out"
+    [(n_usable, f1)] = sql_rows(medium_data, sql)
     assert learned.n_usable == n_usable
     assert learned.f1 > f1
 
@@ -84,7 +86,10 @@ def test_the_learned_segmenter_keeps_all_text_and_never_sees_held_out_labels(spa
     assert {number: "".join(words) for number, words in result} == {n: text[:-1] for n, text in held_out.items()}
     assert all(all(words) for _, words in result)
 
-    relabelled = [(n, text, list(text[:-1]) if held else gold, held) for n, text, gold, held in tables["labeled_sentences"]]
+    relabelled = [
+        (number, text, list(text[:-1]) if is_held_out else gold, is_held_out)
+        for number, text, gold, is_held_out in tables["labeled_sentences"]
+    ]
     changed = write_tables(tmp_path, {"labeled_sentences": relabelled, "lexicon": tables["lexicon"]})
     assert rows_of(learning.learned_segmenter(spark, changed)) == result
 
@@ -101,7 +106,8 @@ def test_the_forecast_beats_each_words_mean(spark, data_root, scale):
     frequent = sorted(+trained, key=lambda word: (-trained[word], word))[:100]
 
     result = rows_of(learning.word_volume_forecast(spark, data_dir))
-    assert [row[:3] for row in result] == [(w, minute, counts[w, minute]) for w in sorted(frequent) for minute in minutes[-60:]]
+    actuals = [(word, minute, counts[word, minute]) for word in sorted(frequent) for minute in minutes[-60:]]
+    assert [row[:3] for row in result] == actuals
     assert all(0 <= predicted < math.inf for *_, predicted in result)
     mean_error = sum(abs(actual - trained[word] / (len(minutes) - 60)) for word, _, actual, _ in result)
     assert sum(abs(actual - predicted) for *_, actual, predicted in result) < mean_error

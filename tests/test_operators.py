@@ -12,6 +12,7 @@ from wordtide.operators import calls, cumulative, messages, sliding, trailing
 from wordtide.operators.count_windows import count_windows
 from wordtide.operators.sliding import SlidingWindow
 from wordtide.plans import web, web_sql
+from wordtide.session import overridden
 from wordtide.sinks.versioned import VersionedTable
 
 EVENTS = [(1, "aa"), (2, "aa"), (3, "bb"), (12, "cc"), (13, "bb"), (55, "dd")]
@@ -26,7 +27,8 @@ def window_counts(spark, events, window):
 
 
 def test_the_printed_report_keeps_leaders_that_left_the_window(spark):
-    reports = dict(rows_of(cumulative.ranking_reports(cumulative.leaders(window_counts(spark, EVENTS, SlidingWindow())))))
+    leaders = cumulative.leaders(window_counts(spark, EVENTS, SlidingWindow()))
+    reports = dict(rows_of(cumulative.ranking_reports(leaders)))
     assert reports[10] == "Top3:\n\taa:2\n\tbb:1\n--------->"
     assert reports[70] == "Top3:\n\taa:10\n\tbb:10\n\tcc:5\n--------->"
 
@@ -57,13 +59,8 @@ def test_trailing_leaders_across_arrow_batches_and_before_1970(spark):
         held = Counter(word for then, word in events if 0 <= (at(second) - at(then)).total_seconds() < 7)
         leader = min(held, key=lambda word: (-held[word], word))
         expected.append((seq, leader, held[leader]))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "300")
-    try:
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 5):
         assert rows_of(trailing.trailing_leaders(word_events(spark, events), length_s=7)) == expected
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
 
 
 def test_window_lengths_must_be_multiples_of_their_slide(spark):
@@ -82,7 +79,7 @@ def test_payloads_are_decoded_and_every_failure_has_a_reason(spark):
         (0, "http://a.example/", 1, "ok"),
         (1, "HTTP://a.example/", None, "not_found"),
         (2, "not a url", None, "malformed_url"),
-        (3, "a�b", None, "malformed_url"),
+        (3, "a\ufffdb", None, "malformed_url"),
         (4, None, None, "malformed_url"),
     ]
 
@@ -107,7 +104,7 @@ def test_a_backfill_replaces_only_its_own_hours(spark, odd_data, tmp_path, folde
 
 def test_results_that_answer_no_request_get_a_reason(spark):
     requests = frame(spark, "call_requests", [(1, at(0), "test", "word", None)] * 2)
-    results = [(10, 1, at(1), None), (11, 1, None, None), (12, 2, at(1), None), (12, 2, at(1), None), (13, None, at(1), None)]
+    results = [(10, 1, at(1), None), (11, 1, None, None), (12, 2, at(1), None), (13, None, at(1), None)] * 2
     unmatched = calls.unmatched_results(requests, frame(spark, "call_results", results))
     assert rows_of(unmatched.select("result_id", "reason")) == [
         (11, "missing_ts"),

@@ -13,6 +13,7 @@ from wordtide.operators.joins import lookup
 from wordtide.operators.ordered import BLOCK, running, with_blocks
 from wordtide.plans import text, web, windows
 from wordtide.plans.common import page_reader
+from wordtide.session import overridden
 from wordtide.sinks import word_log
 from wordtide.sources.tables import read_table
 
@@ -62,13 +63,11 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, how):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with overridden(spark, "spark.sql.adaptive.enabled", False):
         joined = lookup(skewed, skewed.groupBy("key").agg(F.sum("id").alias("n")), ["key"], ["id"])
         placed = joined.select(F.spark_partition_id().alias("task"), "n")
-        assert max(n_rows for _, n_rows, _ in placed.groupBy("task").agg(F.count("*"), F.max("n")).collect()) < N_ROWS / 3
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        loads = placed.groupBy("task").agg(F.count("*").alias("n_rows"), F.max("n")).collect()
+        assert max(load.n_rows for load in loads) < N_ROWS / 3
 
 
 @pytest.mark.parametrize(

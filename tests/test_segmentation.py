@@ -77,4 +77,4 @@ def test_most_probable_segmentation_against_brute_force(spark, odd_data):
         best = sum(brute_force.best_score(run, scores, unknown_score) for run in runs[seq] if brute_force.is_han(run))
         assert "".join(words) == "".join(runs[seq])
         assert log_prob == pytest.approx(best)
-        assert sum(scores.get(word, unknown_score) for word in words if brute_force.is_han(word)) == pytest.approx(best)
+        assert brute_force.score_of(words, scores, unknown_score) == pytest.approx(best)

@@ -43,7 +43,8 @@ def failing_counts(spark):
 
 def test_delimited_files_keep_any_text(spark, folder):
     draw = random.Random(1)
-    texts = [None, *AWKWARD_TEXTS, *("".join(draw.choices('a,"\\\n\r\t #\0﻿', k=draw.randrange(5))) for _ in range(3000))]
+    alphabet = 'a,"\\\n\r\t #\0﻿'
+    texts = [None, *AWKWARD_TEXTS, *("".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(3000))]
     rows = [(None, None), ("", ""), *zip(texts, reversed(texts))]
     log = BatchLog(folder, "first STRING, second STRING", COMMA_DELIMITED)
     log.append(spark.createDataFrame(pa.table(list(zip(*rows)), ["first", "second"])), 0)
@@ -92,7 +93,8 @@ def test_exporting_again_leaves_each_record_once(spark, odd_data, folder):
 def test_rotation_puts_a_record_in_the_file_of_its_first_byte(spark, folder):
     export = RotatedExport(folder, max_bytes=10, n_shards=1)
     export.replace(counts(spark, ("aa", 1), ("aa", 1), ("b,c", 1), ("数据", 1)))
-    assert rows_of(export.index().select("word", "n_bytes", "file_no")) == [("aa", 5, 0), ("aa", 5, 0), ("b,c", 6, 1), ("数据", 9, 1)]
+    placed = export.index().select("word", "n_bytes", "file_no")
+    assert rows_of(placed) == [("aa", 5, 0), ("aa", 5, 0), ("b,c", 6, 1), ("数据", 9, 1)]
     assert rows_of(export.lines()) == [("aa,1",), ("aa,1",), ("b,c,1",), ("数据,1",)]
 
 

@@ -60,7 +60,8 @@ def test_a_word_from_long_ago_still_leads_and_old_blocks_are_not_rewritten(spark
 
 def test_arrival_windows_use_the_clock_instead_of_event_time(spark, output, send):
     before = time.time()
-    result = send(ArrivalTopWordsJob(spark, output), [(1, None, "f", "aa"), (2, at(5), "f", "aa"), (3, None, "f", "bb")])
+    events = [(1, None, "f", "aa"), (2, at(5), "f", "aa"), (3, None, "f", "bb")]
+    result = send(ArrivalTopWordsJob(spark, output), events)
     assert Counter(row[1:] for row in result) == {(1, "aa", 2): 5, (2, "bb", 1): 5}
     assert before < result[0][0] <= time.time() + 10
 

@@ -176,7 +176,8 @@ def test_web_word_count(spark, odd_data, replay):
     log = WordLog(spark, embedded_database(spark))
     job = replay.run(WebWordCountJob, table_path(odd_data, "page_fetches"), page_reader(spark, odd_data), log)
     replay.check(job, web_sql.DELIVERED_WEB_WORD_COUNTS)
-    failed = f"SELECT topic_partition, msg_offset, outcome AS reason FROM ({web_sql.URL_RESOLUTION}) WHERE outcome <> 'ok'"
+    failed = f"""
+        SELECT topic_partition, msg_offset, outcome AS reason FROM ({web_sql.URL_RESOLUTION}) WHERE outcome <> 'ok'"""
     assert_matches_sql(job.rejects.read().drop("ts", "payload"), odd_data, failed)
 
 

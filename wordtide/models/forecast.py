@@ -22,7 +22,8 @@ def forecast_volumes(events: DataFrame, n_words: int = 100, test_minutes: int =
     into an expected count. The prediction is the median for that rate, which minimises absolute error.
     """
     minute = F.col("minute_s")
-    counts = checkpointed(word_counts(timed_words(events).withColumn("minute_s", interval_start("ts", MINUTE_S)), ["minute_s"]))
+    placed = timed_words(events).withColumn("minute_s", interval_start("ts", MINUTE_S))
+    counts = checkpointed(word_counts(placed, ["minute_s"]))
     first_s, last_s = (value or 0 for value in counts.agg(F.min(minute), F.max(minute)).first())
     is_training = minute <= last_s - test_minutes * MINUTE_S
 

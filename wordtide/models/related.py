@@ -25,9 +25,11 @@ def word_vectors(links: DataFrame, min_strength: int = 10, rank: int = 24, itera
     """
     links = checkpointed(links)
     strengths = links.groupBy("word").agg(F.sum("weight").alias("strength"))
-    words = checkpointed(numbered(checkpointed(strengths.where(F.col("strength") >= min_strength)), [], ["word"], "id"))
-    others = words.select(*[F.col(name).alias(f"other_{name}") for name in ("id", "strength")], F.col("word").alias("other"))
-    pairs = lookup(lookup(links, words, ["word"], ["other"], "inner"), others, ["other"], ["word"], "inner", like=links)
+    recurring = checkpointed(strengths.where(F.col("strength") >= min_strength))
+    words = checkpointed(numbered(recurring, [], ["word"], "id"))
+    others = words.toDF("other", "other_strength", "other_id")
+    pairs = lookup(links, words, ["word"], ["other"], "inner")
+    pairs = lookup(pairs, others, ["other"], ["word"], "inner", like=links)
     total = links.agg(F.sum("weight")).scalar()
     information = F.log(F.col("weight") / F.col("strength") * total / F.col("other_strength"))
     matrix = checkpointed(pairs.select("id", "other_id", information.alias("rating")).where(F.col("rating") > 0))
@@ -67,8 +69,9 @@ def closest_words(vectors: DataFrame, n: int = 5, cell_words: int = 2048, n_orde
         found = [cell["word"].take(rows), cell["word"].take(columns), similarities[rows, columns]]
         return pa.table(found, ["word", "related", "similarity"])
 
-    signed = F.posexplode(F.arrow_udf(signatures, "array<bigint>")("vector")).alias("order_no", "signature")
-    placed = numbered(checkpointed(vectors.select("word", "vector", signed)), ["order_no"], ["signature", "word"], "position")
+    signature = F.posexplode(F.arrow_udf(signatures, "array<bigint>")("vector")).alias("order_no", "signature")
+    signed = checkpointed(vectors.select("word", "vector", signature))
+    placed = numbered(signed, ["order_no"], ["signature", "word"], "position")
     neighbours = (
         placed.withColumn("cell", quotient(F.col("position") - 1, cell_words))
         .groupBy("order_no", "cell")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.joins import lookup
 from wordtide.operators.phrases import neighbour_pairs
-from wordtide.session import cached
+from wordtide.session import cached, repartition_for_work
 from wordtide.storage import checkpointed
 
 DAMPING = 0.85
@@ -44,7 +44,7 @@ def rank_words(
     n_bytes = scores.agg(F.sum(F.octet_length("word") + _BYTES_PER_SCORE)).first()[0] or 0
     is_small = n_bytes <= max_broadcast_bytes
 
-    with cached(links.repartition("word") if is_small else links) as edges:
+    with cached(repartition_for_work(links, "word") if is_small else links) as edges:
         for iteration in range(1, iterations + 1):
             offers = scores.select(F.col("word").alias("other"), (F.col("score") / F.col("strength")).alias("offer"))
             if is_small:

@@ -1,6 +1,6 @@
 """Word totals that every firing of a sliding window adds to, and the words that lead them."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR_S, align_down
@@ -28,28 +28,40 @@ def leaders(counts: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
     those `n` entries per firing are carried forward, first within each hour and then from hour to hour.
     No grid of firings and words is built.
     """
-    entry = F.struct((-F.col("total")).alias("falling"), "word")
-    firings = (
+
+    def after(best: Column, step: Column) -> Column:
+        unchanged = F.filter(best, lambda entry: ~F.array_contains(step["entries"]["word"], entry["word"]))
+        return F.slice(F.sort_array(F.concat(step["entries"], unchanged)), 1, n)
+
+    def history(start: Column) -> Column:
+        """The leaders before the row's `steps` and after each of them."""
+        return F.aggregate(
+            "steps", F.array(start), lambda past, step: F.array_append(past, after(F.element_at(past, -1), step))
+        )
+
+    def steps(time: str, entries: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(time, entries.alias("entries")))).alias("steps")
+
+    hours = (
         top_words(running_totals(counts), ["window_end_s"], n, "total")
         .groupBy("window_end_s")
-        .agg(F.collect_list(entry).alias("entries"))
+        .agg(F.collect_list(F.struct((-F.col("total")).alias("falling"), "word")).alias("entries"))
         # A key that cannot be null adds no filter to the join below, so both of its sides share one shuffle.
-        .withColumn("hour_s", F.coalesce(align_down(F.col("window_end_s"), HOUR_S), F.lit(0)))
+        .groupBy(F.coalesce(align_down(F.col("window_end_s"), HOUR_S), F.lit(0)).alias("hour_s"))
+        .agg(steps("window_end_s", F.col("entries")))
     )
-    in_hour = _best_so_far(firings, Window.partitionBy("hour_s").orderBy("window_end_s"), n)
-
-    hour_order = Window.orderBy("hour_s")
-    hours = in_hour.groupBy("hour_s").agg(F.max_by("best", "window_end_s").alias("entries"))
-    inherited = _best_so_far(hours, hour_order, n).select("hour_s", F.lag("best").over(hour_order).alias("earlier"))
-
-    contenders = F.concat("best", F.coalesce("earlier", F.array()))
-    totals = (
-        in_hour.join(inherited, "hour_s")
-        .select("hour_s", "window_end_s", F.inline(contenders))
-        .groupBy("hour_s", "window_end_s", "word")
-        .agg((-F.min("falling")).alias("total"))
+    nobody = F.array().cast("array<struct<falling: bigint, word: string>>")
+    # This one row has `n` entries per hour of history, whatever the traffic.
+    all_hours = hours.agg(steps("hour_s", F.aggregate("steps", nobody, after)))
+    inherited = all_hours.select(F.inline(F.arrays_zip("steps.hour_s", history(nobody))).alias("hour_s", "earlier"))
+
+    firings = F.arrays_zip("steps.window_end_s", F.slice(history(F.col("earlier")), 2, F.size("steps")))
+    return (
+        hours.join(inherited, "hour_s")
+        .select(F.inline(firings).alias("window_end_s", "best"))
+        .select("window_end_s", F.posexplode("best").alias("place", "entry"))
+        .selectExpr("window_end_s", "place + 1L AS rnk", "entry.word", "-entry.falling AS total")
     )
-    return top_words(totals, ["hour_s", "window_end_s"], n, "total").drop("hour_s")
 
 
 def ranking_reports(rankings: DataFrame, n: int = DEFAULT_TOP, measure: str = "total") -> DataFrame:
@@ -58,25 +70,3 @@ def ranking_reports(rankings: DataFrame, n: int = DEFAULT_TOP, measure: str = "t
     lines = F.sort_array(F.collect_list(line))["text"]
     report = F.concat_ws("\n", F.lit(REPORT_HEADING.format(n=n)), lines, F.lit(REPORT_END))
     return rankings.groupBy("window_end_s").agg(report.alias("report"))
-
-
-def _best_so_far(rows: DataFrame, order: WindowSpec, n: int) -> DataFrame:
-    """Add `best`: the `n` best entries of different words among the `entries` of this and earlier rows.
-
-    Each place only ever improves, so it is a running minimum. Its contenders are the new entries and
-    whoever held a better place one row earlier, less the words that hold a better place now.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-
-    def is_unplaced(entry: Column) -> Column:
-        return ~F.array_contains(F.col("best.word"), entry["word"])
-
-    rows = rows.withColumn("best", F.array(F.min(F.array_min("entries")).over(so_far)))
-    for _ in range(n - 1):
-        contender = F.array_min(F.filter(F.concat("entries", F.coalesce("previous", F.array())), is_unplaced))
-        rows = (
-            rows.withColumn("previous", F.lag("best").over(order))
-            .withColumn("next_best", F.min(contender).over(so_far))
-            .withColumn("best", F.array_compact(F.array_append("best", F.col("next_best"))))
-        )
-    return rows.drop("entries", "previous", "next_best")

@@ -70,7 +70,8 @@ class PageReader:
         """
         visits = resolved.where(F.col("outcome") == "ok").groupBy("fetch_id", *by).count()
         intervals = visits.columns[1:-1]
-        per_page = visits.dropna().groupBy("fetch_id").agg(F.collect_list(F.struct(*intervals, "count")).alias("visits"))
+        listed = F.collect_list(F.struct(*intervals, "count"))
+        per_page = visits.dropna().groupBy("fetch_id").agg(listed.alias("visits"))
         totals = (
             self.count(fetches.select("fetch_id", "html").join(per_page, "fetch_id"))
             .select("counts", F.inline("visits"))

@@ -28,7 +28,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def person_summaries(table: DataFrame, age: int) -> DataFrame:
     """id, n_records, n_names, n_sexes among the records of one age. Only that partition is read."""
-    # Combining equal records first keeps a placeholder id from sending its rows to one task.
+    # Grouping by id directly would make Spark scan with one task per bucket, however large the partition is.
     variants = table.where(F.col("age") == age).groupBy(F.struct("id", "name", "sex").alias("variant")).count()
     return (
         variants.select("variant.*", "count")

@@ -153,11 +153,9 @@ def new_word_candidates(
 def _n_same_spans(first: Column, second: Column) -> Column:
     """How many words start and end at the same places in two cuts of one text."""
 
-    def length_at_starts(words: Column) -> Column:
-        """Per character, the length of the word that starts there, else 0."""
-        return F.flatten(
-            F.transform(words, lambda word: F.array_prepend(F.array_repeat(F.lit(0), F.length(word) - 1), F.length(word)))
-        )
+    def marks(word: Column) -> Column:
+        """One number per character: the word's length at its first one, and 0 at the others."""
+        return F.array_prepend(F.array_repeat(F.lit(0), F.length(word) - 1), F.length(word))
 
-    agree = F.zip_with(length_at_starts(first), length_at_starts(second), lambda one, other: (one > 0) & (one == other))
-    return F.size(F.array_remove(agree, False))
+    marked = [F.flatten(F.transform(words, marks)) for words in (first, second)]
+    return F.size(F.array_remove(F.zip_with(*marked, lambda one, other: (one > 0) & (one == other)), False))

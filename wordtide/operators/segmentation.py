@@ -159,9 +159,12 @@ def _longest_from_left(lattice: Lattice) -> list[pa.Array]:
 def _counted(lattice: Lattice) -> list[pa.Array]:
     words = lattice.words(lattice.longest_from_left())
     coded = words.flatten().dictionary_encode()
-    pairs, counts = np.unique(words.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy(), return_counts=True)
-    entries = pa.StructArray.from_arrays([coded.dictionary.take(pairs & 0xFFFFFFFF), counts], ["word", "cnt"])
-    return [lattice.per_text(lattice.bounds[pairs >> 32], entries)]
+    n_codes = len(coded.dictionary) + 1
+    uses = words.value_parent_indices().to_numpy() * n_codes + coded.indices.to_numpy()
+    distinct_uses, counts = np.unique(uses, return_counts=True)
+    texts, codes = np.divmod(distinct_uses, n_codes)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(codes), counts], ["word", "cnt"])
+    return [lattice.per_text(lattice.bounds[texts], entries)]
 
 
 def _both_ways(lattice: Lattice) -> list[pa.Array]:

@@ -48,27 +48,8 @@ def trailing_leaders(events: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> Dat
     Keeping only the best spans is associative, so it is done per shard of the vocabulary and then once
     more across shards. Events look their answer up in the timeline that remains.
     """
-    length_us = length_s * MICROS
     rows = word_instants(events)
-    instants = rows.groupBy("word", "at_us").agg(F.count("*").alias("n"))
-    keys = ["shard", "word"]
-    changes = _changes(instants.withColumn("shard", hash_bucket(_WORD_SHARDS, "word")), keys, length_us)
-    timeline = Window.partitionBy("pane_us", *keys).orderBy("at_us")
-    levels = _levels(repartition_for_work(changes, "pane_us", "shard"), keys).withColumns(
-        {"next_us": F.lead("at_us").over(timeline), "is_first": F.row_number().over(timeline) == 1}
-    )
-    pane, at_us, opens = F.col("pane_us"), F.col("at_us"), F.col("opens")
-    spans = (
-        levels.withColumn("opens", F.explode(F.when(F.col("is_first"), F.lit([True, False])).otherwise(F.lit([False]))))
-        .select(
-            pane,
-            F.when(opens, pane).otherwise(at_us).alias("at_us"),
-            F.when(opens, at_us).otherwise(F.coalesce("next_us", pane + length_us)).alias("until_us"),
-            "word",
-            F.when(opens, F.col("opening")).otherwise(F.col("cnt")).alias("cnt"),
-        )
-        .where((F.col("cnt") > 0) & (at_us < F.col("until_us")))
-    )
+    spans = _count_spans(rows.groupBy("word", "at_us").agg(F.count("*").alias("n")), length_s * MICROS)
     leading = _leading_spans(_leading_spans(spans).repartition("pane_us"))
     versions = checkpointed(leading.select("at_us", F.col("word").alias("leader"), "cnt"))
     return as_of(rows.drop("word"), versions, [], "at_us", "seq").select("seq", "version.leader", "version.cnt")
@@ -162,6 +143,30 @@ def _levels(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.withColumns(sums).withColumn("cnt", F.col("opening") + F.col("cnt"))
 
 
+def _count_spans(instants: DataFrame, length_us: int) -> DataFrame:
+    """The spans of time in which a word has one count above 0, partitioned by pane and shard of the vocabulary."""
+    keys = ["shard", "word"]
+    changes = _changes(instants.withColumn("shard", hash_bucket(_WORD_SHARDS, "word")), keys, length_us)
+    timeline = Window.partitionBy("pane_us", *keys).orderBy("at_us")
+    levels = _levels(repartition_for_work(changes, "pane_us", "shard"), keys).withColumns(
+        {"next_us": F.lead("at_us").over(timeline), "is_first": F.row_number().over(timeline) == 1}
+    )
+    # Every change starts a span, and a pane's first change also ends the span that the pane opened with.
+    pane, at_us, opens = F.col("pane_us"), F.col("at_us"), F.col("opens")
+    kinds = F.when(F.col("is_first"), F.lit([True, False])).otherwise(F.lit([False]))
+    return (
+        levels.withColumn("opens", F.explode(kinds))
+        .select(
+            pane,
+            F.when(opens, pane).otherwise(at_us).alias("at_us"),
+            F.when(opens, at_us).otherwise(F.coalesce("next_us", pane + length_us)).alias("until_us"),
+            "word",
+            F.when(opens, F.col("opening")).otherwise(F.col("cnt")).alias("cnt"),
+        )
+        .where((F.col("cnt") > 0) & (at_us < F.col("until_us")))
+    )
+
+
 def _leading_spans(spans: DataFrame) -> DataFrame:
     """Within each partition, cut spans down to the stretches in which no other span beats them."""
     return spans.sortWithinPartitions("at_us").mapInArrow(_keep_leading, _SPANS)

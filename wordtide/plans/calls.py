@@ -29,7 +29,8 @@ def request_response_job(
 def response_correlation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each request with its first result. Results that match no request are written to `quarantine`."""
     requests, results = _requests(spark, data_dir), _results(spark, data_dir)
-    quarantine = VersionedTable(output_folder(spark, output) / "quarantine", f"{SCHEMAS['call_results']}, reason STRING")
+    schema = f"{SCHEMAS['call_results']}, reason STRING"
+    quarantine = VersionedTable(output_folder(spark, output) / "quarantine", schema)
     quarantine.replace(calls.unmatched_results(requests, results))
     return calls.correlate(requests, results).drop("ts", "function_name")
 

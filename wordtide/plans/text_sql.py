@@ -14,7 +14,8 @@ GROUP BY ALL"""
 
 TOP_CONTENT_WORDS = f"""{_WORDS},
 counts AS (
-    SELECT word, count(*) AS cnt, count(DISTINCT id) AS n_sentences FROM words WHERE word NOT IN {STOP_WORDS} GROUP BY word)
+    SELECT word, count(*) AS cnt, count(DISTINCT id) AS n_sentences
+    FROM words WHERE word NOT IN {STOP_WORDS} GROUP BY word)
 {top('counts', '', n=100)}"""
 
 SEGMENTATION_AMBIGUITIES = f"""

@@ -13,7 +13,8 @@ WITH {_TICKS} SELECT tick_s, num, count(seq) AS n_rows FROM ticks LEFT JOIN time
 
 FEED_TICKS = """
 WITH timed AS (
-    SELECT seq, feed, if(s.period_s > 0, s.period_s, 5) AS period, (epoch_us(ts) // 1000000 // period + 1) * period AS tick_s
+    SELECT seq, feed, if(s.period_s > 0, s.period_s, 5) AS period,
+        (epoch_us(ts) // 1000000 // period + 1) * period AS tick_s
     FROM sentence_events LEFT JOIN tick_settings s USING (feed) WHERE ts IS NOT NULL AND feed IS NOT NULL),
 ticks AS (
     SELECT feed, period AS period_s, unnest(generate_series(min(tick_s), max(tick_s), period)) AS tick_s

@@ -33,7 +33,8 @@ carried AS (
 
 TRENDING_WORDS_REPORT = f"""
 SELECT window_end_s,
-    'Top3:' || string_agg(chr(10) || chr(9) || word || ':' || total, '' ORDER BY rnk) || chr(10) || '--------->' AS report
+    'Top3:' || string_agg(chr(10) || chr(9) || word || ':' || total, '' ORDER BY rnk)
+        || chr(10) || '--------->' AS report
 FROM ({CUMULATIVE_LEADERS}) GROUP BY window_end_s"""
 
 WINDOW_CHANGES = f"""

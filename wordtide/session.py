@@ -1,7 +1,7 @@
 """Session defaults and helpers for sizing and reusing work."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,7 +18,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_TASK = 16 << 20
+_MAX_SMALL_STATE_STORES = 64
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,7 +36,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Into how many pieces this session cuts a large shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), parallelism(spark))
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -67,13 +69,35 @@ def arrange_for_files(rows: DataFrame, partition: str) -> DataFrame:
     return repartition_for_work(rows, partition) if is_small(rows) else rows.hint("rebalance", partition)
 
 
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    configured = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, configured)
+
+
+def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a stream that starts inside the block only a few shuffle partitions, for state that stays small.
+
+    Each partition is a state store that every batch has to load and commit, even if it is empty.
+    """
+    return overridden(spark, _SHUFFLE_PARTITIONS, min(parallelism(spark), _MAX_SMALL_STATE_STORES))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. A cache made by the caller is left alone."""
     if rows.is_cached:
         yield rows
         return
+    # Otherwise even a tiny micro-batch would be cached in as many partitions as the widest shuffle has.
+    with overridden(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -71,7 +71,8 @@ class ResponseCorrelationJob(StreamJob):
         # A request is stored with a null result_id.
         schema = "at_s BIGINT, ts TIMESTAMP, request_id BIGINT, result_id BIGINT"
         self.arrivals = TimeKeyedTable(self.output / "arrivals", schema, ["at_s"], block_s)
-        self.outcomes = TimeKeyedTable(self.output / "outcomes", f"at_s BIGINT, {calls.OUTCOME_SCHEMA}", ["at_s"], block_s)
+        schema = f"at_s BIGINT, {calls.OUTCOME_SCHEMA}"
+        self.outcomes = TimeKeyedTable(self.output / "outcomes", schema, ["at_s"], block_s)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         both = stream.select("ts", "request_id").unionByName(

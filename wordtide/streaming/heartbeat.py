@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordtide.operators.ticks import DEFAULT_PERIOD_S
+from wordtide.session import few_state_stores
 
 SCHEMA = "feed STRING, period_s INT, num BIGINT, tick_ms BIGINT, n_rows BIGINT"
 _STATE = "period_s INT, num BIGINT, last_tick_ms BIGINT, n_rows BIGINT"
@@ -56,7 +57,8 @@ def heartbeats(sentences: DataFrame, settings: DataFrame, default_s: int = DEFAU
 def start_heartbeats(ticks: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Append `heartbeats` to a Parquet table, looking at the timers once a second."""
     writer = ticks.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime="1 second").start(output)
+    with few_state_stores(ticks.sparkSession):
+        return writer.trigger(processingTime="1 second").start(output)
 
 
 def read_heartbeats(spark: SparkSession, output: str) -> DataFrame:

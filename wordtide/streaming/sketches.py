@@ -7,10 +7,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.clock import HOUR_S, interval_end, interval_start
 from wordtide.operators.sketches import merged_vocabulary, vocabulary_sketch
 from wordtide.operators.sliding import SlidingWindow, timed_words
+from wordtide.session import few_state_stores
 from wordtide.sinks.keyed import TimeKeyedTable
 from wordtide.streaming.job import StreamJob, run_for_state
 
@@ -22,6 +24,10 @@ class SummaryJob(StreamJob):
     output_mode = "update"
     summaries: TimeKeyedTable
 
+    def start(self, *arguments, **pace) -> StreamingQuery:
+        with few_state_stores(self.spark):
+            return super().start(*arguments, **pace)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.summaries.has(batch_id):
             run_for_state(batch)
@@ -47,7 +53,8 @@ class WindowVocabularyJob(SummaryJob):
 
     def result(self) -> DataFrame:
         window_end = F.explode(self.window.ends_covering(F.col("pane_end_s")))
-        return self.summaries.read().withColumn("window_end_s", window_end).groupBy("window_end_s").agg(*merged_vocabulary())
+        panes = self.summaries.read().withColumn("window_end_s", window_end)
+        return panes.groupBy("window_end_s").agg(*merged_vocabulary())
 
 
 class HeavyWordsJob(SummaryJob):
@@ -65,10 +72,11 @@ class HeavyWordsJob(SummaryJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         n_listed, n_tracked = math.ceil(2 / self.share), math.ceil(40 / self.share)
+        leaders = F.call_function("approx_top_k", F.col("word"), F.lit(n_listed), F.lit(n_tracked))
         return (
             timed_words(stream)
             .groupBy(interval_start("ts", HOUR_S).alias("hour_s"))
-            .agg(F.count("*").alias("hour_rows"), F.expr(f"approx_top_k(word, {n_listed}, {n_tracked})").alias("leaders"))
+            .agg(F.count("*").alias("hour_rows"), leaders.alias("leaders"))
         )
 
     def result(self) -> DataFrame:

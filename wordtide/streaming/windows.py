@@ -87,7 +87,8 @@ class CountWindowsJob(StreamJob):
             self.output / "leaders",
             "feed STRING, window_no BIGINT, first_seq BIGINT, last_seq BIGINT, leader STRING, cnt BIGINT",
         )
-        self.tails = KeyedTable(self.output / "last_rows", "feed STRING, seq BIGINT, word STRING, position BIGINT", ["feed"])
+        schema = "feed STRING, seq BIGINT, word STRING, position BIGINT"
+        self.tails = KeyedTable(self.output / "last_rows", schema, ["feed"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("feed", "seq", "word").dropna()
