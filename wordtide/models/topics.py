@@ -1,9 +1,9 @@
 """Grouping pages into topics, by spherical k-means over TF-IDF vectors."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.ranking import top_words
@@ -24,24 +24,20 @@ def assign_topics(
     pages = page_words.groupBy("url").agg(
         F.sum("cnt").alias("n_words"),
         F.flatten(F.collect_list(F.array_repeat("word", F.col("cnt").cast("int")))).alias("words"),
-        # A page whose words are all on every page would have no direction without this.
-        F.lit(1e-6).alias("floor"),
     )
     if page_words.isEmpty():
         return pages.select("url", "n_words", F.lit(0).alias("topic"))
-    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features).transform(pages).drop("words")
-    stages = [
-        IDF(inputCol="counts", outputCol="weights"),
-        VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-        KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=1, predictionCol="topic"),
-    ]
-    with cached(hashed):
-        return checkpointed(Pipeline(stages=stages).fit(hashed).transform(hashed).select("url", "n_words", "topic"))
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+    with cached(hashing.transform(pages).drop("words")) as hashed:
+        # Without the small addend, a page whose words are all on every page would have no direction.
+        weights = Vectors.dense(IDF(inputCol="counts").fit(hashed).idf.toArray() + 1e-6)
+        vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(hashed)
+        clustering = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=1, predictionCol="topic")
+        return checkpointed(clustering.fit(vectors).transform(vectors).select("url", "n_words", "topic"))
 
 
 def leading_words(page_words: DataFrame, topics: DataFrame, n: int = 10) -> DataFrame:
     """topic, rnk, word, n_pages, score: the words that are on many of a topic's pages and on few others."""
     per_topic = page_words.join(topics, "url").groupBy("topic", "word").agg(F.count("*").alias("n_pages"))
-    overall = per_topic.groupBy("word").agg(F.sum("n_pages").alias("df"))
-    score = F.pow("n_pages", 3) / F.pow("df", 2)
-    return top_words(per_topic.join(overall, "word").withColumn("score", score).drop("df"), ["topic"], n, "score")
+    share = F.col("n_pages") / F.sum("n_pages").over(Window.partitionBy("word"))
+    return top_words(per_topic.withColumn("score", F.col("n_pages") * share**2), ["topic"], n, "score")

@@ -44,15 +44,16 @@ def rank_words(
     n_bytes = scores.agg(F.sum(F.octet_length("word") + _BYTES_PER_SCORE)).first()[0] or 0
     is_small = n_bytes <= max_broadcast_bytes
 
+    offer = [F.col("word").alias("other"), (F.col("score") / F.col("strength")).alias("offer")]
+    score = (1 - DAMPING) + DAMPING * F.sum(F.col("offer") * F.col("weight"))
+    totals = [F.sum("weight").alias("strength"), score.alias("score")]
     with cached(repartition_for_work(links, "word") if is_small else links) as edges:
         for iteration in range(1, iterations + 1):
-            offers = scores.select(F.col("word").alias("other"), (F.col("score") / F.col("strength")).alias("offer"))
             if is_small:
-                received = edges.join(F.broadcast(offers), "other")
+                received = edges.join(F.broadcast(scores.select(offer)), "other")
             else:
-                received = lookup(edges, offers, ["other"], ["word"], "inner")
-            score = (1 - DAMPING) + DAMPING * F.sum(F.col("offer") * F.col("weight"))
-            scores = received.groupBy("word").agg(F.sum("weight").alias("strength"), score.alias("score"))
+                received = lookup(edges, scores.select(offer), ["other"], ["word"], "inner")
+            scores = received.groupBy("word").agg(*totals)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpointed(scores)
     return scores

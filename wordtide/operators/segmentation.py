@@ -18,7 +18,7 @@ from wordtide.operators.joins import lookup
 
 WORD_COUNTS_TYPE = "array<struct<word: string, cnt: bigint>>"
 MAX_BROADCAST_WORDS = 1_000_000
-MAX_INLINED_STOP_WORDS = 5_000
+MAX_INLINED_STOP_WORDS = 2_000
 _MAX_COLLECTED_WORD_LENGTH = 64
 # Long pages make for large Arrow batches; working through them in slices keeps the arrays in cache.
 _SLICE_BYTES = 1 << 20

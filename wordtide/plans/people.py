@@ -9,7 +9,7 @@ from wordtide.plans.common import drain_table, output_folder
 from wordtide.sinks.conforming import append_conforming, create_table
 from wordtide.sinks.versioned import VersionedTable
 from wordtide.sources.schemas import SCHEMAS
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import read_table, spread
 from wordtide.storage import unique_name
 from wordtide.streaming.people import LatestPersonJob, PersonFilesLoadJob, PersonIngestJob, landing_area, person_table
 
@@ -29,7 +29,7 @@ def person_files_load_job(spark: SparkSession, data_dir: str, output: str | None
     """Land the records as comma-delimited files, load those into the table, and tell each record's fate."""
     folder = output_folder(spark, output)
     landing = landing_area(folder / "landing")
-    landing.append(_records(spark, data_dir), batch_id=0)
+    landing.append(spread(_records(spark, data_dir), "seq"), batch_id=0)
     return PersonFilesLoadJob(spark, folder.path).drain(landing.folder.path, (folder / "_checkpoint").path)
 
 

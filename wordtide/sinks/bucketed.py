@@ -64,7 +64,10 @@ class BucketedTable:
         """
         current, before = self._generation(), self.file_counts()
         sizes = {partition_value(name): (current / name).size() for name in current.names()}
-        pieces = {value: math.ceil(size / self.n_buckets / file_bytes) for value, size in sizes.items()}
+        pieces = {
+            value: min(math.ceil(size / self.n_buckets / file_bytes), before[value] // self.n_buckets)
+            for value, size in sizes.items()
+        }
         draft = (self.folder / "_compactions").new_child("draft-")
         self._write(self.read(), draft, {value: n for value, n in pieces.items() if n > 1})
         draft.move_to(self._generation(ahead=1))
