@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.numbers import quotient
 from wordtide.operators.ordered import numbered
-from wordtide.operators.ranking import word_counts
+from wordtide.operators.ranking import DEFAULT_TOP
 
 DEFAULT_GROUP_ROWS = 10
 
@@ -50,6 +50,36 @@ def count_windows(events: DataFrame, size: int = DEFAULT_GROUP_ROWS, slide: int
 
 
 def counts_per_window(windows: DataFrame) -> DataFrame:
-    """Replace each window's `words` by one row per word, with its `cnt`. This needs no further shuffle."""
+    """Replace each window's `words` by one row per word, with its `cnt`."""
     others = [name for name in windows.columns if name != "words"]
-    return word_counts(windows.select(*others, F.explode("words").alias("word")), others)
+    tallies = _with_tally(windows).select(*others, F.inline_outer("tally"))
+    return tallies.select(*others, "word", (-F.col("falling")).alias("cnt"))
+
+
+def top_words_per_window(windows: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
+    """Replace each window's `words` by rnk, word and cnt of its `n` most frequent ones."""
+    others = [name for name in windows.columns if name != "words"]
+    best = F.posexplode(F.slice(F.sort_array("tally"), 1, n)).alias("place", "entry")
+    ranked = _with_tally(windows).select(*others, best)
+    return ranked.selectExpr(*others, "place + 1L AS rnk", "entry.word", "-entry.falling AS cnt")
+
+
+def _with_tally(windows: DataFrame) -> DataFrame:
+    """Add `tally`: each distinct word with its negated count, `falling`, so that the best entries sort first.
+
+    A window is a short array, so it is counted within its row, from the runs of equal words once sorted.
+    """
+    words, n_words = F.col("words"), F.size("words")
+
+    def starts_run(place: Column) -> Column:
+        return ~F.get(words, place - 1).eqNullSafe(words[place])
+
+    def entry(start: Column, run_no: Column) -> Column:
+        end = F.coalesce(F.get("starts", run_no + 1), n_words)
+        return F.struct((start - end).cast("bigint").alias("falling"), words[start].alias("word"))
+
+    return (
+        windows.withColumn("words", F.sort_array(words))
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), n_words - 1), starts_run))
+        .withColumn("tally", F.transform("starts", entry))
+    )

@@ -17,7 +17,7 @@ from wordtide.functions.numbers import hash_bucket
 from wordtide.operators.joins import as_of, lookup
 from wordtide.operators.ordered import BLOCK, SPLIT_GROUP
 from wordtide.operators.sliding import timed_words
-from wordtide.session import repartition_for_work
+from wordtide.session import is_small, repartition_for_work
 from wordtide.storage import checkpointed
 
 DEFAULT_LENGTH_S = 10
@@ -37,6 +37,9 @@ def trailing_counts(events: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> Data
     overall = per_word.groupBy("at_us").agg(F.sum("n").alias("n"))
     same = _trailing_sums(per_word, ["word"], length_s * MICROS, "n_same")
     every = _trailing_sums(overall, [], length_s * MICROS, "n_rows")
+    if not is_small(rows):
+        # Both are nearly as long as the input, which Spark's estimate from compressed files can miss.
+        same, every = same.hint("merge"), every.hint("merge")
     answered = lookup(lookup(rows, same, ["word", "at_us"], ["seq"]), every, ["at_us"], ["seq"], like=rows)
     return answered.select("seq", "n_rows", "n_same")
 

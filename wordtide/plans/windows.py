@@ -81,7 +81,7 @@ def count_windows(spark: SparkSession, data_dir: str, size: int = row_windows.DE
 def sliding_count_top_words(spark: SparkSession, data_dir: str, size: int = 50, slide: int = 10) -> DataFrame:
     """After every ten rows, the three most frequent words among the last fifty."""
     windows = row_windows.count_windows(word_events(spark, data_dir), size, slide)
-    return top_words(row_windows.counts_per_window(windows), ["window_no"])
+    return row_windows.top_words_per_window(windows).select("window_no", "rnk", "last_seq", "word", "cnt")
 
 
 def trailing_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MICROS
-from wordtide.operators.count_windows import DEFAULT_GROUP_ROWS, counts_per_window, row_groups
+from wordtide.operators.count_windows import DEFAULT_GROUP_ROWS, row_groups, top_words_per_window
 from wordtide.operators.joins import lookup
 from wordtide.operators.lateness import DEFAULT_WAIT_S, with_lateness
 from wordtide.operators.ordered import running, running_in_blocks, with_blocks
-from wordtide.operators.ranking import top_rows, top_words
+from wordtide.operators.ranking import top_rows
 from wordtide.operators.sliding import SlidingWindow, pane_counts, timed_words, window_counts
 from wordtide.operators.trailing import DEFAULT_LENGTH_S, counts_on_arrival, word_instants
 from wordtide.session import cached
@@ -103,8 +103,7 @@ class CountWindowsJob(StreamJob):
         rows = batch.withColumn("n_rows", F.lit(1)).unionByName(kept)
         with cached(running(rows, ["feed"], ["seq"], {"position": F.col("n_rows")}).drop("n_rows")) as positioned:
             groups = row_groups(positioned, self.size, ["feed"]).where(F.col("last_seq") >= seq_range["first_seq"])
-            best = top_words(counts_per_window(groups), ["feed", "window_no"], 1)
-            self.leaders.append(best.withColumnRenamed("word", "leader"), batch_id)
+            self.leaders.append(top_words_per_window(groups, 1).withColumnRenamed("word", "leader"), batch_id)
             tails = top_rows(positioned, ["feed"], [F.desc("seq")], self.size).drop("rnk")
             self.tails.upsert(tails, batch_id, seq_range)
 
