@@ -22,6 +22,7 @@ from wordtide.plans import (
 
 BATCH_QUERIES = {
     web.web_word_count_backfill: web_sql.HOURLY_WEB_WORD_COUNTS,
+    web.redirected_word_counts: web_sql.REDIRECTED_WORD_COUNTS,
     web.url_resolution: web_sql.URL_RESOLUTION,
     web.topic_offset_audit: web_sql.TOPIC_OFFSET_AUDIT,
     web.fetch_outcomes_by_host: web_sql.FETCH_OUTCOMES_BY_HOST,

@@ -48,13 +48,15 @@ def test_responses_and_failures_are_stored_for_the_later_stages(spark, tmp_path,
         "/a%20b?q=%E6%95%B0": b"200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>caf\xe9",
         "/gbk": b"200 OK\r\nContent-Type: text/html\r\n\r\n" + gbk_page.encode("gbk"),
         "/file": b"200 OK\r\nContent-Type: application/pdf\r\n\r\n%PDF",
-        "/moved": b"301 Moved\r\nLocation: /gbk\r\n\r\n",
+        "/moved": b"301 Moved\r\nLocation: /new\r\n\r\n",
+        "/new": b"302 Found\r\nLocation: ftp://site.example/\r\n\r\n",
+        "/loop": b"302 Found\r\nLocation: loop\r\n\r\n",
         "/missing": b"404 Not Found\r\nContent-Type: text/html; charset=no-such\r\n\r\n<p>gone",
         "/slow": b"200 OK\r\nServer: Trickle\r\n\r\n",
         "/silent": TimeoutError(),
         "/reset": ConnectionResetError("by peer"),
     }
-    paths = ["/a b?q=数", "/gbk", "/gbk", "/file", "/moved", "/missing", "/slow", "/silent", "/reset", ":port/"]
+    paths = ["/a b?q=数", "/gbk", "/gbk", "/file", "/moved", "/loop", "/missing", "/slow", "/silent", "/reset", ":port/"]
     payloads = [*(f"http://site.example{path}".encode() for path in paths), b"file:///etc/hostname", None]
     data_dir = write_tables(tmp_path, {"url_messages": [(n, 0, None, payload) for n, payload in enumerate(payloads)]})
 
@@ -66,15 +68,17 @@ def test_responses_and_failures_are_stored_for_the_later_stages(spark, tmp_path,
         ("/a b?q=数", 200, None, "<p>café", None),
         ("/file", 200, None, None, None),
         ("/gbk", 200, None, gbk_page, None),
+        ("/loop", 302, "http://site.example/loop", None, None),
         ("/missing", 404, None, "<p>gone", None),
-        ("/moved", 301, "http://site.example/gbk", None, None),
+        ("/moved", 301, "http://site.example/new", None, None),
+        ("/new", 302, "ftp://site.example/", None, None),
         ("/reset", None, None, None, "ConnectionResetError: by peer"),
         ("/silent", None, None, None, "timeout"),
         ("/slow", 200, None, None, "timeout"),
         (":port/", None, None, None, "ValueError: Port could not be cast to integer value as 'port'"),
     ]
     first_ids = {fetch_id for (fetch_id,) in rows_of(read_table(spark, folder.path, "page_fetches").select("fetch_id"))}
-    assert fetch().select("fetch_id").distinct().count() == 18
+    assert fetch().select("fetch_id").distinct().count() == 2 * len(stored)
     current = rows_of(current_pages(read_table(spark, folder.path, "page_fetches")).select("fetch_id"))
     assert len(current) == 2 and current[0][0] > max(first_ids)
 

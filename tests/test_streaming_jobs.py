@@ -107,6 +107,20 @@ def test_any_column_function_can_answer_requests(spark, output, send):
     assert send(job, requests) == [(1, "WORD", "caller.example", 9)]
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path, output):
+    inbox = write_tables(tmp_path / "in", {"call_requests": [(1, None, "test", "first", None)]})
+    job = RequestResponseJob(spark, output)
+    query = job.start(inbox, str(tmp_path / "checkpoint"), every_s=1)
+    try:
+        query.processAllAvailable()
+        later = [(1, None, "test", "first", None), (-65, None, "test", "", None)]
+        frame(spark, "call_requests", later).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [(-65, "!!!!", None, None), (1, "first!!!!", None, None)]
+
+
 def test_a_batch_that_goes_back_in_seq_is_refused(spark, output, send):
     job = CountWindowsJob(spark, output, size=2)
     assert send(job, [(5, None, "f", "aa"), (6, None, "f", "aa")]) == [("f", 0, 5, 6, "aa", 2)]

@@ -28,7 +28,7 @@ MAX_FAILURES = 4
 
 
 class Replay:
-    """Feeds a table to a job file by file. The second batch fails after each thing that it commits."""
+    """Feeds a table to a job file by file. One batch fails after each thing that it commits."""
 
     def __init__(self, spark, data_dir, folder, monkeypatch):
         self.spark = spark
@@ -36,7 +36,7 @@ class Replay:
         self.folder = folder
         self.monkeypatch = monkeypatch
 
-    def run(self, job_class, *arguments, deliver=None, **settings):
+    def run(self, job_class, *arguments, deliver=None, failing_part=1, **settings):
         def new_job():
             return job_class(self.spark, str(self.folder / "output"), *arguments, **settings)
 
@@ -45,9 +45,10 @@ class Replay:
             return job
 
         deliver = deliver or (lambda part: self.deliver(job_class.input_table, part))
-        deliver(0)
-        drain(new_job())
-        deliver(1)
+        for part in range(failing_part):
+            deliver(part)
+            drain(new_job())
+        deliver(failing_part)
         failures = 0
         with self.monkeypatch.context() as patch:
             patch.setattr(Location, "move_to", _move_and_fail)
@@ -59,8 +60,8 @@ class Replay:
                     assert "made-up failure" in str(failure)
                     failures += 1
         assert failures > 0
-        deliver(2)
-        deliver(3)
+        for part in range(failing_part + 1, len(CUTS) - 1):
+            deliver(part)
         return drain(new_job())
 
     def part(self, name, part):
@@ -82,7 +83,8 @@ class Replay:
 
 def _move_and_fail(source, target, move=Location.move_to):
     move(source, target)
-    raise OSError("made-up failure")
+    if target.name not in ("_job_id", "_output_id"):
+        raise OSError("made-up failure")
 
 
 @pytest.fixture
@@ -94,8 +96,9 @@ def test_window_top_words(replay):
     replay.check(replay.run(WindowTopWordsJob, block_s=120), windows_sql.WINDOW_TOP_WORDS)
 
 
-def test_trending_words(replay):
-    replay.check(replay.run(TrendingWordsJob, block_s=120), windows_sql.CUMULATIVE_LEADERS)
+@pytest.mark.parametrize("failing_part", [0, 1])
+def test_trending_words(replay, failing_part):
+    replay.check(replay.run(TrendingWordsJob, failing_part=failing_part, block_s=120), windows_sql.CUMULATIVE_LEADERS)
 
 
 def test_counts_with_lateness(replay):
@@ -110,6 +113,7 @@ def test_count_windows(replay):
     replay.check(replay.run(CountWindowsJob), windows_sql.FEED_COUNT_WINDOW_LEADERS)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_trailing_counts(replay):
     job = replay.run(TrailingCountsJob)
     replay.check(job, windows_sql.TRAILING_COUNTS_ON_ARRIVAL)
@@ -163,6 +167,7 @@ def test_request_response(replay):
     replay.check(replay.run(RequestResponseJob), calls_sql.RESPONSES)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_response_correlation_with_results_in_reverse_order(tmp_path, replay):
     def deliver(part):
         replay.deliver("call_requests", part)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FETCH_TIMEOUT_MS = 10_000
+MAX_REDIRECTS = 20
+
 _CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.html import paragraph_text, paragraphs
-from wordtide.functions.urls import host_of
+from wordtide.functions.urls import FETCH_TIMEOUT_MS, host_of
 from wordtide.operators.joins import lookup
 from wordtide.operators.ranking import DEFAULT_TOP, top_rows, top_words
 from wordtide.operators.segmentation import Segmenter, without_stop_words
 
-FETCH_TIMEOUT_MS = 10_000
-
 
 def fetch_outcome() -> Column:
     """For a stored fetch, 'timeout', 'fetch_failed' or 'ok'."""

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.urls import MAX_REDIRECTS
 from wordtide.operators.joins import lookup
 from wordtide.storage import checkpointed
 
-MAX_HOPS = 20
 
-
-def resolve_redirects(fetches: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def resolve_redirects(fetches: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """url, outcome, final_url, hops for every stored url, going by each url's newest fetch.
 
     The outcome is 'resolved', 'dead_end' at an address that was never stored, or 'too_many' beyond

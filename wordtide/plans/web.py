@@ -72,6 +72,13 @@ def web_word_count_backfill(
     return counts.read()
 
 
+def redirected_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over the pages that the messages lead to once redirects are followed, as a browser would."""
+    fetches = _fetches(spark, data_dir)
+    resolved = messages.resolve(_messages(spark, data_dir), fetches, follow_redirects=True)
+    return page_reader(spark, data_dir).message_word_counts(resolved, spread(fetches, "fetch_id"))
+
+
 def stream_web_trending_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three most frequent words on the pages that each sliding window of the message stream named."""
     fetches, reader = table_path(data_dir, "page_fetches"), page_reader(spark, data_dir)

@@ -22,6 +22,8 @@ messages AS (
         '^[\x00- ]+|[\x00- ]+$', '', 'g') AS url
     FROM (SELECT DISTINCT * FROM url_messages))"""
 
+_WEB_URL = "(?i)^https?://[^/:?#]"
+
 _RESOLVED = f"""{_MESSAGES},
 resolved AS (
     SELECT topic_partition, msg_offset, ts, url, if(is_valid, fetch_id, NULL) AS fetch_id, CASE
@@ -30,7 +32,7 @@ resolved AS (
         WHEN elapsed_ms > 10000 THEN 'timeout'
         WHEN {GOOD_FETCH} THEN 'ok'
         ELSE 'fetch_failed' END AS outcome
-    FROM (SELECT *, regexp_matches(url, '(?i)^https?://[^/:?#]') AS is_valid FROM messages)
+    FROM (SELECT *, regexp_matches(url, '{_WEB_URL}') AS is_valid FROM messages)
     LEFT JOIN (SELECT * FROM page_fetches QUALIFY {NEWEST}) newest USING (url))"""
 
 _HOST = "lower(regexp_extract(url, '://([^/:?#]*)', 1))"
@@ -116,6 +118,11 @@ counts AS (
     FROM visited, range(1, 6) ages(k) WHERE us IS NOT NULL GROUP BY ALL)
 {top('counts', 'window_end_s')}"""
 
+REDIRECTED_WORD_COUNTS = f"""{_PAGE_WORDS}, {_RESOLVED}
+SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt
+FROM resolved JOIN ({REDIRECT_RESOLUTION}) routes USING (url) JOIN page_words ON page_words.url = final_url
+WHERE resolved.outcome <> 'malformed_url' AND regexp_matches(final_url, '{_WEB_URL}') GROUP BY word"""
+
 NEWEST_GOOD_VERSION_WORD_COUNTS = f"""
 WITH RECURSIVE {page_words(f'WHERE {GOOD_FETCH} QUALIFY {NEWEST}')}
 SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS n_pages FROM page_words GROUP BY word"""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wordtide.functions.urls import FETCH_TIMEOUT_MS, MAX_REDIRECTS
 from wordtide.session import repartition_for_work
 
-DEFAULT_TIMEOUT_S = 10.0
 RESPONSE_SCHEMA = (
     "url STRING, fetched_at TIMESTAMP, http_status INT, elapsed_ms INT, redirect_to STRING, html STRING, error STRING"
 )
@@ -43,11 +43,11 @@ class Connector:
 
 def fetch_pages(
     urls: DataFrame,
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float = FETCH_TIMEOUT_MS / 1000,
     threads: int = 16,
     connector_class: type[Connector] = Connector,
 ) -> DataFrame:
-    """Download each distinct `url` once. Failures become rows with an `error`; redirects are only recorded.
+    """Download each distinct `url`, with one row per request. Redirects are followed and failures have an `error`.
 
     Urls are dealt out by their whole text, so a site with many pages does not end up in one task.
     Store the result before using it, because evaluating it again would download again.
@@ -60,12 +60,23 @@ def fetch_pages(
             for batch in batches:
                 for start in range(0, len(batch), _PAGES_PER_BATCH):
                     addresses = batch["url"].slice(start, _PAGES_PER_BATCH).to_pylist()
-                    responses = pool.map(lambda url: _fetch(url, connector), addresses)
-                    yield pa.RecordBatch.from_pylist(list(responses), schema)
+                    chains = pool.map(lambda url: _follow(url, connector), addresses)
+                    yield pa.RecordBatch.from_pylist([response for chain in chains for response in chain], schema)
 
     return repartition_for_work(urls.select("url").distinct(), "url").mapInArrow(fetch_all, RESPONSE_SCHEMA)
 
 
+def _follow(url: str, connector: Connector) -> list[dict]:
+    """The responses from `url` to the end of its redirects. Loops and other schemes are not followed."""
+    responses = {url: _fetch(url, connector)}
+    for _ in range(MAX_REDIRECTS):
+        url = responses[url].get("redirect_to", "")
+        if url in responses or not url.lower().startswith(("http://", "https://")):
+            break
+        responses[url] = _fetch(url, connector)
+    return list(responses.values())
+
+
 def _fetch(url: str, connector: Connector) -> dict:
     record = {"url": url, "fetched_at": datetime.now(timezone.utc)}
     started = time.monotonic()
