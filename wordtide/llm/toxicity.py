@@ -28,10 +28,10 @@ _STEM_BYTES = range(3, 15)
 # A cue counts fully in a text that is much shorter than this, and by its density in a much longer one.
 _PIVOT_WORDS = 300
 _MIN_CUE_PRECISION = 0.5
-_MIN_CUE_EVIDENCE = 12.0
+_MIN_CUE_EVIDENCE = 5.0
 _STEPS = 300
 _LEARNING_RATE = 0.1
-_L1_PENALTY = 2.0
+_L1_PENALTY = 1.2
 _NEVER = -20.0
 
 
@@ -113,7 +113,7 @@ def train_toxicity_model(
     cues, evidence = _select_cues(sample, sizes[True], sizes[False], prior, max_cues)
     design, is_confirmed = _collect_design(sample, cues)
     # Cues with little evidence may be accidents of the sample, so weight on them costs more.
-    penalties = _L1_PENALTY * prior / sizes[True] * _MIN_CUE_EVIDENCE / evidence
+    penalties = _L1_PENALTY * prior / sizes[True] / evidence
     weights, bias = fit_non_negative_pu(design, is_confirmed, prior, penalties)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
@@ -166,7 +166,10 @@ def feature_matrix(texts: pa.Array, features: np.ndarray | None = None) -> tuple
 def _select_cues(
     sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that mostly mark toxic texts, with the G statistic of that, strongest first."""
+    """The features that mostly mark toxic texts, with the G statistic of that, strongest first.
+
+    Occurrences are weighed as the model weighs them, so a stray one in a long text counts for little.
+    """
     confirmed, unlabelled = F.col("confirmed"), F.col("unlabelled")
     pooled_rate = (confirmed + unlabelled) / (n_confirmed + n_unlabelled)
     evidence = 2 * sum(
@@ -174,7 +177,7 @@ def _select_cues(
         for count, size in ((confirmed, n_confirmed), (unlabelled, n_unlabelled))
     )
     cues = (
-        sample.mapInArrow(_count_features, "feature long, confirmed long, unlabelled long")
+        sample.mapInArrow(_count_features, "feature long, confirmed double, unlabelled double")
         .groupBy("feature")
         .agg(F.sum("confirmed").alias("confirmed"), F.sum("unlabelled").alias("unlabelled"))
         .where(prior * confirmed / n_confirmed >= _MIN_CUE_PRECISION * unlabelled / n_unlabelled)
@@ -193,7 +196,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             design, features = feature_matrix(batch["text"][rows])
             is_confirmed = batch["is_confirmed"][rows].to_numpy(zero_copy_only=False)[design.rows]
             confirmed, unlabelled = (
-                np.bincount(design.columns[side], minlength=len(features)) for side in (is_confirmed, ~is_confirmed)
+                np.bincount(design.columns, design.values * side, len(features)).astype(float)
+                for side in (is_confirmed, ~is_confirmed)
             )
             yield pa.record_batch({"feature": features, "confirmed": confirmed, "unlabelled": unlabelled})
 
