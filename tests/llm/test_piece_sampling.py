@@ -14,6 +14,7 @@ from tests.compare import in_order, rows_of
 from tests.llm.brute_force import segmentations
 from tests.llm.samples import ODD_TEXTS, frame, odd_rows, own_columns
 from wordtide.llm import queries
+from wordtide.llm.arrays import spaced_words
 from wordtide.llm.piece_lattice import DEFAULT_MODEL, PieceLattice, tokenizer_file
 from wordtide.llm.piece_sampling import decode_pieces, decoded_texts, sample_pieces, sampled_ids
 
@@ -36,6 +37,17 @@ def test_the_lattice_sums_and_counts_every_segmentation(vocabulary):
     assert np.allclose(lattice.expected_counts(log_probs, np.full(len(words), 2)), counts)
 
 
+def test_splitting_unspaced_text_loses_no_segmentation(vocabulary):
+    def log_likelihood(words):
+        lattice = PieceLattice(vocabulary, words.distinct)
+        return lattice.forward(vocabulary.log_probs)[lattice.last][words.index].sum()
+
+    whole = spaced_words(pa.array(["short " + "数据流𠛡internationalisation" * 30]))
+    split = vocabulary.split_long(whole)
+    assert len(split.index) > 100
+    assert log_likelihood(split) == pytest.approx(log_likelihood(whole))
+
+
 @pytest.mark.parametrize("sharpness", [0, 0.2])
 def test_segmentations_are_drawn_by_their_probability(vocabulary, sharpness):
     text, n_draws = "the the", 40_000

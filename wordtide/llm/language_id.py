@@ -62,7 +62,7 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each language."""
-        words = letter_words(texts)
+        words = self.vocabulary.split_long(letter_words(texts))
         lattice, text_of_word = PieceLattice(self.vocabulary, words.distinct), owners(words.offsets)
         columns = []
         for start in range(0, len(self.languages), _LANGUAGES_PER_PASS):

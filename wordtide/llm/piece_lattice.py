@@ -8,11 +8,12 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from wordtide.llm.arrays import GOLDEN_GAMMA, bytes_of, mix, offsets_of, owners
+from wordtide.llm.arrays import GOLDEN_GAMMA, Words, binary_array, bytes_of, list_array, mix, offsets_of, owners, ranges
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_SYMBOL = "▁"
 _NONE = -1
+_LONG_WORD_BYTES = 128
 
 
 def tokenizer_file(name: str) -> str:
@@ -81,6 +82,21 @@ class PieceVocabulary:
             ends, nodes, depth = ends[going_on], nodes[going_on], depth + 1
         return longest
 
+    def split_long(self, words: Words) -> Words:
+        """Cut long words, as in unspaced scripts, wherever no piece spans the cut. No segmentation is lost.
+
+        A pass over the lattice takes a step per byte of the longest word, so this keeps it short.
+        """
+        data, offsets = bytes_of(words.distinct)
+        lengths = np.diff(offsets)
+        long = np.flatnonzero(lengths > _LONG_WORD_BYTES)
+        if not len(long):
+            return words
+        places = ranges(offsets[long], lengths[long])
+        starts = places + 1 - self.lengths[self.longest_ending(data[places], offsets_of(lengths[long]))]
+        cuts = np.union1d(offsets, places[np.minimum.accumulate(starts[::-1])[::-1] == places])
+        return words.split_further(list_array(binary_array(data, cuts), np.searchsorted(cuts, offsets)))
+
 
 class PieceLattice:
     """All segmentations of many words. A node stands before each word and after each of its bytes.

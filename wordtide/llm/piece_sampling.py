@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.arrays import binary_array, bytes_of, list_array, mix, offsets_of, ranges
+from wordtide.llm.arrays import Words, binary_array, bytes_of, list_array, mix, offsets_of, ranges
 from wordtide.llm.frames import broadcast_object, sliced_udf, struct_array, with_fields
 from wordtide.llm.piece_lattice import PieceLattice, PieceVocabulary
 
@@ -73,12 +73,13 @@ def sampled_ids(vocabulary: PieceVocabulary, texts: pa.Array, seeds: np.ndarray,
     is_boundary[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
     is_boundary[offsets] = True
     boundaries = np.flatnonzero(is_boundary)
-    words = binary_array(data, boundaries).dictionary_encode()
+    coded = binary_array(data, boundaries).dictionary_encode()
+    words = vocabulary.split_long(Words(coded.dictionary, coded.indices.to_numpy(), boundaries.searchsorted(offsets)))
 
-    n_words = np.diff(np.searchsorted(boundaries, offsets))
+    n_words = np.diff(words.offsets)
     word_seeds = mix(np.repeat(mix(seeds), n_words) + ranges(0, n_words).view(np.uint64))
-    lattice = PieceLattice(vocabulary, words.dictionary)
-    pieces, ends = lattice.sample(sharpness * vocabulary.log_probs, words.indices.to_numpy(), word_seeds)
+    lattice = PieceLattice(vocabulary, words.distinct)
+    pieces, ends = lattice.sample(sharpness * vocabulary.log_probs, words.index, word_seeds)
     return _null_like(list_array(pieces, np.searchsorted(ends, offsets)), texts)
 
 
