@@ -40,9 +40,21 @@ def test_longest_match(spark, max_broadcast_words):
     assert rows_of(split(spark, segmenter, expected)) == list(enumerate(expected.values()))
 
 
-def test_a_very_long_entry_is_matched_whole(spark):
+def test_a_very_long_entry_is_matched_whole_and_causes_no_shuffle(spark):
     entry = "数据" * 100
-    assert rows_of(split(spark, Segmenter(lexicon(spark, [entry])), [f"{entry}流"])) == [(0, [entry, "流"])]
+    words = split(spark, Segmenter(lexicon(spark, [entry])), [f"{entry}流"])
+    assert rows_of(words) == [(0, [entry, "流"])]
+    assert "Exchange" not in words._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lower_casing_ignores_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    words, usual = split(spark, Segmenter(lexicon(spark, [])), ["TITLE café"]), locales.getDefault()
+    locales.setDefault(locales("tr"))
+    try:
+        assert rows_of(words) == [(0, ["title", "café"])]
+    finally:
+        locales.setDefault(usual)
 
 
 def test_weighted_cuts_do_not_depend_on_how_the_dictionary_is_shared(spark, odd_data):
@@ -56,9 +68,10 @@ def test_weighted_cuts_do_not_depend_on_how_the_dictionary_is_shared(spark, odd_
 
 @pytest.mark.parametrize("max_inlined", [100, 0])
 def test_stop_words_leave_the_other_words_in_order(spark, max_inlined):
-    words = split(spark, Segmenter(lexicon(spark, WORDS)), ["The 数据流的处理 theme"])
+    words = split(spark, Segmenter(lexicon(spark, WORDS)), ["The 数据流的处理 theme", "the的", "", None])
     stop_words = frame(spark, "stop_words", [("的",), ("THE",), (None,), ("数据",)])
-    assert rows_of(content_words(words, "seq", stop_words, max_inlined)) == [(0, ["数据流", "处理", "theme"])]
+    expected = [["数据流", "处理", "theme"], [], [], []]
+    assert rows_of(content_words(words, "seq", stop_words, max_inlined)) == list(enumerate(expected))
 
 
 def test_most_probable_segmentation_against_brute_force(spark, odd_data):

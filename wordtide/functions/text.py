@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 HAN = "[\u4e00-\u9fff\\p{Script=Han}\U00020000-\U0003fffd]"
 
 
+def lowered(text: Column | str) -> Column:
+    """Unicode lower case. Plain `lower` follows the JVM's locale, and in a Turkish one turns I into ı."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def spaced_words(text: Column) -> Column:
     """The lower-cased maximal runs of letters and numbers, for scripts that separate their words."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(lowered(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def han_runs(text: Column) -> Column:

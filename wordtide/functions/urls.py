@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import lowered
+
 FETCH_TIMEOUT_MS = 10_000
 MAX_REDIRECTS = 20
 
@@ -21,4 +23,4 @@ def is_web_url(url: Column) -> Column:
 
 def host_of(url: Column) -> Column:
     """The lower-cased text between the first `://` and the port, path, query or fragment; else null."""
-    return F.when(url.contains("://"), F.lower(F.regexp_extract(url, "://([^/:?#]*)", 1)))
+    return F.when(url.contains("://"), lowered(F.regexp_extract(url, "://([^/:?#]*)", 1)))

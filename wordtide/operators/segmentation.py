@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.lattice import Lattice, Trie, build_trie
-from wordtide.functions.text import han_ngrams, is_han
+from wordtide.functions.text import han_ngrams, is_han, lowered
 from wordtide.operators.joins import lookup
 
 WORD_COUNTS_TYPE = "array<struct<word: string, cnt: bigint>>"
-MAX_BROADCAST_WORDS = 1_000_000
+MAX_BROADCAST_WORDS = 4_000_000
 MAX_INLINED_STOP_WORDS = 2_000
-_MAX_COLLECTED_WORD_LENGTH = 64
+# A list is collected only if it stays within this many bytes for each word that it may have.
+_BYTES_PER_ALLOWED_WORD = 32
 # Long pages make for large Arrow batches; working through them in slices keeps the arrays in cache.
 _SLICE_BYTES = 1 << 20
 
@@ -30,8 +31,9 @@ class Segmenter:
     `entries` has `word` and, for the methods that weigh cuts, a `score` that is the word's log
     probability. A Han character that is not listed scores `unknown_score`.
 
-    A dictionary of up to `max_broadcast_words` words is broadcast, and segmenting needs no shuffle.
-    A larger one stays a table, and a join hands each text just the entries that occur in it.
+    A dictionary of up to `max_broadcast_words` words and, by default, 128 MB is broadcast, and segmenting
+    needs no shuffle. A larger one stays a table, and a join hands each text just the entries that occur
+    in it. The words are the same either way.
     """
 
     def __init__(
@@ -98,7 +100,7 @@ class Segmenter:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in outputs.items())
         # The result is repeatable. The mark only keeps the optimizer from copying the call into filters.
         udf = F.arrow_udf(segment, schema).asNondeterministic()
-        prepared = rows.withColumn("_text", F.lower(F.make_valid_utf8(text)))
+        prepared = rows.withColumn("_text", lowered(F.make_valid_utf8(text)))
         if shared is None:
             result = self._with_own_entries(prepared).withColumn("_cut", udf("_text", "_entries"))
         else:
@@ -124,7 +126,7 @@ def without_stop_words(rows: DataFrame, stop_words: DataFrame, column: str = "wo
 
     Spark broadcasts the list if its measured size allows that, and shuffles otherwise.
     """
-    stops = stop_words.select(F.lower("word").alias("_stop_word"))
+    stops = stop_words.select(lowered("word").alias("_stop_word"))
     return rows.join(stops, F.col(column) == F.col("_stop_word"), "left_anti")
 
 
@@ -135,21 +137,21 @@ def content_words(
 
     A short list becomes part of the plan. With a longer one, the arrays are taken apart and joined.
     """
-    stops = _collect_if_bounded(stop_words.select(F.lower("word").alias("word")).dropna(), max_inlined)
+    stops = _collect_if_bounded(stop_words.select(lowered("word").alias("word")).dropna(), max_inlined)
     if stops is not None:
         listed = set(stops["word"].to_pylist())
         return rows.select(key, F.filter("words", lambda word: ~word.isin(listed)).alias("words"))
     placed = rows.select(key, F.posexplode("words").alias("pos", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))
-    return without_stop_words(placed, stop_words).groupBy(key).agg(in_order["word"].alias("words"))
+    kept = without_stop_words(placed, stop_words).groupBy(key).agg(in_order["word"].alias("kept"))
+    emptied = rows.select(key, F.slice("words", 1, 0).alias("words"))
+    return emptied.join(kept, key, "left").select(key, F.coalesce("kept", "words").alias("words"))
 
 
 def _collect_if_bounded(entries: DataFrame, max_rows: int) -> pa.Table | None:
-    """All entries, or None if there are too many or a `word` is too long. Both limits apply before collecting."""
-    word = F.col("word")
-    bounded = entries.withColumn("word", F.when(F.length(word) <= _MAX_COLLECTED_WORD_LENGTH, word))
-    table = bounded.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and not table["word"].null_count else None
+    """All entries, or None if there are too many or their words are too large in all. Both are measured first."""
+    n_rows, n_bytes = entries.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
+    return entries.toArrow() if n_rows <= max_rows and (n_bytes or 0) <= max_rows * _BYTES_PER_ALLOWED_WORD else None
 
 
 def _longest_from_left(lattice: Lattice) -> list[pa.Array]:

@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM's own Unicode case mapping spares every executor seconds of building ICU tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # A streaming job runs the same few hundred generated classes again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
