@@ -145,18 +145,20 @@ def test_related_words_finds_words_that_share_contexts(spark, tmp_path):
         theme = draw.choice("abcd")
         words = [f"{theme}{role}{draw.randrange(6)}" for role in ("x", "y", "z")]
         sentences.append((seq, None, None, " the ".join(words)))
-    tables = {"sentence_events": [*sentences, (-1, None, None, None)], "lexicon": [], "stop_words": [("the",)]}
+    sentences += [(-1, None, None, None), (-2, None, None, "once only")]
+    tables = {"sentence_events": sentences, "lexicon": [], "stop_words": [("the",)]}
     result = rows_of(learning.related_words(spark, write_tables(tmp_path, tables)))
-    assert len(result) == 4 * 3 * 6 * 5
-    assert all(word != other and word[:2] == other[:2] for word, _, other, _ in result)
+    assert len(result) == (4 * 3 * 6 + 2) * 5
+    assert all(word != other and word[:2] == other[:2] for word, _, other, _ in result if word[:2] != "on")
 
 
-def test_the_cell_search_finds_most_true_neighbours(spark):
+@pytest.mark.parametrize("cell_words", [199, 20])
+def test_the_cell_search_finds_most_true_neighbours(spark, cell_words):
     draw = np.random.default_rng(5)
     points = np.repeat(draw.standard_normal((200, 16)), 10, axis=0) + 0.3 * draw.standard_normal((2000, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6]
     expected = {(str(word), str(other)) for word, others in enumerate(nearest) for other in others}
     vectors = spark.createDataFrame(pa.table({"word": list(map(str, range(2000))), "vector": points.tolist()}))
-    found = {(word, other) for word, _, other, _ in rows_of(related.closest_words(vectors, cell_words=199))}
+    found = {(word, other) for word, _, other, _ in rows_of(related.closest_words(vectors, cell_words=cell_words))}
     assert len(found & expected) >= 0.95 * len(expected)

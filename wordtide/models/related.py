@@ -1,5 +1,7 @@
 """Words that are used in similar contexts."""
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
@@ -10,29 +12,29 @@ from wordtide.functions.numbers import quotient
 from wordtide.operators.joins import lookup
 from wordtide.operators.ordered import numbered
 from wordtide.operators.ranking import top_rows
-from wordtide.session import parallelism
+from wordtide.session import parallelism, repartition_for_work
 from wordtide.storage import checkpointed
 
 _SIGNATURE_BITS = 32
 _NEIGHBOURS = "word STRING, related STRING, similarity DOUBLE"
 
 
-def word_vectors(links: DataFrame, min_strength: int = 10, rank: int = 24, iterations: int = 5) -> DataFrame:
-    """word, vector for the words that have at least `min_strength` neighbours in `links`, repeats included.
+def word_vectors(links: DataFrame, rank: int = 24, iterations: int = 5) -> DataFrame:
+    """word, vector for every word of `links`.
 
     The matrix of positive pointwise mutual information is factorised (Levy and Goldberg, 2014) by
     alternating least squares, which keeps both the matrix and the vectors distributed.
     """
     links = checkpointed(links)
-    strengths = links.groupBy("word").agg(F.sum("weight").alias("strength"))
-    recurring = checkpointed(strengths.where(F.col("strength") >= min_strength))
-    words = checkpointed(numbered(recurring, [], ["word"], "id"))
+    strengths = checkpointed(links.groupBy("word").agg(F.sum("weight").alias("strength")))
+    words = checkpointed(numbered(strengths, [], ["word"], "id"))
     others = words.toDF("other", "other_strength", "other_id")
     pairs = lookup(links, words, ["word"], ["other"], "inner")
     pairs = lookup(pairs, others, ["other"], ["word"], "inner", like=links)
     total = links.agg(F.sum("weight")).scalar()
     information = F.log(F.col("weight") / F.col("strength") * total / F.col("other_strength"))
-    matrix = checkpointed(pairs.select("id", "other_id", information.alias("rating")).where(F.col("rating") > 0))
+    # The floor keeps a word whose neighbours are all as likely as by chance from losing its row.
+    matrix = checkpointed(pairs.select("id", "other_id", F.greatest(information, F.lit(1e-3)).alias("rating")))
     if matrix.isEmpty():
         return words.select("word", F.array().cast("array<float>").alias("vector")).limit(0)
 
@@ -44,17 +46,30 @@ def word_vectors(links: DataFrame, min_strength: int = 10, rank: int = 24, itera
     return checkpointed(factors.join(words, "id").select("word", F.col("features").alias("vector")))
 
 
-def closest_words(vectors: DataFrame, n: int = 5, cell_words: int = 2048, n_orders: int = 8) -> DataFrame:
+def closest_words(
+    vectors: DataFrame, n: int = 5, cell_words: int = 2048, n_orders: int = 8, tolerance: float = 0.01
+) -> DataFrame:
     """word, rnk, related, similarity: about the `n` nearest words by cosine, from a stored table of vectors.
 
     Words are sorted by random-hyperplane signatures (Charikar, 2002), which brings similar vectors close,
-    and searched exactly within equal cells of that order. Several independent orders make up for the
-    neighbours that any one of them separates. Work is linear in the vocabulary and no cell can be hot.
+    and searched exactly within equal cells of that order, so no cell can be hot. Any one order separates
+    some neighbours, and more of them the more cells there are. So `n_orders` new ones are tried again and
+    again, until they improve no more than the share `tolerance` of all neighbours.
     """
+    best = None
+    for attempt in count():
+        found = _search_cells(vectors, n, cell_words, n_orders, attempt).withColumn("attempt", F.lit(attempt))
+        pairs = (found if best is None else found.unionByName(best.drop("rnk"))).groupBy("word", "related")
+        known = pairs.agg(F.max("similarity").alias("similarity"), F.min("attempt").alias("attempt"))
+        best = checkpointed(top_rows(known, ["word"], [F.round("similarity", 9).desc(), "attempt", "related"], n))
+        if (best.agg(F.avg((F.col("attempt") == attempt).cast("int"))).first()[0] or 0) <= tolerance:
+            return best.select("word", "rnk", "related", "similarity")
+
 
+def _search_cells(vectors: DataFrame, n: int, cell_words: int, n_orders: int, seed: int) -> DataFrame:
     def signatures(column: pa.Array) -> pa.Array:
         points = _unit_rows(column)
-        planes = np.random.default_rng(0).standard_normal((points.shape[1], n_orders * _SIGNATURE_BITS))
+        planes = np.random.default_rng(seed).standard_normal((points.shape[1], n_orders * _SIGNATURE_BITS))
         bits = (points @ planes > 0).reshape(-1, _SIGNATURE_BITS)
         values = bits @ (1 << np.arange(_SIGNATURE_BITS))
         return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, n_orders, dtype=np.int32), values)
@@ -72,15 +87,9 @@ def closest_words(vectors: DataFrame, n: int = 5, cell_words: int = 2048, n_orde
     signature = F.posexplode(F.arrow_udf(signatures, "array<bigint>")("vector")).alias("order_no", "signature")
     signed = checkpointed(vectors.select("word", "vector", signature))
     placed = numbered(signed, ["order_no"], ["signature", "word"], "position")
-    neighbours = (
-        placed.withColumn("cell", quotient(F.col("position") - 1, cell_words))
-        .groupBy("order_no", "cell")
-        .applyInArrow(search_cell, _NEIGHBOURS)
-        .groupBy("word", "related")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = top_rows(neighbours, ["word"], [F.desc("similarity"), "related"], n)
-    return best.select("word", "rnk", "related", "similarity")
+    cells = placed.withColumn("cell", quotient(F.col("position") - 1, cell_words))
+    cells = repartition_for_work(cells, "order_no", "cell")
+    return cells.groupBy("order_no", "cell").applyInArrow(search_cell, _NEIGHBOURS)
 
 
 def _unit_rows(column: pa.Array) -> np.ndarray:

@@ -11,22 +11,26 @@ from wordtide.session import cached
 from wordtide.storage import checkpointed
 
 DEFAULT_TOPICS = 8
+MAX_FEATURES = 1 << 20
 LEADING_WORDS_SCHEMA = "topic INT, rnk BIGINT, word STRING, n_pages BIGINT, score DOUBLE"
 
 
 def assign_topics(
-    page_words: DataFrame, n_topics: int = DEFAULT_TOPICS, n_features: int = 1 << 14, iterations: int = 10
+    page_words: DataFrame, n_topics: int = DEFAULT_TOPICS, max_features: int = MAX_FEATURES, iterations: int = 10
 ) -> DataFrame:
     """url, n_words, topic for the pages of a stored table with url, word and cnt.
 
-    Words are hashed into `n_features` dimensions, so the model's size does not depend on the vocabulary.
+    Words are hashed into about twice as many dimensions as there are words. `max_features` bounds the
+    model, which takes 8 bytes per dimension and topic; beyond it, more and more words share a dimension.
     """
     pages = page_words.groupBy("url").agg(
         F.sum("cnt").alias("n_words"),
         F.flatten(F.collect_list(F.array_repeat("word", F.col("cnt").cast("int")))).alias("words"),
     )
-    if page_words.isEmpty():
+    n_distinct = page_words.agg(F.approx_count_distinct("word")).first()[0]
+    if not n_distinct:
         return pages.select("url", "n_words", F.lit(0).alias("topic"))
+    n_features = min(1 << (2 * n_distinct).bit_length(), max_features)
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
     with cached(hashing.transform(pages).drop("words")) as hashed:
         # Without the small addend, a page whose words are all on every page would have no direction.

@@ -23,10 +23,10 @@ def word_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_graph.rank_words(word_graph.word_links(_content_words(spark, data_dir)))
 
 
-def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recurring content word, the five words that are used in the most similar contexts."""
+def related_words(spark: SparkSession, data_dir: str, **search) -> DataFrame:
+    """For each content word with a neighbour, the five words that are used in the most similar contexts."""
     links = word_graph.word_links(_content_words(spark, data_dir), reach=2)
-    return related.closest_words(related.word_vectors(links))
+    return related.closest_words(related.word_vectors(links), **search)
 
 
 def lexicon_frequency_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,10 +49,12 @@ def word_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_volumes(word_events(spark, data_dir))
 
 
-def page_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def page_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_features: int = topics.MAX_FEATURES
+) -> DataFrame:
     """Each current page's topic, out of eight. The topics' leading words are written to `topic_words`."""
     page_words = checkpointed(web.page_words(spark, data_dir))
-    assigned = topics.assign_topics(page_words)
+    assigned = topics.assign_topics(page_words, max_features=max_features)
     summary = VersionedTable(output_folder(spark, output) / "topic_words", topics.LEADING_WORDS_SCHEMA)
     summary.replace(topics.leading_words(page_words, assigned))
     return assigned
