@@ -11,6 +11,7 @@ from tests.samples import at, frame, odd_tables, write_tables
 from wordtide.operators import calls, cumulative, messages, sliding, trailing
 from wordtide.operators.count_windows import count_windows
 from wordtide.operators.sliding import SlidingWindow
+from wordtide.operators.window_functions import apply_to_windows
 from wordtide.plans import web, web_sql
 from wordtide.session import overridden
 from wordtide.sinks.versioned import VersionedTable
@@ -45,10 +46,38 @@ def test_leaders_that_keep_changing_over_many_hours(spark):
     assert rows_of(cumulative.leaders(window_counts(spark, events, SlidingWindow(600, 300)), n=4)) == expected
 
 
+def test_leaders_are_carried_across_decades_without_a_row_that_holds_them_all(spark):
+    # A firing every five hours. The first word leads until the second has caught up with it.
+    counts = spark.range(40_000).selectExpr(
+        "id * 18000 AS window_end_s", "if(id = 0, 'first', 'second') AS word", "if(id = 0, 30000L, 1L) AS cnt"
+    )
+    led = cumulative.leaders(counts, n=1).groupBy("word").agg(F.count("*"), F.max("total"))
+    assert rows_of(led) == [("first", 30_001, 30_000), ("second", 9_999, 39_999)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_trailing_counts_are_the_same_beside_and_within_crowded_panes(spark):
+    draw = random.Random(6)
+    events = [(draw.randrange(-60, 60), draw.choice("abc")) for _ in range(150)] + [(13, "a"), (-35, "b")] * 60
+    held = [[other for then, other in events if 0 <= second - then < 10] for second, _ in events]
+    expected = [(seq, len(words), words.count(events[seq][1])) for seq, words in enumerate(held)]
+    assert rows_of(trailing.trailing_counts(word_events(spark, events), max_pane_rows=50)) == expected
+
+
+def test_a_window_function_may_yield_any_number_of_rows_across_batches(spark):
+    def words_after_the_first(batches):
+        return [(word,) for batch in batches for word in batch["word"].to_pylist()][1:]
+
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
+        events = word_events(spark, EVENTS)
+        later = apply_to_windows(events, SlidingWindow(10, 10), words_after_the_first, "word STRING")
+        assert rows_of(later) == [(10, "aa"), (10, "bb"), (20, "bb")]
+
+
 def test_window_members_serve_any_aggregate(spark):
     members = sliding.window_members(word_events(spark, EVENTS), SlidingWindow())
-    listed = members.where("window_end_s = 60").groupBy("state").agg(F.sort_array(F.collect_list("word")))
-    assert rows_of(listed) == [("expired", ["aa", "aa", "bb"]), ("held", ["bb", "cc"]), ("new", ["dd"])]
+    listed = members.where("window_end_s = 60").groupBy("status").agg(F.sort_array(F.collect_list("word")))
+    assert rows_of(listed) == [("expired", ["aa", "aa", "bb"]), ("kept", ["bb", "cc"]), ("new", ["dd"])]
 
 
 def test_trailing_leaders_across_arrow_batches_and_before_1970(spark):

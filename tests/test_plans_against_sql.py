@@ -47,6 +47,8 @@ BATCH_QUERIES = {
     windows.cumulative_counts: windows_sql.CUMULATIVE_COUNTS,
     windows.trending_words_report: windows_sql.TRENDING_WORDS_REPORT,
     windows.window_changes: windows_sql.WINDOW_CHANGES,
+    windows.window_members: windows_sql.WINDOW_MEMBERS,
+    windows.custom_window_function: windows_sql.LONGEST_UNREPEATED_STRETCHES,
     windows.window_word_turnover: windows_sql.WINDOW_WORD_TURNOVER,
     windows.window_word_statistics: windows_sql.WINDOW_WORD_STATISTICS,
     windows.rising_words: windows_sql.RISING_WORDS,
@@ -76,10 +78,12 @@ BATCH_QUERIES = {
 }
 STREAMING_QUERIES = {
     web.web_word_count_job: web_sql.DELIVERED_WEB_WORD_COUNTS,
+    web.web_fetch_count_job: web_sql.FETCHED_WORD_COUNTS,
     web.stream_web_trending_words: web_sql.WEB_WINDOW_TOP_WORDS,
     web.stream_recrawl_word_counts: web_sql.NEWEST_GOOD_VERSION_WORD_COUNTS,
     windows.window_top_words_job: windows_sql.WINDOW_TOP_WORDS,
     windows.trending_words_job: windows_sql.CUMULATIVE_LEADERS,
+    windows.trending_console_job: windows_sql.FINAL_TRENDING_REPORTS,
     windows.stream_closed_window_top_words: windows_sql.CLOSED_WINDOW_TOP_WORDS,
     windows.stream_counts_with_lateness: windows_sql.COUNTS_WITHOUT_LATE_ROWS,
     windows.stream_count_windows: windows_sql.FEED_COUNT_WINDOW_LEADERS,

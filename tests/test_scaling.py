@@ -11,10 +11,12 @@ from wordtide import storage
 from wordtide.operators import ordered
 from wordtide.operators.joins import lookup
 from wordtide.operators.ordered import BLOCK, running, with_blocks
+from wordtide.operators.pages import with_paragraph_text
 from wordtide.plans import text, web, windows
 from wordtide.plans.common import page_reader
 from wordtide.session import overridden
 from wordtide.sinks import word_log
+from wordtide.sources import tables
 from wordtide.sources.tables import read_table
 
 N_ROWS = 60_000
@@ -86,11 +88,30 @@ def test_window_rankings_combine_and_limit_before_they_shuffle(spark, odd_data):
 
 
 def test_pages_are_segmented_once_and_counted_without_a_shuffle(spark, odd_data):
-    plan = plan_of(page_reader(spark, odd_data).word_counts(read_table(spark, odd_data, "page_fetches")))
+    pages = with_paragraph_text(read_table(spark, odd_data, "page_fetches"))
+    plan = plan_of(page_reader(spark, odd_data).word_counts(pages))
     assert plan.count("ArrowEvalPython") == 1
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [web.host_top_words, web.redirected_word_counts])
+def test_no_markup_is_shuffled_or_sorted(spark, odd_data, monkeypatch, query):
+    def columns_moved(plan):
+        own = plan.schema().simpleString() if plan.nodeName() in ("Exchange", "Sort") else ""
+        return own + "".join(columns_moved(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    monkeypatch.setattr(tables, "_BYTES_PER_SPLIT", 0)
+    with overridden(spark, "spark.sql.adaptive.enabled", False):
+        moved = columns_moved(query(spark, odd_data)._jdf.queryExecution().executedPlan())
+    assert "text:" in moved and "html:" not in moved
+
+
+def test_trailing_counts_take_one_scan_one_shuffle_and_no_join(spark, odd_data):
+    plan = plan_of(windows.trailing_window_counts(spark, odd_data))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Join")] == [1, 1, 0]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
     with storage.checkpointed_for_now(spark.range(3, numPartitions=1)) as rows:
         [file] = [storage.Location(spark, path) for path in rows.inputFiles()]
@@ -98,7 +119,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
     assert not file.exists()
 
 
-def test_a_cluster_is_never_given_a_database_that_only_one_process_sees(spark, monkeypatch):
+def test_a_cluster_is_never_given_a_database_that_only_one_process_sees(spark, folder, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match="every executor"):
-        word_log.WordLog.fresh(spark)
+        word_log.WordLog.open(folder)

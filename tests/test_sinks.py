@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, in_order, rows_of, sql_rows
 from tests.samples import AWKWARD_TEXTS
-from wordtide.plans import delivery, delivery_sql, people, people_sql
-from wordtide.sinks import bucketed, database, versioned
+from wordtide.plans import delivery, delivery_sql, people, people_sql, web, web_sql
+from wordtide.sinks import bucketed, database, layered, versioned
 from wordtide.sinks.batch_log import BatchLog
+from wordtide.sinks.conforming import append_conforming, create_table
 from wordtide.sinks.database import DatabaseTable
+from wordtide.sinks.exported import ExportFolder
 from wordtide.sinks.formats import COMMA_DELIMITED
 from wordtide.sinks.keyed import KeyedTable
+from wordtide.sinks.layered import LayeredTable, summed
 from wordtide.sinks.rotated import RotatedExport
 from wordtide.sinks.versioned import VersionedTable
 from wordtide.sinks.word_log import WordLog, embedded_database
@@ -88,6 +91,61 @@ def test_only_aged_versions_of_the_same_run_are_removed(spark, folder, monkeypat
 def test_exporting_again_leaves_each_record_once(spark, odd_data, folder):
     delivery.delimited_export(spark, odd_data, folder.path)
     assert_matches_sql(delivery.delimited_export(spark, odd_data, folder.path), odd_data, delivery_sql.WORD_COUNTS)
+    plain = spark.read.csv(folder.path, multiLine=True, escape='"', lineSep="\n")
+    assert (len(plain.columns), plain.count()) == (2, len(sql_rows(odd_data, delivery_sql.WORD_COUNTS)))
+
+
+def test_any_reader_sees_a_repeated_backfill_once(spark, odd_data, folder):
+    for _ in range(2):
+        web.web_word_count_backfill(spark, odd_data, folder.path)
+    plain = spark.read.parquet((folder / "hourly_word_counts").path).withColumn("hour_s", F.expr("bigint(hour_s)"))
+    assert_matches_sql(plain, odd_data, web_sql.HOURLY_WEB_WORD_COUNTS)
+
+
+def test_an_export_keeps_what_other_runs_wrote_and_survives_a_failed_write(spark, folder):
+    ExportFolder(folder, COUNTS).replace(counts(spark, ("first", 1)))
+    export = ExportFolder(folder, COUNTS)
+    for word in ("second", "third"):
+        export.replace(counts(spark, (word, 1)))
+    with pytest.raises(SparkRuntimeException):
+        export.replace(failing_counts(spark))
+    assert rows_of(spark.read.parquet(folder.path)) == [("third", 1)]
+    assert (folder / "_SUCCESS").exists()
+    [kept] = Path(folder.path).glob("_replaced/*")
+    assert rows_of(spark.read.parquet(str(kept))) == [("first", 1)]
+
+
+def test_a_batch_writes_as_few_bytes_to_a_table_that_is_ten_times_as_large(spark, folder):
+    def bytes_for_one_batch(n_words):
+        table = LayeredTable(folder / str(n_words), COUNTS, ["word"], summed)
+        table.append(spark.range(n_words).selectExpr("string(id) AS word", "1L AS cnt"))
+        before = table.versions.folder.size()
+        table.append(spark.range(100).selectExpr("string(id) AS word", "1L AS cnt"))
+        assert rows_of(table.read().groupBy("cnt").count()) == [(1, n_words - 100), (2, 100)]
+        return table.versions.folder.size() - before
+
+    assert bytes_for_one_batch(100_000) == pytest.approx(bytes_for_one_batch(10_000), rel=0.02)
+
+
+def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(layered, "MAX_LAYERS", 8)
+    table = LayeredTable(folder, COUNTS, ["word"])
+    table.append(spark.range(10_000).selectExpr("string(id) AS word", "0L AS cnt"))
+    [large] = table.versions.paths()
+    for batch_id in (*range(1, 10), 3):
+        table.append(counts(spark, (str(batch_id % 4), batch_id)), batch_id)
+    assert rows_of(table.read().where("cnt > 0")) == [("0", 8), ("1", 9), ("2", 6), ("3", 7)]
+    assert rows_of(table.read(counts(spark, ("3", 0), ("4", 0)))) == [("3", 7), ("4", 0)]
+    assert large in table.versions.paths() and len(table.versions.paths()) == 4
+
+
+def test_each_conforming_load_is_taken_once_and_keeps_its_rejects(spark, folder):
+    create_table(folder / "table", "short_words", "word VARCHAR(2), cnt BIGINT")
+    quarantine = BatchLog(folder / "quarantine", COUNTS)
+    for load_id in (0, 1, 1):
+        append_conforming(counts(spark, ("aa", load_id), ("long", load_id)), "short_words", quarantine, load_id)
+    assert rows_of(spark.table("short_words")) == [("aa", 0), ("aa", 1)]
+    assert rows_of(quarantine.read()) == [("long", 0), ("long", 1)]
 
 
 def test_rotation_puts_a_record_in_the_file_of_its_first_byte(spark, folder):
@@ -100,6 +158,7 @@ def test_rotation_puts_a_record_in_the_file_of_its_first_byte(spark, folder):
 
 def test_rotated_files_hold_exactly_what_the_index_says(spark, odd_data, folder):
     limit = 16
+    delivery.rotated_export(spark, odd_data, folder.path, 4 * limit)
     index = rows_of(delivery.rotated_export(spark, odd_data, folder.path, limit))
     assert [row[:2] for row in index] == sorted(sql_rows(odd_data, delivery_sql.WORD_COUNTS))
     records, shard_bytes = defaultdict(list), Counter()
@@ -107,9 +166,9 @@ def test_rotated_files_hold_exactly_what_the_index_says(spark, odd_data, folder)
         records[shard, file_no].append(f"{word},{cnt}\n".encode())
         shard_bytes[shard] += n_bytes
         assert n_bytes == len(records[shard, file_no][-1])
-    assert len(list(Path(folder.path).rglob("part-*.txt"))) == len(records)
+    assert len(list(Path(folder.path).glob("[!_]*/part-*"))) == len(records)
     for (shard, file_no), lines in records.items():
-        [file] = Path(folder.path).glob(f"*/shard={shard}/file_no={file_no}/part-*")
+        [file] = Path(folder.path).glob(f"shard={shard}/part-*.c{file_no:03}.txt")
         assert file.read_bytes() == b"".join(lines)
         assert file.stat().st_size - max(map(len, lines)) < limit
         assert file_no <= shard_bytes[shard] // limit
@@ -174,8 +233,8 @@ def test_retried_tasks_and_resumed_loads_add_no_row_twice(spark, monkeypatch):
         write(writer, *arguments)
         write(writer, *arguments)
 
-    def insert_and_fail(*arguments, insert=DatabaseTable._insert_slice):
-        insert(*arguments)
+    def commit_one_and_fail(table, pieces, *arguments, commit=DatabaseTable._commit):
+        commit(table, pieces.where(F.col("slice_no") == pieces.first()["slice_no"]), *arguments)
         raise OSError("made-up failure")
 
     monkeypatch.setattr(database, "ROWS_PER_TRANSACTION", 300)
@@ -183,7 +242,7 @@ def test_retried_tasks_and_resumed_loads_add_no_row_twice(spark, monkeypatch):
     log = WordLog(spark, embedded_database(spark))
     words = [("", 1), ("AA", 2), ("aa", 2), ("aa ", 2), ("hot", 1024), ("it's", 257)]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
-        patch.setattr(DatabaseTable, "_insert_slice", insert_and_fail)
+        patch.setattr(DatabaseTable, "_commit", commit_one_and_fail)
         log.append(counts(spark, *words), "today's load")
     for _ in range(2):
         log.append(counts(spark, *words), "today's load")
@@ -199,5 +258,5 @@ def test_an_existing_log_table_decides_what_fits(spark):
     words = counts(spark, ("𠛡𠛡𠛡", 2), ("four", 1), (None, 1))
     log.append(words, "load")
     assert rows_of(log.counts()) == [("𠛡𠛡𠛡", 2)]
-    assert log.table.read("WORD").count() == 2
+    assert settings.query(spark, "SELECT * FROM seg").count() == 2
     assert rows_of(log.rejects(words)) == [("four", 1, "too_long"), (None, 1, "null_word")]

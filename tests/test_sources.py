@@ -4,32 +4,43 @@ import io
 import time
 from http.client import HTTPConnection
 
+import pytest
+
 from tests.compare import rows_of
-from tests.samples import at, write_tables
-from wordtide.operators.pages import current_pages
+from tests.samples import at, frame, write_tables
+from wordtide.operators.pages import PageReader, current_pages
 from wordtide.plans.web import live_page_fetch
-from wordtide.sources.http import Connector
+from wordtide.sinks.batch_log import BatchLog
+from wordtide.sources.http import Connector, LiveWeb
 from wordtide.sources.kafka import as_url_messages
 from wordtide.sources.tables import read_table
+from wordtide.streaming.web import WebFetchCountJob
 
 
-def scripted_connector(answers):
-    """A connector whose sockets play back the raw response that `answers` has for the request line."""
+def scripted_connector(answers, log=None):
+    """A connector whose sockets play back the raw response that `answers` has for the path, and `log` the paths."""
 
     class Trickle(io.BytesIO):
         def read1(self, size):
             time.sleep(0.05)
-            return b"."
+            return super().read1(size) or b"."
 
     class Socket:
         def sendall(self, request):
-            self.answer = answers[request.split()[1].decode()]
+            path = request.split()[1].decode()
+            self.answer = answers[path]
+            if log:
+                with log.open("a") as file:
+                    file.write(f"{path}\n")
 
         def makefile(self, mode):
             if isinstance(self.answer, Exception):
                 raise self.answer
             return (Trickle if b"Trickle" in self.answer else io.BytesIO)(b"HTTP/1.1 " + self.answer)
 
+        def settimeout(self, seconds):
+            pass
+
         def close(self):
             pass
 
@@ -53,21 +64,26 @@ def test_responses_and_failures_are_stored_for_the_later_stages(spark, tmp_path,
         "/loop": b"302 Found\r\nLocation: loop\r\n\r\n",
         "/missing": b"404 Not Found\r\nContent-Type: text/html; charset=no-such\r\n\r\n<p>gone",
         "/slow": b"200 OK\r\nServer: Trickle\r\n\r\n",
+        "/stalled": b"200 OK\r\nServer: Trickle",
+        "/huge": b"200 OK\r\n\r\n" + b"x" * 101,
         "/silent": TimeoutError(),
         "/reset": ConnectionResetError("by peer"),
     }
     paths = ["/a b?q=数", "/gbk", "/gbk", "/file", "/moved", "/loop", "/missing", "/slow", "/silent", "/reset", ":port/"]
+    paths += ["/stalled", "/huge", "/new"]
     payloads = [*(f"http://site.example{path}".encode() for path in paths), b"file:///etc/hostname", None]
     data_dir = write_tables(tmp_path, {"url_messages": [(n, 0, None, payload) for n, payload in enumerate(payloads)]})
 
     def fetch():
-        return live_page_fetch(spark, data_dir, folder.path, timeout_s=1, connector_class=scripted_connector(answers))
+        download = {"timeout_s": 1, "max_page_bytes": 100, "connector_class": scripted_connector(answers)}
+        return live_page_fetch(spark, data_dir, folder.path, **download)
 
     stored = rows_of(fetch().select("url", "http_status", "redirect_to", "html", "error"))
     assert [(url.removeprefix("http://site.example"), *rest) for url, *rest in stored] == [
         ("/a b?q=数", 200, None, "<p>café", None),
         ("/file", 200, None, None, None),
         ("/gbk", 200, None, gbk_page, None),
+        ("/huge", 200, None, None, "too_large"),
         ("/loop", 302, "http://site.example/loop", None, None),
         ("/missing", 404, None, "<p>gone", None),
         ("/moved", 301, "http://site.example/new", None, None),
@@ -75,6 +91,7 @@ def test_responses_and_failures_are_stored_for_the_later_stages(spark, tmp_path,
         ("/reset", None, None, None, "ConnectionResetError: by peer"),
         ("/silent", None, None, None, "timeout"),
         ("/slow", 200, None, None, "timeout"),
+        ("/stalled", None, None, None, "timeout"),
         (":port/", None, None, None, "ValueError: Port could not be cast to integer value as 'port'"),
     ]
     first_ids = {fetch_id for (fetch_id,) in rows_of(read_table(spark, folder.path, "page_fetches").select("fetch_id"))}
@@ -83,6 +100,46 @@ def test_responses_and_failures_are_stored_for_the_later_stages(spark, tmp_path,
     assert len(current) == 2 and current[0][0] > max(first_ids)
 
 
+def messages(paths):
+    return [(offset, 0, None, f"http://site.example{path}".encode()) for offset, path in enumerate(paths)]
+
+
+def test_an_interrupted_crawl_resumes_after_its_last_commit(spark, tmp_path, folder, monkeypatch):
+    def append_and_fail(*arguments, append=BatchLog.append):
+        append(*arguments)
+        raise OSError("made-up failure")
+
+    answers, log = {f"/{number}": b"200 OK\r\n\r\n" for number in range(6)}, tmp_path / "requests"
+    data_dir = write_tables(tmp_path, {"url_messages": messages(answers)})
+    download = {"urls_per_commit": 3, "connector_class": scripted_connector(answers, log)}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(BatchLog, "append", append_and_fail)
+        live_page_fetch(spark, data_dir, folder.path, **download)
+    assert 0 < len(log.read_text().split()) < 6
+    assert live_page_fetch(spark, data_dir, folder.path, **download).count() == 6
+    assert sorted(log.read_text().split()) == list(answers)
+
+
+def test_a_host_gets_no_more_connections_than_allowed(spark):
+    answers = {f"/{number}": b"200 OK\r\nServer: Trickle" for number in range(8)}
+    web = LiveWeb(timeout_s=0.2, connections_per_host=2, connector_class=scripted_connector(answers))
+    urls = spark.createDataFrame([(f"http://site.example{path}",) for path in answers], "url STRING")
+    starts = [started for (started,) in rows_of(web.request(urls).select("fetched_at"))]
+    assert all((third - first).total_seconds() >= 0.19 for first, third in zip(starts, starts[2:]))
+
+
+def test_a_stream_downloads_stores_and_counts_each_page_once_across_a_restart(spark, tmp_path, folder):
+    answers = {"/a": b"301 Moved\r\nLocation: /page\r\n\r\n", "/page": b"200 OK\r\n\r\n<p>fox fox"}
+    answers["/b"], log, inbox = answers["/a"], tmp_path / "requests", str(tmp_path / "input")
+    web = LiveWeb(connector_class=scripted_connector(answers, log))
+    reader = PageReader(frame(spark, "lexicon", []), frame(spark, "stop_words", []))
+    for paths in (["/a"], ["/a", "/a", "/b"]):
+        frame(spark, "url_messages", messages(paths)).write.mode("append").parquet(inbox)
+        result = WebFetchCountJob(spark, folder.path, web, reader).drain(inbox, str(tmp_path / "checkpoint"))
+    assert rows_of(result) == [("http://site.example/a", "ok", "fox", 4), ("http://site.example/b", "ok", "fox", 2)]
+    assert log.read_text().split() == ["/a", "/page", "/b"]
+
+
 def test_topic_records_take_the_shape_of_stored_messages(spark, odd_data):
     schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     messages = as_url_messages(spark.createDataFrame([(None, b"http://a.example/", "urls", 3, 17, at(5))], schema))

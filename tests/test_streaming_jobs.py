@@ -1,5 +1,7 @@
 """What single streaming jobs publish along the way, and what they refuse."""
 
+import io
+import os
 import time
 from collections import Counter
 
@@ -12,11 +14,16 @@ from tests.compare import rows_of
 from tests.samples import arrow_table, at, frame, write_tables
 from wordtide.operators.pages import PageReader
 from wordtide.operators.sliding import SlidingWindow
+from wordtide.plans.delivery import sql_word_log_counts
 from wordtide.plans.timers import wall_clock_heartbeat
+from wordtide.plans.web import web_word_count_job
+from wordtide.plans.windows import wall_clock_trending_words
+from wordtide.sinks.word_log import SETTINGS_PREFIX, WordLog, embedded_database
 from wordtide.streaming.calls import RequestResponseJob
-from wordtide.streaming.rankings import ArrivalTopWordsJob, ClosedWindowTopWordsJob, TrendingWordsJob
+from wordtide.streaming.closing import ClosedWindowTopWordsJob, TrendingConsoleJob
+from wordtide.streaming.rankings import ArrivalTopWordsJob, TrendingWordsJob
 from wordtide.streaming.timers import TimerJob
-from wordtide.streaming.web import RecrawlWordCountJob
+from wordtide.streaming.web import RecrawlWordCountJob, WebTrendingWordsJob
 from wordtide.streaming.windows import CountWindowsJob
 
 
@@ -38,14 +45,72 @@ def send(tmp_path):
     return deliver
 
 
-def words(*events):
-    return [(seq, at(second), "feed", word) for seq, (second, word) in enumerate(events)]
+def words(*events, first_seq=0):
+    return [(seq, at(second), "feed", word) for seq, (second, word) in enumerate(events, first_seq)]
 
 
 def test_closed_windows_are_published_once_and_ignore_later_rows(spark, output, send):
     job = ClosedWindowTopWordsJob(spark, output, SlidingWindow(10, 10), wait_s=5)
     assert send(job, words((1, "aa"), (2, "aa"), (35, "aa"), (36, "aa"))) == [(10, 1, "aa", 2)]
-    assert send(job, words((3, "aa"), (61, "aa"))) == [(10, 1, "aa", 2), (40, 1, "aa", 2)]
+    assert send(job, words((3, "aa"), (61, "aa"), first_seq=4)) == [(10, 1, "aa", 2), (40, 1, "aa", 2)]
+    assert rows_of(job.too_late.read().select("seq")) == [(4,)]
+
+
+def test_a_window_closes_within_a_batch_too(spark, output, send):
+    job = ClosedWindowTopWordsJob(spark, output, SlidingWindow(10, 10), wait_s=5)
+    assert send(job, words((1, "aa"), (15, "cc"), (2, "bb"), (3, "bb"))) == [(10, 1, "aa", 1)]
+
+
+def test_reports_are_printed_as_their_windows_close(spark, output, send):
+    job = TrendingConsoleJob(spark, output, SlidingWindow(10, 10), wait_s=5, out=io.StringIO())
+    first, second = "Top3:\n\taa:2\n--------->", "Top3:\n\taa:2\n\tbb:1\n--------->"
+    send(job, words((1, "aa"), (2, "aa"), (15, "bb")))
+    assert job.out.getvalue() == f"{first}\n"
+    assert send(job, words((24, "cc"), (25, "cc"), first_seq=3)) == [(10, 1, 2, first), (20, 2, 4, second)]
+    assert job.out.getvalue() == f"{first}\n{second}\n"
+
+
+def test_a_very_long_word_reaches_every_output_and_a_second_call_resumes(spark, tmp_path, output):
+    long, url = "x" * 10_000, "http://a.example/"
+    page = (1, url, at(0), 200, 5, None, f"<p>fox {long} fox")
+    tables = {"url_messages": [(0, 0, None, url.encode())], "page_fetches": [page], "lexicon": [], "stop_words": []}
+    data_dir = write_tables(tmp_path / "data", tables)
+    for _ in range(2):
+        assert rows_of(web_word_count_job(spark, data_dir, output)) == [("fox", 2, 2, 1), (long, 1, 1, 1)]
+    with pytest.raises(ValueError, match="not the log"):
+        web_word_count_job(spark, data_dir, output, WordLog(spark, embedded_database(spark)))
+
+
+def test_a_configured_database_gets_its_rows_in_the_table_seg_once(spark, tmp_path):
+    database, data_dir = embedded_database(spark), write_tables(tmp_path, {"word_events": words((1, "aa"), (2, "aa"))})
+    spark.conf.set(f"{SETTINGS_PREFIX}url", database.url)
+    try:
+        for _ in range(2):
+            sql_word_log_counts(spark, data_dir)
+    finally:
+        spark.conf.unset(f"{SETTINGS_PREFIX}url")
+    assert rows_of(database.query(spark, "SELECT * FROM seg")) == [("aa", 1), ("aa", 1)]
+
+
+def test_a_batch_opens_only_new_files_and_those_with_its_pages(spark, tmp_path, output, send):
+    store = tmp_path / "page store"
+    store.mkdir()
+
+    def add_page(number):
+        page = (number, f"http://a.example/{number}", at(0), 200, 5, None, f"<p>word{number}")
+        pq.write_table(arrow_table("page_fetches", [page]), store / f"{number}.parquet")
+
+    def counted_after(number):
+        return {word for *_, word, _ in send(job, [(number, 0, at(1), f"http://a.example/{number}".encode())])}
+
+    reader = PageReader(frame(spark, "lexicon", []), frame(spark, "stop_words", []))
+    job = WebTrendingWordsJob(spark, output, store, reader)
+    add_page(0)
+    assert counted_after(0) == {"word0"}
+    add_page(1)
+    # Deliberately corrupted for the test: the next batch must not open this file.
+    (store / "0.parquet").write_bytes(b"broken")
+    assert counted_after(1) == {"word0", "word1"}
 
 
 def test_a_word_from_long_ago_still_leads_and_old_blocks_are_not_rewritten(spark, output, send):
@@ -66,6 +131,16 @@ def test_arrival_windows_use_the_clock_instead_of_event_time(spark, output, send
     assert before < result[0][0] <= time.time() + 10
 
 
+def test_a_word_expires_from_arrival_windows_as_later_files_come(spark, tmp_path):
+    inbox = tmp_path / "word_events.parquet"
+    inbox.mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("word_events", words((0, f"word{number}"))), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+    result = rows_of(wall_clock_trending_words(spark, str(tmp_path), window=SlidingWindow(1, 1), every_s=2))
+    assert [row[1:] for row in result] == [(1, f"word{number}", 1) for number in range(3)]
+
+
 def test_timer_transcript_of_one_sentence_per_second(spark, output, send):
     result = send(TimerJob(spark, output), words(*[(second, "flow") for second in range(1, 15)]))
     assert [line for *_, line in result] == [
@@ -76,14 +151,15 @@ def test_timer_transcript_of_one_sentence_per_second(spark, output, send):
 
 
 def test_heartbeats_go_on_while_the_stream_is_idle_and_across_a_restart(spark, tmp_path, output):
-    sentences = [(seq, None, feed, None) for seq, feed in enumerate(["plain", "plain", "fast", None])]
-    settings = [("fast", 1), ("silent", 2), ("plain", 0)]
+    sentences = [(seq, None, feed, None) for seq, feed in enumerate(["plain", "plain", "fast", "rare", None])]
+    settings = [("fast", 1), ("silent", 2), ("plain", 0), ("rare", 3600)]
     data_dir = write_tables(tmp_path / "data", {"sentence_events": sentences, "tick_settings": settings})
-    n_early = wall_clock_heartbeat(spark, data_dir, output, duration_s=2).count()
+    n_early = wall_clock_heartbeat(spark, data_dir, output, duration_s=2).where("fired").count()
     ticks = rows_of(wall_clock_heartbeat(spark, data_dir, output, duration_s=3))
-    assert 3 <= n_early < len(ticks)
-    for feed, period_s, n_rows in (("fast", 1, 1), ("silent", 2, 0), ("plain", 5, 2)):
-        own = [tick for tick in ticks if tick[0] == feed]
+    assert 3 <= n_early < sum(fired for *_, fired in ticks)
+    assert {feed for feed, *_, fired in ticks if fired} == {"fast", "silent", "plain"}
+    for feed, period_s, n_rows in (("fast", 1, 1), ("silent", 2, 0), ("plain", 5, 2), ("rare", 3600, 1)):
+        own = [tick[:-1] for tick in ticks if tick[0] == feed]
         first_ms = own[0][3]
         assert own == [
             (feed, period_s, index + 1, first_ms + index * period_s * 1000, 0 if index else n_rows)

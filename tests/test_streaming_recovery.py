@@ -11,15 +11,17 @@ from wordtide.operators.cells import stored_counts
 from wordtide.plans import calls_sql, delivery_sql, people_sql, timers_sql, web_sql, windows_sql
 from wordtide.plans.common import page_reader
 from wordtide.sinks.word_log import WordLog, embedded_database
+from wordtide.sources.crawl import RecordedWeb
 from wordtide.sources.tables import read_table, table_path
 from wordtide.storage import Location
 from wordtide.streaming.calls import RequestResponseJob, ResponseCorrelationJob
+from wordtide.streaming.closing import ClosedWindowTopWordsJob, TrendingConsoleJob
 from wordtide.streaming.delivery import FanOutJob, KeyedTotalsJob
 from wordtide.streaming.people import LatestPersonJob, PersonFilesLoadJob, PersonIngestJob, landing_area
 from wordtide.streaming.rankings import TrendingWordsJob, WindowTopWordsJob
 from wordtide.streaming.sketches import HeavyWordsJob, WindowVocabularyJob
 from wordtide.streaming.timers import FeedTicksJob, TimerJob
-from wordtide.streaming.web import RecrawlWordCountJob, WebTrendingWordsJob, WebWordCountJob
+from wordtide.streaming.web import RecrawlWordCountJob, WebFetchCountJob, WebTrendingWordsJob, WebWordCountJob
 from wordtide.streaming.windows import CountWindowsJob, LatenessCountsJob, TrailingCountsJob
 
 # Shares of a table at which its files are cut. The third file is empty.
@@ -56,7 +58,7 @@ class Replay:
                 try:
                     drain(new_job())
                     break
-                except StreamingQueryException as failure:
+                except (StreamingQueryException, OSError) as failure:
                     assert "made-up failure" in str(failure)
                     failures += 1
         assert failures > 0
@@ -109,6 +111,14 @@ def test_counts_with_lateness(replay):
     assert 0 < job.too_late.read().count() == n_timed - n_counted
 
 
+def test_closed_window_top_words(replay):
+    replay.check(replay.run(ClosedWindowTopWordsJob), windows_sql.CLOSED_WINDOW_TOP_WORDS)
+
+
+def test_trending_console(replay):
+    replay.check(replay.run(TrendingConsoleJob), windows_sql.FINAL_TRENDING_REPORTS)
+
+
 def test_count_windows(replay):
     replay.check(replay.run(CountWindowsJob), windows_sql.FEED_COUNT_WINDOW_LEADERS)
 
@@ -192,6 +202,17 @@ def test_web_trending_words(spark, odd_data, replay):
     replay.check(job, web_sql.WEB_WINDOW_TOP_WORDS)
 
 
+def test_web_fetch_count(spark, odd_data, replay):
+    # Every hop of a redirect is a commit of its own, so long chains are left to other tests.
+    without_redirects = "redirect_to IS NULL"
+    web = RecordedWeb(read_table(spark, odd_data, "page_fetches").where(without_redirects))
+    job = replay.run(WebFetchCountJob, web, page_reader(spark, odd_data))
+    recorded = f"(SELECT * FROM page_fetches WHERE {without_redirects})"
+    replay.check(job, web_sql.FETCHED_WORD_COUNTS.replace("page_fetches", recorded))
+    stored = rows_of(job.store.responses.read().select("url"))
+    assert len(stored) == len(set(stored))
+
+
 def test_recrawl_word_counts(spark, odd_data, replay):
     replay.check(replay.run(RecrawlWordCountJob, page_reader(spark, odd_data)), web_sql.NEWEST_GOOD_VERSION_WORD_COUNTS)
 

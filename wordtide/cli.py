@@ -3,25 +3,29 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.plans import calls, delivery, estimates, learning, people, text, timers, web, windows
 from wordtide.plans.common import page_reader
 from wordtide.session import build_session
 from wordtide.sinks.console import DEFAULT_MAX_LINES, print_records
-from wordtide.sinks.word_log import DEFAULT_TABLE, SETTINGS_PREFIX, WordLog, configured_database
+from wordtide.sinks.word_log import SETTINGS_PREFIX, configured_database
+from wordtide.sources.http import LiveWeb
 from wordtide.sources.kafka import stream_topic
 from wordtide.sources.tables import read_table, table_path
 from wordtide.streaming.calls import RequestResponseJob, ResponseCorrelationJob
+from wordtide.streaming.closing import ClosedWindowTopWordsJob, TrendingConsoleJob
 from wordtide.streaming.delivery import FanOutJob, KeyedTotalsJob
 from wordtide.streaming.job import StreamJob
 from wordtide.streaming.people import LatestPersonJob, PersonFilesLoadJob, PersonIngestJob
-from wordtide.streaming.rankings import ArrivalTopWordsJob, ClosedWindowTopWordsJob, TrendingWordsJob, WindowTopWordsJob
+from wordtide.streaming.rankings import ArrivalTopWordsJob, TrendingWordsJob, WindowTopWordsJob
 from wordtide.streaming.sketches import HeavyWordsJob, WindowVocabularyJob
 from wordtide.streaming.timers import FeedTicksJob, TimerJob
-from wordtide.streaming.web import RecrawlWordCountJob, WebTrendingWordsJob, WebWordCountJob
+from wordtide.streaming.web import RecrawlWordCountJob, WebFetchCountJob, WebTrendingWordsJob, WebWordCountJob
 from wordtide.streaming.windows import CountWindowsJob, LatenessCountsJob, TrailingCountsJob
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -33,10 +37,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 JOBS: dict[str, type[StreamJob]] = {
     "web-word-count": WebWordCountJob,
+    "web-fetch-count": WebFetchCountJob,
     "web-trending-words": WebTrendingWordsJob,
     "recrawl-word-count": RecrawlWordCountJob,
     "window-top-words": WindowTopWordsJob,
     "trending-words": TrendingWordsJob,
+    "trending-console": TrendingConsoleJob,
     "closed-window-top-words": ClosedWindowTopWordsJob,
     "arrival-top-words": ArrivalTopWordsJob,
     "counts-with-lateness": LatenessCountsJob,
@@ -78,12 +84,24 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     spark, job_class = build_session(), JOBS[arguments.name]
+    if arguments.kafka and getattr(job_class, "input_table", None) != "url_messages":
+        raise SystemExit(f"--kafka gives URL messages, which {arguments.name} does not read")
     job = job_class(spark, arguments.output, **_side_inputs(spark, job_class, arguments), **dict(arguments.set))
     source = stream_topic(spark, arguments.kafka, arguments.input) if arguments.kafka else arguments.input
     if arguments.every is None:
         print_records(job.drain(source, arguments.checkpoint, arguments.max_files), max_lines=arguments.lines)
     else:
-        job.start(source, arguments.checkpoint, arguments.every, arguments.max_files).awaitTermination()
+        _watch(job.start(source, arguments.checkpoint, arguments.every, arguments.max_files))
+
+
+def _watch(query: StreamingQuery) -> None:
+    """Report each finished batch on standard error, until the job stops."""
+    last_id = -1
+    while not query.awaitTermination(1):
+        for progress in query.recentProgress:
+            if progress.batchId > last_id and progress.numInputRows:
+                last_id = progress.batchId
+                print(f"batch {last_id} took {progress.batchDuration} ms", file=sys.stderr, flush=True)
 
 
 def _side_inputs(spark: SparkSession, job_class: type[StreamJob], arguments: argparse.Namespace) -> dict:
@@ -98,11 +116,10 @@ def _side_inputs(spark: SparkSession, job_class: type[StreamJob], arguments: arg
     if not arguments.data and tables.keys() & wanted:
         raise SystemExit(f"{arguments.name} needs --data, the folder with its other tables")
     inputs = {name: load() for name, load in tables.items() if name in wanted}
-    if "log" in wanted:
-        database = configured_database(spark)
-        if database is None:
-            raise SystemExit(f"{arguments.name} needs the Spark setting {SETTINGS_PREFIX}url")
-        inputs["log"] = WordLog(spark, database, arguments.log_table)
+    if "web" in wanted:
+        inputs["web"] = LiveWeb()
+    if "log" in wanted and configured_database(spark) is None:
+        raise SystemExit(f"{arguments.name} needs the Spark setting {SETTINGS_PREFIX}url")
     return inputs
 
 
@@ -139,5 +156,4 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="the most input files per batch")
     stream.add_argument("--kafka", metavar="SERVERS", help="read URL messages from these Kafka servers")
     stream.add_argument("--data", help="the folder with the lexicon, page store and other tables that a job needs")
-    stream.add_argument("--log-table", default=DEFAULT_TABLE, help="the word log's table in the database")
     return parser

@@ -10,6 +10,8 @@ from wordtide.operators.ranking import DEFAULT_TOP, top_words
 REPORT_HEADING = "Top{n}:"
 REPORT_LINE = "\t%s:%d"
 REPORT_END = "--------->"
+# Leaders are carried through nested blocks of time: hours, stretches of 15 days, and of about 15 years.
+_BLOCKS_S = (HOUR_S, 360 * HOUR_S, 360 * 360 * HOUR_S)
 
 
 def running_totals(counts: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def leaders(counts: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
     """window_end_s, rnk, word, total: the `n` highest totals after each firing, absent words included.
 
     Totals never fall, so a leader either led before or is among the best `n` words of the window. Only
-    those `n` entries per firing are carried forward, first within each hour and then from hour to hour.
-    No grid of firings and words is built.
+    those `n` entries per firing are carried forward. That is associative, so each block of time is summed
+    up for the next larger one, and then gets back who led before it. No row holds over a few hundred steps.
     """
 
     def after(best: Column, step: Column) -> Column:
@@ -39,34 +41,38 @@ def leaders(counts: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
             "steps", F.array(start), lambda past, step: F.array_append(past, after(F.element_at(past, -1), step))
         )
 
-    def steps(time: str, entries: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(time, entries.alias("entries")))).alias("steps")
+    def in_blocks(steps: DataFrame, block_s: int | None) -> DataFrame:
+        # A key that cannot be null adds no filter to the joins below, so both of their sides share one shuffle.
+        block = [F.coalesce(align_down(F.col("time_s"), block_s), F.lit(0)).alias("time_s")] if block_s else []
+        return steps.groupBy(*block).agg(F.sort_array(F.collect_list(F.struct("time_s", "entries"))).alias("steps"))
 
-    hours = (
+    nobody = F.array().cast("array<struct<falling: bigint, word: string>>")
+    steps = (
         top_words(running_totals(counts), ["window_end_s"], n, "total")
-        .groupBy("window_end_s")
+        .groupBy(F.col("window_end_s").alias("time_s"))
         .agg(F.collect_list(F.struct((-F.col("total")).alias("falling"), "word")).alias("entries"))
-        # A key that cannot be null adds no filter to the join below, so both of its sides share one shuffle.
-        .groupBy(F.coalesce(align_down(F.col("window_end_s"), HOUR_S), F.lit(0)).alias("hour_s"))
-        .agg(steps("window_end_s", F.col("entries")))
     )
-    nobody = F.array().cast("array<struct<falling: bigint, word: string>>")
-    # This one row has `n` entries per hour of history, whatever the traffic.
-    all_hours = hours.agg(steps("hour_s", F.aggregate("steps", nobody, after)))
-    inherited = all_hours.select(F.inline(F.arrays_zip("steps.hour_s", history(nobody))).alias("hour_s", "earlier"))
-
-    firings = F.arrays_zip("steps.window_end_s", F.slice(history(F.col("earlier")), 2, F.size("steps")))
+    levels = []
+    for block_s in _BLOCKS_S:
+        levels.append(in_blocks(steps, block_s))
+        steps = levels[-1].select("time_s", F.aggregate("steps", nobody, after).alias("entries"))
+    blocks = in_blocks(steps, None).withColumn("earlier", nobody)
+    for level in reversed(levels):
+        inherited = F.inline(F.arrays_zip("steps.time_s", history(F.col("earlier")))).alias("time_s", "earlier")
+        blocks = level.join(blocks.select(inherited), "time_s")
+
+    firings = F.arrays_zip("steps.time_s", F.slice(history(F.col("earlier")), 2, F.size("steps")))
     return (
-        hours.join(inherited, "hour_s")
-        .select(F.inline(firings).alias("window_end_s", "best"))
+        blocks.select(F.inline(firings).alias("window_end_s", "best"))
         .select("window_end_s", F.posexplode("best").alias("place", "entry"))
         .selectExpr("window_end_s", "place + 1L AS rnk", "entry.word", "-entry.falling AS total")
     )
 
 
-def ranking_reports(rankings: DataFrame, n: int = DEFAULT_TOP, measure: str = "total") -> DataFrame:
-    """window_end_s, report: each firing's ranking as printable text."""
+def ranking_reports(rankings: DataFrame, n: int = DEFAULT_TOP, measure: str = "total", **further: Column) -> DataFrame:
+    """window_end_s, report: each firing's ranking as printable text, with any `further` aggregates."""
     line = F.struct("rnk", F.format_string(REPORT_LINE, "word", measure).alias("text"))
     lines = F.sort_array(F.collect_list(line))["text"]
     report = F.concat_ws("\n", F.lit(REPORT_HEADING.format(n=n)), lines, F.lit(REPORT_END))
-    return rankings.groupBy("window_end_s").agg(report.alias("report"))
+    others = [value.alias(name) for name, value in further.items()]
+    return rankings.groupBy("window_end_s").agg(report.alias("report"), *others)

@@ -10,6 +10,7 @@ from wordtide.functions.urls import FETCH_TIMEOUT_MS, host_of
 from wordtide.operators.joins import lookup
 from wordtide.operators.ranking import DEFAULT_TOP, top_rows, top_words
 from wordtide.operators.segmentation import Segmenter, without_stop_words
+from wordtide.session import is_small
 
 
 def fetch_outcome() -> Column:
@@ -23,19 +24,29 @@ def good_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("http_status").between(200, 299) & (fetch_outcome() == "ok"))
 
 
-def newest_fetches(fetches: DataFrame) -> DataFrame:
-    """Each url's row with the greatest fetch_id.
+def newest_fetch_ids(fetches: DataFrame) -> DataFrame:
+    """url, fetch_id: the greatest of each url."""
+    return fetches.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
 
-    The winners are chosen from two narrow columns and joined back on the unique id, so page bodies
-    are never sorted or grouped by url.
+
+def with_paragraph_text(pages: DataFrame) -> DataFrame:
+    """Replace `html` by `text`, its paragraphs."""
+    return pages.withColumn("text", paragraph_text(F.col("html"))).drop("html")
+
+
+def page_texts(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The fetches joined to `wanted`, which is unique by fetch_id, with `text` in place of `html`.
+
+    Markup is never shuffled. Unless `wanted` is small enough to broadcast, pages are reduced as they are read.
     """
-    newest = fetches.groupBy("url").agg(F.max("fetch_id").alias("fetch_id")).select("fetch_id")
-    return fetches.join(newest, "fetch_id", "left_semi")
+    if is_small(wanted):
+        return with_paragraph_text(fetches.join(F.broadcast(wanted), "fetch_id"))
+    return with_paragraph_text(fetches).join(wanted, "fetch_id")
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
-    """Each url's newest fetch, if that is a good one."""
-    return good_fetches(newest_fetches(fetches))
+    """fetch_id, url, text of each url's newest fetch, if that is a good one."""
+    return page_texts(good_fetches(fetches).select("fetch_id", "url", "html"), newest_fetch_ids(fetches).drop("url"))
 
 
 def page_paragraphs(pages: DataFrame, key: str) -> DataFrame:
@@ -45,25 +56,25 @@ def page_paragraphs(pages: DataFrame, key: str) -> DataFrame:
 
 
 class PageReader:
-    """Turns pages into their content words: paragraph text, segmented, less the stop words."""
+    """Turns pages into their content words: their paragraph `text`, segmented, less the stop words."""
 
     def __init__(self, lexicon: DataFrame, stop_words: DataFrame):
         self.segmenter = Segmenter(lexicon)
         self.stop_words = stop_words
 
     def count(self, pages: DataFrame) -> DataFrame:
-        """Replace `html` by `counts`, the page's distinct words with their `cnt`. Stop words are still in."""
-        return self.segmenter.count(pages, paragraph_text(F.col("html"))).drop("html")
+        """Replace `text` by `counts`, the page's distinct words with their `cnt`. Stop words are still in."""
+        return self.segmenter.count(pages, F.col("text")).drop("text")
 
     def word_counts(self, pages: DataFrame, key: str = "url") -> DataFrame:
         """`key`, word, cnt: one row per page and content word. This needs no shuffle."""
-        counted = self.count(pages.select(key, "html"))
+        counted = self.count(pages.select(key, "text"))
         return without_stop_words(counted.select(key, F.inline("counts")), self.stop_words)
 
     def message_word_counts(self, resolved: DataFrame, fetches: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
         """`by`, word, cnt: every word of a page, once for each resolved message that named the page.
 
-        `by` are time intervals. Messages are first reduced to one number per page and interval, so a
+        Messages are first reduced to one number per page and value of `by`, such as a time interval, so a
         popular page skews nothing and is segmented only once.
         """
         visits = resolved.where(F.col("outcome") == "ok").groupBy("fetch_id", *by).count()
@@ -71,7 +82,7 @@ class PageReader:
         listed = F.collect_list(F.struct(*intervals, "count"))
         per_page = visits.dropna().groupBy("fetch_id").agg(listed.alias("visits"))
         totals = (
-            self.count(fetches.select("fetch_id", "html").join(per_page, "fetch_id"))
+            self.count(page_texts(fetches.select("fetch_id", "html"), per_page))
             .select("counts", F.inline("visits"))
             .select(*intervals, "count", F.inline("counts"))
             .groupBy(*intervals, "word")

@@ -66,7 +66,7 @@ def window_changes(events: DataFrame, window: SlidingWindow) -> DataFrame:
 
 
 def window_members(events: DataFrame, window: SlidingWindow) -> DataFrame:
-    """Label raw rows with window_end_s and their `state` at that firing: 'new', 'held' or 'expired'.
+    """Label raw rows with window_end_s and their `status` at that firing: 'new', 'kept' or 'expired'.
 
     Group the result by window to run any aggregate, built-in or pandas, over whole windows.
     """
@@ -75,7 +75,7 @@ def window_members(events: DataFrame, window: SlidingWindow) -> DataFrame:
         events.where(F.col("ts").isNotNull())
         .withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(window.n_panes))))
         .withColumn("window_end_s", interval_end("ts", window.slide_s) + age * window.slide_s)
-        .withColumn("state", F.when(age == 0, "new").when(age < window.n_panes, "held").otherwise("expired"))
+        .withColumn("status", F.when(age == 0, "new").when(age < window.n_panes, "kept").otherwise("expired"))
         .drop("_age")
     )
 

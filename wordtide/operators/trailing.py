@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MICROS, align_down
@@ -21,6 +21,8 @@ from wordtide.session import is_small, repartition_for_work
 from wordtide.storage import checkpointed
 
 DEFAULT_LENGTH_S = 10
+MAX_PANE_ROWS = 2_000_000
+_MAX_CROWDED_PANES = 1000
 _WORD_SHARDS = 32
 _SPANS = "pane_us bigint, at_us bigint, until_us bigint, word string, cnt bigint"
 
@@ -30,9 +32,35 @@ def word_instants(events: DataFrame) -> DataFrame:
     return timed_words(events).select("seq", "word", F.unix_micros("ts").alias("at_us"))
 
 
-def trailing_counts(events: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> DataFrame:
-    """seq, n_rows, n_same: the size of each event's window and how many of its rows have the event's word."""
-    rows = word_instants(events)
+def trailing_counts(
+    events: DataFrame, length_s: int = DEFAULT_LENGTH_S, max_pane_rows: int = MAX_PANE_ROWS
+) -> DataFrame:
+    """seq, n_rows, n_same: the size of each event's window and how many of its rows have the event's word.
+
+    Events carry their seq through one sweep per pane, which takes one shuffle and no join. Only a pane
+    of over `max_pane_rows` events, and the one after it, is first reduced to counts per instant.
+    """
+    rows, length_us = word_instants(events), length_s * MICROS
+    pane = align_down(F.col("at_us"), length_us)
+    sizes = rows.groupBy(pane).count().where(F.col("count") > max_pane_rows)
+    crowded = [start_us for start_us, _ in sizes.limit(_MAX_CROWDED_PANES + 1).collect()]
+    if len(crowded) > _MAX_CROWDED_PANES:
+        return _counts_by_instant(rows, length_s)
+
+    def near_crowded(start_us: Column, *panes_later: int) -> Column:
+        return start_us.isin([start + step * length_us for start in crowded for step in panes_later])
+
+    changes = _changes(rows.withColumn("n", F.lit(1)), ["seq", "word"], length_us)
+    changes = repartition_for_work(changes.where(~near_crowded(F.col("pane_us"), 0, 1)), "pane_us")
+    swept = _levels(changes, []).withColumnRenamed("cnt", "n_rows")
+    swept = _levels(swept, ["word"]).where("is_entry").select("seq", "n_rows", F.col("cnt").alias("n_same"))
+    if not crowded:
+        return swept
+    return swept.union(_counts_by_instant(rows.where(near_crowded(pane, -1, 0, 1)), length_s, near_crowded(pane, 0, 1)))
+
+
+def _counts_by_instant(rows: DataFrame, length_s: int, asks: Column | str = "true") -> DataFrame:
+    """As `trailing_counts` for the rows that meet `asks`, however many rows share an instant."""
     per_word = rows.groupBy("word", "at_us").agg(F.count("*").alias("n"))
     overall = per_word.groupBy("at_us").agg(F.sum("n").alias("n"))
     same = _trailing_sums(per_word, ["word"], length_s * MICROS, "n_same")
@@ -40,7 +68,7 @@ def trailing_counts(events: DataFrame, length_s: int = DEFAULT_LENGTH_S) -> Data
     if not is_small(rows):
         # Both are nearly as long as the input, which Spark's estimate from compressed files can miss.
         same, every = same.hint("merge"), every.hint("merge")
-    answered = lookup(lookup(rows, same, ["word", "at_us"], ["seq"]), every, ["at_us"], ["seq"], like=rows)
+    answered = lookup(lookup(rows.where(asks), same, ["word", "at_us"], ["seq"]), every, ["at_us"], ["seq"], like=rows)
     return answered.select("seq", "n_rows", "n_same")
 
 

@@ -14,9 +14,9 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output) if output else scratch_folder(spark)
 
 
-def drain_table(job: StreamJob, data_dir: str) -> DataFrame:
+def drain_table(job: StreamJob, data_dir: str, **pace) -> DataFrame:
     """Stream the job's input table through it, with the checkpoint inside its output folder."""
-    return job.drain(table_path(data_dir, job.input_table), (job.output / "_checkpoint").path)
+    return job.drain(table_path(data_dir, job.input_table), (job.output / "_checkpoint").path, **pace)
 
 
 def page_reader(spark: SparkSession, data_dir: str) -> PageReader:

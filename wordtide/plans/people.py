@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wordtide.functions.numbers import hash_bucket
 from wordtide.operators import conform, people
 from wordtide.plans.common import drain_table, output_folder
+from wordtide.sinks.batch_log import BatchLog
 from wordtide.sinks.conforming import append_conforming, create_table
-from wordtide.sinks.versioned import VersionedTable
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.sources.tables import read_table, spread
 from wordtide.storage import unique_name
@@ -64,16 +64,16 @@ def person_age_sex_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_to_target_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None, load_id: int = 0
 ) -> DataFrame:
     """Append the records that fit a catalog table to it, quarantine the others, and return both.
 
-    Without `table`, a new one with narrow columns is created in the output folder.
+    Each `load_id` is taken once. Without `table`, one with narrow columns is kept in the output folder.
     """
     folder = output_folder(spark, output)
     if table is None:
         table = f"people_{unique_name()}"
-        create_table(folder / table, table, NARROW_PERSON_SCHEMA)
-    quarantine = VersionedTable(folder / "quarantine", f"{SCHEMAS['person_records']}, bad_column STRING")
-    target = append_conforming(_records(spark, data_dir), table, quarantine)
+        create_table(folder / "people", table, NARROW_PERSON_SCHEMA)
+    quarantine = BatchLog(folder / "quarantine", f"{SCHEMAS['person_records']}, bad_column STRING")
+    target = append_conforming(_records(spark, data_dir), table, quarantine, load_id)
     return conform.conform(quarantine.read(), target).unionByName(spark.table(table), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Ticks over the sentence events: every 5 seconds, unless a stage or feed has a period of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.operators import ticks
 from wordtide.plans.common import drain_table, output_folder, segmented_sentences
@@ -56,12 +57,17 @@ def stream_tick_overrides(spark: SparkSession, data_dir: str, output: str | None
 def wall_clock_heartbeat(
     spark: SparkSession, data_dir: str, output: str | None = None, duration_s: float = ticks.DEFAULT_OVERRIDE_S
 ) -> DataFrame:
-    """Watch the sentence stream for `duration_s` of real time and return the ticks of every feed."""
+    """Watch the sentence stream for `duration_s` of real time and return the ticks of every feed.
+
+    Each feed's last row is its next tick, which has not `fired` yet, so a feed shows however long its period is.
+    """
     folder = output_folder(spark, output)
     sentences, settings = (
         stream_records(spark, table_path(data_dir, name), name) for name in ("sentence_events", "tick_settings")
     )
-    table = (folder / "heartbeats").path
-    query = heartbeat.start_heartbeats(heartbeat.heartbeats(sentences, settings), table, (folder / "_checkpoint").path)
+    table, checkpoint = (folder / "heartbeats").path, (folder / "_checkpoint").path
+    query = heartbeat.start_heartbeats(heartbeat.heartbeats(sentences, settings), table, checkpoint)
     heartbeat.stop_after(query, duration_s)
-    return heartbeat.read_heartbeats(spark, table)
+    fired = heartbeat.read_heartbeats(spark, table)
+    pending = heartbeat.pending_ticks(spark, checkpoint).join(fired, ["feed", "num"], "left_anti")
+    return fired.withColumn("fired", F.lit(True)).unionByName(pending.withColumn("fired", F.lit(False)))

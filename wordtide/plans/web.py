@@ -11,13 +11,14 @@ from wordtide.operators import messages, pages
 from wordtide.operators.ranking import corpus_counts
 from wordtide.operators.redirects import resolve_redirects
 from wordtide.plans.common import drain_table, output_folder, page_reader, stored_pages
-from wordtide.sinks.batch_log import BatchLog
+from wordtide.sinks.exported import ExportFolder
 from wordtide.sinks.versioned import VersionedTable
 from wordtide.sinks.word_log import WordLog
-from wordtide.sources import http
+from wordtide.sources.crawl import URLS_PER_COMMIT, PageStore, RecordedWeb
+from wordtide.sources.http import LiveWeb
 from wordtide.sources.tables import read_table, spread, table_path
 from wordtide.storage import checkpointed
-from wordtide.streaming.web import RecrawlWordCountJob, WebTrendingWordsJob, WebWordCountJob
+from wordtide.streaming.web import RecrawlWordCountJob, WebFetchCountJob, WebTrendingWordsJob, WebWordCountJob
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +34,19 @@ def web_word_count_job(
 ) -> DataFrame:
     """Stream URL messages into a SQL word log, a keyed table and rotated files, and read all three back.
 
-    To resume an earlier run, pass its `log` along with its `output`.
+    Called again with the same `output`, it resumes.
     """
-    job = WebWordCountJob(
-        spark,
-        output_folder(spark, output).path,
-        table_path(data_dir, "page_fetches"),
-        page_reader(spark, data_dir),
-        log or WordLog.fresh(spark),
-    )
+    fetches, reader = table_path(data_dir, "page_fetches"), page_reader(spark, data_dir)
+    return drain_table(WebWordCountJob(spark, output_folder(spark, output).path, fetches, reader, log), data_dir)
+
+
+def web_fetch_count_job(spark: SparkSession, data_dir: str, output: str | None = None, live: bool = False) -> DataFrame:
+    """Stream URL messages, download their pages on the way and count each url's words.
+
+    Unless `live`, the stored fetches stand in for the web.
+    """
+    web = LiveWeb() if live else RecordedWeb(_fetches(spark, data_dir))
+    job = WebFetchCountJob(spark, output_folder(spark, output).path, web, page_reader(spark, data_dir))
     return drain_table(job, data_dir)
 
 
@@ -54,21 +59,21 @@ def web_word_count_backfill(
 ) -> DataFrame:
     """Recount the words behind stored messages per hour, replacing only the hours in the given range."""
     folder = output_folder(spark, output)
-    counts = VersionedTable(folder / "hourly_word_counts", "hour_s BIGINT, word STRING, cnt BIGINT", "hour_s")
-    rejects = VersionedTable(folder / "rejects", f"{messages.REJECT_SCHEMA}, hour_s BIGINT", "hour_s")
+    counts = ExportFolder(folder / "hourly_word_counts", "hour_s BIGINT, word STRING, cnt BIGINT", "hour_s")
+    rejects = ExportFolder(folder / "rejects", f"{messages.REJECT_SCHEMA}, hour_s BIGINT", "hour_s")
 
-    def rerun_hours(table: VersionedTable) -> list[int | None]:
+    def is_rerun(hour_s: int | None) -> bool:
         """Messages without a time belong to no hour, so every run reports them afresh."""
-        return [hour for hour in table.partitions() if hour is None or first_hour_s <= hour <= last_hour_s]
+        return hour_s is None or first_hour_s <= hour_s <= last_hour_s
 
     hour = interval_start("ts", HOUR_S)
     chosen = _messages(spark, data_dir).where(F.col("ts").isNull() | in_hours(F.col("ts"), first_hour_s, last_hour_s))
     resolved = checkpointed(messages.resolve(chosen, _fetches(spark, data_dir)))
-    rejects.replace(messages.rejects(resolved, need_time=True).withColumn("hour_s", hour), rerun_hours(rejects))
+    rejects.replace(messages.rejects(resolved, need_time=True).withColumn("hour_s", hour), is_rerun)
 
     store = spread(_fetches(spark, data_dir), "fetch_id")
     words = page_reader(spark, data_dir).message_word_counts(resolved, store, [hour.alias("hour_s")])
-    counts.replace(words, rerun_hours(counts))
+    counts.replace(words, is_rerun)
     return counts.read()
 
 
@@ -99,23 +104,24 @@ def url_resolution(spark: SparkSession, data_dir: str, output: str | None = None
     return resolved.select(*messages.MESSAGE_KEY, "url", "fetch_id", "outcome")
 
 
-def live_page_fetch(spark: SparkSession, data_dir: str, output: str | None = None, **download) -> DataFrame:
+def live_page_fetch(
+    spark: SparkSession, data_dir: str, output: str | None = None, urls_per_commit: int = URLS_PER_COMMIT, **download
+) -> DataFrame:
     """Download every url that the messages name, and add the responses and failures to `page_fetches`.
 
-    The table has the columns of the stored page table plus `error`, so later stages can read it as such.
-    `download` takes the settings of `fetch_pages`. Messages that hold no web address go to `rejects`.
+    Later stages can read that table as their page store. With the same `output`, an interrupted crawl
+    resumes and a finished one is repeated. `download` takes the settings of `LiveWeb`. Messages that hold
+    no web address go to `rejects`.
     """
     folder = output_folder(spark, output)
-    addressed = messages.with_url(_messages(spark, data_dir))
-    is_valid = is_web_url(F.col("url"))
-    malformed = addressed.where(~is_valid).withColumn("reason", F.lit("malformed_url"))
-    VersionedTable(folder / "rejects", messages.REJECT_SCHEMA).replace(malformed)
-
-    store = BatchLog(folder / "page_fetches.parquet", f"fetch_id BIGINT, {http.RESPONSE_SCHEMA}")
-    last_id = store.read().agg(F.max("fetch_id")).first()[0] or 0
-    responses = http.fetch_pages(addressed.where(is_valid), **download)
-    store.append(responses.withColumn("fetch_id", F.monotonically_increasing_id() + last_id + 1), store.n_batches())
-    return store.read()
+    addressed, is_valid = messages.with_url(_messages(spark, data_dir)), is_web_url(F.col("url"))
+    rejects = VersionedTable(folder / "rejects", messages.REJECT_SCHEMA)
+    since = rejects.notes.get("finished_commits", 0)
+    store = PageStore(folder / "page_fetches.parquet", LiveWeb(**download), since, urls_per_commit)
+    with store.crawl(addressed.where(is_valid)):
+        malformed = addressed.where(~is_valid).withColumn("reason", F.lit("malformed_url"))
+        rejects.replace(malformed, notes={"finished_commits": store.responses.n_batches()})
+    return store.responses.read()
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,3 +126,24 @@ WHERE resolved.outcome <> 'malformed_url' AND regexp_matches(final_url, '{_WEB_U
 NEWEST_GOOD_VERSION_WORD_COUNTS = f"""
 WITH RECURSIVE {page_words(f'WHERE {GOOD_FETCH} QUALIFY {NEWEST}')}
 SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS n_pages FROM page_words GROUP BY word"""
+
+FETCHED_WORD_COUNTS = f"""{_PAGE_WORDS}, {_RESOLVED},
+answers AS MATERIALIZED (
+    SELECT url AS reached, redirect_to, CASE
+        WHEN elapsed_ms > 10000 THEN 'timeout'
+        WHEN http_status BETWEEN 300 AND 399 AND redirect_to IS NOT NULL THEN 'too_many'
+        WHEN {GOOD_FETCH} THEN 'ok'
+        ELSE 'fetch_failed' END AS answer
+    FROM page_fetches WHERE regexp_matches(url, '{_WEB_URL}') QUALIFY {NEWEST}),
+hops AS (
+    SELECT url, count(*) AS n_messages, url AS reached, 0 AS n
+    FROM resolved WHERE outcome <> 'malformed_url' GROUP BY url
+    UNION ALL
+    SELECT url, n_messages, redirect_to, n + 1
+    FROM hops JOIN answers USING (reached) WHERE answer = 'too_many' AND n < 20),
+ends AS (
+    SELECT *, coalesce(answer, if(regexp_matches(reached, '{_WEB_URL}'), 'not_found', 'bad_redirect')) AS outcome
+    FROM (SELECT url, n_messages, arg_max(reached, n) AS reached FROM hops GROUP BY ALL)
+    LEFT JOIN answers USING (reached))
+SELECT e.url, outcome, word, coalesce(cnt * n_messages, 0) AS cnt
+FROM ends e LEFT JOIN page_words w ON w.url = if(outcome = 'ok', reached, NULL)"""

@@ -10,8 +10,15 @@ from wordtide.operators import cumulative, sliding, trailing
 from wordtide.operators.lateness import lateness_profile
 from wordtide.operators.ranking import frequency_ranking, top_words
 from wordtide.operators.sliding import SlidingWindow
+from wordtide.operators.window_functions import (
+    STRETCH_COLUMNS,
+    WindowFunction,
+    apply_to_windows,
+    longest_unrepeated_stretch,
+)
 from wordtide.plans.common import drain_table, output_folder, word_events
 from wordtide.streaming import rankings
+from wordtide.streaming.closing import ClosedWindowTopWordsJob, TrendingConsoleJob
 from wordtide.streaming.windows import CountWindowsJob, LatenessCountsJob, TrailingCountsJob
 
 _WINDOW = SlidingWindow()
@@ -52,6 +59,23 @@ def window_changes(spark: SparkSession, data_dir: str, window: SlidingWindow = _
     return sliding.window_changes(word_events(spark, data_dir), window)
 
 
+def window_members(spark: SparkSession, data_dir: str, window: SlidingWindow = _WINDOW) -> DataFrame:
+    """The rows of every window, each as new or kept, and those that have just expired."""
+    members = sliding.window_members(sliding.timed_words(word_events(spark, data_dir)), window)
+    return members.select("window_end_s", "seq", "word", "status")
+
+
+def custom_window_function(
+    spark: SparkSession,
+    data_dir: str,
+    function: WindowFunction = longest_unrepeated_stretch,
+    columns: str = STRETCH_COLUMNS,
+    window: SlidingWindow = _WINDOW,
+) -> DataFrame:
+    """A function of each window's rows in arrival order; by default its longest stretch without a repeated word."""
+    return apply_to_windows(sliding.timed_words(word_events(spark, data_dir)), window, function, columns)
+
+
 def window_word_turnover(spark: SparkSession, data_dir: str, window: SlidingWindow = _WINDOW) -> DataFrame:
     """The words that appear in or vanish from the window at each firing."""
     return sliding.word_turnover(_panes(spark, data_dir, window), window)
@@ -104,14 +128,30 @@ def trending_words_job(spark: SparkSession, data_dir: str, output: str | None =
     return drain_table(rankings.TrendingWordsJob(spark, output_folder(spark, output).path), data_dir)
 
 
-def stream_closed_window_top_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the words and publish each window's top three once and for all, when the watermark closes it."""
-    return drain_table(rankings.ClosedWindowTopWordsJob(spark, output_folder(spark, output).path), data_dir)
+def trending_console_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the words and print the report of the three highest running totals as each window closes."""
+    return drain_table(TrendingConsoleJob(spark, output_folder(spark, output).path), data_dir)
 
 
-def wall_clock_trending_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the words and publish the top three of every window of arrival time."""
-    return drain_table(rankings.ArrivalTopWordsJob(spark, output_folder(spark, output).path), data_dir)
+def stream_closed_window_top_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the words and publish each window's top three once and for all, as it closes."""
+    return drain_table(ClosedWindowTopWordsJob(spark, output_folder(spark, output).path), data_dir)
+
+
+def wall_clock_trending_words(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window: SlidingWindow = _WINDOW,
+    every_s: int = 1,
+    max_files: int = 1,
+) -> DataFrame:
+    """Stream the words and publish the top three of every window of arrival time.
+
+    The stored files arrive `max_files` at a time, `every_s` seconds apart. The rows of one file arrive together.
+    """
+    job = rankings.ArrivalTopWordsJob(spark, output_folder(spark, output).path, window)
+    return drain_table(job, data_dir, max_files=max_files, every_s=every_s)
 
 
 def stream_counts_with_lateness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

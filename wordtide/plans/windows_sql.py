@@ -13,7 +13,11 @@ SLIDING_COUNTS = f"{_COUNTS} SELECT * FROM counts"
 
 WINDOW_TOP_WORDS = f"{_COUNTS} {top('counts', 'window_end_s')}"
 
-CLOSED_WINDOW_TOP_WORDS = f"""{_COUNTS}
+_LATENESS = "max(us) OVER (ORDER BY seq) - us"
+_PUNCTUAL_COUNTS = f"""
+WITH {TIMED_WORDS}, punctual AS (SELECT * FROM timed QUALIFY {_LATENESS} <= 100000000), {window_counts('punctual')}"""
+
+CLOSED_WINDOW_TOP_WORDS = f"""{_PUNCTUAL_COUNTS}
 SELECT * FROM ({top('counts', 'window_end_s')}) WHERE window_end_s + 100 <= (SELECT max(us) // 1000000 FROM timed)"""
 
 FEED_WINDOW_TOP_WORDS = f"WITH {TIMED_WORDS}, {window_counts(by='feed,')} {top('counts', 'feed, window_end_s')}"
@@ -37,6 +41,29 @@ SELECT window_end_s,
         || chr(10) || '--------->' AS report
 FROM ({CUMULATIVE_LEADERS}) GROUP BY window_end_s"""
 
+FINAL_TRENDING_REPORTS = f"""
+WITH {TIMED_WORDS},
+firsts AS (SELECT us, min(min(seq)) OVER (ORDER BY us DESC) AS closed_by_seq FROM timed GROUP BY us)
+SELECT window_end_s, row_number() OVER (ORDER BY window_end_s) AS report_no, closed_by_seq, report
+FROM ({TRENDING_WORDS_REPORT.replace(_COUNTS, _PUNCTUAL_COUNTS)})
+ASOF JOIN firsts ON (window_end_s + 100) * 1000000 <= us"""
+
+WINDOW_MEMBERS = f"""
+WITH {TIMED_WORDS}
+SELECT (us // 10000000 + k) * 10 AS window_end_s, seq, word,
+    CASE k WHEN 1 THEN 'new' WHEN 6 THEN 'expired' ELSE 'kept' END AS status
+FROM timed, range(1, 7) ages(k)"""
+
+LONGEST_UNREPEATED_STRETCHES = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY window_end_s ORDER BY seq) AS place
+    FROM ({WINDOW_MEMBERS}) WHERE status <> 'expired'),
+repeats AS (SELECT *, lag(place, 1, 0) OVER (PARTITION BY window_end_s, word ORDER BY place) AS before FROM placed),
+stretches AS (SELECT *, place - max(before) OVER (PARTITION BY window_end_s ORDER BY place) AS n FROM repeats)
+SELECT s.window_end_s, count(*) AS n_rows, max(n) AS stretch_rows,
+    first(p.seq ORDER BY n DESC, s.seq) AS first_seq, first(s.seq ORDER BY n DESC, s.seq) AS last_seq
+FROM stretches s JOIN placed p ON p.window_end_s = s.window_end_s AND p.place = s.place - n + 1 GROUP BY ALL"""
+
 WINDOW_CHANGES = f"""
 WITH {TIMED_WORDS}
 SELECT (us // 10000000 + k) * 10 AS window_end_s, count(*) FILTER (k <= 5) AS n_current,
@@ -62,8 +89,6 @@ SELECT window_end_s, CAST(sum(cnt) AS BIGINT) AS n_rows, count(*) AS n_words, co
     max(p) AS top_share, exp(-sum(p * ln(p))) AS effective_words
 FROM (SELECT *, cnt / sum(cnt) OVER (PARTITION BY window_end_s) AS p FROM counts) GROUP BY window_end_s"""
 
-_LATENESS = "max(us) OVER (ORDER BY seq) - us"
-
 ARRIVAL_LATENESS_PROFILE = f"""
 SELECT feed, count(*) AS n_rows, count(*) FILTER (late > 0) AS n_behind,
     count(*) FILTER (late > 10000000) AS n_over_10s, count(*) FILTER (late > 100000000) AS n_over_100s,
@@ -71,9 +96,7 @@ SELECT feed, count(*) AS n_rows, count(*) FILTER (late > 0) AS n_behind,
 FROM (SELECT feed, {_LATENESS} AS late FROM (SELECT *, epoch_us(ts) AS us FROM word_events WHERE ts IS NOT NULL))
 GROUP BY feed"""
 
-COUNTS_WITHOUT_LATE_ROWS = f"""
-WITH {TIMED_WORDS}, punctual AS (SELECT * FROM timed QUALIFY {_LATENESS} <= 100000000), {window_counts('punctual')}
-SELECT * FROM counts"""
+COUNTS_WITHOUT_LATE_ROWS = f"{_PUNCTUAL_COUNTS} SELECT * FROM counts"
 
 _TENS = """
 WITH tens AS (

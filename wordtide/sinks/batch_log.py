@@ -1,5 +1,7 @@
 """An append-only table that takes each batch exactly once."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,11 +42,19 @@ class BatchLog:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
+        if batch_id is not None:
+            return self.read_batches([batch_id])
+        return self._load([self.folder] if self.n_batches() else [])
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        return self._load([self._batch(batch_id) for batch_id in batch_ids])
+
+    def _load(self, sources: list[Location]) -> DataFrame:
         spark = self.folder.spark
-        if batch_id is None and not self.n_batches():
+        if not sources:
             return no_rows(spark, self.schema)
-        source = self.folder if batch_id is None else self._batch(batch_id)
-        return self.file_format.reader(spark.read).schema(self.schema).load(source.path).select(self.schema.names)
+        reader = self.file_format.reader(spark.read).schema(self.schema)
+        return reader.load([source.path for source in sources]).select(self.schema.names)
 
     def _batch(self, batch_id: int) -> Location:
         return self.folder / f"batch={batch_id}"

@@ -1,11 +1,13 @@
 """Appending to a catalog table whose own columns decide what it takes."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from wordtide.operators.conform import fitting_rows, misfits
-from wordtide.sinks.versioned import VersionedTable
-from wordtide.storage import Location
+from wordtide.sinks.batch_log import BatchLog
+from wordtide.storage import Location, unique_name
 
 # File-based catalog tables forget NOT NULL, so they list such columns in this table property.
 REQUIRED_COLUMNS_PROPERTY = "required.columns"
@@ -32,9 +34,34 @@ def catalog_schema(spark: SparkSession, table: str) -> StructType:
     return StructType(fields)
 
 
-def append_conforming(records: DataFrame, table: str, quarantine: VersionedTable) -> StructType:
-    """Append the records that fit `table` and put the others, raw, in `quarantine`. Returns the table's schema."""
-    target = catalog_schema(records.sparkSession, table)
-    quarantine.replace(misfits(records, target))
-    fitting_rows(records, target).write.insertInto(table)
+def append_conforming(records: DataFrame, table: str, quarantine: BatchLog, load_id: int) -> StructType:
+    """Append the records that fit the file-based `table`, and the others, raw, to `quarantine`.
+
+    Both take each `load_id` once: its files are written out of sight and then moved in, and their folder
+    stays behind as a receipt. Returns the table's schema.
+    """
+    spark, target = records.sparkSession, catalog_schema(records.sparkSession, table)
+    quarantine.append(misfits(records, target), load_id)
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    folder = Location(spark, details["location"])
+    load = folder / f"_loads/{load_id}"
+    if not load.exists():
+        draft, draft_table = (folder / "_loads").new_child("draft-"), f"draft_{unique_name()}"
+        spark.sql(f"CREATE TABLE {draft_table} LIKE {table} LOCATION {draft.sql_literal()}")
+        fitting_rows(records, target).write.insertInto(draft_table)
+        # The draft table is external, so its files stay.
+        spark.sql(f"DROP TABLE {draft_table}")
+        draft.move_to(load)
+    _move_contents(load, folder)
+    if "partition_columns" in details:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
     return target
+
+
+def _move_contents(source: Location, target: Location) -> None:
+    for name in source.names():
+        if (target / name).exists():
+            _move_contents(source / name, target / name)
+        else:
+            (source / name).move_to(target / name)

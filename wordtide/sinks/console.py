@@ -21,3 +21,9 @@ def print_records(
     print(separator.join(rows.columns), file=out)
     for (line,) in rows.select(record_line(rows.columns, separator)).take(max_lines):
         print(line, file=out)
+
+
+def print_lines(texts: DataFrame, out: TextIO | None = None) -> None:
+    """Print every value of a single text column, in order and at once. One partition is fetched at a time."""
+    for (text,) in texts.toLocalIterator():
+        print(text, file=out, flush=True)

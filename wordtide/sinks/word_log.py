@@ -1,16 +1,16 @@
 """The word log: a database table with one (word, 1) row per occurrence."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.conform import fitting_rows, misfits
-from wordtide.operators.ranking import word_counts
 from wordtide.sinks.database import Database, DatabaseTable
-from wordtide.storage import is_single_process, scratch_folder, unique_name
+from wordtide.storage import Location, is_single_process, scratch_folder
 
 DEFAULT_TABLE = "seg"
 SCHEMA = "word VARCHAR(255) NOT NULL, count INT"
 SETTINGS_PREFIX = "spark.wordtide.jdbc."
+TABLE_SETTING = "spark.wordtide.log.table"
 
 
 def configured_database(spark: SparkSession) -> Database | None:
@@ -23,12 +23,12 @@ def configured_database(spark: SparkSession) -> Database | None:
     return Database(settings.pop("url"), settings) if "url" in settings else None
 
 
-def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database in scratch space. It runs inside this process, so it serves local sessions only."""
+def embedded_database(spark: SparkSession, folder: Location | None = None) -> Database:
+    """The Derby database in `folder`, or a new one. It runs inside this process, so it serves local sessions only."""
     if not is_single_process(spark):
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-    scheme, _, path = (scratch_folder(spark) / "database").uri().partition(":")
-    # Its only writer is done before it is read, so readers can do without row locks.
+    scheme, _, path = ((folder or scratch_folder(spark)) / "_database").uri().partition(":")
+    # Its writers are done before it is read, so readers can do without row locks.
     unlocked = {"sessionInitStatement": "SET ISOLATION READ UNCOMMITTED"}
     return Database(f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path};create=true", unlocked)
 
@@ -40,14 +40,22 @@ class WordLog:
         self.table = DatabaseTable(spark, database, table)
         self.table.create_if_missing(SCHEMA)
         self._target = self.table.schema()
+        self._word = next(column for column in self._target if column.name.lower() == "word")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "WordLog":
-        """An empty log for one run: a new table in the configured database, or else an embedded database."""
-        database = configured_database(spark)
-        if database:
-            return cls(spark, database, f"{DEFAULT_TABLE}_{unique_name()[:8]}")
-        return cls(spark, embedded_database(spark))
+    def open(cls, output: Location) -> "WordLog":
+        """The log in the configured database, named by `TABLE_SETTING`, or else an embedded one under `output`."""
+        spark = output.spark
+        database = configured_database(spark) or embedded_database(spark, output)
+        return cls(spark, database, spark.conf.get(TABLE_SETTING, DEFAULT_TABLE))
+
+    def stand_in(self, word: Column) -> Column:
+        """`#` and a digest for a word that is too long for the table, to be logged in its place; else null."""
+        room = getattr(self._word.dataType, "length", None)
+        digest = F.concat(F.lit("#"), F.sha2(word, 256))
+        if room and room < 65:
+            raise ValueError(f"{self.table.name} is too narrow to hold stand-ins for long words")
+        return F.when(F.length(word) > F.lit(room), digest)
 
     def append(self, counts: DataFrame, load_id: str) -> None:
         """Log each `word` `cnt` times, once per `load_id`. Words that `rejects` lists are left out."""
@@ -63,6 +71,5 @@ class WordLog:
         )
 
     def counts(self) -> DataFrame:
-        """word, cnt over the whole log. Spark does the grouping, since a collation may merge distinct words."""
-        column = next(name for name in self._target.names if name.lower() == "word")
-        return word_counts(self.table.read(split_on=column).select(F.col(column).alias("word")))
+        """word, cnt over the whole log."""
+        return self.table.value_counts(self._word.name).withColumnRenamed("value", "word")

@@ -1,31 +1,35 @@
 """Downloading pages in bulk."""
 
+import io
 import re
+import socket
 import ssl
 import time
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordtide.functions.urls import FETCH_TIMEOUT_MS, MAX_REDIRECTS
+from wordtide.functions.numbers import hash_bucket
+from wordtide.functions.urls import FETCH_TIMEOUT_MS, host_of
 from wordtide.session import repartition_for_work
-
-RESPONSE_SCHEMA = (
-    "url STRING, fetched_at TIMESTAMP, http_status INT, elapsed_ms INT, redirect_to STRING, html STRING, error STRING"
-)
+from wordtide.sources.crawl import NOT_FOUND, RESPONSE_SCHEMA, Web
 
 _HEADERS = {"User-Agent": "wordtide", "Accept": "text/html, application/xhtml+xml, text/*;q=0.5"}
 _PAGE_TYPES = re.compile(r"text/.*|application/(.*\+)?xml")
 _DECLARED_CHARSET = re.compile(rb"<meta[^>]+charset=[\"']?([\w-]+)", re.IGNORECASE)
 _URL_PUNCTUATION = "%/:?@!$&'()*+,;=[]"
-_PAGES_PER_BATCH = 256
+_PAGES_PER_BATCH = 64
 
 
 class Connector:
@@ -41,73 +45,99 @@ class Connector:
         return HTTPConnection(host, port, timeout=self.timeout_s)
 
 
-def fetch_pages(
-    urls: DataFrame,
-    timeout_s: float = FETCH_TIMEOUT_MS / 1000,
-    threads: int = 16,
-    connector_class: type[Connector] = Connector,
-) -> DataFrame:
-    """Download each distinct `url`, with one row per request. Redirects are followed and failures have an `error`.
+@dataclass(frozen=True)
+class LiveWeb(Web):
+    """Makes real requests, each within `timeout_s` in all. Failures have an `error`.
 
-    Urls are dealt out by their whole text, so a site with many pages does not end up in one task.
-    Store the result before using it, because evaluating it again would download again.
+    A host's urls are dealt into `connections_per_host` lanes, and a lane makes one request at a time, so
+    no site gets more than that from the whole cluster. A body over `max_page_bytes` is the error
+    'too_large', which bounds a task's memory. Store the responses before using them, because evaluating
+    them again would download again.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RESPONSE_SCHEMA))
-
-    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connector = connector_class(timeout_s)
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _PAGES_PER_BATCH):
-                    addresses = batch["url"].slice(start, _PAGES_PER_BATCH).to_pylist()
-                    chains = pool.map(lambda url: _follow(url, connector), addresses)
-                    yield pa.RecordBatch.from_pylist([response for chain in chains for response in chain], schema)
-
-    return repartition_for_work(urls.select("url").distinct(), "url").mapInArrow(fetch_all, RESPONSE_SCHEMA)
-
-
-def _follow(url: str, connector: Connector) -> list[dict]:
-    """The responses from `url` to the end of its redirects. Loops and other schemes are not followed."""
-    responses = {url: _fetch(url, connector)}
-    for _ in range(MAX_REDIRECTS):
-        url = responses[url].get("redirect_to", "")
-        if url in responses or not url.lower().startswith(("http://", "https://")):
-            break
-        responses[url] = _fetch(url, connector)
-    return list(responses.values())
-
-
-def _fetch(url: str, connector: Connector) -> dict:
-    record = {"url": url, "fetched_at": datetime.now(timezone.utc)}
-    started = time.monotonic()
-    try:
-        parts = urlsplit(url)
-        target = quote((parts.path or "/") + (f"?{parts.query}" if parts.query else ""), _URL_PUNCTUATION)
-        connection = connector.connect(parts.scheme, parts.hostname or "", parts.port)
+
+    timeout_s: float = FETCH_TIMEOUT_MS / 1000
+    connections_per_host: int = 8
+    threads: int = 16
+    max_page_bytes: int = 16 << 20
+    connector_class: type[Connector] = Connector
+
+    def request(self, urls: DataFrame) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(RESPONSE_SCHEMA))
+
+        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            connector = self.connector_class(self.timeout_s)
+            with ThreadPoolExecutor(self.threads) as pool:
+                for batch in batches:
+                    for start in range(0, len(batch), _PAGES_PER_BATCH):
+                        lanes = defaultdict(list)
+                        for row in batch.slice(start, _PAGES_PER_BATCH).to_pylist():
+                            lanes[row["lane"]].append(row["url"])
+                        fetched = pool.map(lambda own: [self._fetch(url, connector) for url in own], lanes.values())
+                        yield pa.RecordBatch.from_pylist([response for own in fetched for response in own], schema)
+
+        lane = F.xxhash64(host_of(F.col("url")), hash_bucket(self.connections_per_host, F.lit("lane"), "url"))
+        # In the order of a hash, each batch of pages mixes many lanes and keeps the threads busy.
+        dealt = repartition_for_work(urls.select("url", lane.alias("lane")), "lane").sortWithinPartitions(F.hash("url"))
+        return dealt.mapInArrow(fetch_all, RESPONSE_SCHEMA)
+
+    def _fetch(self, url: str, connector: Connector) -> dict:
+        record = {"url": url, "fetched_at": datetime.now(timezone.utc)}
+        started = time.monotonic()
         try:
-            connection.request("GET", target, headers=_HEADERS)
-            with connection.getresponse() as response:
-                record["http_status"] = response.status
-                if 300 <= response.status < 400 and response.headers["Location"]:
-                    record["redirect_to"] = urljoin(url, response.headers["Location"])
-                elif _PAGE_TYPES.fullmatch(response.headers.get_content_type()):
-                    record["html"] = _read_page(response, started + connector.timeout_s)
-        finally:
-            connection.close()
-    except TimeoutError:
-        record["error"] = "timeout"
-    except (OSError, HTTPException, ValueError) as failure:
-        record["error"] = f"{type(failure).__name__}: {failure}"
-    return {**record, "elapsed_ms": int((time.monotonic() - started) * 1000) + 1}
-
-
-def _read_page(response: HTTPResponse, deadline: float) -> str:
-    """The whole body as text. The deadline stops a server that keeps the connection alive by trickling."""
-    body = bytearray()
-    while chunk := response.read1(1 << 16):
-        if time.monotonic() > deadline:
+            parts = urlsplit(url)
+            target = quote((parts.path or "/") + (f"?{parts.query}" if parts.query else ""), _URL_PUNCTUATION)
+            connection = connector.connect(parts.scheme, parts.hostname or "", parts.port)
+            connection.response_class = partial(_timed_response, started + self.timeout_s)
+            try:
+                connection.request("GET", target, headers=_HEADERS)
+                with connection.getresponse() as response:
+                    record["http_status"] = response.status
+                    if 300 <= response.status < 400 and response.headers["Location"]:
+                        record["redirect_to"] = urljoin(url, response.headers["Location"])
+                    elif _PAGE_TYPES.fullmatch(response.headers.get_content_type()):
+                        body = response.read(self.max_page_bytes + 1)
+                        fits = len(body) <= self.max_page_bytes
+                        record.update({"html": _decoded(body, response)} if fits else {"error": "too_large"})
+            finally:
+                connection.close()
+        except TimeoutError:
+            record["error"] = "timeout"
+        except socket.gaierror:
+            record["error"] = NOT_FOUND
+        except (OSError, HTTPException, ValueError) as failure:
+            record["error"] = f"{type(failure).__name__}: {failure}"
+        return {**record, "elapsed_ms": int((time.monotonic() - started) * 1000) + 1}
+
+
+class _UntilDeadline(io.RawIOBase):
+    """Gives each read only the time that is left, so a server cannot hold a request by trickling bytes."""
+
+    def __init__(self, source: io.BufferedIOBase, connected: socket.socket, deadline: float):
+        self._source, self._socket, self._deadline = source, connected, deadline
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        if (left_s := self._deadline - time.monotonic()) <= 0:
             raise TimeoutError
-        body += chunk
+        self._socket.settimeout(left_s)
+        chunk = self._source.read1(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
+def _timed_response(deadline: float, connected: socket.socket, **request) -> HTTPResponse:
+    response = HTTPResponse(connected, **request)
+    response.fp = io.BufferedReader(_UntilDeadline(response.fp, connected, deadline))
+    return response
+
+
+def _decoded(body: bytes, response: HTTPResponse) -> str:
     declared = _DECLARED_CHARSET.search(body)
     charset = response.headers.get_content_charset() or (declared[1].decode() if declared else "utf-8")
     try:

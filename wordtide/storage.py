@@ -45,12 +45,12 @@ class Location:
         escaped = self.uri().replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
 
-    def names(self) -> list[str]:
-        """The folder's entries in order, without those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The folder's entries in order. Those that an underscore hides from Spark are listed only if asked."""
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith("." if hidden else ("_", ".")))
 
     def size(self) -> int:
         """Bytes in this file, or in all files under this folder."""
@@ -86,6 +86,11 @@ class Owned(Location):
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
 
+    def hand_over(self, name: str, folder: Location) -> "Owned":
+        """Move one entry of this folder into another, where it still belongs to this run."""
+        (self / name).move_to(folder / name)
+        return Owned(self.spark, f"{folder.path}/{name}", self._system)
+
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 

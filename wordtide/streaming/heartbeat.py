@@ -65,6 +65,13 @@ def read_heartbeats(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(output)
 
 
+def pending_ticks(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each feed's next tick, with the rows that it has gathered so far, as of the last batch of a checkpoint."""
+    timers = spark.read.format("statestore").load(checkpoint).select("key.feed", "value.groupState.*")
+    due_ms = F.col("last_tick_ms") + F.col("period_s").cast("bigint") * 1000
+    return timers.select("feed", "period_s", (F.col("num") + 1).alias("num"), due_ms.alias("tick_ms"), "n_rows")
+
+
 def stop_after(query: StreamingQuery, duration_s: float) -> None:
     """Stop a query once it has finished a batch that began over `duration_s` after its first one ended."""
     deadline = None

@@ -21,7 +21,6 @@ class StreamJob(ABC):
     """
 
     input_table: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -53,15 +52,23 @@ class StreamJob(ABC):
         return (
             self.prepare(source)
             .writeStream.foreachBatch(self.process)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", str(checkpoint))
             .trigger(**trigger)
             .start()
         )
 
-    def drain(self, source: Source, checkpoint: str, max_files: int | None = None) -> DataFrame:
-        """Process everything that has arrived, shut down, and return the result."""
-        self.start(source, checkpoint, max_files=max_files).awaitTermination()
+    def drain(
+        self, source: Source, checkpoint: str, max_files: int | None = None, every_s: int | None = None
+    ) -> DataFrame:
+        """Process everything that has arrived, at once or with a batch `every_s` seconds, and return the result."""
+        query = self.start(source, checkpoint, every_s, max_files)
+        try:
+            if every_s is None:
+                query.awaitTermination()
+            else:
+                query.processAllAvailable()
+        finally:
+            query.stop()
         self.finish()
         return self.result()
 
@@ -88,8 +95,3 @@ class StreamJob(ABC):
         if not claim.exists() or claim.read_text() != self.job_id:
             raise ValueError(f"the checkpoint {checkpoint.path} does not belong to the output {self.output.path}")
         started.make_folder()
-
-
-def run_for_state(batch: DataFrame) -> None:
-    """Run a replayed batch of a stateful plan without using its rows, because only running it saves the state."""
-    batch.write.format("noop").mode("append").save()

@@ -8,7 +8,7 @@ from wordtide.session import cached
 from wordtide.sinks.batch_log import BatchLog
 from wordtide.sinks.bucketed import BucketedTable
 from wordtide.sinks.formats import COMMA_DELIMITED
-from wordtide.sinks.versioned import VersionedTable
+from wordtide.sinks.layered import LayeredTable
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.storage import Location
 from wordtide.streaming.job import StreamJob
@@ -75,27 +75,27 @@ class PersonFilesLoadJob(StreamJob):
 
 
 class LatestPersonJob(StreamJob):
-    """Keeps `latest`, each person's newest record in a table partitioned by age. Records need an id."""
+    """Keeps `latest`, each person's newest record in a table partitioned by age. Records need an id.
+
+    Batches are layered, and once the input is used up they are merged, which leaves each person's files
+    in one partition.
+    """
 
     input_table = "person_records"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = VersionedTable(self.output / "latest", f"seq BIGINT, ts TIMESTAMP, {PERSON_SCHEMA}", "age")
+        schema = f"seq BIGINT, ts TIMESTAMP, {PERSON_SCHEMA}"
+        self.table = LayeredTable(self.output / "latest", schema, ["id"], lambda rows, _: latest_records(rows), "age")
         self.quarantine = BatchLog(self.output / "quarantine", f"{SCHEMAS['person_records']}, reason STRING")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         has_id = F.col("id").isNotNull()
         self.quarantine.append(batch.where(~has_id).withColumn("reason", F.lit("missing_id")), batch_id)
-        arrived = latest_records(with_numeric_age(batch.where(has_id)))
-        if self.table.is_empty():
-            self.table.replace(arrived, batch_id=batch_id)
-        elif not self.table.has(batch_id):
-            with cached(arrived):
-                # A new age moves a person, so both partitions are replaced in the same step.
-                ages = self.table.read().join(arrived, "id", "left_semi").select("age").union(arrived.select("age"))
-                touched = [age for (age,) in ages.distinct().collect()]
-                self.table.replace(latest_records(self.table.read(touched).unionByName(arrived)), touched, batch_id)
+        self.table.append(latest_records(with_numeric_age(batch.where(has_id))), batch_id)
+
+    def finish(self) -> None:
+        self.table.compact()
 
     def result(self) -> DataFrame:
         return self.table.read().select("id", "seq", "name", "sex", "age")

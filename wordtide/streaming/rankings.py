@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import ALL_TIME, END_OF_TIME_S, TimeRanges
 from wordtide.operators.cumulative import leaders
-from wordtide.operators.lateness import DEFAULT_WAIT_S
 from wordtide.operators.ranking import DEFAULT_TOP, top_words
-from wordtide.operators.sliding import SlidingWindow, pane_counts, timed_words, window_counts
+from wordtide.operators.sliding import SlidingWindow, pane_counts, window_counts
 from wordtide.session import cached
-from wordtide.sinks.batch_log import BatchLog
-from wordtide.sinks.keyed import DEFAULT_BLOCK_S, KeyedTable, TimeKeyedTable
-from wordtide.streaming.job import StreamJob, run_for_state
+from wordtide.sinks.keyed import DEFAULT_BLOCK_S, TimeKeyedTable
+from wordtide.sinks.layered import LayeredTable, summed
+from wordtide.streaming.job import StreamJob
 
 _PANE_SCHEMA = "pane_end_s BIGINT, word STRING, cnt BIGINT"
 _RANKING_SCHEMA = "window_end_s BIGINT, rnk BIGINT, word STRING, {measure} BIGINT"
@@ -73,36 +72,39 @@ class WindowTopWordsJob(StreamJob):
 class TrendingWordsJob(WindowTopWordsJob):
     """Keeps the table `rankings` with the leaders by totals that every firing adds its window to.
 
-    A batch recomputes the firings from its earliest row on. All earlier history enters as one number
-    per word, taken from the stored all-time counts.
+    A batch recomputes the firings from its earliest row on. Only the words of those firings and the
+    leaders just before them can lead there, and each enters with one number from the all-time counts.
     """
 
     measure = "total"
 
     def __init__(self, spark: SparkSession, output: str, **ranking):
         super().__init__(spark, output, **ranking)
-        self.all_time = KeyedTable(self.output / "word_counts", "word STRING, cnt BIGINT", ["word"])
+        self.all_time = LayeredTable(self.output / "word_counts", "word STRING, cnt BIGINT", ["word"], summed)
 
     def _rank(self, new_panes: DataFrame, touched: TimeRanges, batch_id: int) -> tuple[TimeRanges, DataFrame]:
-        self.all_time.add(new_panes.groupBy("word").agg(F.sum("cnt").alias("cnt")), batch_id)
+        self.all_time.append(new_panes.groupBy("word").agg(F.sum("cnt").alias("cnt")), batch_id)
         if not touched.ranges:
             return touched, self.rankings.read()
         first_s, _ = touched.ranges[0]
         changed = TimeRanges([(first_s, END_OF_TIME_S)])
         panes = self.panes.within(changed.widen(before_s=self.window.length_s - self.window.slide_s))
         if touched is not ALL_TIME:
-            panes = panes.unionByName(self._settled(panes, first_s - self.window.length_s))
+            panes = panes.unionByName(self._settled(panes, first_s))
         return changed, leaders(window_counts(panes, self.window), self.top)
 
-    def _settled(self, recent: DataFrame, pane_end_s: int) -> DataFrame:
-        """All rows older than `recent` as a single pane, which has left the window by the first changed firing."""
+    def _settled(self, recent: DataFrame, first_s: int) -> DataFrame:
+        """The contenders' rows older than `recent` as a single pane, which has left the window by `first_s`."""
+        last_blocks = sorted(block for block in self.rankings.versions.partitions() if block < first_s)[-2:]
+        earlier = self.rankings.versions.read(last_blocks).where(F.col("window_end_s") < first_s)
+        led_before = earlier.orderBy(F.desc("window_end_s"), "rnk").limit(self.top)
         return (
-            self.all_time.read()
+            self.all_time.read(recent.select("word").union(led_before.select("word")))
             .unionByName(recent.select("word", (-F.col("cnt")).alias("cnt")))
             .groupBy("word")
             .agg(F.sum("cnt").alias("cnt"))
             .where(F.col("cnt") > 0)
-            .withColumn("pane_end_s", F.lit(pane_end_s))
+            .withColumn("pane_end_s", F.lit(first_s - self.window.length_s))
         )
 
 
@@ -114,46 +116,3 @@ class ArrivalTopWordsJob(WindowTopWordsJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("word", F.current_timestamp().alias("ts"))
-
-
-class ClosedWindowTopWordsJob(StreamJob):
-    """Appends each window's ranking once, when event time has passed its end by `wait_s`.
-
-    This suits readers that cannot take corrections. State is bounded by the watermark, at the price
-    that rows for a window that has closed are not counted.
-    """
-
-    input_table = "word_events"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        window: SlidingWindow = SlidingWindow(),
-        top: int = DEFAULT_TOP,
-        wait_s: int = DEFAULT_WAIT_S,
-    ):
-        super().__init__(spark, output)
-        self.window = window
-        self.top = top
-        self.wait_s = wait_s
-        self.rankings = BatchLog(self.output / "rankings", _RANKING_SCHEMA.format(measure="cnt"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        window = F.window("ts", f"{self.window.length_s} seconds", f"{self.window.slide_s} seconds")
-        return (
-            timed_words(stream)
-            .withWatermark("ts", f"{self.wait_s} seconds")
-            .groupBy(window, "word")
-            .agg(F.count("*").alias("cnt"))
-            .select(F.unix_seconds("window.end").alias("window_end_s"), "word", "cnt")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.rankings.has(batch_id):
-            run_for_state(batch)
-        else:
-            self.rankings.append(top_words(batch, ["window_end_s"], self.top), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.rankings.read()

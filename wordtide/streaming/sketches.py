@@ -1,38 +1,43 @@
-"""Jobs that hold one small sketch per interval in Spark's state store, instead of the words themselves.
+"""Jobs that keep one small sketch per interval in a table, instead of the words themselves.
 
-They set no watermark, so every late row counts. State grows with elapsed time but not with traffic.
+Each batch is sketched on its own and merged into the intervals that it touches. Every late row counts,
+and no state is held between batches.
 """
 
 import math
+from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.clock import HOUR_S, interval_end, interval_start
 from wordtide.operators.sketches import merged_vocabulary, vocabulary_sketch
 from wordtide.operators.sliding import SlidingWindow, timed_words
-from wordtide.session import few_state_stores
 from wordtide.sinks.keyed import TimeKeyedTable
-from wordtide.streaming.job import StreamJob, run_for_state
+from wordtide.streaming.job import StreamJob
 
 
 class SummaryJob(StreamJob):
-    """Mirrors the groups of a streaming aggregate that each batch changed into the table `summaries`."""
+    """Keeps the table `summaries`: for each value of `interval`, `n_rows` and the aggregate `sketch`."""
 
     input_table = "word_events"
-    output_mode = "update"
     summaries: TimeKeyedTable
+    interval: Column
+    sketch: Column
 
-    def start(self, *arguments, **pace) -> StreamingQuery:
-        with few_state_stores(self.spark):
-            return super().start(*arguments, **pace)
+    @abstractmethod
+    def merged(self, sketches: Column) -> Column:
+        """The aggregate that makes one sketch of several."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.summaries.has(batch_id):
-            run_for_state(batch)
-        else:
-            self.summaries.upsert(batch, batch_id)
+        [time] = self.summaries.keys
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.unionByName(new).groupBy(time)
+            return both.agg(F.sum("n_rows").alias("n_rows"), self.merged(F.col("sketch")).alias("sketch"))
+
+        intervals = timed_words(batch).groupBy(self.interval.alias(time))
+        self.summaries.merge(intervals.agg(F.count("*").alias("n_rows"), self.sketch.alias("sketch")), merge, batch_id)
 
 
 class WindowVocabularyJob(SummaryJob):
@@ -43,13 +48,10 @@ class WindowVocabularyJob(SummaryJob):
         self.window = window
         schema = "pane_end_s BIGINT, n_rows BIGINT, sketch BINARY"
         self.summaries = TimeKeyedTable(self.output / "summaries", schema, ["pane_end_s"])
+        self.interval, self.sketch = interval_end("ts", window.slide_s), vocabulary_sketch("word")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            timed_words(stream)
-            .groupBy(interval_end("ts", self.window.slide_s).alias("pane_end_s"))
-            .agg(F.count("*").alias("n_rows"), vocabulary_sketch("word").alias("sketch"))
-        )
+    def merged(self, sketches: Column) -> Column:
+        return F.hll_union_agg(sketches)
 
     def result(self) -> DataFrame:
         window_end = F.explode(self.window.ends_covering(F.col("pane_end_s")))
@@ -67,19 +69,20 @@ class HeavyWordsJob(SummaryJob):
     def __init__(self, spark: SparkSession, output: str, share: float = 0.01):
         super().__init__(spark, output)
         self.share = share
-        schema = "hour_s BIGINT, hour_rows BIGINT, leaders ARRAY<STRUCT<item: STRING, count: BIGINT>>"
+        self._n_tracked = F.lit(math.ceil(40 / share))
+        self.interval = interval_start("ts", HOUR_S)
+        self.sketch = F.call_function("approx_top_k_accumulate", F.col("word"), self._n_tracked)
+        [(_, sketch_type)] = spark.sql("SELECT '' AS word").agg(self.sketch).dtypes
+        schema = f"hour_s BIGINT, n_rows BIGINT, sketch {sketch_type}"
         self.summaries = TimeKeyedTable(self.output / "summaries", schema, ["hour_s"], block_s=24 * HOUR_S)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        n_listed, n_tracked = math.ceil(2 / self.share), math.ceil(40 / self.share)
-        leaders = F.call_function("approx_top_k", F.col("word"), F.lit(n_listed), F.lit(n_tracked))
-        return (
-            timed_words(stream)
-            .groupBy(interval_start("ts", HOUR_S).alias("hour_s"))
-            .agg(F.count("*").alias("hour_rows"), leaders.alias("leaders"))
-        )
+    def merged(self, sketches: Column) -> Column:
+        return F.call_function("approx_top_k_combine", sketches, self._n_tracked)
 
     def result(self) -> DataFrame:
-        listed = self.summaries.read().select("hour_s", "hour_rows", F.inline("leaders").alias("word", "approx_cnt"))
+        leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / self.share)))
+        listed = self.summaries.read().select(
+            "hour_s", F.col("n_rows").alias("hour_rows"), F.inline(leaders).alias("word", "approx_cnt")
+        )
         heavy = listed.where(F.col("approx_cnt") >= F.col("hour_rows") * (0.75 * self.share))
         return heavy.select("hour_s", "word", "hour_rows", "approx_cnt")

@@ -5,6 +5,8 @@ instead scan each batch in balanced blocks, seeded with a little stored state, s
 nor a busy feed or word matter.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,54 +21,71 @@ from wordtide.operators.trailing import DEFAULT_LENGTH_S, counts_on_arrival, wor
 from wordtide.session import cached
 from wordtide.sinks.batch_log import BatchLog
 from wordtide.sinks.keyed import DEFAULT_BLOCK_S, KeyedTable, TimeKeyedTable
+from wordtide.sinks.layered import LayeredTable
+from wordtide.sinks.versioned import VersionedTable
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.storage import checkpointed_for_now
 from wordtide.streaming.job import StreamJob
 
 
-def _checked_seq_range(rows: DataFrame, state: KeyedTable) -> dict[str, int]:
+def _checked_seq_range(rows: DataFrame, state: VersionedTable) -> dict[str, int]:
     """The batch's first and last seq, or nothing if it is empty. A batch that goes back in seq is an error."""
     first, last = rows.agg(F.min("seq"), F.max("seq")).first()
     if first is None:
         return {}
-    reached = state.versions.notes.get("last_seq")
+    reached = state.notes.get("last_seq")
     if reached is not None and first <= reached:
         raise ValueError(f"rows must arrive in seq order, but {first} came after {reached}")
     return {"first_seq": first, "last_seq": last}
 
 
-class LatenessCountsJob(StreamJob):
-    """Keeps `window_counts` and sets aside in `too_late` each row over `wait_s` behind the newest before it."""
+class PunctualRowsJob(StreamJob):
+    """A sliding-window job that sets aside in `too_late` each row over `wait_s` behind the newest before it."""
 
     input_table = "word_events"
+    state: VersionedTable
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        window: SlidingWindow = SlidingWindow(),
-        wait_s: int = DEFAULT_WAIT_S,
-        block_s: int = DEFAULT_BLOCK_S,
-    ):
+    def __init__(self, spark: SparkSession, output: str, window: SlidingWindow, wait_s: int):
         super().__init__(spark, output)
         self.window = window
         self.wait_s = wait_s
         self.too_late = BatchLog(self.output / "too_late", f"{SCHEMAS['word_events']}, late_us BIGINT")
-        schema = "window_end_s BIGINT, word STRING, cnt BIGINT"
-        self.counts = TimeKeyedTable(self.output / "window_counts", schema, ["window_end_s", "word"], block_s)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_words(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.counts.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.counts)):
+        if self.state.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.state)):
             return
-        before_us = self.counts.versions.notes.get("newest_us")
+        before_us = self.state.notes.get("newest_us")
         self.too_late.append(with_lateness(batch, before_us).where(F.col("late_us") > self.wait_s * MICROS), batch_id)
         in_time = batch.join(self.too_late.read(batch_id), "seq", "left_anti")
         newest_us = batch.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(before_us))).first()[0]
-        counts = window_counts(pane_counts(in_time, self.window), self.window)
-        self.counts.add(counts, batch_id, {**seq_range, "newest_us": newest_us})
+        self.take(in_time, batch_id, {**seq_range, "newest_us": newest_us})
+
+    @abstractmethod
+    def take(self, rows: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
+        """Take the rows that came in time. The last step must be to update `state`, with these `notes`."""
+
+
+class LatenessCountsJob(PunctualRowsJob):
+    """Keeps `window_counts` and sets aside in `too_late` each row over `wait_s` behind the newest before it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window: SlidingWindow = SlidingWindow(),
+        wait_s: int = DEFAULT_WAIT_S,
+        block_s: int = DEFAULT_BLOCK_S,
+    ):
+        super().__init__(spark, output, window, wait_s)
+        schema = "window_end_s BIGINT, word STRING, cnt BIGINT"
+        self.counts = TimeKeyedTable(self.output / "window_counts", schema, ["window_end_s", "word"], block_s)
+        self.state = self.counts.versions
+
+    def take(self, rows: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
+        self.counts.add(window_counts(pane_counts(rows, self.window), self.window), batch_id, notes)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -94,7 +113,7 @@ class CountWindowsJob(StreamJob):
         return stream.select("feed", "seq", "word").dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.tails.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.tails)):
+        if self.tails.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.tails.versions)):
             return
         # A feed's first kept row stands for all rows before it, so a running sum continues the positions.
         kept = top_rows(self.tails.near(batch), ["feed"], ["seq"], self.size).select(
@@ -127,24 +146,27 @@ class TrailingCountsJob(StreamJob):
         self.length_s = length_s
         self.wait_s = wait_s
         self.answers = BatchLog(self.output / "answers", "seq BIGINT, word STRING, cnt BIGINT")
-        self.recent = KeyedTable(self.output / "recent_rows", "word STRING, seq BIGINT, at_us BIGINT", ["word"])
+        schema = "word STRING, seq BIGINT, at_us BIGINT"
+        self.recent = LayeredTable(self.output / "recent_rows", schema, ["word"], self._in_reach)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return word_instants(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.recent.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.recent)):
+        if self.recent.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.recent.versions)):
             return
         behind_us = F.col("newest_us") - F.col("at_us")
-        blocked = with_blocks(batch.unionByName(self.recent.near(batch)), ["word"], ["seq"])
+        blocked = with_blocks(batch.unionByName(self.recent.read(batch)), ["word"], ["seq"])
         scanned = running_in_blocks(blocked, ["word"], ["seq"], maxima={"newest_us": F.col("at_us")})
         with checkpointed_for_now(scanned.where(behind_us <= self.wait_s * MICROS).drop("newest_us")) as kept:
-            answers = counts_on_arrival(kept, self.length_s).where(F.col("seq") >= seq_range["first_seq"])
-            self.answers.append(answers, batch_id)
-            newest = kept.groupBy("word").agg(F.max("at_us").alias("newest_us"))
-            in_reach = lookup(kept, newest, ["word"], ["seq"]).where(behind_us < (self.wait_s + self.length_s) * MICROS)
-            # `kept` already holds every stored row of the partitions that the batch touches.
-            self.recent.merge(in_reach, lambda _, complete: complete, batch_id, seq_range)
+            is_new = F.col("seq") >= seq_range["first_seq"]
+            self.answers.append(counts_on_arrival(kept, self.length_s).where(is_new), batch_id)
+            self.recent.append(self._in_reach(kept.where(is_new), ["word"]), batch_id, seq_range)
 
     def result(self) -> DataFrame:
         return self.answers.read()
+
+    def _in_reach(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        newest = rows.groupBy(keys).agg(F.max("at_us").alias("newest_us"))
+        behind_us = F.col("newest_us") - F.col("at_us")
+        return lookup(rows, newest, keys, ["seq"]).where(behind_us < (self.wait_s + self.length_s) * MICROS)
