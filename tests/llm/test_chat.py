@@ -14,6 +14,7 @@ from wordtide.llm import queries
 from wordtide.llm.chat import ChatTemplate, assemble_turns, format_conversations
 
 TRICKY = st.lists(st.sampled_from(["<", "|", "\\", "n", "\n", "é", "🙂", "<|im_end|>", "<|im_start|>"])).map("".join)
+ROLES = st.just("assistant") | TRICKY
 TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
@@ -40,7 +41,7 @@ def test_a_worked_example():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(st.tuples(st.just("assistant") | TRICKY, TRICKY), min_size=1, max_size=4), min_size=1, max_size=3))
+@given(st.lists(st.lists(st.tuples(ROLES, TRICKY), min_size=1, max_size=4), min_size=1, max_size=3))
 def test_no_role_or_text_can_forge_a_turn_or_move_the_mask(conversations):
     template = ChatTemplate()
     for turns, result in zip(conversations, assemble_turns(pa.array(conversations, TURNS), template).to_pylist()):
@@ -58,7 +59,7 @@ def test_markers_that_escaping_cannot_protect_are_refused():
 
 def test_odd_rows_and_a_huge_conversation_are_digested_whole(spark):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
-    rows += [(2, None, None, None), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, -1, "tool\n", "")]
+    rows += [(2, None, None, None), (2, 0, "user", "b"), *[(2, 0, "user", "a")] * 2, (2, -1, "tool\n", "")]
     rows += [(None, 0, "assistant", "nobody's"), (3, 0, "user", "unanswered")]
     rows += [(4, turn, ("user", "assistant")[turn % 2], f"<|{turn}") for turn in range(-1500, 2500)]
     turns = with_clashes(frame(spark, rows[::-1], queries.CONVERSATIONS_SCHEMA))

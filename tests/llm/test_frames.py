@@ -16,7 +16,8 @@ def test_the_key_filter_lets_few_other_rows_through(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_removing_keys_is_exact_even_with_a_crowded_filter(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_KEY_FILTER_WORDS", 1)
-    assert rows_of(frames.without_keys(spark.range(60), F.col("id"), spark.range(50))) == [(at,) for at in range(50, 60)]
+    remaining = frames.without_keys(spark.range(60), F.col("id"), spark.range(50))
+    assert rows_of(remaining) == [(at,) for at in range(50, 60)]
 
 
 def test_samples_are_bounded_per_group_and_ignore_partitioning(spark):

@@ -1,6 +1,7 @@
 """The join finds exactly the links that comparing all pairs finds, however its work is divided."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -26,7 +27,7 @@ def awkward_texts():
     texts = [edited(original, seed, seed % 7) for seed in range(120)]
     texts += [" ".join(story[start : start + 50]) for start in range(0, 150, 4)]
     texts += [" ".join(draw.choices("abcd", k=draw.randrange(1, 25))) for _ in range(200)]
-    texts += [" ".join(f"w{size}-{at}" for at in range(n + 1)) for size in (5, 50) for n in (size, size * 4 // 5, size * 3 // 5)]
+    texts += [" ".join(f"w{unit}-{at}" for at in range(n * unit + 1)) for unit in (1, 10) for n in (5, 4, 3)]
     texts += [*ODD_TEXTS[:-1], original + " " + prose(12, 300)]
     draw.shuffle(texts)
     return dict(enumerate(texts, start=-20))
@@ -40,7 +41,9 @@ def awkward(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAÉé\0 \n", max_size=30) | st.text("ab ", max_size=40), min_size=1, max_size=4), st.integers(1, 4))
+@given(
+    st.lists(st.text("aAÉé\0 \n", max_size=30) | st.text("ab ", max_size=40), min_size=1, max_size=4), st.integers(1, 4)
+)
 def test_shingle_hashes_stand_for_word_sequences(texts, width):
     found, expected = ShingleSets(pa.array(texts), width), [brute_force.shingles(text, width) for text in texts]
     sets = [set(found.values[start:end]) for start, end in zip(found.offsets, found.offsets[1:])]
@@ -60,13 +63,15 @@ def test_links_are_those_of_all_pairs(awkward, division):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_components_and_classes_are_those_of_all_pairs(awkward):
+def test_components_classes_and_link_counts_are_those_of_all_pairs(awkward):
     docs, sets = awkward
-    roots = brute_force.components(sets, brute_force.links(sets, THRESHOLD))
+    links = brute_force.links(sets, THRESHOLD)
+    roots, n_links = brute_force.components(sets, links), Counter(end for link in links for end in link[:2])
     join = JaccardJoin(docs, WIDTH, THRESHOLD, boundary=11, block_size=2)
     assert rows_of(join.components()) == [(doc_id, len(own), roots[doc_id]) for doc_id, own in sets.items()]
     classes = brute_force.components(sets, brute_force.links(sets, 1))
-    assert rows_of(join.members().drop("n_shingles")) == list(classes.items())
+    counted = join.link_counts().select("doc_id", "class_id", "n_links")
+    assert rows_of(counted) == [(doc_id, classes[doc_id], n_links[doc_id]) for doc_id in sets]
 
 
 def test_odd_rows_lose_only_their_near_copies_and_keep_their_columns(spark, odd_docs, no_docs):
@@ -82,7 +87,8 @@ def test_subsets_are_chosen_where_they_avoid_long_lists_and_not_for_near_copies(
     draw = random.Random(0)
     unrelated = [(at, 20, sorted(draw.sample(range(1000), 5)), 20, 10_000) for at in range(50)]
     near_copies = [(at, 40, list(range(9)), 40, 9 * 2000) for at in range(2001)]
-    prefixed = frame(spark, unrelated + near_copies, "id long, size long, tokens array<long>, reach long, list_work long")
+    schema = "id long, size long, tokens array<long>, reach long, list_work long"
+    prefixed = frame(spark, unrelated + near_copies, schema)
     assert cheapest_boundary(prefixed, 2) == 20
 
 
@@ -90,7 +96,8 @@ def test_subsets_are_chosen_where_they_avoid_long_lists_and_not_for_near_copies(
 def test_chains_and_stars_are_contracted_across_tasks(spark):
     draw = random.Random(0)
     chain = draw.sample(range(-100, 100), 200)
-    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 1000)), (2000, 2001), (2001, 2000), (3000, 3000)]
+    edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 1000))]
+    edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
     draw.shuffle(edges)
     found = connected_components(checkpointed(frame(spark, edges, "a long, b long")), links_per_task=120)
     assert dict(rows_of(found)) == brute_force.components({node for edge in edges for node in edge}, edges)

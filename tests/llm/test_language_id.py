@@ -31,7 +31,8 @@ def test_a_text_scores_the_sum_over_all_segmentations_of_its_words(vocabulary):
         np.logaddexp.reduce([log_probs[list(cut)].sum(axis=0) for cut in segmentations(vocabulary, word)])
         for word in ("then", "été", "then")
     )
-    assert model.log_likelihoods(pa.array(["Then, 12 ÉTÉ-then!", ""])) == pytest.approx(np.stack([expected, np.zeros(10)]))
+    found = model.log_likelihoods(pa.array(["Then, 12 ÉTÉ-then!", ""]))
+    assert found == pytest.approx(np.stack([expected, np.zeros(10)]))
 
 
 def test_the_whole_text_decides_and_ties_go_to_the_first_language(model, vocabulary):

@@ -2,7 +2,6 @@
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, edited, frame, prose
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.sources.tables import read_table
@@ -23,7 +22,8 @@ def test_each_planted_document_goes_at_its_own_stage(spark, medium_data):
     clean = prose(0, 300)
     toxic = prose(1) + " stupid " + prose(2, 9) + " idiot, worthless trash."
     texts = [clean, "### ".join(clean.split()), toxic, clean.replace(" ", "  "), edited(clean, 0, 3)]
-    planted = frame(spark, [(10**9 + at, text, "en", "test", len(text)) for at, text in enumerate(texts)], SCHEMAS["documents"])
+    rows = [(10**9 + at, text, "en", "test", len(text)) for at, text in enumerate(texts)]
+    planted = frame(spark, rows, SCHEMAS["documents"])
     ids = ids_after_each_stage(spark, read_table(spark, medium_data, "documents").union(planted), medium_data)
     left = [[doc_id - 10**9 for doc_id in kept if doc_id >= 10**9] for kept in ids.values()]
     assert left == [[0, 2, 3, 4], [0, 3, 4], [0, 4], [0], [0]]

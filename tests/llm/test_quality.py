@@ -17,7 +17,8 @@ BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 def junk(seed):
     """Prose that is deliberately corrupted for the tests, in one of three ways."""
     words = prose(seed).split()
-    return ["### ".join(words), "!! ".join(words).upper(), " | ".join(word for word in words if len(word) > 5)][seed % 3]
+    long_words = [word for word in words if len(word) > 5]
+    return ["### ".join(words), "!! ".join(words).upper(), " | ".join(long_words)][seed % 3]
 
 
 def test_statistics_match_brute_force_without_python(spark, odd_docs):
@@ -52,7 +53,8 @@ def test_one_vote_against_is_outweighed_but_junk_and_base_failures_go(spark):
 def test_odd_rows_are_judged_by_their_own_text_whatever_their_id(spark, odd_docs, no_docs):
     kept = drop_low_quality(odd_docs.union(with_clashes(frame(spark, [(None, junk(0)), (4, junk(1))]))))
     assert kept.columns == odd_docs.columns
-    assert rows_of(kept.select("doc_id", "text")) == in_order(row for row in odd_rows() if (row[1] or "").count(" ") > 50)
+    expected = [(doc_id, text) for doc_id, text in odd_rows() if (text or "").count(" ") > 50]
+    assert rows_of(kept.select("doc_id", "text")) == in_order(expected)
     assert rows_of(drop_low_quality(no_docs)) == []
 
 

@@ -34,7 +34,8 @@ def test_the_curve_visits_every_cell_once_by_unit_steps(n_dimensions, bits):
 
 def test_the_query_balances_bytes_along_the_curve(spark, small_data):
     rows = rows_of(queries.document_shards(spark, small_data).select("shard", "slot", "curve_index", "doc_id", "size"))
-    assert sorted(row[3:] for row in rows) == sorted(sql_rows(small_data, "SELECT doc_id, strlen(text) + 1 FROM documents"))
+    sizes = sql_rows(small_data, "SELECT doc_id, strlen(text) + 1 FROM documents")
+    assert sorted(row[3:] for row in rows) == sorted(sizes)
     assert [row[2] for row in rows] == sorted(row[2] for row in rows)
     totals = [sum(size for *_, size in members) for members in shards_of(rows).values()]
     assert len(totals) == 8
@@ -43,7 +44,9 @@ def test_the_query_balances_bytes_along_the_curve(spark, small_data):
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     grid = spark.range(4096).select(
-        F.col("id").alias("doc_id"), (F.col("id") % 64).alias("x"), F.format_string("site%02d", F.expr("id div 64")).alias("y")
+        F.col("id").alias("doc_id"),
+        (F.col("id") % 64).alias("x"),
+        F.format_string("site%02d", F.expr("id div 64")).alias("y"),
     )
     manifest = write_shards(hilbert_shards(grid, ["x", "y"], 16), str(tmp_path / "shards"), ["x", "y"], 4).collect()
     assert sum(file.n_rows for file in manifest) == 4096

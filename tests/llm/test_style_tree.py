@@ -15,6 +15,7 @@ from wordtide.llm.page_pruning import Page
 from wordtide.llm.style_tree import MAX_BROADCAST_NODES, extract_main_text, style_trees
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <h1> <article> <main> <td> <li> <nav> <form> <a/href> < > ' = &# x".split()
 NOTICE = "By reading this you agree to very many terms. " * 20
 
 
@@ -48,9 +49,18 @@ def unmarked_page(seed):
         ("<p>a <span hidden>b <span>c</span></span><button>d</button><svg/>e <a href=x>f</a></p>", "a e f"),
         ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;</p><p>cut <a hre", "�A\ncut"),
         ("<nav>menu</nav><article></article><div>unrelated</div>", ""),
-        ("<form><div class=sidebar-layout><h1>Title</h1><p>All of the text</p><form>Search</form></div>", "Title\nAll of the text"),
-        ("<div><h1>Title</h1><div class=a><p>The story itself</p></div><div class=b><p>Also</p></div></div>", "Title\nThe story itself"),
-        ("<main><section><p>One part</p></section><section><p>Two</p></section></main><p>Outside it all", "One part\nTwo"),
+        (
+            "<form><div class=sidebar-layout><h1>Title</h1><p>All of the text</p><form>Search</form></div>",
+            "Title\nAll of the text",
+        ),
+        (
+            "<div><h1>Title</h1><div class=a><p>The story itself</p></div><div class=b><p>Also</p></div></div>",
+            "Title\nThe story itself",
+        ),
+        (
+            "<main><section><p>One part</p></section><section><p>Two</p></section></main><p>Outside it all",
+            "One part\nTwo",
+        ),
         ("<div>" * 3000 + "deep", "deep"),
     ],
 )
@@ -61,7 +71,8 @@ def test_single_pages(html, text):
 def test_marked_furniture_goes_even_if_it_outweighs_the_article():
     html = f"""
         <header><h1>Site</h1></header><div id=cookieBar>{NOTICE}</div><div role=navigation>Home</div>
-        <main><article class="post tag-social"><header><h1>Title</h1></header><p>Short.</p><div class="ad-slot">Buy</div>
+        <main><article class="post tag-social"><header><h1>Title</h1></header>
+            <p>Short.</p><div class="ad-slot">Buy</div>
             <ul><li><a href=a>Other story</a><li><a href=b>And another</a></ul><blockquote>Quote</blockquote>
             <footer>Filed under</footer></article>
         <section class=comments><article><p>{NOTICE}</p></article></section></main><aside>{NOTICE}</aside>"""
@@ -69,7 +80,7 @@ def test_marked_furniture_goes_even_if_it_outweighs_the_article():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <article> <main> <td> <li> <nav> <form> <a/href> < > ' = &# x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_tidy_lines(tokens):
     text = alone("".join(tokens))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -81,8 +92,8 @@ def test_entropy_removes_an_unmarked_template_and_odd_pages_do_no_harm(spark, ma
     cases = [(at, f"https://News.example/{at}", *unmarked_page(at)) for at in range(6)]
     assert "very many terms" in alone(cases[0][2])
     long = sentence(1, 30_000)
-    cases += [(7, f"https://mirror.example/{at}", "<p>The same everywhere</p>", "The same everywhere") for at in range(9)]
-    cases += [cases[0], (8, None, None, ""), (9, "no address", "", ""), (None, "http://long.example", f"<p>{long}", long)]
+    cases += [(7, f"https://mirror.example/{at}", "<p>Always the same</p>", "Always the same") for at in range(9)]
+    cases += [cases[0], (8, None, None, ""), (9, "no address", "", ""), (None, "http://b.example", f"<p>{long}", long)]
     pages = with_clashes(frame(spark, [case[:3] for case in cases], PAGES))
     extracted = extract_main_text(pages, max_broadcast_nodes=max_broadcast_nodes)
     assert rows_of(extracted.select("page_id", "url", "html", "text")) == in_order(cases)

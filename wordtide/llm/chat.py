@@ -99,7 +99,10 @@ def format_conversations(
         )
         .withColumn("part", quotient(bytes_before, max_part_bytes))
         .groupBy("conv_id", "section", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"), F.sum(n_bytes).alias("size"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
+            F.sum(n_bytes).alias("size"),
+        )
         .withColumn("assembled", assemble("size", "turns"))
         .select("conv_id", "section", "part", F.size("turns").alias("n_turns"), "assembled.*")
     )
@@ -115,7 +118,8 @@ def assemble_turns(conversations: pa.Array, template: ChatTemplate) -> pa.Array:
     turns = conversations.flatten()
     first_turns = offsets_of(pc.list_value_length(conversations).to_numpy())
     start, line_break, end = (pa.repeat(fixed, len(turns)) for fixed in (template.start, "\n", f"{template.end}\n"))
-    segments = [start, template.escape_roles(turns.field("role")), line_break, template.escape(turns.field("text")), end]
+    roles, contents = template.escape_roles(turns.field("role")), template.escape(turns.field("text"))
+    segments = [start, roles, line_break, contents, end]
     width = len(segments)
 
     n_bytes = np.column_stack([pc.binary_length(segment).to_numpy() for segment in segments])

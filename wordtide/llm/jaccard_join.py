@@ -82,6 +82,14 @@ class JaccardJoin:
         apart = self._postings.withColumn("group", F.col("id"))
         return self._verified(self._scan(apart, stored(mixed_buckets(apart))))
 
+    def link_counts(self) -> DataFrame:
+        """The `members` with `n_links`: how many other rows each links with, its own copies included."""
+        links, sizes = stored(self.links().select("a", "b")), self._classes.select(F.col("id").alias("b"), "n_rows")
+        linked = lookup(links.union(links.select("b", "a")), sizes, ["b"], ["a"], "inner").select("a", "n_rows")
+        counts = linked.union(sizes.select("b", F.col("n_rows") - 1)).groupBy(F.col("a").alias("class_id"))
+        totals = stored(counts.agg(F.sum("n_rows").alias("n_links")).where(F.col("n_links") > 0))
+        return lookup(stored(self.members()), totals, ["class_id"], ["doc_id"]).fillna({"n_links": 0})
+
     def components(self) -> DataFrame:
         """For every row: `doc_id`, `n_shingles` and `component_id`, the least id that it reaches by links.
 
@@ -155,7 +163,8 @@ class JaccardJoin:
         return (
             with_sets.withColumn("n_shared", n_shared)
             .where(may_link(self._threshold, size_a, size_b, F.col("n_shared")))
-            .select("a", "b", "n_shared", (F.col("n_shared") / (size_a + size_b - F.col("n_shared"))).alias("similarity"))
+            .withColumn("similarity", F.col("n_shared") / (size_a + size_b - F.col("n_shared")))
+            .select("a", "b", "n_shared", "similarity")
         )
 
     def _label_documents(self, classes: DataFrame, name: str) -> DataFrame:

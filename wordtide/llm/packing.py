@@ -91,7 +91,7 @@ def pack_items(items: DataFrame, capacity: int, identity: list[str], length: str
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """The `ids` of each `sequence_id`, from pieces that carry theirs, with the `doc_ids` and `offsets` of its pieces."""
+    """From pieces that carry their `ids`: those of each `sequence_id`, and its pieces' `doc_ids` and `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

@@ -38,7 +38,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*[1-9]\d{7,};?|(&#)0+(?=\d)")
 
@@ -157,8 +157,9 @@ def _label_and_cue(tag: str, attributes: str) -> tuple[str, int]:
     if attributes:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = _CATEGORY_CLASS.sub("", " ".join(values[name] for name in ("class", "id", "role") if name in values))
-        label, words = re.sub(r"\d+", "", f"{tag} {names}").strip(), [word.lower() for word in _NAME_WORD.findall(names)]
-        if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
+        label = re.sub(r"\d+", "", f"{tag} {names}").strip()
+        words = [word.lower() for word in _NAME_WORD.findall(names)]
+        if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
             return label, FURNITURE
         if values.get("role") == "main":
             return label, CONTENT

@@ -83,7 +83,7 @@ class LabelModel:
         model = cls(0.5, (_PRIOR_ACCURACY,) * n_rules)
         for _ in range(_MAX_ITERATIONS):
             previous, model = model, model._refitted(patterns)
-            if math.dist((model.good_share, *model.accuracies), (previous.good_share, *previous.accuracies)) < _TOLERANCE:
+            if math.dist(model.accuracies, previous.accuracies) < _TOLERANCE:
                 break
         return model
 

@@ -155,9 +155,10 @@ def formatted_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate())
 
     sections = turns.groupBy("conv_id").agg((F.min(section_of("turn")) != F.max(section_of("turn"))).alias("is_long"))
     long, short = split_by_keys(turns, F.col("conv_id"), stored(sections.where("is_long").select("conv_id")))
+    regrouped = format_conversations(long, template).repartition("conv_id")
     first, second = (
         parts.sortWithinPartitions("conv_id", "section", "part").mapInArrow(digest, from_arrow_schema(_DIGESTS))
-        for parts in (format_conversations(short, template), format_conversations(long, template).repartition("conv_id"))
+        for parts in (format_conversations(short, template), regrouped)
     )
     return first.union(second)
 

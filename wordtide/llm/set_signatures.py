@@ -131,7 +131,8 @@ def scan_buckets(
     n_other_blocks = F.ceil((F.col("n_postings") - F.col("n_main")) / block_size)
     n_main_blocks = F.ceil(F.col("n_main") / block_size)
     is_main = F.col("group") == F.col("main")
-    block = F.when(is_main, n_other_blocks + hash_bucket(n_main_blocks, "id")).otherwise(hash_bucket(n_other_blocks, "id"))
+    main_block = n_other_blocks + hash_bucket(n_main_blocks, "id")
+    block = F.when(is_main, main_block).otherwise(hash_bucket(n_other_blocks, "id"))
     n_opposite = F.when(is_main, n_other_blocks).otherwise(n_other_blocks + n_main_blocks)
     member = F.struct("block", "id", "group", "size", "reach", "probes", "parity")
 

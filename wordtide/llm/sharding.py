@@ -37,7 +37,7 @@ def hilbert_shards(
     empty table stays empty. `rows` is read several times, so it should be a scan or be checkpointed.
     """
     if n_shards < 1 or not dimensions or not 1 <= bits <= min(_MAX_BITS_PER_DIMENSION, _INDEX_BITS // len(dimensions)):
-        raise ValueError(f"need a shard, a dimension, 1 to {_MAX_BITS_PER_DIMENSION} bits each and {_INDEX_BITS} in all")
+        raise ValueError(f"need shards, and dimensions of 1 to {_MAX_BITS_PER_DIMENSION} bits, {_INDEX_BITS} in all")
     coordinates = [_coordinate(rows, name) for name in dimensions]
     cuts = _cell_starts(rows, coordinates, 1 << bits)
 
@@ -101,7 +101,8 @@ def _coordinate(rows: DataFrame, name: str) -> Column:
     elif not isinstance(data_type, (NumericType, BooleanType)):
         label = F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
         return F.struct(lowest.alias("number"), label.alias("label"))
-    return F.struct(F.nanvl(F.coalesce(column.cast("double"), lowest), lowest).alias("number"), F.lit("").alias("label"))
+    number = F.nanvl(F.coalesce(column.cast("double"), lowest), lowest)
+    return F.struct(number.alias("number"), F.lit("").alias("label"))
 
 
 def _cell_starts(rows: DataFrame, coordinates: Sequence[Column], n_cells: int) -> list[pa.Table]:

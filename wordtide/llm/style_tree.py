@@ -67,7 +67,8 @@ def extract_main_text(
         .agg(F.sort_array(F.collect_list(F.struct(*trees.columns))).alias("nodes"))
     )
     extract = sliced_udf(with_own_nodes, "string")
-    return unboxed(sites.join(stored(own_nodes), "page", "left").withColumn("text", extract(markup, "host", "nodes")), "text")
+    informed = sites.join(stored(own_nodes), "page", "left")
+    return unboxed(informed.withColumn("text", extract(markup, "host", "nodes")), "text")
 
 
 def style_trees(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -82,7 +83,8 @@ def _observe(pages: DataFrame, url: str, html: str) -> DataFrame:
         return list_array(struct_array(node=node, feature=feature, n_chars=n_chars), offsets_of(list(map(len, lists))))
 
     observations = sliced_udf(observe, "array<struct<node: long, feature: long, n_chars: long>>")
-    return pages.select(_page_key(url, html).alias("page"), observations(whole_text(html), _host(url)).alias("observations"))
+    seen = observations(whole_text(html), _host(url))
+    return pages.select(_page_key(url, html).alias("page"), seen.alias("observations"))
 
 
 def _merge(observed: DataFrame) -> DataFrame:
