@@ -189,7 +189,8 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 "marks": F.regexp_replace("text", r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
             }
         )
-        .withColumns({"windows": _sorted_windows(words), "vocabulary": F.array_distinct(words)})
+        .withColumns({"hashed": _hashed_windows(words), "vocabulary": F.array_distinct(words)})
+        .withColumn("windows", _windows_that_hash_alike(words, F.col("hashed")))
         .withColumn("repeats", _repeated_starts(F.col("windows")))
         .select(
             "doc_id",
@@ -199,12 +200,28 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window of three words with its `start`, ordered so that equal ones are neighbours."""
-    n_windows = F.greatest(F.size(words) - 2, F.lit(0))
-    shifted = [F.slice(words, place, n_windows).alias(f"word{place}") for place in (1, 2, 3)]
-    starts = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows)
-    return F.sort_array(F.arrays_zip(*shifted, starts.alias("start")))
+def _hashed_windows(words: Column) -> Column:
+    """A sorted number per window of three words: its hash in the upper half, and its start in the lower."""
+
+    def number(word: Column, start: Column) -> Column:
+        hashed = F.hash(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), number))
+
+
+def _windows_that_hash_alike(words: Column, hashed: Column) -> Column:
+    """The few windows that may repeat, with their words and `start`, ordered so that equal ones are neighbours."""
+
+    def has_neighbour_alike(number: Column, at: Column) -> Column:
+        before, after = (F.shiftright(number.bitwiseXOR(F.get(hashed, at + step)), 32) == 0 for step in (-1, 1))
+        return before | after
+
+    def window(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(*[F.get(words, start + at).alias(f"word{at + 1}") for at in range(3)], start.alias("start"))
+
+    return F.sort_array(F.transform(F.filter(hashed, has_neighbour_alike), window))
 
 
 def _repeated_starts(windows: Column) -> Column:
