@@ -61,6 +61,9 @@ def unmarked_page(seed):
             "<main><section><p>One part</p></section><section><p>Two</p></section></main><p>Outside it all",
             "One part\nTwo",
         ),
+        ("<table><tr><td>Aside<td><h1>Title</h1><p>The story itself<td><p>Offer</table>", "Title\nThe story itself"),
+        ("<div><header class=post-header><h1>Title</h1></header><p>The story itself</div>", "Title\nThe story itself"),
+        ("<article><p>The story itself</p><div><h3>2 Comments</h3><p>First</div></article>", "The story itself"),
         ("<div>" * 3000 + "deep", "deep"),
     ],
 )
@@ -101,6 +104,13 @@ def test_entropy_removes_an_unmarked_template_and_odd_pages_do_no_harm(spark, ma
     assert found == expected
 
 
+def test_near_copies_do_not_make_their_own_text_look_like_template(spark):
+    quoted = [f"<p>{sentence(seed)}<blockquote>{sentence(99)}</blockquote>" for seed in (0, 1)]
+    htmls = [*quoted, *(f"<p>{sentence(seed)}" for seed in range(2, 10))]
+    extracted = extract_main_text(frame(spark, [(0, "http://a.example", html) for html in htmls], PAGES))
+    assert sum(text.endswith(sentence(99)) for (text,) in rows_of(extracted.select("text"))) == 2
+
+
 def test_importance_is_the_entropy_over_the_pages_of_a_site(spark):
     htmls = ["<h2>aa</h2><p>one", "<h2>aa</h2><p>two", "<h2>bb</h2><p>six", "<h2>bb</h2><p>ten<ul></ul>"]
     trees = style_trees(frame(spark, [(0, "http://a.example", html) for html in htmls], PAGES))

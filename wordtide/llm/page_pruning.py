@@ -17,6 +17,11 @@ _CONTENT_WEIGHT = 0.9
 _ARTICLE_PRIOR, _NEUTRAL_PRIOR = 1.0, 0.5
 _MENU_LINK_SHARE = 0.7
 _MAX_STAMP_CHARS = 200
+# Captions that announce a box of furniture.
+_BOX_CAPTION = re.compile(
+    r"(?i)\W*(\d+ )?((reader |user )?comments?|replies|leave a \w+|advertisement|sponsored|share this( \w+)?"
+    r"|related( articles| posts| stories)?|most (read|popular))[\W\d]*"
+)
 _DIGITS = re.compile(r"\d+")
 
 
@@ -29,6 +34,9 @@ class NodeStatistics(NamedTuple):
     mean_chars: float
 
 
+_UNSHARED = NodeStatistics(1, 0, 0, 0)
+
+
 class Page:
     """The part of a page that its markup does not mark as furniture: `elements`, parents first, and `blocks`."""
 
@@ -70,10 +78,13 @@ class Page:
     def main_text(self, tree: Mapping[int, NodeStatistics], min_importance: float) -> str:
         """The blocks of the main branch, less its branches of low importance, one per line."""
         importance, mass = {}, {}
+        n_site_pages = tree.get(self.elements[0].node, _UNSHARED).n_pages
         for element in self.elements:
-            n_pages, _, content, n_chars = tree.get(element.node, (1, 0, 0, 0))
+            n_pages, _, content, n_chars = tree.get(element.node, _UNSHARED)
             prior = _ARTICLE_PRIOR if self._in_article[element] else _NEUTRAL_PRIOR
-            importance[element] = (prior + (n_pages - 1) * content) / n_pages
+            # A node on few of the site's pages says little: near copies of one article would agree on it too.
+            evidence = (n_pages - 1) * n_pages / n_site_pages
+            importance[element] = (prior + evidence * content) / (1 + evidence)
             if n_pages > 1:
                 mass[element.node] = n_chars
             else:
@@ -91,13 +102,14 @@ class Page:
     def _noisy_branches(
         self, tree: Mapping[int, NodeStatistics], importance: Mapping[Element, float], min_importance: float
     ) -> set[Element]:
-        """The elements of low composite importance, and the lists of links.
+        """The elements of low composite importance, the lists of links, and the boxes that are captioned as furniture.
 
         Composite importance is that of an element's text and branches, weighted by their size, mixed with
         the entropy of the ways in which the site's pages lay the element out.
         """
         totals = {e: [e.n_chars, e.n_chars * importance[e], e.n_link_chars, e.n_links] for e in self.elements}
-        noisy = set()
+        first_blocks = {element.parent: text for element, text in reversed(self.blocks)}
+        noisy = {box for box, text in first_blocks.items() if _BOX_CAPTION.fullmatch(text)}
         for element in reversed(self.elements[1:]):
             n_chars, weighted, n_link_chars, n_links = totals[element]
             if len(element.child_labels) > 1 and element.node in tree:
@@ -127,8 +139,7 @@ class Page:
 
         weights, division_of = Counter({candidates[0]: 0}), {}
         for element in candidates:
-            is_division = element.tag in DIVISIONS and (element.child_labels or element.label != "div")
-            division = division_of[element] = element if is_division else division_of.get(element.parent, element)
+            division = division_of[element] = element if _divides(element) else division_of.get(element.parent, element)
             plain_share = 1 - element.n_link_chars / max(element.n_chars, element.n_link_chars, 1)
             weights[division] += informative.get(element, 0) * plain_share * mass.pop(element.node, 0)
         core = max(weights, key=weights.get)
@@ -155,3 +166,10 @@ class Page:
             if element.label not in series
         }
         return root, spine, beside
+
+
+def _divides(element: Element) -> bool:
+    """Whether an element sets a part of the page apart. A table cell or bare `div` does only if it holds blocks."""
+    if element.tag == "td" or element.label == "div":
+        return bool(element.child_labels)
+    return element.tag in DIVISIONS

@@ -26,6 +26,7 @@ _FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _CATEGORY_CLASS = re.compile(r"(?<!\S)(?:tag|category|has|no|with)[-_]\S*")
 
 ORDINARY, CONTENT, HEADER, SUSPECT, FURNITURE = range(5)
@@ -167,6 +168,6 @@ def _label_and_cue(tag: str, attributes: str) -> tuple[str, int]:
         return label, FURNITURE
     if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words):
         return label, SUSPECT
-    if tag == "header" or "header" in words:
+    if (tag == "header" or "header" in words) and _ARTICLE_WORDS.isdisjoint(words):
         return label, HEADER
     return label, CONTENT if tag in ("article", "main") else ORDINARY
