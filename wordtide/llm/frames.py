@@ -104,7 +104,7 @@ def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return clear.union(unboxed(spared))
 
 
-def sample_keys(keys: DataFrame, per_group: int) -> DataFrame:
+def sample_keys(keys: DataFrame, per_group: Column | int) -> DataFrame:
     """At most `per_group` distinct rows of (`group`, `key`) from each of a few groups, chosen by hash.
 
     Rows are first thinned to a little over the quota, so no task sees more of a group than that.

@@ -96,9 +96,8 @@ def train_toxicity_model(
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text")).where(F.col("key").isNotNull())
     keys = texts.select("key")
     positives = keys.join(confirmed.select(F.col(key).alias("key")), "key", "left_semi")
-    chosen = sample_keys(positives.withColumn("group", F.lit(True)), max_confirmed).union(
-        sample_keys(keys.withColumn("group", F.lit(False)), max_unlabelled)
-    )
+    both = positives.withColumn("group", F.lit(True)).union(keys.withColumn("group", F.lit(False)))
+    chosen = sample_keys(both, F.when(F.col("group"), max_confirmed).otherwise(max_unlabelled))
     sample = stored(
         texts.join(F.broadcast(stored(chosen)), "key")
         .groupBy(F.col("group").alias("is_confirmed"), "key")
