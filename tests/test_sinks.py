@@ -238,6 +238,7 @@ def test_retried_tasks_and_resumed_loads_add_no_row_twice(spark, monkeypatch):
         raise OSError("made-up failure")
 
     monkeypatch.setattr(database, "ROWS_PER_TRANSACTION", 300)
+    monkeypatch.setitem(database.DIALECTS, "derby", database.DIALECTS["derby"]._replace(max_writers=None))
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     log = WordLog(spark, embedded_database(spark))
     words = [("", 1), ("AA", 2), ("aa", 2), ("aa ", 2), ("hot", 1024), ("it's", 257)]

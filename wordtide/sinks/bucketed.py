@@ -50,11 +50,16 @@ class BucketedTable:
         """
         batches = self.folder / "_batches"
         receipt = batches / str(batch_id)
-        if not receipt.exists():
+        is_replay = receipt.exists()
+        if not is_replay:
             draft = batches.new_child("draft-")
             self._write(rows, draft, self._pieces_by_rows(rows))
             draft.move_to(receipt)
-        self._move_in(receipt)
+        # Registering partitions lists the whole table. A replay cannot tell whether it still has to.
+        if self._move_in(receipt) or is_replay:
+            self.spark.catalog.recoverPartitions(self.name)
+        else:
+            self.spark.catalog.refreshTable(self.name)
 
     def compact(self, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
         """Rewrite the table with one file per bucket, or several of about `file_bytes` in a large partition.
@@ -141,13 +146,14 @@ class BucketedTable:
         # Spark buckets files only when it writes a table. This one is external, so its files stay.
         self.spark.sql(f"DROP TABLE {draft_table}")
 
-    def _move_in(self, batch: Location) -> None:
+    def _move_in(self, batch: Location) -> bool:
+        """Move a batch's files into the table, and tell whether they started a new partition."""
         current = self._generation()
-        known = set(current.names())
-        for partition in batch.names():
+        known, arriving = set(current.names()), batch.names()
+        for partition in arriving:
             if partition in known:
                 for name in (batch / partition).names():
                     (batch / partition / name).move_to(current / partition / name)
             else:
                 (batch / partition).move_to(current / partition)
-        self.spark.catalog.recoverPartitions(self.name)
+        return not known.issuperset(arriving)
