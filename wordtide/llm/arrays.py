@@ -83,7 +83,7 @@ def packed_rows(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         name: binary_array(values[order], offsets * values.itemsize).cast(pa.binary())
         for name, values in columns.items()
     }
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **packed})
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:

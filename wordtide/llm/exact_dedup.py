@@ -98,9 +98,9 @@ def repeat_filter(rows: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callabl
             twice[bits[once[bits] | (counts > 1)]] = True
             once[bits] = True
         folded = np.packbits(twice.reshape(-1, 1 << fold_log2).any(axis=1), bitorder="little")
-        yield pa.record_batch({"bucket": [segment[0].as_py()], "bits": [folded.tobytes()]})
+        yield pa.record_batch({"bucket": pa.repeat(segment[0], 1), "bits": [folded.tobytes()]})
 
-    schema = "bucket long, bits binary"
+    schema = "bucket int, bits binary"
     segments = rows.select(F.xxhash64("digest")).mapInArrow(set_bits, schema).groupBy("bucket")
     merged = segments.applyInArrow(merge, schema).toArrow()
     bitmap = np.zeros((1 << (counted_log2 - segment_log2), 1 << (segment_log2 - fold_log2 - 3)), np.uint8)

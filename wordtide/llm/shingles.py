@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import (
     GOLDEN_GAMMA,
@@ -30,7 +29,7 @@ from wordtide.llm.arrays import (
     unpacked,
 )
 from wordtide.llm.frames import sliced_udf, struct_array
-from wordtide.session import parallelism
+from wordtide.session import shuffle_width
 
 PARITY_WORDS = 16
 _SHINGLES_PER_BUCKET = 2_000_000
@@ -81,11 +80,14 @@ def shingle_set(text: Column, width: int, with_shingles: bool = False) -> Column
     def describe(texts: pa.Array) -> pa.Array:
         sets = ShingleSets(texts, width)
         owner, check = sets.fingerprints().T
-        content = {"shingles": list_array(sets.values, sets.offsets), "parity": sets.parities()} if with_shingles else {}
+        content = {}
+        if with_shingles:
+            content = {"shingles": list_array(sets.values, sets.offsets), "parity": sets.parities()}
         return struct_array(size=sets.sizes, owner=owner, check=check, **content)
 
     fields = "size long, owner long, check long" + (", shingles array<long>, parity binary" if with_shingles else "")
-    return sliced_udf(describe, fields)(text)
+    # The result is repeatable. The mark only keeps the optimizer from copying the call into filters.
+    return sliced_udf(describe, fields).asNondeterministic()(text)
 
 
 def count_unshared(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
@@ -95,7 +97,7 @@ def count_unshared(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
     task. Shingles travel as packed 32-bit codes, whose rare collisions only lower the count. A slice of
     texts sends each shingle once, so even one that is in every text adds little to its bucket.
     """
-    n_buckets = max(-(-n_shingles // _SHINGLES_PER_BUCKET), parallelism(texts.sparkSession))
+    n_buckets = max(-(-n_shingles // _SHINGLES_PER_BUCKET), shuffle_width(texts.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +126,9 @@ def count_unshared(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
         totals = np.bincount(places, unpacked(bucket["values"], np.uint32)).astype(np.int64)
         return pa.table({"owner": numbers, "n_unshared": totals})
 
-    packed = "bucket long, values binary, owners binary"
-    counted = texts.select("text").mapInArrow(deal, packed).groupBy("bucket").applyInArrow(count, packed)
+    packed = "bucket int, values binary, owners binary"
+    dealt = texts.select("text").mapInArrow(deal, packed).repartitionById(n_buckets, "bucket")
+    counted = dealt.groupBy("bucket").applyInArrow(count, packed)
     return counted.groupBy("bucket").applyInArrow(add_up, "owner long, n_unshared long")
 
 
