@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from wordtide.llm.arrays import bytes_of, offsets_of, spaced_words
 
-# Bound the memo to some 150 MB.
-MAX_REMEMBERED_WORDS = 1_000_000
+# Bound the memo to some 60 MB. The frequent words are among the first that a worker meets.
+MAX_REMEMBERED_WORDS = 340_000
 _MAX_REMEMBERED_LENGTH = 32
 _ID_BYTES = 4
 _LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
