@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from wordtide.session import arrange_for_files
 from wordtide.sinks.batch_log import no_rows
-from wordtide.sinks.formats import PARQUET, FileFormat
 from wordtide.storage import Location, Owned
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,7 +24,7 @@ def partition_value(folder_name: str) -> int | None:
 
 
 class VersionedTable:
-    """A table that is changed by writing new folders and then publishing a pointer to them.
+    """A Parquet table that is changed by writing new folders and then publishing a pointer to them.
 
     Each pointer `_versions/<n>.json` names the folder that holds each partition, the last batch taken
     and a few notes of the writer. Nothing changes in place, so an interrupted write leaves the previous
@@ -35,13 +34,10 @@ class VersionedTable:
     once they have aged out; those of earlier runs are only reported, by `unused_folders`.
     """
 
-    def __init__(
-        self, folder: Location, schema: str, partition: str | None = None, file_format: FileFormat = PARQUET
-    ):
+    def __init__(self, folder: Location, schema: str, partition: str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
-        self.file_format = file_format
         self._version = -1
         self._pointer: dict[str, Any] = {"batch_id": -1, "folders": {}, "notes": {}}
         self._pointers = folder / "_versions"
@@ -80,8 +76,8 @@ class VersionedTable:
         spark, paths = self.folder.spark, self.paths(partitions)
         if not paths:
             return no_rows(spark, self.schema)
-        reader = self.file_format.reader(spark.read).schema(self.schema).option("basePath", self.folder.path)
-        return reader.load(paths).select(self.schema.names)
+        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
 
     def replace(
         self,
@@ -93,10 +89,10 @@ class VersionedTable:
         """Make `rows` the content of the table, or only of the given partitions and those that they fall in."""
         rows = rows.to(self.schema)
         if self.partition:
-            writer = self.file_format.writer(arrange_for_files(rows, self.partition)).partitionBy(self.partition)
+            writer = arrange_for_files(rows, self.partition).write.partitionBy(self.partition)
         else:
-            writer = self.file_format.writer(rows)
-        self.publish(writer.save, partitions, batch_id, notes)
+            writer = rows.write
+        self.publish(writer.parquet, partitions, batch_id, notes)
 
     def publish(
         self,
