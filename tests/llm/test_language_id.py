@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.llm.brute_force import segmentations
 from tests.llm.samples import frame, odd_rows, own_columns, prose, with_clashes
-from wordtide.llm import queries
+from wordtide.llm import piece_lattice, queries
 from wordtide.llm.language_id import UNDETERMINED, LanguageModel, train_language_model
 from wordtide.sources.tables import read_table
 
@@ -24,7 +24,9 @@ def model(spark, vocabulary):
     return train_language_model(docs, vocabulary, max_docs_per_language=5, iterations=2)
 
 
-def test_a_text_scores_the_sum_over_all_segmentations_of_its_words(vocabulary):
+@pytest.mark.parametrize("long_word_bytes", [128, 2])
+def test_a_text_scores_the_sum_over_all_segmentations_of_its_words(vocabulary, monkeypatch, long_word_bytes):
+    monkeypatch.setattr(piece_lattice, "_LONG_WORD_BYTES", long_word_bytes)
     log_probs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(vocabulary)), 10).T)
     model = LanguageModel(vocabulary, list("abcdefghij"), np.zeros(10), log_probs)
     expected = sum(

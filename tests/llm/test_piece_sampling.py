@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import in_order, rows_of
 from tests.llm.brute_force import segmentations
 from tests.llm.samples import ODD_TEXTS, frame, odd_rows, own_columns
-from wordtide.llm import queries
+from wordtide.llm import piece_lattice, queries
 from wordtide.llm.arrays import spaced_words
 from wordtide.llm.piece_lattice import DEFAULT_MODEL, PieceLattice, tokenizer_file
 from wordtide.llm.piece_sampling import decode_pieces, decoded_texts, sample_pieces, sampled_ids
@@ -23,6 +23,13 @@ def encode(vocabulary, texts, sharpness=0.3):
     return sampled_ids(vocabulary, pa.array(texts, pa.string()), np.arange(len(texts), dtype=np.uint64), sharpness)
 
 
+@pytest.fixture(params=[128, 2, 0])
+def any_word_may_be_long(request, monkeypatch):
+    """Short words are walked in bulk, partly edge by edge, or wholly so."""
+    monkeypatch.setattr(piece_lattice, "_LONG_WORD_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("any_word_may_be_long")
 def test_the_lattice_sums_and_counts_every_segmentation(vocabulary):
     words, log_probs = [" unbelievable", "añejo", "a\n𠛡b", "   x"], 0.2 * vocabulary.log_probs
     lattice = PieceLattice(vocabulary, pa.array(words))
@@ -48,6 +55,23 @@ def test_splitting_unspaced_text_loses_no_segmentation(vocabulary):
     assert log_likelihood(split) == pytest.approx(log_likelihood(whole))
 
 
+def test_long_runs_of_one_character_take_no_array_step_per_byte(vocabulary, monkeypatch):
+    texts, n_steps, edges_into = [character * 30_000 for character in "a -"], Counter(), PieceLattice._edges_into
+
+    def counted(lattice, nodes):
+        n_steps.update(["forward"])
+        return edges_into(lattice, nodes)
+
+    monkeypatch.setattr(PieceLattice, "_edges_into", counted)
+    ids = encode(vocabulary, texts)
+    assert n_steps.total() < 200
+    assert decoded_texts(vocabulary, ids).cast(pa.string()).to_pylist() == texts
+    assert encode(vocabulary, texts[:1])[0] == ids[0]
+    counts = PieceLattice(vocabulary, pa.array(texts)).expected_counts(vocabulary.log_probs, np.ones(3))
+    assert counts @ vocabulary.lengths == pytest.approx(90_000)
+
+
+@pytest.mark.usefixtures("any_word_may_be_long")
 @pytest.mark.parametrize("sharpness", [0, 0.2])
 def test_segmentations_are_drawn_by_their_probability(vocabulary, sharpness):
     text, n_draws = "the the", 40_000

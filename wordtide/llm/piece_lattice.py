@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from math import exp, log1p
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_SYMBOL = "▁"
 _NONE = -1
 _LONG_WORD_BYTES = 128
+_TAIL_NODES_AT_ONCE = 1 << 13
 
 
 def tokenizer_file(name: str) -> str:
@@ -85,7 +87,7 @@ class PieceVocabulary:
     def split_long(self, words: Words) -> Words:
         """Cut long words, as in unspaced scripts, wherever no piece spans the cut. No segmentation is lost.
 
-        A pass over the lattice takes a step per byte of the longest word, so this keeps it short.
+        The lattice handles short words in bulk, and much faster than long ones.
         """
         data, offsets = bytes_of(words.distinct)
         lengths = np.diff(offsets)
@@ -102,7 +104,8 @@ class PieceLattice:
     """All segmentations of many words. A node stands before each word and after each of its bytes.
 
     The pieces that end at a node are the longest one and its chain of suffixes, so one number per node
-    holds all edges. Every pass moves through all words at once, a byte at a time.
+    holds all edges. Every pass moves through all words at once, a byte at a time. Too few words have more
+    than `_LONG_WORD_BYTES` for that to pay, so the rest of each, its tail, is walked edge by edge.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, words: pa.Array):
@@ -111,6 +114,7 @@ class PieceLattice:
         self._lengths = np.diff(offsets)
         self.first = offsets[:-1] + np.arange(len(words))
         self.last = self.first + self._lengths
+        self._tail_lengths = np.maximum(self._lengths - _LONG_WORD_BYTES, 0)
         self._longest = np.full(len(data) + len(words), _NONE)
         self._longest[np.arange(1, len(data) + 1) + owners(offsets)] = vocabulary.longest_ending(data, offsets)
 
@@ -125,6 +129,11 @@ class PieceLattice:
             for rows, pieces, sources in edges:
                 total[rows] += np.exp(alpha.take(sources, 0) + log_probs.take(pieces, 0) - scale.take(rows, 0))
             alpha[nodes] = scale + np.log(total)
+        models = np.arange(log_probs[0].size)
+        for targets, pieces, sources in self._tail_edges():
+            alpha[targets] = -np.inf
+            targets, sources = ((nodes[:, None] * len(models) + models).ravel() for nodes in (targets, sources))
+            _sum_along(alpha.ravel(), sources, targets, log_probs[pieces].ravel())
         return alpha
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
@@ -132,6 +141,11 @@ class PieceLattice:
         alpha = self.forward(log_probs)
         visits, counts = np.zeros(len(alpha)), np.zeros(len(log_probs))
         visits[self.last] = word_counts
+        for targets, pieces, sources in self._tail_edges(backwards=True):
+            shares, cells = np.exp(alpha[sources] + log_probs[pieces] - alpha[targets]), visits.data
+            for source, target, share in zip(sources.data, targets.data, shares.data):
+                cells[source] += cells[target] * share
+            np.add.at(counts, pieces, visits[targets] * shares)
         for nodes in self._levels(backwards=True):
             for rows, pieces, sources in self._edges_into(nodes):
                 flow = visits[nodes[rows]] * np.exp(alpha[sources] + log_probs[pieces] - alpha[nodes[rows]])
@@ -144,37 +158,62 @@ class PieceLattice:
 
         Returns the pieces in order, and the place of each one's last byte in the concatenated words.
         """
-        alpha, vocabulary = self.forward(log_probs), self._vocabulary
+        alpha, piece_lengths = self.forward(log_probs), self._vocabulary.lengths
         offsets = offsets_of(self._lengths[words])
         ending_at = np.full(offsets[-1], _NONE, np.int32)
         nodes, places = self.last[words], offsets[1:] - 1
-        while len(nodes):
-            seeds = seeds + GOLDEN_GAMMA
-            draws = (mix(seeds) >> np.uint64(11)).view(np.int64) * 2.0**-53
-            chosen = self._longest[nodes]
-            rows, at, pieces = np.arange(len(nodes)), nodes, chosen
-            while len(rows):
-                draws -= np.exp(alpha[at - vocabulary.lengths[pieces]] + log_probs[pieces] - alpha[at])
-                pieces = vocabulary.shorter[pieces]
-                passed = np.flatnonzero((draws >= 0) & (pieces != _NONE))
-                rows, at, pieces, draws = rows[passed], at[passed], pieces[passed], draws[passed]
-                chosen[rows] = pieces
+
+        # All nodes of the tails draw at once. Only those that the path from a word's end reaches count.
+        long = np.flatnonzero(self._tail_lengths[words])
+        n_bytes = self._tail_lengths[words[long]]
+        rows, from_end = np.repeat(long, n_bytes), ranges(0, n_bytes)
+        tail_seeds = mix(seeds[rows]) + from_end.view(np.uint64) * GOLDEN_GAMMA
+        drawn = self._draw(alpha, log_probs, nodes[rows] - from_end, tail_seeds)
+        for row, chosen in zip(long, np.split(drawn, np.cumsum(n_bytes))):
+            reached, covered = _follow(piece_lengths[chosen])
+            ending_at[places[row] - reached] = chosen[reached]
+            nodes[row], places[row] = nodes[row] - covered, places[row] - covered
+
+        while len(unfinished := np.flatnonzero(self._longest[nodes] != _NONE)):
+            nodes, places, seeds = nodes[unfinished], places[unfinished], seeds[unfinished] + GOLDEN_GAMMA
+            chosen = self._draw(alpha, log_probs, nodes, seeds)
             ending_at[places] = chosen
-            steps = vocabulary.lengths[chosen]
+            steps = piece_lengths[chosen]
             nodes, places = nodes - steps, places - steps
-            unfinished = np.flatnonzero(self._longest[nodes] != _NONE)
-            nodes, places, seeds = nodes[unfinished], places[unfinished], seeds[unfinished]
         ends = np.flatnonzero(ending_at != _NONE)
         return ending_at[ends], ends
 
+    def _draw(self, alpha: np.ndarray, log_probs: np.ndarray, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """One of the pieces that end at each node, by the share of the node's paths that end with it."""
+        draws = (mix(seeds) >> np.uint64(11)).view(np.int64) * 2.0**-53
+        chosen = self._longest[nodes]
+        rows, pieces = np.arange(len(nodes)), chosen
+        while len(rows):
+            draws -= np.exp(alpha[nodes - self._vocabulary.lengths[pieces]] + log_probs[pieces] - alpha[nodes])
+            pieces = self._vocabulary.shorter[pieces]
+            passed = np.flatnonzero((draws >= 0) & (pieces != _NONE))
+            rows, nodes, pieces, draws = rows[passed], nodes[passed], pieces[passed], draws[passed]
+            chosen[rows] = pieces
+        return chosen
+
     def _levels(self, backwards: bool = False) -> Iterator[np.ndarray]:
-        """The nodes after the first byte of every word, then those after the second, and so on."""
+        """The nodes after the first byte of every word, then those after the second, up to the tails."""
         order = np.argsort(self._lengths, kind="stable")
         first, lengths = self.first[order], self._lengths[order]
-        depths = range(1, lengths.max(initial=0) + 1)
+        depths = range(1, min(lengths.max(initial=0), _LONG_WORD_BYTES) + 1)
         for depth in reversed(depths) if backwards else depths:
             yield first[lengths.searchsorted(depth) :] + depth
 
+    def _tail_edges(self, backwards: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The targets, pieces and sources of the edges that end in a tail, by target, in bounded portions."""
+        step = -1 if backwards else 1
+        tails = ranges(self.last + 1 - self._tail_lengths, self._tail_lengths)[::step]
+        for start in range(0, len(tails), _TAIL_NODES_AT_ONCE):
+            nodes = tails[start : start + _TAIL_NODES_AT_ONCE]
+            rows, pieces, sources = map(np.concatenate, zip(*self._edges_into(nodes)))
+            order = np.argsort(rows, kind="stable")
+            yield nodes[rows[order]], pieces[order], sources[order]
+
     def _edges_into(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows of `nodes` with a piece and the node where it starts: the longest pieces, the next longest, ..."""
         rows, pieces = np.arange(len(nodes)), self._longest[nodes]
@@ -185,6 +224,23 @@ class PieceLattice:
             rows, pieces = rows[more], pieces[more]
 
 
+def _sum_along(alpha: np.ndarray, sources: np.ndarray, targets: np.ndarray, log_probs: np.ndarray) -> None:
+    """Add the paths through each edge in turn to the log probability of its target."""
+    cells = alpha.data
+    for source, target, log_prob in zip(sources.data, targets.data, log_probs.data):
+        old, new = cells[target], cells[source] + log_prob
+        cells[target] = old + log1p(exp(new - old)) if old > new else new + log1p(exp(old - new))
+
+
+def _follow(steps: np.ndarray) -> tuple[np.ndarray, int]:
+    """The places reached from 0 by taking the step that each holds, and the first such place beyond them all."""
+    reached, place, cells = [], 0, steps.data
+    while place < len(cells):
+        reached.append(place)
+        place += cells[place]
+    return np.array(reached), place
+
+
 def _zipf_log_probs(n_pieces: int, ranked: list[int]) -> np.ndarray:
     """Probabilities in inverse proportion to rank. Pieces that are not `ranked` count as last."""
     ranks = np.full(n_pieces, len(ranked), float)
