@@ -22,13 +22,13 @@ from wordtide.llm.arrays import (
     mix,
     offsets_of,
     owners,
-    packed_rows,
     ranges,
     run_starts,
     slices_by_size,
     unpacked,
 )
 from wordtide.llm.frames import sliced_udf, struct_array
+from wordtide.llm.routing import MAX_FAN_OUT, Routing
 from wordtide.session import shuffle_width
 
 PARITY_WORDS = 16
@@ -97,7 +97,9 @@ def count_unshared(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
     task. Shingles travel as packed 32-bit codes, whose rare collisions only lower the count. A slice of
     texts sends each shingle once, so even one that is in every text adds little to its bucket.
     """
-    n_buckets = max(-(-n_shingles // _SHINGLES_PER_BUCKET), shuffle_width(texts.sparkSession))
+    n_needed, n_partitions = -(-n_shingles // _SHINGLES_PER_BUCKET), shuffle_width(texts.sparkSession)
+    n_buckets, n_tasks = max(n_needed, n_partitions), max(min(n_needed, MAX_FAN_OUT), n_partitions)
+    routing = Routing(n_buckets, MAX_FAN_OUT)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +112,7 @@ def count_unshared(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
                 owner[places] = np.repeat(numbers, sets.sizes[distinct])
                 owner[np.bincount(places) > 1] = _SEVERAL_OWNERS
                 buckets = (shingles.view(np.uint64) >> 32) * np.uint64(n_buckets) >> 32
-                yield packed_rows(buckets, values=shingles.astype(np.uint32), owners=owner)
+                yield routing.pack(buckets, shingles.astype(np.uint32), owner)
 
     def count(bucket: pa.Table) -> pa.Table:
         places, numbers = pd.factorize(unpacked(bucket["owners"], np.int64))
@@ -119,16 +121,15 @@ def count_unshared(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
         first, last = postings[starts], postings[np.append(starts[1:], len(postings)) - 1]
         counts = np.bincount(first[first == last] & 0xFFFFFFFF, minlength=len(numbers)).astype(np.uint32)
         listed = (counts > 0) & (numbers != _SEVERAL_OWNERS)
-        return pa.table(packed_rows(numbers[listed] % n_buckets, values=counts[listed], owners=numbers[listed]))
+        return pa.table(routing.pack(numbers[listed] % n_buckets, counts[listed], numbers[listed]))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         places, numbers = pd.factorize(unpacked(bucket["owners"], np.int64))
         totals = np.bincount(places, unpacked(bucket["values"], np.uint32)).astype(np.int64)
         return pa.table({"owner": numbers, "n_unshared": totals})
 
-    packed = "bucket int, values binary, owners binary"
-    dealt = texts.select("text").mapInArrow(deal, packed).repartitionById(n_buckets, "bucket")
-    counted = dealt.groupBy("bucket").applyInArrow(count, packed)
+    dealt = routing.delivered(texts.select("text").mapInArrow(deal, routing.schema)).repartitionById(n_tasks, "bucket")
+    counted = routing.delivered(dealt.groupBy("bucket").applyInArrow(count, routing.schema))
     return counted.groupBy("bucket").applyInArrow(add_up, "owner long, n_unshared long")
 
 
