@@ -12,6 +12,8 @@ from wordtide.operators.segmentation import without_stop_words
 from wordtide.operators.sliding import SlidingWindow, pane_counts, timed_words, window_counts
 from wordtide.storage import checkpointed
 
+LEADING_PAGES = 64
+
 
 def counts_so_far(requests: DataFrame, events: DataFrame) -> DataFrame:
     """request_id, cnt: how often the word `arg` had been seen at each request's `ts`; null without either.
@@ -49,11 +51,12 @@ def window_ranks(requests: DataFrame, events: DataFrame, window: SlidingWindow)
     )
 
 
-def search(requests: DataFrame, page_words: DataFrame, reader: PageReader, n: int = DEFAULT_TOP) -> DataFrame:
+def search(
+    requests: DataFrame, page_words: DataFrame, reader: PageReader, n: int = DEFAULT_TOP, n_leading: int = LEADING_PAGES
+) -> DataFrame:
     """request_id, rnk, url, hits: the pages that hold all content words of `arg`, by how often they use them.
 
-    Requests with the same terms share one search. A search starts from the pages of its rarest term,
-    since every match is among them, and checks only those for the other terms.
+    Requests with the same terms share one search; see `best_pages`.
     """
     split = reader.segmenter.split(requests, F.col("arg"))
     asked = checkpointed(
@@ -61,18 +64,41 @@ def search(requests: DataFrame, page_words: DataFrame, reader: PageReader, n: in
         .groupBy("request_id")
         .agg(F.sort_array(F.collect_set("word")).alias("terms"))
     )
-    terms = asked.select("terms").distinct().withColumn("word", F.explode("terms"))
+    best = checkpointed(best_pages(asked.select("terms").distinct(), page_words, n, n_leading))
+    return lookup(asked, best, ["terms"], ["request_id"], "inner").select("request_id", "rnk", "url", "hits")
+
+
+def best_pages(searches: DataFrame, page_words: DataFrame, n: int, n_leading: int = LEADING_PAGES) -> DataFrame:
+    """terms, url, hits, rnk: for each distinct array of `terms`, the `n` pages that hold them all most often.
+
+    Every match is among the pages of the rarest term. Where even those are over `n_leading`, the pages that
+    lead for any term are tried first. No other page has more of a term than its last leading page does, so
+    `n` matches that beat the sum of those counts are final (Fagin, Lotem and Naor, 2001). Only the other
+    searches check all pages of their rarest term. The result does not depend on `n_leading`.
+    """
+    terms = searches.select("terms", F.explode("terms").alias("word"))
     postings = checkpointed(page_words.join(terms.select("word").distinct(), "word", "left_semi"))
+    counts = F.map_from_entries(F.collect_list(F.struct("word", "cnt")))
+    pages = checkpointed(postings.groupBy("url").agg(counts.alias("counts")))
+
+    def best_among(candidates: DataFrame) -> DataFrame:
+        # A missing term makes the sum null.
+        hits = F.aggregate("terms", F.lit(0).cast("long"), lambda total, term: total + F.try_element_at("counts", term))
+        matches = lookup(candidates, pages, ["url"], ["terms"], "inner").select("terms", "url", hits.alias("hits"))
+        return top_rows(matches.where(F.col("hits").isNotNull()), ["terms"], [F.desc("hits"), "url"], n)
 
-    rarest = (
-        lookup(terms, postings.groupBy("word").count(), ["word"], ["terms"])
+    leading = checkpointed(top_rows(postings, ["word"], [F.desc("cnt"), "url"], n_leading))
+    per_word = postings.groupBy("word").count().join(leading.groupBy("word").agg(F.min("cnt").alias("bound")), "word")
+    planned = checkpointed(
+        lookup(terms, per_word, ["word"], ["terms"])
         .groupBy("terms")
-        .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
+        .agg(F.min(F.struct("count", "word")).alias("rarest"), F.sum("bound").alias("bound"))
     )
-    candidates = lookup(postings.select("word", "url"), rarest, ["word"], ["url"], "inner")
-    pages = postings.groupBy("url").agg(F.map_from_entries(F.collect_list(F.struct("word", "cnt"))).alias("counts"))
-    # A missing term makes the sum null.
-    hits = F.aggregate("terms", F.lit(0).cast("bigint"), lambda total, term: total + F.try_element_at("counts", term))
-    matches = candidates.join(pages, "url").select("terms", "url", hits.alias("hits")).where(F.col("hits").isNotNull())
-    best = top_rows(matches, ["terms"], [F.desc("hits"), "url"], n)
-    return lookup(asked, best, ["terms"], ["request_id"], "inner").select("request_id", "rnk", "url", "hits")
+    broad = planned.where(F.col("rarest.count") > n_leading).select("terms", F.explode("terms").alias("word"))
+    promising = lookup(broad, leading.select("word", "url"), ["word"], ["terms"], "inner").drop("word").distinct()
+    tried = checkpointed(best_among(promising))
+    settled = tried.where(F.col("rnk") == n).join(planned, "terms").where("hits > bound").select("terms")
+
+    rarest = planned.join(settled, "terms", "left_anti").select("terms", "rarest.word")
+    scanned = best_among(lookup(postings.select("word", "url"), rarest, ["word"], ["url"], "inner"))
+    return scanned.unionByName(tried.join(settled, "terms", "left_semi"))
