@@ -5,6 +5,9 @@ stage before it kept. All but the last return the rows that stay, with the colum
 A stage that is given no rows returns none.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.llm.exact_dedup import drop_copies
@@ -12,7 +15,9 @@ from wordtide.llm.frames import stored
 from wordtide.llm.jaccard_join import drop_near_copies
 from wordtide.llm.quality import drop_low_quality
 from wordtide.llm.queries import learn_toxicity, pack_for_training, read_labels
-from wordtide.sources.tables import read_table
+from wordtide.session import build_session
+from wordtide.sources.tables import read_table, table_path
+from wordtide.storage import Location
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """As `run`, but keep each stage's table under its name in the folder `output`, and return them all.
+
+    A table appears whole or not at all, and a rerun goes on after the last one that is there. A folder that
+    was begun with inputs of another address or size is refused.
+    """
+    folder = Location(spark, output)
+    _claim(folder, [Location(spark, table_path(sf_dir, name)) for name in ("documents", "labels")])
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            draft = folder.new_child("_draft-")
+            stage(spark, docs, sf_dir).write.parquet(draft.path)
+            draft.move_to(folder / name)
+        docs = tables[name] = spark.read.parquet((folder / name).path)
+    return tables
+
+
+def _claim(folder: Location, inputs: Sequence[Location]) -> None:
+    claim, described = folder / "_inputs", "".join(f"{table.uri()} {table.size()}\n" for table in inputs)
+    if not claim.exists() and not folder.names():
+        claim.publish_text(described)
+    if not claim.exists() or claim.read_text() != described:
+        raise ValueError(f"{folder.path} holds the results of other inputs")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Run or resume the corpus pipeline, and count each stage's rows.")
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="the folder that gets a table per stage")
+    arguments = parser.parse_args(argv)
+    for name, table in run_into(build_session(), arguments.data, arguments.output).items():
+        print(name, table.count())
+
+
+if __name__ == "__main__":
+    main()
