@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline does its whole job on what the stage before it kept."""
 
+import pytest
+
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.samples import ODD_TEXTS, edited, frame, prose
@@ -44,3 +46,24 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     for name, schema in (("documents", SCHEMAS["documents"]), ("labels", "doc_id long, quality int, toxic int")):
         frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_failed_run_resumes_after_its_last_stage_and_only_with_the_same_inputs(spark, tmp_path, monkeypatch, capsys):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    data, output, fails = str(tmp_path), str(tmp_path / "output"), keeping("assert_true(doc_id < 0) IS NULL")
+    docs = frame(spark, [(at, "text", "en", "test", 4) for at in range(6)], SCHEMAS["documents"])
+    docs.write.parquet(f"{data}/documents.parquet")
+    frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{data}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping("doc_id > 1")), ("second", fails)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_into(spark, data, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fails), ("second", keeping("doc_id < 5"))])
+    corpus_pipeline.main(["--data", data, "--output", output])
+    assert capsys.readouterr().out == "first 4\nsecond 3\n"
+
+    docs.write.mode("append").parquet(f"{data}/documents.parquet")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run_into(spark, data, output)
