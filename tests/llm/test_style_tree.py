@@ -71,6 +71,50 @@ def test_single_pages(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p>Use <span class=search-term>this</span> <a class=share href=x>too</a>", "Use this too"),
+        ("<pre>a = 1 <span class=comment># why</span></pre>", "a = 1 # why"),
+        ("<article><h2 id=binary-search>Binary search</h2><p>Halve it</article>", "Binary search\nHalve it"),
+        ("<div><p><a href=a>One study</a> and <a href=b>another study</a>.</div>", "One study and another study."),
+        ("<form><div class=content><h2>Title</h2><p>The story</div></form>", "Title\nThe story"),
+        ("<div class=sidebar-left><div id=post><p>The story</div><div class=sidebar>Links</div></div>", "The story"),
+        ("<article class='post comments-open'><p>The story</article>", "The story"),
+        ("<article><h2>Comments</h2><p>They begin with #<ul><li>Tip</ul></article>", "Comments\nThey begin with #\nTip"),
+        ("<article><h1>Title</h1><article><p>The story</article></article>", "Title\nThe story"),
+    ],
+)
+def test_article_text_that_only_looks_like_furniture_stays(html, text):
+    assert alone(html) == text
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<h3>3 Comments</h3><div><p>Nice one</div><ol><li>Thanks</ol>",
+        "<section><article><p>Nice one</article><article><p>Thanks</article></section>",
+        "<button><div>Load more</div></button>",
+        "<video><p>Your browser plays no video.</p></video>",
+        "<a class=advert href=x>Buy now</a>",
+        "<a class=skip-link href=#end>Skip to the end</a>",
+        "<p><span class=sponsored>Buy now</span></p>",
+        "<p><a href=a>Read this.</a> <a href=b>And this.</a></p>",
+        "<div class=sidebar><div class=content>Links</div></div>",
+    ],
+)
+def test_furniture_inside_the_article_goes(furniture):
+    assert alone(f"<article><p>The story</p>{furniture}<p>Its end</p></article>") == "The story\nIts end"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert alone(f"<form><div class=cookies><div class=content><p>{NOTICE}</div></div></form>") == ""
+
+
+def test_unclosed_media_tags_hide_no_blocks():
+    assert alone("<video><p>word" * 20_000) == "\n".join(["word"] * 20_000)
+
+
 def test_marked_furniture_goes_even_if_it_outweighs_the_article():
     html = f"""
         <header><h1>Site</h1></header><div id=cookieBar>{NOTICE}</div><div role=navigation>Home</div>

@@ -7,21 +7,35 @@ furniture has no importance, and text in a marked article needs more evidence to
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from wordtide.llm.page_tree import CONTENT, DIVISIONS, FURNITURE, HEADER, SUSPECT, Element, PageTree, signed_hash
+from wordtide.llm.page_tree import (
+    CONTENT,
+    DIVISIONS,
+    FRAME,
+    FURNITURE,
+    HEADER,
+    NAMED_CONTENT,
+    PARAGRAPHS,
+    SUBHEADINGS,
+    Element,
+    PageTree,
+    signed_hash,
+)
 
 # The weight of an element's content against that of its presentation.
 _CONTENT_WEIGHT = 0.9
 _ARTICLE_PRIOR, _NEUTRAL_PRIOR = 1.0, 0.5
 _MENU_LINK_SHARE = 0.7
 _MAX_STAMP_CHARS = 200
-# Captions that announce a box of furniture.
-_BOX_CAPTION = re.compile(
-    r"(?i)\W*(\d+ )?((reader |user )?comments?|replies|leave a \w+|advertisement|sponsored|share this( \w+)?"
-    r"|related( articles| posts| stories)?|most (read|popular))[\W\d]*"
-)
+# An untitled form or layout that holds this share of a page's text may be a frame around its article.
+_FRAME_SHARE = 0.9
+# Captions that announce what follows an article, and those that announce any box of furniture.
+_APPENDICES = r"(reader |user )?comments?|replies|leave a \w+|related( articles| posts| stories)?|most (read|popular)"
+_APPENDIX_CAPTION = re.compile(rf"(?i)\W*(\d+ )?({_APPENDICES})[\W\d]*")
+_BOX_CAPTION = re.compile(rf"(?i)\W*(\d+ )?({_APPENDICES}|advertisement|sponsored|share this( \w+)?)[\W\d]*")
+_SENTENCE_ENDS = tuple(".!?。！？")
 _DIGITS = re.compile(r"\d+")
 
 
@@ -42,21 +56,24 @@ class Page:
 
     def __init__(self, host: str, html: str):
         tree = PageTree(host, html)
-        size, titled = {element: element.n_chars for element in tree.elements}, set()
+        size, titled, holds_content = {element: element.n_chars for element in tree.elements}, set(), set()
         for element in reversed(tree.elements[1:]):
             size[element.parent] += size[element]
             if element in titled or element.tag in ("h1", "main"):
                 titled.update((element, element.parent))
+            if element.cue in (NAMED_CONTENT, CONTENT) or (element in holds_content and element.cue <= FRAME):
+                holds_content.add(element.parent)
 
-        root = tree.elements[0]
+        root, responses = tree.elements[0], set(_responses(tree.elements)) - titled
         self._in_article = {root: False}
         for element in tree.elements[1:]:
-            if element.parent not in self._in_article or element.cue == FURNITURE:
+            if element.parent not in self._in_article or element.cue == FURNITURE or element in responses:
                 continue
             in_article = self._in_article[element.parent]
-            if element.cue in (HEADER, SUSPECT):
+            if element.cue >= HEADER:
                 wraps_page = 2 * size[element] > size[root] and element.tag != "header"
-                if not (element in titled and (in_article or wraps_page)):
+                frames_page = element.cue == FRAME and size[element] >= _FRAME_SHARE * size[root]
+                if not (element in titled and (in_article or wraps_page) or element in holds_content and frames_page):
                     continue
             self._in_article[element] = in_article or element.cue == CONTENT
         self.elements = list(self._in_article)
@@ -110,11 +127,15 @@ class Page:
         totals = {e: [e.n_chars, e.n_chars * importance[e], e.n_link_chars, e.n_links] for e in self.elements}
         first_blocks = {element.parent: text for element, text in reversed(self.blocks)}
         noisy = {box for box, text in first_blocks.items() if _BOX_CAPTION.fullmatch(text)}
+        noisy.update(self._appendices())
+        sentences = {element for element, text in self.blocks if element.tag == "p" and text.endswith(_SENTENCE_ENDS)}
         for element in reversed(self.elements[1:]):
             n_chars, weighted, n_link_chars, n_links = totals[element]
             if len(element.child_labels) > 1 and element.node in tree:
                 presentation = n_chars * tree[element.node].style_importance
                 weighted = _CONTENT_WEIGHT * weighted + (1 - _CONTENT_WEIGHT) * presentation
+            if element in sentences and n_link_chars + n_links < n_chars:
+                n_link_chars = 0
             if n_links > 1 and n_link_chars > _MENU_LINK_SHARE * n_chars:
                 weighted = 0
             if weighted < min_importance * n_chars:
@@ -123,6 +144,16 @@ class Page:
             above[:] = above[0] + n_chars, above[1] + weighted, above[2] + n_link_chars, above[3] + n_links
         return noisy
 
+    def _appendices(self) -> Iterator[Element]:
+        """Headings such as "3 comments" with the boxes that follow them, up to the next paragraph or heading."""
+        captions = {e for e, text in self.blocks if e.tag in SUBHEADINGS and _APPENDIX_CAPTION.fullmatch(text)}
+        last_paragraphs = {}
+        for element in self.elements if captions else ():
+            if element.tag in PARAGRAPHS:
+                last_paragraphs[element.parent] = element
+            elif (caption := last_paragraphs.get(element.parent)) in captions:
+                yield from (caption, element)
+
     def _main_branch(
         self, informative: Mapping[Element, float], mass: dict[int, float]
     ) -> tuple[Element, set[Element], set[Element]]:
@@ -168,6 +199,21 @@ class Page:
         return root, spine, beside
 
 
+def _responses(elements: list[Element]) -> Iterator[Element]:
+    """The articles within one that has had a paragraph of its own, which is how HTML marks comments and teasers."""
+    article_of, begun = {}, set()
+    for element in elements:
+        outer = article_of.get(element.parent)
+        if element.tag == "article":
+            article_of[element] = element
+            if outer in begun:
+                yield element
+        elif outer and element.cue < HEADER:
+            article_of[element] = outer
+            if element.tag == "p" and element.n_chars:
+                begun.add(outer)
+
+
 def _divides(element: Element) -> bool:
     """Whether an element sets a part of the page apart. A table cell or bare `div` does only if it holds blocks."""
     if element.tag == "td" or element.label == "div":

@@ -9,8 +9,9 @@ import xxhash
 # HTML elements that divide a page, and the other elements that begin a block of text.
 DIVISIONS = frozenset("article aside body center dialog div footer form header main menu nav section".split())
 _FLOW = frozenset("blockquote details dl fieldset figure hgroup ol table tbody td tfoot thead tr ul".split())
-_PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary th".split())
-_BLOCKS = (DIVISIONS | _FLOW | _PARAGRAPHS) - {"body"}
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+PARAGRAPHS = SUBHEADINGS | frozenset("address caption dd dt figcaption h1 hr legend li p pre summary th".split())
+_BLOCKS = (DIVISIONS | _FLOW | PARAGRAPHS) - {"body"}
 # Elements whose end tag may be left out, under the tags that then end them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -18,27 +19,35 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 
 # Elements, ARIA roles and words in class names and ids by which authors mark page furniture.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav select svg video".split())
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply search share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    dialog disqus footer gdpr masthead modal newsletter notice pagination popup related replies reply search
+    share signup skip social subscribe toolbar topbar widget
     """.split()
 )
+# These also name layouts, as in `sidebar-left`, and so may stand on a frame around the whole page.
+_FRAME_WORDS = frozenset("menu nav navbar navigation sidebar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_CATEGORY_CLASS = re.compile(r"(?<!\S)(?:tag|category|has|no|with)[-_]\S*")
+# Class names that tell an element's topic or state, not what it is.
+_INCIDENTAL_CLASS = re.compile(
+    r"(?<!\S)(?:(?:tag|category|has|no|with)[-_]\S*|comments[-_](?:open|closed|enabled|disabled))"
+)
 
-ORDINARY, CONTENT, HEADER, SUSPECT, FURNITURE = range(5)
+# What markup says about an element: nothing, body text by its name, an article by its tag, and kinds of furniture.
+ORDINARY, NAMED_CONTENT, CONTENT, HEADER, FRAME, SUSPECT, ADVERT, FURNITURE = range(8)
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
         |(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+        |(audio|button|canvas|object|video)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>
         |(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
         |[!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*[1-9]\d{7,};?|(&#)0+(?=\d)")
@@ -64,7 +73,7 @@ class Element:
             self.node = signed_hash(label)
         else:
             order = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
-            self.node = signed_hash(label, parent.node + (0 if tag in _PARAGRAPHS else order))
+            self.node = signed_hash(label, parent.node + (0 if tag in PARAGRAPHS else order))
 
     def lineage(self) -> Iterator["Element"]:
         """This element and those around it, up to the root."""
@@ -77,8 +86,8 @@ class Element:
 class PageTree:
     """The `elements` of a page, parents first, and its non-empty `blocks` of text with the element of each.
 
-    Scripts, styles, comments and hidden inline text are left out. Character references are decoded, and
-    the white space in a block becomes single spaces.
+    Scripts, styles, comments, buttons, the fallback content of media and hidden inline text are left out.
+    Character references are decoded, and the white space in a block becomes single spaces.
     """
 
     def __init__(self, host: str, html: str):
@@ -88,8 +97,8 @@ class PageTree:
         self._runs: list[str] = []
         in_link, hidden_tag, hidden_depth = False, None, 0
 
-        tokens = iter([None] * 4 + _MARKUP.split(html.removeprefix("\ufeff")))
-        for _, closes, tag, attributes, text in zip(*[tokens] * 5):
+        tokens = iter([None] * 5 + _MARKUP.split(html.removeprefix("\ufeff")))
+        for _, _, closes, tag, attributes, text in zip(*[tokens] * 6):
             tag = tag and tag.lower()
             if tag in _BLOCKS:
                 hidden_depth = 0
@@ -102,19 +111,26 @@ class PageTree:
                     self._open(tag, attributes)
             elif hidden_depth:
                 hidden_depth += (-1 if closes else 1) if tag == hidden_tag else 0
+            elif tag and not closes and self._hides_inline_text(tag, attributes):
+                hidden_tag, hidden_depth = tag, 1
             elif tag == "a":
                 in_link = not closes and "href" in attributes.lower()
                 self._current.n_links += in_link
             elif tag == "br":
                 self._runs.append(" ")
-            elif tag and not closes and _hides_inline_text(tag, attributes):
-                hidden_tag, hidden_depth = tag, 1
             if text and not hidden_depth:
                 self._runs.append(_decoded(text) if "&" in text else text)
                 if in_link:
                     self._current.n_link_chars += len(self._runs[-1].strip())
         self._end_block()
 
+    def _hides_inline_text(self, tag: str, attributes: str) -> bool:
+        """In running text, a class such as `comment` or `search-term` only styles words, and they stay."""
+        if tag in _VOID or tag in ("html", "body") or attributes.endswith("/"):
+            return False
+        in_running_text = self._current.tag in PARAGRAPHS or (self._runs and not self._runs[-1].isspace())
+        return _label_and_cue(tag, attributes)[1] >= (ADVERT if in_running_text else FRAME)
+
     def _end_block(self) -> None:
         text = "".join(self._runs).strip()
         self._runs.clear()
@@ -146,18 +162,14 @@ def _decoded(text: str) -> str:
     return unescape(text)
 
 
-def _hides_inline_text(tag: str, attributes: str) -> bool:
-    if tag in _VOID or tag in ("html", "body") or attributes.endswith("/"):
-        return False
-    return _label_and_cue(tag, attributes)[1] >= SUSPECT
-
-
 def _label_and_cue(tag: str, attributes: str) -> tuple[str, int]:
     """An element's label, and what its markup says about it."""
     label, words = tag, ()
-    if attributes:
+    if _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = _CATEGORY_CLASS.sub("", " ".join(values[name] for name in ("class", "id", "role") if name in values))
+        # The id of a heading is an anchor that spells its text.
+        naming = ("class", "role") if tag in SUBHEADINGS or tag == "h1" else ("class", "id", "role")
+        names = _INCIDENTAL_CLASS.sub("", " ".join(values[name] for name in naming if name in values))
         label = re.sub(r"\d+", "", f"{tag} {names}").strip()
         words = [word.lower() for word in _NAME_WORD.findall(names)]
         if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
@@ -166,8 +178,14 @@ def _label_and_cue(tag: str, attributes: str) -> tuple[str, int]:
             return label, CONTENT
     if tag in _FURNITURE_TAGS:
         return label, FURNITURE
-    if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words):
-        return label, SUSPECT
+    if tag == "main":
+        return label, CONTENT
+    if not _FURNITURE_WORDS.isdisjoint(words):
+        return label, SUSPECT if _ADVERT_WORDS.isdisjoint(words) else ADVERT
+    if tag == "form" or not _FRAME_WORDS.isdisjoint(words):
+        return label, FRAME
     if (tag == "header" or "header" in words) and _ARTICLE_WORDS.isdisjoint(words):
         return label, HEADER
-    return label, CONTENT if tag in ("article", "main") else ORDINARY
+    if tag == "article":
+        return label, CONTENT
+    return label, NAMED_CONTENT if "content" in words or not _ARTICLE_WORDS.isdisjoint(words) else ORDINARY
