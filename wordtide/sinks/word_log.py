@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.conform import fitting_rows, misfits
 from wordtide.sinks.database import Database, DatabaseTable
+from wordtide.sinks.layered import LayeredTable, summed
 from wordtide.storage import Location, is_single_process, scratch_folder
 
 DEFAULT_TABLE = "seg"
@@ -59,8 +60,11 @@ class WordLog:
 
     def append(self, counts: DataFrame, load_id: str) -> None:
         """Log each `word` `cnt` times, once per `load_id`. Words that `rejects` lists are left out."""
-        entries = fitting_rows(counts.dropna(subset="word").withColumn("count", F.lit(1)), self._target, keep=["cnt"])
-        self.table.append(entries, load_id, copies="cnt")
+        self.table.append(self.entries(counts), load_id, copies="cnt")
+
+    def entries(self, counts: DataFrame) -> DataFrame:
+        """The counts whose word fits the table, with its columns and their `cnt`."""
+        return fitting_rows(counts.dropna(subset="word").withColumn("count", F.lit(1)), self._target, keep=["cnt"])
 
     def rejects(self, rows: DataFrame) -> DataFrame:
         """The rows whose word is null or too long for the table. Words are never cut short."""
@@ -73,3 +77,43 @@ class WordLog:
     def counts(self) -> DataFrame:
         """word, cnt over the whole log."""
         return self.table.value_counts(self._word.name).withColumnRenamed("value", "word")
+
+
+class RunningCounts:
+    """Appends a stream's batches to a word log and keeps the log's counts, so that reading them need not scan it.
+
+    The counts are stored with the number of receipts that they account for. The log itself is counted at
+    the outset, and again only if its receipts differ from those, as they do after a load by another job.
+    Rows that other programs insert without a receipt show from the next such recount on.
+    """
+
+    def __init__(self, log: WordLog, folder: Location, job_id: str):
+        self.log = log
+        self.job_id = job_id
+        self._totals = LayeredTable(folder, "word STRING, cnt BIGINT", ["word"], summed)
+        if not self._totals.versions.exists():
+            self._recount()
+
+    def append(self, counts: DataFrame, batch_id: int) -> None:
+        """Log a batch, which has a row per `word` with its `cnt`, at most once."""
+        load_id = f"{self.job_id}-{batch_id}"
+        self.log.append(counts, load_id)
+        n_new = self.log.table.n_receipts(load_id)
+        accounted = [n_receipts + n_new for n_receipts in self._totals.versions.notes["receipts"]]
+        self._totals.append(self.log.entries(counts), batch_id, {"receipts": accounted})
+
+    def read(self) -> DataFrame:
+        """word, cnt over the whole log."""
+        if self._totals.versions.notes["receipts"] != self._receipts():
+            self._recount()
+        return self._totals.read().where(F.col("cnt") > 0)
+
+    def _receipts(self) -> list[int]:
+        """How many the log has in all, and from this job."""
+        return [self.log.table.n_receipts(pattern, as_pattern=True) for pattern in ("%", f"{self.job_id}-%")]
+
+    def _recount(self) -> None:
+        # Taken first, so that a load which commits during the scan leads to another recount.
+        receipts = self._receipts()
+        both = self.log.counts().union(self._totals.read().withColumn("cnt", -F.col("cnt")))
+        self._totals.append(summed(both, ["word"]).where(F.col("cnt") != 0), notes={"receipts": receipts})
