@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "4g",
+            # Recovery tests lose shuffle output far more often than any cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Thousands of tiny jobs finish sooner with small buffers, few files and no optimising compiler.
             "spark.default.parallelism": "4",
             "spark.buffer.pageSize": "1m",
