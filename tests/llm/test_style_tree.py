@@ -81,7 +81,7 @@ def test_single_pages(html, text):
         ("<form><div class=content><h2>Title</h2><p>The story</div></form>", "Title\nThe story"),
         ("<div class=sidebar-left><div id=post><p>The story</div><div class=sidebar>Links</div></div>", "The story"),
         ("<article class='post comments-open'><p>The story</article>", "The story"),
-        ("<article><h2>Comments</h2><p>They begin with #<ul><li>Tip</ul></article>", "Comments\nThey begin with #\nTip"),
+        ("<article><h2>Comments</h2><p>Begin with #<ul><li>Tip</ul></article>", "Comments\nBegin with #\nTip"),
         ("<article><h1>Title</h1><article><p>The story</article></article>", "Title\nThe story"),
     ],
 )
