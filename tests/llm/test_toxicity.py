@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import in_order, rows_of
 from tests.llm.samples import frame, odd_rows, own_columns, prose, with_clashes
 from wordtide.llm import queries
-from wordtide.llm.toxicity import Design, fit_non_negative_pu, train_toxicity_model
+from wordtide.llm.toxicity import Design, fit_non_negative_pu, toxic_share, train_toxicity_model
 
 
 def insulting(seed, n_words=120):
@@ -51,6 +51,50 @@ def test_unseen_texts_and_inflections_are_caught_wherever_they_stand(spark, mode
     assert all(0 <= score <= 1 and (score >= 0.5) == toxic for toxic, score in scored)
 
 
+def audited(spark, rows):
+    """Documents from (toxic, text) rows, and the labels of a random 40% of them."""
+    draw = random.Random(0)
+    docs = frame(spark, [(at, text) for at, (_, text) in enumerate(rows)])
+    labels = [(at, toxic) for at, (toxic, _) in enumerate(rows) if draw.random() < 0.4]
+    return docs, frame(spark, labels, "doc_id long, toxic int")
+
+
+def one_in_nine_toxic(seeds):
+    return [(1, insulting(at)) if at % 9 == 0 else (0, prose(at)) for at in seeds]
+
+
+@pytest.mark.parametrize(
+    "copies",
+    [[(0, prose(5000))] * 450, [(1, insulting(5000))] * 450, [(0, prose(at)) for at in range(5000, 5225)] * 2],
+    ids=["clean group", "toxic group", "clean pairs"],
+)
+def test_copies_in_a_third_of_the_rows_cause_no_misses_or_false_alarms(spark, copies):
+    model = queries.learn_toxicity(*audited(spark, one_in_nine_toxic(range(900)) + copies))
+    unseen = frame(spark, [copies[0], *one_in_nine_toxic(range(900, 1800))], "toxic long, text string")
+    toxic, scores = np.array(model.score(unseen).select("toxic", "score").collect()).T
+    assert (scores[0] >= 0.5) == toxic[0]
+    assert np.mean(scores[toxic == 1] >= 0.5) >= 0.98
+    assert np.mean(scores[toxic == 0] >= 0.5) <= 0.01
+    assert np.median(scores[toxic == 1]) > 0.8
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    spaced = [(1, insulting(5000) + " " * (1 + at % 500)) for at in range(5000)]
+    docs, labels = audited(spark, one_in_nine_toxic(range(900)) + spaced)
+    model = train_toxicity_model(docs, labels.where("toxic = 1"), 1 / 9, max_confirmed=50, max_unlabelled=500)
+    scored = model.score(frame(spark, one_in_nine_toxic(range(900, 1080)), "toxic long, text string"))
+    assert all((score >= 0.5) == toxic for toxic, score in rows_of(scored.select("toxic", "score")))
+
+
+def test_the_prior_does_not_favour_texts_whose_copies_get_them_labelled(spark):
+    # Half of the rows are labelled: one of the two toxic texts, and five of ten copies of both clean ones.
+    docs = frame(spark, [*enumerate(["a", "b", *["c"] * 10, *["d"] * 10]), (None, "e")])
+    labels = [(0, 1), (0, 1), (None, 1), (99, 1), *[(at, 0) for at in range(2, 22, 2)]]
+    audit = frame(spark, labels, "doc_id long, toxic int")
+    assert toxic_share(docs, audit) == 0.5
+    assert toxic_share(docs, audit.limit(0)) == toxic_share(docs.limit(0), audit) == 0
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model, odd_docs):
     kept = model.drop_toxic(odd_docs.union(with_clashes(frame(spark, [(99, insulting(99))]))))
     assert rows_of(kept.select("doc_id", "text")) == in_order(odd_rows())

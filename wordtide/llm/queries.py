@@ -21,7 +21,7 @@ from wordtide.llm.piece_sampling import sample_pieces
 from wordtide.llm.quality import assess_quality
 from wordtide.llm.sharding import hilbert_shards
 from wordtide.llm.style_tree import extract_main_text
-from wordtide.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
+from wordtide.llm.toxicity import THRESHOLD, ToxicityModel, toxic_share, train_toxicity_model
 from wordtide.sources.tables import read_table, table_path
 
 N_SHARDS = 8
@@ -132,12 +132,11 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on the documents that are labelled toxic, outside the held-out fifth.
 
-    The labelled documents are taken for a random audit, so their toxic share is the class prior. Beyond
-    that one number, no label of 0 is used.
+    The labelled documents are taken for a random audit, which gives the class prior: the toxic share of
+    the distinct texts. Beyond that one number, no label of 0 is used.
     """
     audit = labels.where(~_in_fold(0, 5) & F.col("toxic").isin(0, 1))
-    prior = audit.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.avg("toxic")).first()[0]
-    return train_toxicity_model(docs, audit.where(F.col("toxic") == 1), prior or 0.0)
+    return train_toxicity_model(docs, audit.where(F.col("toxic") == 1), toxic_share(docs, audit))
 
 
 def formatted_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -6,6 +6,10 @@ unlabelled ones less the toxic share of it, and never lets that estimate fall be
 
 Features are lower-cased words and their beginnings, so that inflected forms share evidence. Spark counts
 them and selects the cues; numpy then fits a weight to each on the bounded sample.
+
+That subtraction holds only if the prior, the confirmed and the unlabelled texts describe one population.
+Here it is the distinct texts, so that no group of copies outweighs the rest. A text with many copies has as
+many chances to be labelled, so each of its labels counts as one over its number of copies.
 """
 
 import math
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import letter_words, list_array, offsets_of, owners, prefix_hashes, ranges, slices_by_size
+from wordtide.llm.exact_dedup import text_digest
 from wordtide.llm.frames import boxed, sample_keys, sliced_udf, stored, struct_array, unboxed, whole_text
 
 THRESHOLD = 0.5
@@ -86,42 +91,62 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the `docs` whose `key` is listed in `confirmed`, and from all `docs` as unlabelled text.
 
-    `prior` is the share of toxic documents in the corpus. Training uses the whole texts of at most
-    `max_confirmed` and `max_unlabelled` documents, chosen by a hash of their key, and collects only their
-    counts of at most `max_cues` cues. Equal texts and rows with the same key count once, and rows with a
-    null key are not used. Without a confirmed text, or with a prior of 0, the model finds nothing toxic.
+    `prior` is the toxic share of the corpus's distinct texts, which `toxic_share` estimates. Training uses at
+    most `max_confirmed` and `max_unlabelled` whole, distinct texts, chosen by a hash of their least key, and
+    collects only their counts of at most `max_cues` cues. Texts that differ in runs of white space at most
+    and rows with the same key count once, and rows with a null key are not used. Without a confirmed text,
+    or with a prior of 0, the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
-    texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text")).where(F.col("key").isNotNull())
-    keys = texts.select("key")
-    positives = keys.join(confirmed.select(F.col(key).alias("key")), "key", "left_semi")
-    both = positives.withColumn("group", F.lit(True)).union(keys.withColumn("group", F.lit(False)))
+    distinct = stored(_distinct_texts(docs, confirmed.select(key, F.lit(1).alias("toxic")), key, text))
+    positives = distinct.where(F.col("toxic") > 0).select("key", F.lit(True).alias("group"), "toxic")
+    both = positives.union(distinct.select("key", F.lit(False), F.lit(1.0))).withColumnRenamed("toxic", "share")
     chosen = sample_keys(both, F.when(F.col("group"), max_confirmed).otherwise(max_unlabelled))
+    shares = both.join(F.broadcast(chosen), ["group", "key"])
     sample = stored(
-        texts.join(F.broadcast(stored(chosen)), "key")
-        .groupBy(F.col("group").alias("is_confirmed"), "key")
-        .agg(F.max("text").alias("text"))
+        docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
+        .join(F.broadcast(stored(shares)), "key")
+        .groupBy(F.col("group").alias("is_confirmed"), "key", "share")
+        .agg(F.max_by("text", text_digest("text")).alias("text"))
         .drop("key")
-        .distinct()
     )
-    sizes = dict(sample.groupBy("is_confirmed").count().collect())
-    if len(sizes) < 2 or not prior:
+    sums = sample.groupBy("is_confirmed").agg(F.sum("share"), F.sum(F.col("share") ** 2)).collect()
+    if len(sums) < 2 or not prior:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _NEVER)
 
-    cues, evidence = _select_cues(sample, sizes[True], sizes[False], prior, max_cues)
-    design, is_confirmed = _collect_design(sample, cues)
+    # Evidence depends on how many texts are confirmed, so their shares are scaled to their effective number.
+    (_, n_unlabelled, _), (_, total, squares) = sorted(sums)
+    n_confirmed = total**2 / squares
+    scaled = sample.withColumn("share", F.when(F.col("is_confirmed"), F.col("share") * total / squares).otherwise(1.0))
+    cues, evidence = _select_cues(scaled, n_confirmed, n_unlabelled, prior, max_cues)
+    design, is_confirmed, row_shares = _collect_design(sample, cues)
     # Cues with little evidence may be accidents of the sample, so weight on them costs more.
-    penalties = _L1_PENALTY * prior / sizes[True] / evidence
-    weights, bias = fit_non_negative_pu(design, is_confirmed, prior, penalties)
+    penalties = _L1_PENALTY * prior / n_confirmed / evidence
+    weights, bias = fit_non_negative_pu(design, is_confirmed, prior, penalties, row_shares)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
+def toxic_share(docs: DataFrame, audit: DataFrame, key: str = "doc_id", text: str = "text") -> float:
+    """The toxic share of the distinct texts, from an `audit` that gives random keys a `toxic` of 0 or 1.
+
+    Labels of keys that are not in `docs` are ignored. Without any other, the share is 0.
+    """
+    # Decimals add up to the same total in any order.
+    sums = [F.sum(F.col(name).cast("decimal(28, 18)")) for name in ("toxic", "labelled")]
+    toxic, labelled = _distinct_texts(docs, audit, key, text).agg(*sums).first()
+    return float(toxic / labelled) if labelled else 0.0
+
+
 def fit_non_negative_pu(
-    design: Design, is_confirmed: np.ndarray, prior: float, penalties: np.ndarray
+    design: Design, is_confirmed: np.ndarray, prior: float, penalties: np.ndarray, shares: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias that minimise the corrected logistic risk plus L1 `penalties`, by Adam."""
-    as_toxic = np.where(is_confirmed, prior / is_confirmed.sum(), 0.0)
+    """Non-negative weights and a bias that minimise the corrected logistic risk plus L1 `penalties`, by Adam.
+
+    Confirmed rows count in proportion to their `shares`.
+    """
+    confirmed = is_confirmed * shares
+    as_toxic = prior * confirmed / confirmed.sum()
     as_clean = np.where(is_confirmed, -as_toxic, 1 / (~is_confirmed).sum())
     parameters, mean, square = np.zeros((3, len(penalties) + 1))
     parameters[-1] = math.log(prior)
@@ -162,8 +187,29 @@ def feature_matrix(texts: pa.Array, features: np.ndarray | None = None) -> tuple
     return Design(len(texts), rows, cells & 0xFFFFFFFF, values), features
 
 
+def _distinct_texts(docs: DataFrame, labels: DataFrame, key: str, text: str) -> DataFrame:
+    """For each distinct text, its least `key` and the shares of its copies that are `labelled` and labelled `toxic`.
+
+    Only keys and digests are shuffled, and each task sends on one row for a group of copies.
+    """
+    digests = docs.select(F.col(key).alias("key"), text_digest(text).alias("digest"))
+    return (
+        digests.unionByName(labels.select(F.col(key).alias("key"), "toxic"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.max("digest").alias("digest"), F.max("toxic").alias("label"))
+        .dropna(subset=["key", "digest"])
+        .groupBy("digest")
+        .agg(
+            F.min("key").alias("key"),
+            (F.count("label") / F.count("*")).alias("labelled"),
+            (F.count_if(F.col("label") == 1) / F.count("*")).alias("toxic"),
+        )
+        .drop("digest")
+    )
+
+
 def _select_cues(
-    sample: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float, max_cues: int
+    sample: DataFrame, n_confirmed: float, n_unlabelled: float, prior: float, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that mostly mark toxic texts, with the G statistic of that, strongest first.
 
@@ -194,15 +240,16 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy()):
             design, features = feature_matrix(batch["text"][rows])
             is_confirmed = batch["is_confirmed"][rows].to_numpy(zero_copy_only=False)[design.rows]
+            values = design.values * batch["share"][rows].to_numpy()[design.rows]
             confirmed, unlabelled = (
-                np.bincount(design.columns, design.values * side, len(features)).astype(float)
+                np.bincount(design.columns, values * side, len(features)).astype(float)
                 for side in (is_confirmed, ~is_confirmed)
             )
             yield pa.record_batch({"feature": features, "confirmed": confirmed, "unlabelled": unlabelled})
 
 
-def _collect_design(sample: DataFrame, cues: np.ndarray) -> tuple[Design, np.ndarray]:
-    """The cue counts of the sampled texts and which are confirmed, in an order that no partitioning changes."""
+def _collect_design(sample: DataFrame, cues: np.ndarray) -> tuple[Design, np.ndarray, np.ndarray]:
+    """The sample's cue counts, `is_confirmed` and `share`, in an order that no partitioning changes."""
 
     def entries(texts: pa.Array) -> pa.Array:
         design, _ = feature_matrix(texts, cues)
@@ -210,12 +257,12 @@ def _collect_design(sample: DataFrame, cues: np.ndarray) -> tuple[Design, np.nda
         return list_array(found, offsets_of(np.bincount(design.rows, minlength=len(texts))))
 
     entries_of = sliced_udf(entries, "array<struct<column: int, value: float>>")
-    table = sample.select("is_confirmed", F.xxhash64("text").alias("order"), entries_of("text").alias("entries"))
+    table = sample.withColumns({"order": F.xxhash64("text"), "entries": entries_of("text")}).drop("text")
     table = table.toArrow().sort_by([("is_confirmed", "ascending"), ("order", "ascending")])
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     design = Design(len(lists), pc.list_parent_indices(lists).to_numpy(), columns.astype(np.int64), values)
-    return design, table["is_confirmed"].to_numpy()
+    return design, table["is_confirmed"].to_numpy(), table["share"].to_numpy()
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
