@@ -47,9 +47,14 @@ def pane_counts(events: DataFrame, window: SlidingWindow, by: Sequence[str] = ()
     return word_counts(placed, [*by, "pane_end_s"])
 
 
-def window_counts(panes: DataFrame, window: SlidingWindow, by: Sequence[str] = ()) -> DataFrame:
-    """`by`, window_end_s, word, cnt for every window that holds the word."""
-    sums = _sum_by_age(panes, window, [*by, "word"], {"cnt": range(window.n_panes)})
+def window_counts(
+    panes: DataFrame, window: SlidingWindow, by: Sequence[str] = (), n_rows: int | None = None
+) -> DataFrame:
+    """`by`, window_end_s, word, cnt for every window that holds the word.
+
+    For stored panes, give their `n_rows`: at a few bytes a row, their files say little about the work.
+    """
+    sums = _sum_by_age(panes, window, [*by, "word"], {"cnt": range(window.n_panes)}, n_rows)
     return sums.select(*by, "window_end_s", "word", "cnt")
 
 
@@ -128,14 +133,14 @@ def rising_words(panes: DataFrame, window: SlidingWindow, n: int = DEFAULT_TOP)
 
 
 def _sum_by_age(
-    panes: DataFrame, window: SlidingWindow, keys: Sequence[str], ages: Mapping[str, range]
+    panes: DataFrame, window: SlidingWindow, keys: Sequence[str], ages: Mapping[str, range], n_rows: int | None = None
 ) -> DataFrame:
     """Per firing and key, one sum for each entry of `ages`, over the panes that are so many slides old."""
+    oldest = max(span[-1] for span in ages.values())
     if keys:
         # Moving panes to their key before they fan out lets the grouping below run without a shuffle.
-        panes = repartition_for_work(panes, *keys)
+        panes = repartition_for_work(panes, *keys, fan_out=oldest + 1, n_rows=n_rows)
     age = F.col("age")
-    oldest = max(span[-1] for span in ages.values())
     sums = [
         F.sum(F.when(age.between(span[0], span[-1]), F.col("cnt")).otherwise(0)).alias(name)
         for name, span in ages.items()

@@ -1,9 +1,10 @@
 """Running a caller's own code over the rows of every sliding window, in order of arrival."""
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordtide.functions.clock import interval_end
+from wordtide.functions.clock import align_down, interval_end
 from wordtide.operators.sliding import SlidingWindow
 from wordtide.session import repartition_for_work
 
 WindowFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 STRETCH_COLUMNS = "n_rows BIGINT, stretch_rows BIGINT, first_seq BIGINT, last_seq BIGINT"
 _RESULTS_PER_BATCH = 10_000
+_WINDOWS_PER_SERIES = 12
+_SERIES_BYTES_IN_MEMORY = 128 << 20
+_PANE = "_pane_end_s"
 
 
 def apply_to_windows(events: DataFrame, window: SlidingWindow, function: WindowFunction, columns: str) -> DataFrame:
@@ -27,19 +31,31 @@ def apply_to_windows(events: DataFrame, window: SlidingWindow, function: WindowF
     It gets all events of the window in seq order, as Arrow batches that are read as it goes, so a window
     need not fit in memory. One window is still one task's work; for anything that does not depend on the
     order, an aggregate over `sliding.window_members` spreads better.
+
+    Overlapping windows go to their tasks in series of a few consecutive ones, so an event is shuffled and
+    sorted once per series that holds it, not once per window.
     """
     schema = StructType.fromDDL(f"window_end_s BIGINT, {columns}")
     fields = to_arrow_schema(schema)
+    reach_s = window.length_s - window.slide_s
+    series_s = window.slide_s * (_WINDOWS_PER_SERIES if reach_s else 1)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for first_s, parts in groupby(_cut_between_series(batches), itemgetter(0)):
+            ends = range(first_s, first_s + series_s, window.slide_s)
+            for end_s, members in _windows_of_series(map(itemgetter(1), parts), ends, reach_s):
+                yield from ((end_s, *row) for row in function(members))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = groupby(_cut_between_windows(batches), itemgetter(0))
-        results = ((end_s, *row) for end_s, parts in windows for row in function(map(itemgetter(1), parts)))
-        for rows in batched(results, _RESULTS_PER_BATCH):
+        for rows in batched(results(batches), _RESULTS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), schema=fields)
 
-    members = events.withColumn("window_end_s", F.explode(window.ends_covering(interval_end("ts", window.slide_s))))
-    in_order = repartition_for_work(members, "window_end_s").sortWithinPartitions("window_end_s", "seq")
-    return in_order.mapInArrow(run, schema)
+    pane = interval_end("ts", window.slide_s)
+    # Until a task takes it apart, a series goes by the end of its first window.
+    series = F.sequence(align_down(pane, series_s), align_down(pane + reach_s, series_s), F.lit(series_s))
+    placed = events.withColumn("window_end_s", F.explode(series))
+    dealt = repartition_for_work(placed, "window_end_s", fan_out=window.n_panes)
+    return dealt.sortWithinPartitions("window_end_s", "seq").withColumn(_PANE, pane).mapInArrow(run, schema)
 
 
 def longest_unrepeated_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, int]]:
@@ -57,8 +73,36 @@ def longest_unrepeated_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[tu
     yield n_rows, *best
 
 
-def _cut_between_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _cut_between_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         ends, starts = np.unique(batch["window_end_s"].to_numpy(), return_index=True)
         for end_s, (start, stop) in zip(ends.tolist(), pairwise([*starts, len(batch)])):
             yield end_s, batch[start:stop]
+
+
+def _windows_of_series(
+    batches: Iterator[pa.RecordBatch], ends: range, reach_s: int
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each non-empty window's end and rows. The series is read once and kept, a large one in a temporary file."""
+
+    def is_held(batch: pa.RecordBatch, end_s: int) -> np.ndarray:
+        panes = batch[_PANE].to_numpy()
+        return (panes >= end_s - reach_s) & (panes <= end_s)
+
+    def members(holders: Iterator[pa.RecordBatch], end_s: int) -> Iterator[pa.RecordBatch]:
+        for batch in holders:
+            rows = batch.drop_columns(_PANE).filter(is_held(batch, end_s))
+            place = rows.schema.get_field_index("window_end_s")
+            yield rows.set_column(place, rows.field(place), pa.repeat(end_s, len(rows)))
+
+    first, batch_numbers = next(batches), defaultdict(list)
+    with SpooledTemporaryFile(_SERIES_BYTES_IN_MEMORY) as kept:
+        with pa.ipc.new_file(kept, first.schema) as writer:
+            for number, batch in enumerate(chain([first], batches)):
+                writer.write_batch(batch)
+                for end_s in ends:
+                    if is_held(batch, end_s).any():
+                        batch_numbers[end_s].append(number)
+        reader = pa.ipc.open_file(kept)
+        for end_s, numbers in sorted(batch_numbers.items()):
+            yield end_s, members(map(reader.get_batch, numbers), end_s)

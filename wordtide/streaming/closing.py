@@ -42,8 +42,8 @@ class ClosingWindowsJob(PunctualRowsJob):
         was_closed_s = self.state.notes.get("closed_s", -END_OF_TIME_S)
         closed_s = notes["newest_us"] // MICROS - self.wait_s
         with checkpointed_for_now(self.state.read().unionByName(pane_counts(rows, self.window))) as panes:
-            counts = window_counts(panes, self.window).where(F.col("window_end_s").between(was_closed_s + 1, closed_s))
-            self.publish(counts, rows, batch_id)
+            counts = window_counts(panes, self.window, n_rows=panes.count())
+            self.publish(counts.where(F.col("window_end_s").between(was_closed_s + 1, closed_s)), rows, batch_id)
             still_open = panes.where(F.col("pane_end_s") + (self.window.length_s - self.window.slide_s) > closed_s)
             notes = {**notes, "closed_s": closed_s}
             self.state.replace(summed(still_open, ["pane_end_s", "word"]), batch_id=batch_id, notes=notes)

@@ -65,7 +65,8 @@ class WindowTopWordsJob(StreamJob):
         """The firings that the new panes affect, and rankings that are right for those firings."""
         reach_s = self.window.length_s - self.window.slide_s
         changed = touched.widen(after_s=reach_s)
-        counts = window_counts(self.panes.within(changed.widen(before_s=reach_s)), self.window)
+        panes = self.panes.within(changed.widen(before_s=reach_s))
+        counts = window_counts(panes, self.window, n_rows=panes.count())
         return changed, top_words(counts, ["window_end_s"], self.top)
 
 
@@ -89,9 +90,10 @@ class TrendingWordsJob(WindowTopWordsJob):
         first_s, _ = touched.ranges[0]
         changed = TimeRanges([(first_s, END_OF_TIME_S)])
         panes = self.panes.within(changed.widen(before_s=self.window.length_s - self.window.slide_s))
+        n_stored = panes.count()
         if touched is not ALL_TIME:
             panes = panes.unionByName(self._settled(panes, first_s))
-        return changed, leaders(window_counts(panes, self.window), self.top)
+        return changed, leaders(window_counts(panes, self.window, n_rows=n_stored), self.top)
 
     def _settled(self, recent: DataFrame, first_s: int) -> DataFrame:
         """The contenders' rows older than `recent` as a single pane, which has left the window by `first_s`."""
