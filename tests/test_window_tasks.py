@@ -1,5 +1,7 @@
 """The tasks that add panes up to windows get more numerous with the rows, not larger."""
 
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wordtide import session
 from wordtide.operators.sliding import SlidingWindow, window_counts
 from wordtide.plans import windows
 from wordtide.plans.common import drain_table, word_events
-from wordtide.streaming import rankings
+from wordtide.streaming import closing, rankings
 
 N_WORDS = 4000
 ROWS_PER_TASK = 400
@@ -53,3 +55,12 @@ def test_rankings_give_each_task_a_bounded_share_of_the_windows(spark, many_word
     assert tuple(ranked.where("window_end_s = 50 AND rnk = 1").first()) == (50, 1, "w0", leading)
     assert sum(loads) == 5 * (N_WORDS + 1)
     assert max(loads) < 2 * ROWS_PER_TASK
+
+
+def test_reports_give_each_task_a_bounded_share_of_the_windows(spark, many_words, folder, monkeypatch):
+    loads = record_task_loads(monkeypatch, closing)
+    reports = drain_table(closing.TrendingConsoleJob(spark, folder.path, out=io.StringIO()), many_words)
+    last = (50, 5, N_WORDS, "Top3:\n\tw0:5\n\tw1:5\n\tw10:5\n--------->")
+    assert tuple(reports.orderBy(F.desc("report_no")).first()) == last
+    assert sum(loads) == 5 * (N_WORDS + 1)
+    assert max(loads) < 2 * ROWS_PER_TASK
