@@ -1,12 +1,15 @@
-"""The tasks that add panes up to windows get more numerous with the rows, not larger."""
+"""The tasks that find late rows and add panes up to windows get more numerous with the rows, not larger."""
 
 import io
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import at, write_tables
 from wordtide import session
+from wordtide.operators import ordered
+from wordtide.operators.lateness import with_lateness
 from wordtide.operators.sliding import SlidingWindow, window_counts
 from wordtide.plans import windows
 from wordtide.plans.common import drain_table, word_events
@@ -64,3 +67,24 @@ def test_reports_give_each_task_a_bounded_share_of_the_windows(spark, many_words
     assert tuple(reports.orderBy(F.desc("report_no")).first()) == last
     assert sum(loads) == 5 * (N_WORDS + 1)
     assert max(loads) < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("n_rows", [12 * ROWS_PER_TASK, 48 * ROWS_PER_TASK])
+def test_lateness_gives_each_task_a_bounded_share_of_the_rows(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(ordered, "_ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    events = spark.range(n_rows).selectExpr("id AS seq", "timestamp_seconds(IF(id % 7 = 6, id - 200, id)) AS ts")
+    scanned = with_lateness(events).select("seq", "late_us", F.spark_partition_id().alias("task")).collect()
+    expected = [(seq, 199_000_000 if seq % 7 == 6 else 0) for seq in range(n_rows)]
+    assert sorted((row.seq, row.late_us) for row in scanned) == expected
+    assert max(Counter(row.task for row in scanned).values()) < 2 * ROWS_PER_TASK
+
+
+def test_a_large_scan_keeps_its_groups_apart_and_needs_no_further_shuffle(spark, monkeypatch):
+    rows = spark.range(4800).selectExpr("id AS seq", "NULLIF(id % 3, 0) AS feed")
+    small = ordered.numbered(rows, ["feed"], ["seq"], "place")
+    monkeypatch.setattr(ordered, "_ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    large = ordered.numbered(rows, ["feed"], ["seq"], "place")
+    plans = [scan._jdf.queryExecution().executedPlan().toString() for scan in (small, large)]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange")
+    assert sorted(map(tuple, large.collect())) == [(seq, seq % 3 or None, seq // 3 + 1) for seq in range(4800)]
+    assert large.rdd.getNumPartitions() == 12

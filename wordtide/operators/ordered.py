@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wordtide.session import shuffle_width
+from wordtide.session import parallelism, shuffle_width
 
 BLOCK = "_block"
 SPLIT_GROUP = "_split_group"
@@ -20,20 +20,22 @@ _GROUP = "_group"
 
 MAX_BLOCKS = 1 << 16
 _BLOCKS_PER_TASK = 4
-_TARGET_BLOCK_ROWS = 1_000_000
+_ROWS_PER_TASK = 1_000_000
 _SAMPLES_PER_BLOCK = 16
 
 
-def with_blocks(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def with_blocks(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """Add `BLOCK`, which never falls along a group's order, and `SPLIT_GROUP` for groups that may span blocks.
 
     The `order_by` columns must be non-null whole numbers or strings. `rows` is counted and sampled right
     away, so it should be a scan or be checkpointed. The split points become constants of the plan: a
-    retried task puts every row in the same block as before.
+    retried task puts every row in the same block as before. Giving `n_rows` spares the count.
     """
     keys = [_GROUP, *order_by] if partition_by else list(order_by)
     keyed = rows.withColumn(_GROUP, F.xxhash64(*partition_by)) if partition_by else rows
-    points = _split_points(keyed.select(keys))
+    points = _split_points(keyed.select(keys), rows.count() if n_rows is None else n_rows)
     if not points:
         return rows.withColumns({BLOCK: F.lit(0), SPLIT_GROUP: F.lit(False)})
 
@@ -65,8 +67,9 @@ def running(
 
     Summed values must not be null. See `with_blocks` for what is expected of `rows` and `order_by`.
     """
-    blocked = with_blocks(rows, partition_by, order_by)
-    return running_in_blocks(blocked, partition_by, order_by, sums, maxima).drop(BLOCK, SPLIT_GROUP)
+    n_rows = rows.count()
+    blocked = with_blocks(rows, partition_by, order_by, n_rows)
+    return running_in_blocks(blocked, partition_by, order_by, sums, maxima, n_rows).drop(BLOCK, SPLIT_GROUP)
 
 
 def running_in_blocks(
@@ -75,8 +78,12 @@ def running_in_blocks(
     order_by: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """As `running`, for rows that already went through `with_blocks`. The block columns are kept."""
+    """As `running`, for rows that already went through `with_blocks`. The block columns are kept.
+
+    If `n_rows` is known, a task's share of a large scan stays the same however many rows there are.
+    """
     measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
     keys = [*partition_by, BLOCK]
@@ -92,8 +99,11 @@ def running_in_blocks(
         )
     )
 
+    # Left to the shuffle width and adaptive execution, blocks would merge into tasks that grow with the input.
+    n_tasks = min((n_rows or 0) // _ROWS_PER_TASK, MAX_BLOCKS)
+    dealt = blocked.repartitionById(n_tasks, BLOCK) if n_tasks > parallelism(blocked.sparkSession) else blocked
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = blocked.withColumns({name: aggregate(value).over(so_far) for name, value, aggregate, _ in measures})
+    local = dealt.withColumns({name: aggregate(value).over(so_far) for name, value, aggregate, _ in measures})
     # Only a block's first and last group can be split, so `carried` has at most 2 * MAX_BLOCKS rows.
     same_block = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in keys]
     return (
@@ -118,10 +128,9 @@ def _add(local: Column, carried: Column) -> Column:
     return local + F.coalesce(carried, F.lit(0))
 
 
-def _split_points(keys: DataFrame) -> list[Row]:
+def _split_points(keys: DataFrame, n_rows: int) -> list[Row]:
     """Evenly spaced keys from a sample whose size depends on the number of blocks, not of rows."""
-    n_rows = keys.count()
-    wanted = max(_BLOCKS_PER_TASK * shuffle_width(keys.sparkSession), n_rows // _TARGET_BLOCK_ROWS)
+    wanted = _BLOCKS_PER_TASK * max(shuffle_width(keys.sparkSession), n_rows // _ROWS_PER_TASK)
     blocks = min(wanted, MAX_BLOCKS, n_rows)
     if blocks < 2:
         return []
