@@ -1,7 +1,9 @@
 """A caller's function sees whole windows, though their rows are not shuffled once for each of them."""
 
 import random
+from tempfile import SpooledTemporaryFile
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows_of
@@ -55,3 +57,31 @@ def test_windows_too_large_to_keep_in_memory_arrive_whole(spark):
     with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 100):
         found = rows_of(apply_to_windows(events, SlidingWindow(), sizes, "n_bytes BIGINT"))
     assert found == [(end, n_rows << 16) for end in range(10, 60, 10)]
+
+
+@pytest.mark.parametrize("n_words, needs_disk", [(10, False), (20_000, True)])
+def test_a_series_goes_to_disk_only_if_it_is_too_large_when_compressed(monkeypatch, n_words, needs_disk):
+    on_disk = []
+
+    class RecordingFile(SpooledTemporaryFile):
+        def rollover(self):
+            on_disk.append(self)
+            super().rollover()
+
+    monkeypatch.setattr(window_functions, "SpooledTemporaryFile", RecordingFile)
+    monkeypatch.setattr(window_functions, "_SERIES_BYTES_IN_MEMORY", 200_000)
+    draw = random.Random(5)
+    # These words are random digits, made up for the test.
+    words = [draw.randbytes(16).hex() for _ in range(n_words)]
+    rows = [{"seq": seq, "word": words[seq % n_words], "window_end_s": 0} for seq in range(20_000)]
+    panes = [seq // 5000 * 10 for seq in range(len(rows))]
+    series = pa.Table.from_pylist(rows).append_column(window_functions._PANE, pa.array(panes))
+    assert series.nbytes > 5 * window_functions._SERIES_BYTES_IN_MEMORY
+
+    windows = window_functions._windows_of_series(iter(series.to_batches(3000)), range(0, 120, 10), 40)
+    found = {end: [row for batch in members for row in batch.to_pylist()] for end, members in windows}
+    assert found == {
+        end: [{**row, "window_end_s": end} for row, pane in zip(rows, panes) if end - 40 <= pane <= end]
+        for end in range(0, 80, 10)
+    }
+    assert bool(on_disk) == needs_disk

@@ -83,7 +83,10 @@ def _cut_between_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int
 def _windows_of_series(
     batches: Iterator[pa.RecordBatch], ends: range, reach_s: int
 ) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each non-empty window's end and rows. The series is read once and kept, a large one in a temporary file."""
+    """Each non-empty window's end and rows.
+
+    The series is read once and kept compressed. Only one that is still large then goes to a temporary file.
+    """
 
     def is_held(batch: pa.RecordBatch, end_s: int) -> np.ndarray:
         panes = batch[_PANE].to_numpy()
@@ -96,13 +99,14 @@ def _windows_of_series(
             yield rows.set_column(place, rows.field(place), pa.repeat(end_s, len(rows)))
 
     first, batch_numbers = next(batches), defaultdict(list)
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with SpooledTemporaryFile(_SERIES_BYTES_IN_MEMORY) as kept:
-        with pa.ipc.new_file(kept, first.schema) as writer:
+        with pa.ipc.new_file(kept, first.schema, options=compressed) as writer:
             for number, batch in enumerate(chain([first], batches)):
                 writer.write_batch(batch)
                 for end_s in ends:
                     if is_held(batch, end_s).any():
                         batch_numbers[end_s].append(number)
-        reader = pa.ipc.open_file(kept)
+        reader = pa.ipc.open_file(kept, options=pa.ipc.IpcReadOptions(use_threads=False))
         for end_s, numbers in sorted(batch_numbers.items()):
             yield end_s, members(map(reader.get_batch, numbers), end_s)
