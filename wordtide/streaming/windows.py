stream_trailing_counts: reread only the rows at block edges

Symptom: The job read 51,167,762 rows and shuffled 456 MB to answer 4,000,000 events.
Evidence: It scanned the batch 5 times and its kept rows 8 times. Every row went through the joins for earlier blocks and for the next batch's state, though only rows near a block's start or end matter to them.
Fix: Mark those rows while dropping late ones, store them apart and run both joins on them alone. Count the batch in the pass that checks its order, size the tasks by that count, and look up stored state once per batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1933 -> 1298 s, shuffle 10.31 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.08 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1007 -> 436 MB; at 6 GB of input CPU 9718 -> 5666 s, shuffle 45.73 -> 16.35 GB, spill 3.36 -> 1.07 GB, read 26.46 -> 17.28 GB, longest task 80 -> 38 s, peak JVM execution memory of a task 2785 -> 1112 MB; with hot keys, at 1 GB of input CPU 3244 -> 1368 s, shuffle 10.99 -> 5.99 GB, spill 0.72 -> 0.00 GB, read 4.45 -> 3.18 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 1111 -> 772 MB.

@@ -6,8 +6,9 @@ nor a busy feed or word matter.
 """
 
 from abc import abstractmethod
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MICROS
@@ -17,7 +18,7 @@ from wordtide.operators.lateness import DEFAULT_WAIT_S, with_lateness
 from wordtide.operators.ordered import running, running_in_blocks, with_blocks
 from wordtide.operators.ranking import top_rows
 from wordtide.operators.sliding import SlidingWindow, pane_counts, timed_words, window_counts
-from wordtide.operators.trailing import DEFAULT_LENGTH_S, counts_on_arrival, word_instants
+from wordtide.operators.trailing import AT_EDGE, DEFAULT_LENGTH_S, counts_on_arrival, with_edges, word_instants
 from wordtide.session import cached
 from wordtide.sinks.batch_log import BatchLog
 from wordtide.sinks.keyed import DEFAULT_BLOCK_S, KeyedTable, TimeKeyedTable
@@ -28,15 +29,18 @@ from wordtide.storage import checkpointed_for_now
 from wordtide.streaming.job import StreamJob
 
 
-def _checked_seq_range(rows: DataFrame, state: VersionedTable) -> dict[str, int]:
-    """The batch's first and last seq, or nothing if it is empty. A batch that goes back in seq is an error."""
-    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+def _checked_seq_range(rows: DataFrame, state: VersionedTable, **further: Column) -> dict[str, int]:
+    """The batch's first and last seq, or nothing if it is empty. A batch that goes back in seq is an error.
+
+    Any `further` aggregates are taken in the same pass.
+    """
+    first, last, *values = rows.agg(F.min("seq"), F.max("seq"), *further.values()).first()
     if first is None:
         return {}
     reached = state.notes.get("last_seq")
     if reached is not None and first <= reached:
         raise ValueError(f"rows must arrive in seq order, but {first} came after {reached}")
-    return {"first_seq": first, "last_seq": last}
+    return {"first_seq": first, "last_seq": last, **dict(zip(further, values))}
 
 
 class PunctualRowsJob(StreamJob):
@@ -153,19 +157,31 @@ class TrailingCountsJob(StreamJob):
         return word_instants(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.recent.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.recent.versions)):
+        if self.recent.has(batch_id):
             return
-        behind_us = F.col("newest_us") - F.col("at_us")
-        blocked = with_blocks(batch.unionByName(self.recent.read(batch)), ["word"], ["seq"])
-        scanned = running_in_blocks(blocked, ["word"], ["seq"], maxima={"newest_us": F.col("at_us")})
-        with checkpointed_for_now(scanned.where(behind_us <= self.wait_s * MICROS).drop("newest_us")) as kept:
+        if not (seq_range := _checked_seq_range(batch, self.recent.versions, n_rows=F.count("*"))):
+            return
+        rows, n_rows = batch, seq_range.pop("n_rows")
+        with ExitStack() as scratch:
+            if not self.recent.versions.is_empty():
+                recent = scratch.enter_context(checkpointed_for_now(self.recent.read(batch)))
+                rows, n_rows = batch.unionByName(recent), n_rows + recent.count()
+            kept = scratch.enter_context(checkpointed_for_now(self._kept(rows, n_rows)))
+            edges = scratch.enter_context(checkpointed_for_now(kept.where(AT_EDGE)))
             is_new = F.col("seq") >= seq_range["first_seq"]
-            self.answers.append(counts_on_arrival(kept, self.length_s).where(is_new), batch_id)
-            self.recent.append(self._in_reach(kept.where(is_new), ["word"]), batch_id, seq_range)
+            self.answers.append(counts_on_arrival(kept, self.length_s, edges, n_rows).where(is_new), batch_id)
+            self.recent.append(self._in_reach(edges.where(is_new), ["word"]), batch_id, seq_range)
 
     def result(self) -> DataFrame:
         return self.answers.read()
 
+    def _kept(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """The rows that came in time, cut into blocks whose edges are marked."""
+        blocked = with_blocks(rows, ["word"], ["seq"], n_rows)
+        scanned = running_in_blocks(blocked, ["word"], ["seq"], maxima={"newest_us": F.col("at_us")}, n_rows=n_rows)
+        in_time = scanned.where(F.col("newest_us") - F.col("at_us") <= self.wait_s * MICROS)
+        return with_edges(in_time, self.length_s, self.wait_s).drop("newest_us")
+
     def _in_reach(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         newest = rows.groupBy(keys).agg(F.max("at_us").alias("newest_us"))
         behind_us = F.col("newest_us") - F.col("at_us")
