new_word_candidates: shuffle each place in the text once

Symptom: The query shuffled 491 MB for 15 MB of sentences.
Evidence: Every string of 1 to 5 characters was shuffled to be counted (10,052,167 rows, 160 MB) and again to count its neighbours (15,117,816 rows, 275 MB), although only 259,720 were frequent enough to keep.
Fix: Send one short context per place to the task of its first two characters, and count strings and neighbours and drop the rare ones there. Tasks are sized by the number of characters, and crowded pairs are summed up across tasks instead of going to one.
Effect: at 1 GB of input CPU 988 -> 897 s, shuffle 4.01 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.41 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 4548 -> 3496 s, shuffle 17.18 -> 8.59 GB, spill 7.06 -> 0.00 GB, read 1.70 -> 3.00 GB, longest task 131 -> 25 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 980 -> 903 s, shuffle 4.01 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.41 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The Han script. Its main block and its two planes are named as well, because they gain characters with
 # every Unicode version and the JVM and Python, which both use this pattern, know different versions.
 HAN = "[\u4e00-\u9fff\\p{Script=Han}\U00020000-\U0003fffd]"
+RUN_EDGE = " "
 
 
 def lowered(text: Column | str) -> Column:
@@ -28,6 +29,12 @@ def han_ngrams(text: Column, length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?=({HAN}{{{length}}}))."), 1)
 
 
+def han_contexts(text: Column, length: int) -> Column:
+    """Wherever a pair of Han characters starts: the one before it or `RUN_EDGE`, then up to `length` of the run."""
+    runs = F.concat(F.lit(RUN_EDGE), F.array_join(han_runs(text), RUN_EDGE))
+    return F.regexp_extract_all(runs, F.lit(f"(?=(.{HAN}{{2,{length}}}))."), 1)
+
+
 def is_han(text: Column) -> Column:
     """Whether the text is one or more Han characters and nothing else."""
     return text.rlike(rf"\A{HAN}++\z")

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import han_ngrams, han_runs
-from wordtide.operators.joins import lookup
+from wordtide.functions.text import RUN_EDGE, han_contexts, han_ngrams, han_runs
+from wordtide.operators.joins import MAX_HOT_KEYS, lookup
 from wordtide.operators.segmentation import Segmenter, without_stop_words
+from wordtide.session import repartition_for_work
 from wordtide.storage import checkpointed
 
 MIN_OCCURRENCES = 5
 MIN_NEIGHBOURS = 2
 MAX_CANDIDATE_LENGTH = 4
+# A pair of characters that occurs more often than this would overload the task that gets all its contexts.
+_MAX_PAIR_ROWS = 200_000
 
 
 def passage_counts(sentences: DataFrame) -> DataFrame:
@@ -107,30 +110,29 @@ def new_word_candidates(
 ) -> DataFrame:
     """candidate, cnt, n_left, n_right, cohesion: unlisted Han strings that recur in varied surroundings.
 
-    A string's distinct neighbours are the distinct strings one character longer that end or start with
-    it, so everything follows from plain n-gram counts. Cohesion is the lift at the weakest inner cut.
+    A string's count and neighbours follow from the contexts of the pair of characters that it starts with.
+    So each place in the text is shuffled once, to the task of its pair, and rare strings never leave that task.
+    The most crowded pairs are summed up across tasks instead. Cohesion is the lift at the weakest inner cut.
     """
-    gram, length = F.col("gram"), F.length("gram")
-    ngrams = F.concat(*[han_ngrams(F.col("sentence"), size) for size in range(1, max_length + 2)])
-    counts = sentences.select(F.explode(ngrams).alias("gram")).groupBy(gram).count()
-
-    def evidence(text: Column, cnt: Column | int, n_left: int, n_right: int) -> Column:
-        values = {"gram": text, "cnt": F.lit(cnt).cast("bigint"), "n_left": F.lit(n_left), "n_right": F.lit(n_right)}
-        return F.struct(*[value.alias(name) for name, value in values.items()])
-
-    facts = F.array(
-        evidence(gram, F.col("count"), 0, 0),
-        evidence(F.substr(gram, F.lit(2)), 0, 1, 0),
-        evidence(F.left(gram, length - 1), 0, 0, 1),
+    text, gram, length = F.col("sentence"), F.col("gram"), F.length("gram")
+    short = sentences.select(F.explode(F.concat(han_ngrams(text, 1), han_ngrams(text, 2))).alias("gram"))
+    short = checkpointed(
+        short.groupBy(gram).agg(F.count("*").alias("cnt")).where((length == 1) | (F.col("cnt") > _MAX_PAIR_ROWS))
     )
-    known = checkpointed(
-        counts.select(F.inline(facts))
-        .where(length.between(1, max_length))
-        .groupBy(gram)
-        .agg(*[F.sum(name).alias(name) for name in ("cnt", "n_left", "n_right")])
-        # The pieces of a candidate are at least as frequent as it is; characters stay for their total.
-        .where((F.col("cnt") >= min_count) | (length == 1))
+    characters = short.where(length == 1)
+    n_characters = characters.agg(F.sum("cnt")).first()[0] or 0
+    crowded = [row.gram for row in short.where(length == 2).orderBy(F.desc("cnt"), gram).take(MAX_HOT_KEYS)]
+
+    contexts = sentences.select(F.explode(han_contexts(text, max_length + 1)).alias("context"))
+    pair = F.substring("context", 2, 2)
+    dealt = repartition_for_work(
+        contexts.where(~pair.isin(crowded)), pair, fan_out=2 * (max_length - 1), n_rows=n_characters
     )
+    strings = _string_statistics(dealt, pair, max_length)
+    if crowded:
+        strings = strings.union(_string_statistics(contexts.where(pair.isin(crowded)), pair, max_length))
+    # The pieces of a candidate are at least as frequent as it is.
+    known = checkpointed(strings.unionByName(characters, allowMissingColumns=True).where(F.col("cnt") >= min_count))
 
     varied = (length > 1) & (F.least("n_left", "n_right") >= min_neighbours)
     cuts = scored = (
@@ -142,7 +144,6 @@ def new_word_candidates(
     for piece in ("head", "tail"):
         piece_counts = known.select(gram.alias(piece), F.col("cnt").alias(f"n_{piece}"))
         scored = lookup(scored, piece_counts, [piece], ["gram"], "inner", like=cuts)
-    n_characters = known.where(length == 1).agg(F.sum("cnt")).scalar()
     return (
         scored.groupBy(gram.alias("candidate"), "cnt", "n_left", "n_right")
         .agg(F.min(F.col("cnt") / F.col("n_head") / F.col("n_tail")).alias("cohesion"))
@@ -150,6 +151,31 @@ def new_word_candidates(
     )
 
 
+def _string_statistics(contexts: DataFrame, pair: Column, max_length: int) -> DataFrame:
+    """gram, cnt, n_left, n_right for the strings of 2 to `max_length` characters that start at a context's `pair`.
+
+    Both groupings include the pair, so contexts that are partitioned by it need no further shuffle.
+    """
+    context, size = F.col("context"), F.col("size")
+    neighbours = F.posexplode(F.array(F.substring(context, 1, 1), F.substring(context, size + 2, 1)))
+    is_left, is_character = F.col("side") == 0, ~F.col("neighbour").isin(RUN_EDGE, "")
+    return (
+        contexts.withColumn("pair", pair)
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.length(context) - 1, F.lit(max_length)))))
+        .where(size > 1)
+        .select("pair", F.substring(context, 2, size).alias("gram"), neighbours.alias("side", "neighbour"))
+        .groupBy("pair", "gram", "side", "neighbour")
+        .count()
+        .groupBy("pair", "gram")
+        .agg(
+            F.sum(F.when(is_left, F.col("count"))).alias("cnt"),
+            F.count_if(is_left & is_character).alias("n_left"),
+            F.count_if(~is_left & is_character).alias("n_right"),
+        )
+        .drop("pair")
+    )
+
+
 def _n_same_spans(first: Column, second: Column) -> Column:
     """How many words start and end at the same places in two cuts of one text."""
 
