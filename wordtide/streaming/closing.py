trending_console_job: reuse a batch's summaries instead of rereading it

Symptom: The job read 39,041,735 rows to report on 4,000,000 events.
Evidence: It scanned the batch 8 times, 3 of them only for its seq range, newest time and closing rows, and it built all windows a second time to update the word totals.
Fix: Sum the batch up per slide in one pass and take those three from that small table. Add to the totals straight from the stored panes, each weighted by the number of its windows that closed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 769 s, shuffle 1.70 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.63 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3458 -> 2220 s, shuffle 9.38 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 20.18 -> 15.44 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 929 -> 628 s, shuffle 1.60 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.53 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,12 +1,14 @@
 """Jobs that publish each sliding window once and for all, for readers that cannot take corrections."""
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import END_OF_TIME_S, MICROS, align_down
+from wordtide.functions.numbers import quotient
 from wordtide.operators.cumulative import leaders, ranking_reports
 from wordtide.operators.lateness import DEFAULT_WAIT_S
 from wordtide.operators.ordered import running
@@ -20,6 +22,19 @@ from wordtide.storage import checkpointed_for_now
 from wordtide.streaming.windows import PunctualRowsJob
 
 
+@dataclass(frozen=True)
+class ClosedWindows:
+    """The word `counts` of the windows that a batch has closed, with its punctual `rows` and its `slides`.
+
+    `gains` (word, cnt) has the same sum per word as `counts`, and can be read without building the windows.
+    """
+
+    counts: DataFrame
+    gains: DataFrame
+    rows: DataFrame
+    slides: DataFrame
+
+
 class ClosingWindowsJob(PunctualRowsJob):
     """A window closes at the first row that is `wait_s` past its end. Any later row for it is `too_late`.
 
@@ -38,19 +53,28 @@ class ClosingWindowsJob(PunctualRowsJob):
         self.top = top
         self.state = VersionedTable(self.output / "open_panes", "pane_end_s BIGINT, word STRING, cnt BIGINT")
 
-    def take(self, rows: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
+    def take(self, rows: DataFrame, slides: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
         was_closed_s = self.state.notes.get("closed_s", -END_OF_TIME_S)
         closed_s = notes["newest_us"] // MICROS - self.wait_s
         with checkpointed_for_now(self.state.read().unionByName(pane_counts(rows, self.window))) as panes:
             counts = window_counts(panes, self.window, n_rows=panes.count())
-            self.publish(counts.where(F.col("window_end_s").between(was_closed_s + 1, closed_s)), rows, batch_id)
+            counts = counts.where(F.col("window_end_s").between(was_closed_s + 1, closed_s))
+            self.publish(ClosedWindows(counts, self._gains(panes, was_closed_s, closed_s), rows, slides), batch_id)
             still_open = panes.where(F.col("pane_end_s") + (self.window.length_s - self.window.slide_s) > closed_s)
             notes = {**notes, "closed_s": closed_s}
             self.state.replace(summed(still_open, ["pane_end_s", "word"]), batch_id=batch_id, notes=notes)
 
     @abstractmethod
-    def publish(self, counts: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Take the word `counts` of the windows that a batch's `rows` have closed."""
+    def publish(self, closed: ClosedWindows, batch_id: int) -> None:
+        """Take the windows that a batch has closed."""
+
+    def _gains(self, panes: DataFrame, after_s: int, until_s: int) -> DataFrame:
+        """word, cnt: each pane's count times the number of its windows that end in (`after_s`, `until_s`]."""
+        pane_s, slide_s = F.col("pane_end_s"), self.window.slide_s
+        first_s = F.greatest(pane_s, align_down(F.lit(after_s + slide_s), slide_s))
+        last_s = F.least(pane_s + (self.window.length_s - slide_s), F.lit(until_s))
+        n_windows = quotient(last_s - first_s, slide_s) + 1
+        return panes.where(first_s <= last_s).select("word", (F.col("cnt") * n_windows).alias("cnt"))
 
 
 class ClosedWindowTopWordsJob(ClosingWindowsJob):
@@ -60,8 +84,8 @@ class ClosedWindowTopWordsJob(ClosingWindowsJob):
         super().__init__(spark, output, *window, **settings)
         self.rankings = BatchLog(self.output / "rankings", "window_end_s BIGINT, rnk BIGINT, word STRING, cnt BIGINT")
 
-    def publish(self, counts: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        self.rankings.append(top_words(counts, ["window_end_s"], self.top), batch_id)
+    def publish(self, closed: ClosedWindows, batch_id: int) -> None:
+        self.rankings.append(top_words(closed.counts, ["window_end_s"], self.top), batch_id)
 
     def result(self) -> DataFrame:
         return self.rankings.read()
@@ -81,30 +105,29 @@ class TrendingConsoleJob(ClosingWindowsJob):
         self.reports = BatchLog(self.output / "reports", schema)
         self.totals = LayeredTable(self.output / "totals", "word STRING, cnt BIGINT", ["word"], summed)
 
-    def publish(self, counts: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, closed: ClosedWindows, batch_id: int) -> None:
         if self.totals.has(batch_id):
             return
         if not self.reports.has(batch_id):
-            self._store_reports(counts, rows, batch_id)
+            self._store_reports(closed, batch_id)
         reports = self.reports.read(batch_id)
         print_lines(reports.orderBy("report_no").select("report"), self.out)
         last = reports.orderBy(F.desc("report_no")).select("report_no", "words").first()
-        self.totals.append(summed(counts.select("word", "cnt"), ["word"]), batch_id, last and last.asDict())
+        self.totals.append(summed(closed.gains, ["word"]), batch_id, last and last.asDict())
 
     def result(self) -> DataFrame:
         return self.reports.read().drop("words")
 
-    def _store_reports(self, counts: DataFrame, rows: DataFrame, batch_id: int) -> None:
+    def _store_reports(self, closed: ClosedWindows, batch_id: int) -> None:
         notes = self.totals.versions.notes
         led_before = self.spark.range(1).select(F.explode(F.lit(notes.get("words", [])).cast("array<string>")))
-        contenders = counts.select("word").union(led_before)
+        contenders = closed.gains.select("word").union(led_before)
         earlier = self.totals.read(contenders).withColumn("window_end_s", F.lit(-END_OF_TIME_S))
-        ranked = leaders(counts.unionByName(earlier), self.top).where(F.col("window_end_s") > -END_OF_TIME_S)
+        ranked = leaders(closed.counts.unionByName(earlier), self.top).where(F.col("window_end_s") > -END_OF_TIME_S)
         reports = ranking_reports(ranked, self.top, words=F.collect_list("word"))
 
         # A row closes every window up to its time less the wait. Scanning back in time finds each one's first.
-        closes_s = align_down(F.unix_seconds("ts") - self.wait_s, self.window.slide_s)
-        closers = rows.groupBy(closes_s.alias("window_end_s")).agg((-F.min("seq")).alias("minus_seq"))
+        closers = self._closers(closed, batch_id).selectExpr("closes_s AS window_end_s", "-first_seq AS minus_seq")
         timeline = reports.unionByName(closers, allowMissingColumns=True).withColumns(
             {"ago_s": -F.col("window_end_s"), "is_report": F.col("report").isNotNull().cast("int")}
         )
@@ -114,3 +137,14 @@ class TrendingConsoleJob(ClosingWindowsJob):
             scanned = running(stored, [], ["ago_s", "is_report"], sums, maxima)
             numbers = {"report_no": last_no + 1 - F.col("n"), "closed_by_seq": -F.col("first")}
             self.reports.append(scanned.where("is_report = 1").withColumns(numbers), batch_id)
+
+    def _closers(self, closed: ClosedWindows, batch_id: int) -> DataFrame:
+        """The slides whose first rows tell which row closed each window.
+
+        Late rows among them do no harm, as an earlier row has closed more. But where a seq is repeated, a late
+        row takes its namesakes with it. If one of those led the stream, the remaining rows are summed up anew.
+        """
+        reached_s = self._closes_s(F.timestamp_micros(F.unix_micros("ts") + F.col("late_us")))
+        shares_lead = (F.col("seq") == F.col("first_seq")) & (reached_s == F.col("closes_s"))
+        is_intact = self.too_late.read(batch_id).join(closed.slides, shares_lead, "left_semi").isEmpty()
+        return closed.slides if is_intact else self._slides(closed.rows)

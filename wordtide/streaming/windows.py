@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MICROS
+from wordtide.functions.clock import MICROS, align_down
 from wordtide.operators.count_windows import DEFAULT_GROUP_ROWS, row_groups, top_words_per_window
 from wordtide.operators.joins import lookup
 from wordtide.operators.lateness import DEFAULT_WAIT_S, with_lateness
@@ -29,12 +29,14 @@ from wordtide.storage import checkpointed_for_now
 from wordtide.streaming.job import StreamJob
 
 
-def _checked_seq_range(rows: DataFrame, state: VersionedTable, **further: Column) -> dict[str, int]:
+def _checked_seq_range(
+    rows: DataFrame, state: VersionedTable, first_of: str = "seq", last_of: str = "seq", **further: Column
+) -> dict[str, int]:
     """The batch's first and last seq, or nothing if it is empty. A batch that goes back in seq is an error.
 
-    Any `further` aggregates are taken in the same pass.
+    They come from the columns `first_of` and `last_of`. Any `further` aggregates are taken in the same pass.
     """
-    first, last, *values = rows.agg(F.min("seq"), F.max("seq"), *further.values()).first()
+    first, last, *values = rows.agg(F.min(first_of), F.max(last_of), *further.values()).first()
     if first is None:
         return {}
     reached = state.notes.get("last_seq")
@@ -59,17 +61,35 @@ class PunctualRowsJob(StreamJob):
         return timed_words(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.has(batch_id) or not (seq_range := _checked_seq_range(batch, self.state)):
+        if self.state.has(batch_id):
             return
-        before_us = self.state.notes.get("newest_us")
-        self.too_late.append(with_lateness(batch, before_us).where(F.col("late_us") > self.wait_s * MICROS), batch_id)
-        in_time = batch.join(self.too_late.read(batch_id), "seq", "left_anti")
-        newest_us = batch.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(before_us))).first()[0]
-        self.take(in_time, batch_id, {**seq_range, "newest_us": newest_us})
+        with checkpointed_for_now(self._slides(batch)) as slides:
+            before_us = self.state.notes.get("newest_us")
+            totals = {"newest_us": F.greatest(F.max("newest_us"), F.lit(before_us))}
+            if not (notes := _checked_seq_range(slides, self.state, "first_seq", "last_seq", **totals)):
+                return
+            scanned = with_lateness(batch, before_us)
+            self.too_late.append(scanned.where(F.col("late_us") > self.wait_s * MICROS), batch_id)
+            self.take(batch.join(self.too_late.read(batch_id), "seq", "left_anti"), slides, batch_id, notes)
 
     @abstractmethod
-    def take(self, rows: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
-        """Take the rows that came in time. The last step must be to update `state`, with these `notes`."""
+    def take(self, rows: DataFrame, slides: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
+        """Take the rows that came in time. The last step must be to update `state`, with these `notes`.
+
+        `slides` sums up the whole batch, late rows included.
+        """
+
+    def _slides(self, rows: DataFrame) -> DataFrame:
+        """closes_s, first_seq, last_seq, newest_us: one row per slide of time, however dense the traffic."""
+        return rows.groupBy(self._closes_s(F.col("ts")).alias("closes_s")).agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.max(F.unix_micros("ts")).alias("newest_us"),
+        )
+
+    def _closes_s(self, ts: Column) -> Column:
+        """The end of the last window for which the wait is over at `ts`."""
+        return align_down(F.unix_seconds(ts) - self.wait_s, self.window.slide_s)
 
 
 class LatenessCountsJob(PunctualRowsJob):
@@ -88,7 +108,7 @@ class LatenessCountsJob(PunctualRowsJob):
         self.counts = TimeKeyedTable(self.output / "window_counts", schema, ["window_end_s", "word"], block_s)
         self.state = self.counts.versions
 
-    def take(self, rows: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
+    def take(self, rows: DataFrame, slides: DataFrame, batch_id: int, notes: dict[str, int]) -> None:
         self.counts.add(window_counts(pane_counts(rows, self.window), self.window), batch_id, notes)
 
     def result(self) -> DataFrame:
